@@ -1,0 +1,57 @@
+"""How late the sources are, and what that would cost."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.functions.tariff import PAY_DAY_OF_MONTH
+from tiffin.functions.times import month_start, seconds_between, whole_seconds
+from tiffin.operators.joins import lookup
+from tiffin.operators.merge import latest
+from tiffin.operators.ordered import in_order
+from tiffin.plans.detail import candidates
+
+_HOUR, _DAY = 3_600, 86_400
+
+
+def versions_behind_cursor(documents: DataFrame) -> DataFrame:
+    """The versions that a cursor on update time alone would skip, as they arrived late or tied.
+
+    ``is_latest`` marks those that would leave their document stale for good.
+    """
+    versions = documents.where("update_ts IS NOT NULL").select("seq", "object_id", "update_ts")
+    missed = (
+        in_order(versions.distinct(), by=["seq"])
+        .max_before(cursor_ts=F.col("update_ts"))
+        .rows()
+        .where("update_ts <= cursor_ts")
+    )
+    newest = latest(versions, ["object_id"], ["update_ts", "seq"])
+    return lookup(missed, newest.selectExpr("object_id", "seq AS newest_seq"), "object_id").selectExpr(
+        "seq", "object_id", "update_ts", "cursor_ts", "seq = newest_seq AS is_latest"
+    )
+
+
+def feed_lag(delivery_pages: DataFrame) -> DataFrame:
+    """Per month of delivery: how soon deliveries were first listed, and how many missed pay day."""
+    listings = (
+        candidates.deliveries(delivery_pages)
+        .groupBy("delivery_id")
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.expr(
+                "max_by(delivery_ts, struct(page_id, item_no)) FILTER (WHERE reason IS NULL)"
+            ).alias("delivery_ts"),
+        )
+        .dropna()
+    )
+    lag = seconds_between(whole_seconds("delivery_ts"), F.col("first_seen"))
+    pay_day = F.date_add(F.last_day(F.to_date("delivery_ts")), PAY_DAY_OF_MONTH)
+    return listings.groupBy(month_start("delivery_ts").alias("month_start")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(lag <= _HOUR).alias("within_hour"),
+        F.count_if(lag <= _DAY).alias("within_day"),
+        F.count_if(F.to_date("first_seen") >= pay_day).alias("after_pay_day"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
