@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,18 +13,27 @@ Result = TypeVar("Result")
 
 
 def run_together(
-    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+    spark: SparkSession,
+    jobs: Mapping[str, Callable[[], Result]],
+    after: Mapping[str, Iterable[str]] | None = None,
 ) -> dict[str, Result]:
     """Submit the named jobs side by side and return their results by name.
 
-    A job that fails does not stop the others. Once all have ended, the failures are raised as one
-    ``ExceptionGroup`` that names them.
+    A job first waits for those that ``after`` names for it, which must come earlier in ``jobs``. A
+    failure stops only the jobs that wait for the failed one. Once all have ended, the failures are
+    raised as one ``ExceptionGroup``.
     """
+    futures: dict[str, Future[Result]] = {}
+
+    def run(name: str) -> Result:
+        for earlier in (after or {}).get(name, ()):
+            futures[earlier].result()
+        return jobs[name]()
+
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
-        }
+        for name in jobs:
+            futures[name] = pool.submit(inheritable_thread_target(spark)(run), name)
     failures = {name: error for name, future in futures.items() if (error := future.exception())}
     if failures:
-        raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
+        raise ExceptionGroup(f"failed: {', '.join(failures)}", list(set(failures.values())))
     return {name: future.result() for name, future in futures.items()}

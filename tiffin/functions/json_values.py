@@ -34,7 +34,7 @@ def read_integer(value: str) -> Column:
     return F.expr(
         f"""
         CASE schema_of_variant({value})
-            WHEN 'BIGINT' THEN try_cast({value} AS int)
+            WHEN 'BIGINT' THEN try_cast(to_json({value}) AS int)
             WHEN 'STRING' THEN {_from_string(value, _INTEGER, "int")}
         END
         """
@@ -43,15 +43,9 @@ def read_integer(value: str) -> Column:
 
 def read_money(value: str) -> Column:
     """A number, quoted or not, rounded half away from zero to cents. It must fit the money type."""
-    return F.expr(
-        f"""
-        CASE schema_of_variant({value})
-            WHEN 'STRING' THEN {_from_string(value, _NUMBER, MONEY)}
-            WHEN 'BOOLEAN' THEN NULL
-            ELSE try_cast({value} AS {MONEY})
-        END
-        """
-    )
+    # Of all JSON texts only a number's can be cast, and that is quicker than casting the variant.
+    unquoted = f"try_cast(to_json({value}) AS {MONEY})"
+    return F.expr(f"coalesce({unquoted}, {_from_string(value, _NUMBER, MONEY)})")
 
 
 def read_time(value: str) -> Column:

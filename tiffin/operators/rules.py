@@ -20,11 +20,6 @@ class Rule:
     condition: str
     reason: str
 
-    @property
-    def is_broken(self) -> Column:
-        """True for the rows that break the rule, and never null."""
-        return F.expr(f"({self.condition}) IS FALSE")
-
 
 def required(*columns: str) -> tuple[Rule, ...]:
     """Each of the columns has a value."""
@@ -43,8 +38,8 @@ def between(value: str, low: int, high: int) -> Rule:
 
 def first_broken(rules: Iterable[Rule]) -> Column:
     """The reason of the first rule that a row breaks, or null."""
-    reasons = [F.when(rule.is_broken, rule.reason) for rule in rules]
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
+    cases = " ".join(f"WHEN NOT ({rule.condition}) THEN {rule.reason!r}" for rule in rules)
+    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS string)")
 
 
 def with_reason(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:

@@ -20,6 +20,7 @@ from tiffin.sources import records
 # The keys of a payment line that have another name in the warehouse.
 LINE_COLUMN_NAMES = {"quantity": "count", "product_cost": "total_sum"}
 
+_ORDER_DATE_RULES = (*required("order_date"), tables.in_covered_years("order_date"))
 _PAYMENT_RULES = (
     Rule("is_object", "payload is not a JSON object"),
     *required("order_key"),
@@ -64,31 +65,36 @@ def timestamps(order_docs: DataFrame) -> DataFrame:
     finished = records.in_history(order_docs).where(
         F.col("final_status").isin(records.CLOSED, records.CANCELLED)
     )
-    times = finished.select("seq", whole_seconds("order_date").alias("ts")).withColumns(
-        {
-            "year": F.year("ts"),
-            "month": F.month("ts"),
-            "day": F.day("ts"),
-            "date": F.to_date("ts"),
-            "time": time_of_day("ts"),
-        }
+    times = with_reason(finished.select("seq", "order_date"), _ORDER_DATE_RULES)
+    return times.withColumn("ts", whole_seconds("order_date")).drop("order_date")
+
+
+def calendar(times: DataFrame) -> DataFrame:
+    """One row per distinct ``ts``, with its calendar parts."""
+    return (
+        times.select("ts")
+        .distinct()
+        .withColumns(
+            {
+                "year": F.year("ts"),
+                "month": F.month("ts"),
+                "day": F.day("ts"),
+                "date": F.to_date("ts"),
+                "time": time_of_day("ts"),
+            }
+        )
     )
-    return with_reason(times, tables.DM_TIMESTAMPS.rules)
 
 
 def orders(order_docs: DataFrame) -> DataFrame:
     """One candidate per order version, whatever its status."""
-    versions = records.order_versions(records.in_history(order_docs)).select(
-        "order_key",
-        F.expr("final_status AS order_status"),
-        "user_id",
-        "restaurant_id",
-        whole_seconds("order_date").alias("order_ts"),
-        "update_ts",
-        "seq",
+    versions = records.order_versions(records.spread(records.in_history(order_docs), "seq"))
+    complete = required("order_key", "final_status", "user_id", "restaurant_id")
+    return (
+        with_reason(versions, complete + _ORDER_DATE_RULES)
+        .withColumn("order_date", whole_seconds("order_date"))
+        .withColumnsRenamed({"final_status": "order_status", "order_date": "order_ts"})
     )
-    complete = required("order_key", "order_status", "user_id", "restaurant_id", "order_ts")
-    return with_reason(versions, (*complete, tables.in_covered_years("order_ts")))
 
 
 def couriers(courier_pages: DataFrame) -> DataFrame:

@@ -51,7 +51,10 @@ class Lookup:
 class DetailLoad:
     """The load of one detail table from one source.
 
-    ``revisit`` turns stored rows back into candidates when a change in a parent affects them.
+    Attributes:
+        candidates: turns source rows into candidates.
+        revisit: turns stored rows back into candidates when a change in a parent affects them.
+        finish: turns accepted candidates into the table's rows, if they are not that already.
     """
 
     table: Table
@@ -59,6 +62,7 @@ class DetailLoad:
     candidates: Callable[[DataFrame], DataFrame]
     lookups: tuple[Lookup, ...] = ()
     revisit: Callable[[Load, Parents], DataFrame | None] | None = None
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def parents(self) -> tuple[Table, ...]:
@@ -66,7 +70,7 @@ class DetailLoad:
         looked_up = (lookup.parent for lookup in self.lookups)
         return tuple(dict.fromkeys([*looked_up, *self.table.references.values()]))
 
-    def run(self, warehouse: Warehouse, source_rows: Input) -> Snapshot:
+    def run(self, warehouse: Warehouse, source_rows: Input, check_keys: bool = False) -> Snapshot:
         """Bring the table up to date. Nothing is done unless its input or a parent has moved."""
         with warehouse.load(self.table) as load:
             saved = load.stored.cursor
@@ -87,7 +91,8 @@ class DetailLoad:
                 return load.stored
             batch = load.receive(self._resolved(load, union_all(work), parents))
             if batch.count:
-                load.upsert(batch.rows if self.table.version else self._distinct(batch.rows))
+                load.upsert(self.finish(batch.rows) if self.finish else batch.rows)
+            if check_keys:
                 load.check_keys(parents)
             return load.commit(cursor)
 
@@ -103,9 +108,6 @@ class DetailLoad:
             unresolved.append(F.when(F.isnull(next(iter(lookup.columns))), lookup.subject))
         return rows.withColumn("waiting_for", F.coalesce(*unresolved))
 
-    def _distinct(self, rows: DataFrame) -> DataFrame:
-        return self.table.conform(rows).distinct()
-
 
 def _outdated_sales(load: Load, parents: Parents) -> DataFrame | None:
     """The lines of stored sales whose order has a new link or whose product has a new listing."""
@@ -152,47 +154,53 @@ SALES_LOAD = DetailLoad(
     _outdated_sales,
 )
 
-# The loads of one step are independent of each other, and need only earlier steps.
-_STEPS = (
-    (
-        DetailLoad(tables.DM_USERS, schemas.USER_DOCS, candidates.users),
-        DetailLoad(tables.DM_RESTAURANTS, schemas.RESTAURANT_DOCS, candidates.restaurants),
-        DetailLoad(tables.DM_TIMESTAMPS, schemas.ORDER_DOCS, candidates.timestamps),
-        DetailLoad(tables.DM_COURIERS, schemas.COURIER_PAGES, candidates.couriers),
-        DetailLoad(tables.DM_DELIVERIES, schemas.DELIVERY_PAGES, candidates.deliveries),
+# Each load comes after those of its parents.
+_LOADS = (
+    DetailLoad(tables.DM_USERS, schemas.USER_DOCS, candidates.users),
+    DetailLoad(tables.DM_RESTAURANTS, schemas.RESTAURANT_DOCS, candidates.restaurants),
+    DetailLoad(
+        tables.DM_TIMESTAMPS, schemas.ORDER_DOCS, candidates.timestamps, finish=candidates.calendar
     ),
-    (
-        DetailLoad(tables.DM_PRODUCTS, schemas.RESTAURANT_DOCS, candidates.products, (_RESTAURANT,)),
-        DetailLoad(
-            tables.DM_ORDERS, schemas.ORDER_DOCS, candidates.orders, (_USER, _RESTAURANT, _TIMESTAMP)
-        ),
+    DetailLoad(tables.DM_COURIERS, schemas.COURIER_PAGES, candidates.couriers),
+    DetailLoad(tables.DM_DELIVERIES, schemas.DELIVERY_PAGES, candidates.deliveries),
+    DetailLoad(tables.DM_PRODUCTS, schemas.RESTAURANT_DOCS, candidates.products, (_RESTAURANT,)),
+    DetailLoad(
+        tables.DM_ORDERS, schemas.ORDER_DOCS, candidates.orders, (_USER, _RESTAURANT, _TIMESTAMP)
     ),
-    (
-        DetailLoad(
-            tables.DELIVERY_LINKS,
-            schemas.DELIVERY_PAGES,
-            candidates.links,
-            (_ORDER, _DELIVERY, _COURIER),
-        ),
+    DetailLoad(
+        tables.DELIVERY_LINKS,
+        schemas.DELIVERY_PAGES,
+        candidates.links,
+        (_ORDER, _DELIVERY, _COURIER),
     ),
-    (SALES_LOAD,),
+    SALES_LOAD,
 )
 
-DETAIL_SOURCES = tuple(dict.fromkeys(load.source for step in _STEPS for load in step))
-
+DETAIL_SOURCES = tuple(dict.fromkeys(load.source for load in _LOADS))
 
-def load_tables(warehouse: Warehouse, source_rows: Input, wanted: Iterable[Table]) -> None:
-    """Load the given detail tables, and before them all the tables they depend on."""
-    needed = set(wanted)
-    for step in reversed(_STEPS):
-        needed.update(*(load.parents for load in step if load.table in needed))
-    for step in _STEPS:
-        loads = (load for load in step if load.table in needed)
-        jobs = {load.table.name: partial(load.run, warehouse, source_rows) for load in loads}
-        run_together(warehouse.spark, jobs)
 
+def load_tables(
+    warehouse: Warehouse, source_rows: Input, wanted: Iterable[Table], check_keys: bool = False
+) -> None:
+    """Load the given detail tables and all they depend on, each as soon as its parents are done.
 
-def load_detail(warehouse: Warehouse, source_rows: Input) -> None:
+    Null and range rules are always checked. Unique keys and valid references follow from how rows
+    are built; ``check_keys`` spends one more pass over the written rows to prove it before each
+    commit.
+    """
+    needed = set(wanted)
+    for load in reversed(_LOADS):
+        if load.table in needed:
+            needed.update(load.parents)
+    loads = {load.table.name: load for load in _LOADS if load.table in needed}
+    run_together(
+        warehouse.spark,
+        {name: partial(load.run, warehouse, source_rows, check_keys) for name, load in loads.items()},
+        after={name: [parent.name for parent in load.parents] for name, load in loads.items()},
+    )
+
+
+def load_detail(warehouse: Warehouse, source_rows: Input, check_keys: bool = False) -> None:
     """Bring the whole detail layer up to date: dimensions, links, sales and order totals."""
-    load_tables(warehouse, source_rows, tables.STAR_TABLES)
+    load_tables(warehouse, source_rows, tables.STAR_TABLES, check_keys)
     refresh_order_totals(warehouse)

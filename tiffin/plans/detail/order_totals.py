@@ -28,7 +28,10 @@ _WATCHED = (tables.FCT_PRODUCT_SALES, tables.DM_ORDERS, tables.DM_DELIVERIES)
 
 
 def refresh_order_totals(warehouse: Warehouse) -> Snapshot:
-    """Recompute the orders whose sales, header or delivery changed since the last refresh."""
+    """Recompute the orders whose sales, header or delivery changed since the last refresh.
+
+    While the fact is small, all orders are recomputed: that is quicker than finding those.
+    """
     with warehouse.load(tables.FCT_ORDER_TOTALS) as load:
         star = warehouse.read_together(tables.STAR_TABLES)
         sales = star[tables.FCT_PRODUCT_SALES]
@@ -36,7 +39,7 @@ def refresh_order_totals(warehouse: Warehouse) -> Snapshot:
         if sales.is_empty or cursor == load.stored.cursor:
             return load.stored
 
-        if load.stored.cursor:
+        if load.stored.cursor and sales.is_large:
             lines = sales.matching(load.materialize(_changed_orders(star, load.stored.cursor)))
         else:
             lines = sales.rows()

@@ -96,7 +96,7 @@ def detail_layer_load(
     """Stage the sources, load all dimensions and the fact from staging, and give control totals."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     load_staging(warehouse, SourceFolder(spark, source_dir), DETAIL_SOURCES)
-    load_tables(warehouse, StagedInput(warehouse), tables.STAR_TABLES)
+    load_tables(warehouse, StagedInput(warehouse), tables.STAR_TABLES, check_keys=True)
     return control_totals(warehouse)
 
 

@@ -18,7 +18,6 @@ from tiffin.operators.rules import valid
 from tiffin.plans.detail import candidates, tables
 from tiffin.sources import schemas
 from tiffin.sources.folder import SourceFolder
-from tiffin.storage.scratch import materialize
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -103,8 +102,7 @@ class DerivedDetail:
 
     @cached_property
     def couriers(self) -> DataFrame:
-        items = candidates.couriers(self.sources.read(schemas.COURIER_PAGES))
-        return winners(items, tables.DM_COURIERS).select(*COURIER_COLUMNS)
+        return winners(self._courier_items, tables.DM_COURIERS).select(*COURIER_COLUMNS)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -124,15 +122,12 @@ class DerivedDetail:
 
     @cached_property
     def delivered_orders(self) -> DataFrame:
-        # The feed gives both the deliveries and their links, and is parsed once for the two.
-        items = candidates.deliveries(self.sources.read(schemas.DELIVERY_PAGES))
-        items = materialize(items.drop("raw_json", "fetched_at"))
-        deliveries = winners(items, tables.DM_DELIVERIES).select(*DELIVERY_COLUMNS)
-
-        version = tables.DELIVERY_LINKS.version
-        links = items.select("order_key", "delivery_id", "courier_id", *version)
-        links = lookup(links, self.couriers.select("courier_id"), "courier_id")
-        links = latest(lookup(links, deliveries, "delivery_id"), ["order_key"], version)
+        pages = self.sources.read(schemas.DELIVERY_PAGES)
+        deliveries = winners(candidates.deliveries(pages), tables.DM_DELIVERIES)
+        links = valid(candidates.links(pages))
+        links = _known(links, self._courier_items, "courier_id")
+        links = lookup(links, deliveries.select(*DELIVERY_COLUMNS), "delivery_id")
+        links = latest(links, ["order_key"], tables.DELIVERY_LINKS.version)
         return links.join(self.orders, "order_key").select(*DELIVERED_ORDER_COLUMNS)
 
     @cached_property
@@ -161,6 +156,10 @@ class DerivedDetail:
         )
         return tables.FCT_ORDER_TOTALS.conform(totals.join(self.delivered_orders, "order_key"))
 
+    @cached_property
+    def _courier_items(self) -> DataFrame:
+        return candidates.couriers(self.sources.read(schemas.COURIER_PAGES))
+
     @cached_property
     def _user_versions(self) -> DataFrame:
         return candidates.users(self.sources.read(schemas.USER_DOCS))

@@ -33,7 +33,7 @@ def warehouse_jobs(
         "stage-loyalty": partial(load_staging, warehouse, extractor, RELATIONAL_SOURCES),
         "stage-orders": partial(load_staging, warehouse, extractor, DOCUMENT_SOURCES),
         "stage-deliveries": partial(load_staging, warehouse, extractor, PAGE_SOURCES),
-        "detail": partial(load_detail, warehouse, StagedInput(warehouse)),
+        "detail": partial(load_detail, warehouse, StagedInput(warehouse), check_keys=True),
         "courier-ledger": partial(restate_ledger, warehouse),
         "settlement-report": partial(advance_settlement_report, warehouse, as_of),
     }

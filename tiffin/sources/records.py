@@ -49,8 +49,8 @@ def spread(rows: DataFrame, key: str = "id") -> DataFrame:
 
     Input with more files than cores is parallel already and is not shuffled.
     """
-    few_files = 0 < len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(key) if few_files else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def in_history(documents: DataFrame) -> DataFrame:

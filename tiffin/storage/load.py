@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import latest, merge, union_all
-from tiffin.operators.rules import ConstraintViolation, first_broken, missing_parents, repeated_keys
+from tiffin.operators.rules import ConstraintViolation, first_broken
 from tiffin.storage.files import OwnFolder
 from tiffin.storage.scratch import materialize, materialize_and_measure
 from tiffin.storage.snapshot import Cursor, Snapshot
@@ -172,20 +172,25 @@ class Load:
         """Fail if the rows just upserted repeat a key or refer to a row that does not exist."""
         if self._changed is None:
             return
-        findings = [repeated_keys(self._changed, self.table.key).select(F.lit("repeated key"))]
-        if self.table.references:
-            references, known = [], []
-            for column, parent in self.table.references.items():
-                label = f"'{column} leads nowhere' AS finding"
-                ids = self._changed.selectExpr(f"{column} AS id")
-                near = ids if self.stored.number else None
-                references.append(ids.selectExpr(label, "id"))
-                known.append(parents[parent].rows(near).selectExpr(label, "id"))
-            dangling = missing_parents(union_all(references), union_all(known), ["finding", "id"])
-            findings.append(dangling.select("finding"))
-        counts = union_all(rows.toDF("finding") for rows in findings).groupBy("finding").count()
-        if broken := counts.collect():
-            raise ConstraintViolation(f"{self.table.name}: {dict(map(tuple, broken))}")
+        # Keys, references and parent ids are all tallied in one aggregation.
+        claims = [f"'a key is repeated', struct({', '.join(self.table.key)}), bigint(NULL)"]
+        parent_ids = []
+        for column, parent in self.table.references.items():
+            finding = f"'{column} leads nowhere'"
+            claims.append(f"{finding}, NULL, {column}")
+            near = self._changed.selectExpr(f"{column} AS id") if self.stored.number else None
+            parent_ids.append(parents[parent].rows(near).selectExpr(f"{finding} AS finding", "id"))
+        claimed = self._changed.selectExpr(
+            f"stack({len(claims)}, {', '.join(claims)}) AS (finding, key, id)", "true AS is_claim"
+        )
+        broken = (
+            union_all([claimed, *parent_ids])
+            .groupBy("finding", "key", "id")
+            .agg(F.count("is_claim").alias("claims"), F.count("*").alias("rows"))
+            .where("if(key IS NULL, id IS NOT NULL AND claims = rows, claims > 1)")
+        )
+        if finding := broken.agg(F.min("finding")).first()[0]:
+            raise ConstraintViolation(f"{self.table.name}: {finding}")
 
     def commit(self, cursor: Cursor | None = None) -> Snapshot:
         """Publish the load's rows, quarantine and cursor in one step."""

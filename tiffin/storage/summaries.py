@@ -32,7 +32,10 @@ class Summary:
     dimension: Table | None = None
 
     def refresh(self, warehouse: Warehouse) -> Snapshot:
-        """Recompute the groups that changed since the last refresh, and drop those left empty."""
+        """Recompute the groups that changed since the last refresh, and drop those left empty.
+
+        While the base is small, all groups are recomputed: that is quicker than finding those.
+        """
         with warehouse.load(self.table) as load:
             base = warehouse.read(self.base)
             dimensions = [warehouse.read(self.dimension)] if self.dimension else []
@@ -42,11 +45,9 @@ class Summary:
 
             rows = base.rows()
             groups = load.stored.rows().select(*self.table.key)
-            if seen := load.stored.cursor:
+            if (seen := load.stored.cursor) and base.is_large:
                 groups = load.materialize(self._changed_groups(load.stored, base, dimensions, seen))
-                keyed = self.with_key(rows)
-                if base.is_large:
-                    keyed = probably_among(keyed, groups)
+                keyed = probably_among(self.with_key(rows), groups)
                 rows = lookup(keyed, groups, self.table.key).select(*rows.columns)
             summary = self.summarise(rows, *(dimension.rows() for dimension in dimensions))
             load.upsert(summary, replacing=groups)
