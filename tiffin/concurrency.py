@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,28 +12,24 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(
-    spark: SparkSession,
-    jobs: Mapping[str, Callable[[], Result]],
-    after: Mapping[str, Iterable[str]] | None = None,
-) -> dict[str, Result]:
-    """Submit the named jobs side by side and return their results by name.
-
-    A job first waits for those that ``after`` names for it, which must come earlier in ``jobs``. A
-    failure stops only the jobs that wait for the failed one. Once all have ended, the failures are
-    raised as one ``ExceptionGroup``.
-    """
-    futures: dict[str, Future[Result]] = {}
-
-    def run(name: str) -> Result:
-        for earlier in (after or {}).get(name, ()):
-            futures[earlier].result()
-        return jobs[name]()
-
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        for name in jobs:
-            futures[name] = pool.submit(inheritable_thread_target(spark)(run), name)
-    failures = {name: error for name, future in futures.items() if (error := future.exception())}
+def start(spark: SparkSession, job: Callable[[], Result]) -> Future[Result]:
+    """Run a job in a thread of its own, which shares the caller's job group and pool."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    running = pool.submit(inheritable_thread_target(spark)(job))
+    pool.shutdown(wait=False)
+    return running
+
+
+def finish(running: Mapping[str, Future[Result]]) -> dict[str, Result]:
+    """Wait for all the named jobs. Return their results, or raise their failures as one group."""
+    failures = {name: error for name, job in running.items() if (error := job.exception())}
     if failures:
         raise ExceptionGroup(f"failed: {', '.join(failures)}", list(set(failures.values())))
-    return {name: future.result() for name, future in futures.items()}
+    return {name: job.result() for name, job in running.items()}
+
+
+def run_together(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run the named jobs side by side. One that fails does not stop the others."""
+    return finish({name: start(spark, job) for name, job in jobs.items()})

@@ -21,8 +21,8 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     key, however many versions it has read, so a key with very many versions is harmless.
     """
     newest_first = ", ".join(f"{name} DESC" for name in version)
-    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})")
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def merge(
@@ -34,9 +34,11 @@ def merge(
     write_once: Sequence[str] = (),
     replacing: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge a batch into stored rows. Both must have one row per key.
+    """Merge a batch into stored rows, of which there is one per key.
 
-    The result has every key of either side, the columns of ``stored``, and an ``action``:
+    Of the batch's rows for a key, the one with the greatest ``version`` counts. It is all one
+    aggregation: one shuffle, with each task sending on one row per key. The result has every key of
+    either side, the columns of ``stored``, and an ``action``:
 
     ``inserted``
         only the batch has the key.
@@ -47,26 +49,33 @@ def merge(
     ``kept``
         the batch lacks the key, has an older version, or has exactly the stored row.
     ``deleted``
-        the batch lacks the key, though it is among the distinct keys in ``replacing``.
+        the batch lacks the key, though it is among the keys in ``replacing``.
 
     Stored values survive in the ``write_once`` columns and in columns that the batch lacks.
     """
-    key = list(key)
-    compared = [name for name in batch.columns if name not in (*key, *write_once)]
-    content = [name for name in compared if name not in version]
-
-    pairs = _packed(stored, key, "old").join(_packed(batch, key, "new"), key, "full")
-    if replacing is None:
-        pairs = pairs.withColumn("replaced", F.lit(False))
-    else:
-        pairs = pairs.join(replacing.selectExpr(*key, "true AS replaced"), key, "left")
-
+    offered = [name for name in batch.columns if name not in (*key, *version)]
+    content = [name for name in offered if name not in write_once]
+    compared = [*version, *content]
+
+    held = [name for name in stored.columns if name not in key]
+    sides = [
+        stored.selectExpr(*key, f"struct({', '.join(held)}) AS old", "false AS replaced"),
+        batch.selectExpr(*key, f"struct({', '.join([*version, *offered])}) AS new"),
+    ]
+    if replacing is not None:
+        sides.append(replacing.selectExpr(*key, "true AS replaced"))
+    pairs = (
+        union_all(sides)
+        .groupBy(*key)
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("old", "new", "replaced")))
+        .where("old IS NOT NULL OR new IS NOT NULL")
+    )
     action = f"""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new IS NULL THEN if(replaced, 'deleted', 'kept')
              WHEN {_compare(version, "<")} OR {_compare(compared, "<=>")} THEN 'kept'
              WHEN {_compare(content, "<=>")} THEN 'rewritten'
-             ELSE 'updated' END
+             ELSE 'updated' END AS action
     """
 
     def value(name: str) -> str:
@@ -78,14 +87,7 @@ def merge(
             return f"if(action = 'inserted', new.{name}, old.{name}) AS {name}"
         return f"old.{name} AS {name}"
 
-    return pairs.selectExpr(*key, "old", "new", f"{action} AS action").selectExpr(
-        *map(value, stored.columns), "action"
-    )
-
-
-def _packed(rows: DataFrame, key: Sequence[str], side: str) -> DataFrame:
-    values = [name for name in rows.columns if name not in key]
-    return rows.selectExpr(*key, f"struct({', '.join(values)}) AS {side}")
+    return pairs.selectExpr("*", action).selectExpr(*map(value, stored.columns), "action")
 
 
 def _compare(columns: Sequence[str], operator: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,15 +36,15 @@ def between(value: str, low: int, high: int) -> Rule:
     return Rule(f"{value} BETWEEN {low} AND {high}", f"{value} is not from {low} to {high}")
 
 
-def first_broken(rules: Iterable[Rule]) -> Column:
-    """The reason of the first rule that a row breaks, or null."""
+def first_broken(rules: Iterable[Rule]) -> str:
+    """SQL for the reason of the first rule that a row breaks, or null."""
     cases = " ".join(f"WHEN NOT ({rule.condition}) THEN {rule.reason!r}" for rule in rules)
-    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS string)")
+    return f"CASE {cases} END" if cases else "CAST(NULL AS string)"
 
 
 def with_reason(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Add ``reason``: why the row is rejected, or null if it is valid."""
-    return rows.withColumn("reason", first_broken(rules))
+    return rows.selectExpr("*", f"{first_broken(rules)} AS reason")
 
 
 def valid(rows: DataFrame) -> DataFrame:

@@ -60,29 +60,24 @@ def products(restaurant_docs: DataFrame) -> DataFrame:
     return with_reason(entries, complete + tables.DM_PRODUCTS.checks)
 
 
-def timestamps(order_docs: DataFrame) -> DataFrame:
-    """One candidate per finished order version: the second in which the order was placed."""
-    finished = records.in_history(order_docs).where(
-        F.col("final_status").isin(records.CLOSED, records.CANCELLED)
-    )
-    times = with_reason(finished.select("seq", "order_date"), _ORDER_DATE_RULES)
-    return times.withColumn("ts", whole_seconds("order_date")).drop("order_date")
+def order_times(order_docs: DataFrame) -> DataFrame:
+    """One candidate per finished order version: the second ``ts`` in which the order was placed."""
+    finished = records.in_history(order_docs).where(records.IS_FINISHED)
+    checked = with_reason(finished, _ORDER_DATE_RULES)
+    return checked.select(whole_seconds("order_date").alias("ts"), "seq", "reason")
 
 
-def calendar(times: DataFrame) -> DataFrame:
-    """One row per distinct ``ts``, with its calendar parts."""
-    return (
-        times.select("ts")
-        .distinct()
-        .withColumns(
-            {
-                "year": F.year("ts"),
-                "month": F.month("ts"),
-                "day": F.day("ts"),
-                "date": F.to_date("ts"),
-                "time": time_of_day("ts"),
-            }
-        )
+def timestamps(order_docs: DataFrame) -> DataFrame:
+    """The distinct order times with their calendar parts. A rejected one keeps its ``seq``."""
+    times = order_times(order_docs).selectExpr("ts", "reason", "nvl2(reason, seq, NULL) AS seq")
+    return times.distinct().withColumns(
+        {
+            "year": F.year("ts"),
+            "month": F.month("ts"),
+            "day": F.day("ts"),
+            "date": F.to_date("ts"),
+            "time": time_of_day("ts"),
+        }
     )
 
 

@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.rules import valid
 from tiffin.plans.staging.envelopes import from_envelopes
 from tiffin.plans.staging.tables import STAGING_TABLES
 from tiffin.sources.folder import SourceFolder
@@ -50,8 +51,9 @@ class StagedInput:
             return None
         if source in RELATIONAL_SOURCES:
             return NewRows(staged.changed_since(seen), staged.number)
-        if (rows := staged.received_since(seen)) is None:
+        if (received := staged.received_since(seen)) is None:
             return None
+        rows = valid(received)
         if source in DOCUMENT_SOURCES:
             rows = from_envelopes(spread(rows, "seq"), source)
         return NewRows(rows, staged.number)

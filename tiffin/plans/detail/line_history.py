@@ -34,6 +34,5 @@ def load_line_history(warehouse: Warehouse, source_rows: Input) -> Snapshot:
         new = source_rows.after(BONUS_OUTBOX, saved.get(source_rows.name))
         if not new:
             return load.stored
-        load.receive(candidates.lines(new.rows))
-        load.upsert_received()
+        load.copy(candidates.lines(new.rows))
         return load.commit({**saved, source_rows.name: new.position})

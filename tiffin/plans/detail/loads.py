@@ -9,13 +9,13 @@ a key, so the final tables do not depend on how the input was cut into batches o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiffin.concurrency import run_together
+from tiffin.concurrency import finish, start
 from tiffin.operators.merge import union_all
 from tiffin.plans.detail import candidates, tables
 from tiffin.plans.detail.inputs import Input
@@ -54,7 +54,6 @@ class DetailLoad:
     Attributes:
         candidates: turns source rows into candidates.
         revisit: turns stored rows back into candidates when a change in a parent affects them.
-        finish: turns accepted candidates into the table's rows, if they are not that already.
     """
 
     table: Table
@@ -62,7 +61,6 @@ class DetailLoad:
     candidates: Callable[[DataFrame], DataFrame]
     lookups: tuple[Lookup, ...] = ()
     revisit: Callable[[Load, Parents], DataFrame | None] | None = None
-    finish: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def parents(self) -> tuple[Table, ...]:
@@ -70,28 +68,36 @@ class DetailLoad:
         looked_up = (lookup.parent for lookup in self.lookups)
         return tuple(dict.fromkeys([*looked_up, *self.table.references.values()]))
 
-    def run(self, warehouse: Warehouse, source_rows: Input, check_keys: bool = False) -> Snapshot:
-        """Bring the table up to date. Nothing is done unless its input or a parent has moved."""
+    def run(
+        self,
+        warehouse: Warehouse,
+        source_rows: Input,
+        check_keys: bool = False,
+        after: Iterable[Future[Snapshot]] = (),
+    ) -> Snapshot:
+        """Bring the table up to date. Nothing is done unless its input or a parent has moved.
+
+        ``after`` are loads of the parents that are still running. The input is found meanwhile.
+        """
         with warehouse.load(self.table) as load:
             saved = load.stored.cursor
-            parents = warehouse.read_together(self.parents)
             new = source_rows.after(self.source, saved.get(source_rows.name))
+            offered = [self.candidates(new.rows) if new else None, load.stored.waiting()]
+
+            for parent_load in after:
+                parent_load.result()
+            parents = warehouse.read_together(self.parents)
             cursor = {**saved, **{table.name: parent.number for table, parent in parents.items()}}
             if new:
                 cursor[source_rows.name] = new.position
             if cursor == saved:
                 return load.stored
 
-            offered = (
-                self.candidates(new.rows) if new else None,
-                load.stored.waiting(),
-                self.revisit(load, parents) if self.revisit and not load.stored.is_empty else None,
-            )
+            if self.revisit and not load.stored.is_empty:
+                offered.append(self.revisit(load, parents))
             if not (work := [rows for rows in offered if rows is not None]):
                 return load.stored
-            batch = load.receive(self._resolved(load, union_all(work), parents))
-            if batch.count:
-                load.upsert(self.finish(batch.rows) if self.finish else batch.rows)
+            load.upsert(self._resolved(load, union_all(work), parents))
             if check_keys:
                 load.check_keys(parents)
             return load.commit(cursor)
@@ -100,13 +106,13 @@ class DetailLoad:
         if not self.lookups:
             return rows
         added = [name for lookup in self.lookups for name in lookup.columns]
-        rows = rows.drop("load_no", "waiting_for", *added)
+        rows = rows.drop("waiting_for", *added)
         unresolved = []
         for lookup in self.lookups:
             columns = [f"{theirs} AS {ours}" for ours, theirs in lookup.columns.items()]
             rows = load.attach(rows, parents[lookup.parent], lookup.on, columns)
-            unresolved.append(F.when(F.isnull(next(iter(lookup.columns))), lookup.subject))
-        return rows.withColumn("waiting_for", F.coalesce(*unresolved))
+            unresolved.append(f"WHEN {next(iter(lookup.columns))} IS NULL THEN '{lookup.subject}'")
+        return rows.selectExpr("*", f"CASE {' '.join(unresolved)} END AS waiting_for")
 
 
 def _outdated_sales(load: Load, parents: Parents) -> DataFrame | None:
@@ -158,9 +164,7 @@ SALES_LOAD = DetailLoad(
 _LOADS = (
     DetailLoad(tables.DM_USERS, schemas.USER_DOCS, candidates.users),
     DetailLoad(tables.DM_RESTAURANTS, schemas.RESTAURANT_DOCS, candidates.restaurants),
-    DetailLoad(
-        tables.DM_TIMESTAMPS, schemas.ORDER_DOCS, candidates.timestamps, finish=candidates.calendar
-    ),
+    DetailLoad(tables.DM_TIMESTAMPS, schemas.ORDER_DOCS, candidates.timestamps),
     DetailLoad(tables.DM_COURIERS, schemas.COURIER_PAGES, candidates.couriers),
     DetailLoad(tables.DM_DELIVERIES, schemas.DELIVERY_PAGES, candidates.deliveries),
     DetailLoad(tables.DM_PRODUCTS, schemas.RESTAURANT_DOCS, candidates.products, (_RESTAURANT,)),
@@ -192,12 +196,13 @@ def load_tables(
     for load in reversed(_LOADS):
         if load.table in needed:
             needed.update(load.parents)
-    loads = {load.table.name: load for load in _LOADS if load.table in needed}
-    run_together(
-        warehouse.spark,
-        {name: partial(load.run, warehouse, source_rows, check_keys) for name, load in loads.items()},
-        after={name: [parent.name for parent in load.parents] for name, load in loads.items()},
-    )
+    running: dict[str, Future[Snapshot]] = {}
+    for load in _LOADS:
+        if load.table in needed:
+            after = [running[parent.name] for parent in load.parents]
+            job = partial(load.run, warehouse, source_rows, check_keys, after)
+            running[load.table.name] = start(warehouse.spark, job)
+    finish(running)
 
 
 def load_detail(warehouse: Warehouse, source_rows: Input, check_keys: bool = False) -> None:

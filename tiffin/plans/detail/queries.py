@@ -15,6 +15,7 @@ from tiffin.plans.detail.line_history import load_line_history
 from tiffin.plans.detail.loads import DETAIL_SOURCES, load_tables
 from tiffin.plans.detail.strict import load_deliveries_strictly
 from tiffin.plans.detail.views import LINE_COLUMNS, StoredDetail
+from tiffin.plans.health import unloaded_records
 from tiffin.plans.staging.loads import load_staging
 from tiffin.sources.folder import SourceFolder
 from tiffin.sources.schemas import DELIVERY_PAGES
@@ -100,6 +101,15 @@ def detail_layer_load(
     return control_totals(warehouse)
 
 
+def unloaded_input(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the detail layer, and count per table and cause what was rejected or is still waiting."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    load_tables(warehouse, SourceInput(SourceFolder(spark, source_dir)), tables.STAR_TABLES)
+    return unloaded_records(warehouse, tables.DETAIL_TABLES)
+
+
 def strict_batch_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

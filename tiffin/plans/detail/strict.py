@@ -45,17 +45,8 @@ def load_deliveries_strictly(warehouse: Warehouse, delivery_pages: DataFrame) ->
 
         is_new_failure = F.lit(found["failed"] != saved.get("failed_batch"))
         is_to_blame = (state == "failed") & F.col("reason").isNotNull() & is_new_failure
-        batch = load.receive(
-            items.where((state == "committed") | is_to_blame),
-            committed=F.expr("string(max(if(reason IS NULL, batch_start, NULL)))"),
-        )
-        if batch.count:
-            load.upsert(batch.rows)
-        load.commit(
-            {
-                **saved,
-                "last_committed_batch": batch.metrics["committed"] or resume_at,
-                "failed_batch": found["failed"],
-            }
-        )
+        load.upsert(items.where((state == "committed") | is_to_blame))
+        committed = batches.where(state == "committed").selectExpr("string(max(batch_start))")
+        resume_at = committed.first()[0] or resume_at
+        load.commit({**saved, "last_committed_batch": resume_at, "failed_batch": found["failed"]})
     return batches.withColumn("state", state)

@@ -113,7 +113,7 @@ class DerivedDetail:
     @cached_property
     def orders(self) -> DataFrame:
         documents = self.sources.read(schemas.ORDER_DOCS)
-        times = candidates.timestamps(documents).withColumnRenamed("ts", "order_ts")
+        times = candidates.order_times(documents).withColumnRenamed("ts", "order_ts")
         versions = valid(candidates.orders(documents))
         versions = _known(versions, self._restaurant_versions, "restaurant_id")
         versions = _known(versions, self._user_versions, "user_id")

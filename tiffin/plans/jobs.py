@@ -23,6 +23,7 @@ JOBS_BY_LAYER = (
     ("detail",),
     ("courier-ledger", "settlement-report"),
 )
+JOB_NAMES = tuple(name for layer in JOBS_BY_LAYER for name in layer)
 
 
 def warehouse_jobs(

@@ -108,6 +108,6 @@ def store_settlement_report(
     A day with a negative reward cannot be paid out. It is quarantined instead of stored.
     """
     with warehouse.load(tables.SETTLEMENT_REPORT) as load:
-        payable = load.receive(with_reason(days, load.table.rules)).rows
-        load.upsert(payable, replacing=load.stored.rows().where(settlement.in_trailing_month(as_of)))
+        window = load.stored.rows().where(settlement.in_trailing_month(as_of))
+        load.upsert(with_reason(days, load.table.rules), replacing=window)
         return load.commit(cursor or {})

@@ -1,4 +1,4 @@
-"""Pay day: the list of what couriers are paid for the previous month, and later corrections."""
+"""Paying out: the couriers' list for the previous month, later corrections, and all that is owed."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tiffin.functions.money import money, or_zero
 from tiffin.functions.times import timestamp
 from tiffin.plans.detail.views import Detail
 from tiffin.plans.marts import ledger
-from tiffin.plans.marts.tables import COURIER_PAYOUTS
+from tiffin.plans.marts.tables import COURIER_LEDGER, COURIER_PAYOUTS, SETTLEMENT_REPORT
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -55,3 +55,26 @@ def adjustments(payouts: DataFrame, earnings: DataFrame) -> DataFrame:
         money(owed_sum).alias("owed_sum"),
         money(owed_sum - paid_sum).alias("adjustment"),
     )
+
+
+def amounts_owed(warehouse: Warehouse) -> DataFrame:
+    """The stored courier ledger and settlement report as one list of payees and periods."""
+    totals = ("orders_count", "orders_total_sum", "order_processing_fee")
+    ledger, report = (warehouse.read(mart).rows() for mart in (COURIER_LEDGER, SETTLEMENT_REPORT))
+    couriers = ledger.selectExpr(
+        f"'{COURIER_LEDGER.name}' AS mart",
+        "courier_id AS payee_id",
+        "courier_name AS payee_name",
+        "make_date(settlement_year, settlement_month, 1) AS period_start",
+        *totals,
+        "courier_reward_sum AS reward_sum",
+    )
+    restaurants = report.selectExpr(
+        f"'{SETTLEMENT_REPORT.name}' AS mart",
+        "restaurant_id AS payee_id",
+        "restaurant_name AS payee_name",
+        "settlement_date AS period_start",
+        *totals,
+        "restaurant_reward_sum AS reward_sum",
+    )
+    return couriers.unionByName(restaurants)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.concurrency import run_together
 from tiffin.defaults import CLOSING_DAY
 from tiffin.plans.jobs import JOBS_BY_LAYER, load_warehouse, warehouse_jobs
-from tiffin.plans.marts.tables import COURIER_LEDGER, SETTLEMENT_REPORT
+from tiffin.plans.marts.payouts import amounts_owed
 from tiffin.sources.folder import SourceFolder
 from tiffin.storage.warehouse import Warehouse
 
@@ -45,26 +45,3 @@ def overlapping_layer_runs(
     for _ in JOBS_BY_LAYER:
         run_together(spark, jobs)
     return amounts_owed(warehouse)
-
-
-def amounts_owed(warehouse: Warehouse) -> DataFrame:
-    """The stored courier ledger and settlement report as one list of payees and periods."""
-    totals = ("orders_count", "orders_total_sum", "order_processing_fee")
-    ledger, report = (warehouse.read(mart).rows() for mart in (COURIER_LEDGER, SETTLEMENT_REPORT))
-    couriers = ledger.selectExpr(
-        f"'{COURIER_LEDGER.name}' AS mart",
-        "courier_id AS payee_id",
-        "courier_name AS payee_name",
-        "make_date(settlement_year, settlement_month, 1) AS period_start",
-        *totals,
-        "courier_reward_sum AS reward_sum",
-    )
-    restaurants = report.selectExpr(
-        f"'{SETTLEMENT_REPORT.name}' AS mart",
-        "restaurant_id AS payee_id",
-        "restaurant_name AS payee_name",
-        "settlement_date AS period_start",
-        *totals,
-        "restaurant_reward_sum AS reward_sum",
-    )
-    return couriers.unionByName(restaurants)

@@ -1,13 +1,14 @@
 """Loading the sources into staging.
 
 Each source has its own table, cursor and commits, so one failing source holds up no other. Beside
-the current state, document and page loads keep every version and page they accepted, because the
+the current state, document and page loads keep every version and page they read, because the
 detail layer needs those that were superseded too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -18,10 +19,12 @@ from tiffin.concurrency import run_together
 from tiffin.functions.canonical_json import canonical_json
 from tiffin.functions.times import http_date, timestamp
 from tiffin.operators.json_rows import parse_json
+from tiffin.operators.merge import union_all
 from tiffin.operators.rules import Rule, with_reason
 from tiffin.plans.staging.envelopes import to_envelopes
 from tiffin.plans.staging.tables import STAGING_TABLES
-from tiffin.sources.records import in_history, spread
+from tiffin.sources.batches import first_batch
+from tiffin.sources.records import spread
 from tiffin.sources.schemas import (
     ALL_SOURCES,
     DOCUMENT_SOURCES,
@@ -29,7 +32,7 @@ from tiffin.sources.schemas import (
     RELATIONAL_SOURCES,
     Source,
 )
-from tiffin.storage.load import Batch, Load
+from tiffin.storage.load import Load
 from tiffin.storage.snapshot import Cursor, Snapshot
 from tiffin.storage.warehouse import Warehouse
 
@@ -47,25 +50,52 @@ class Extractor(Protocol):
         """Rows in the source's schema, among them all that lie beyond the cursor."""
 
 
+@dataclass(frozen=True)
+class GivenRows:
+    """An extractor for one source whose rows the caller has already read, by whatever means."""
+
+    rows: DataFrame
+
+    def extract(self, source: Source, cursor: Cursor) -> DataFrame:
+        """The given rows. The load itself leaves out those behind its cursor."""
+        return self.rows
+
+
 def load_staging(
-    warehouse: Warehouse, extractor: Extractor, sources: Iterable[Source] = ALL_SOURCES
+    warehouse: Warehouse,
+    extractor: Extractor,
+    sources: Iterable[Source] = ALL_SOURCES,
+    limit: int | None = None,
 ) -> dict[str, Snapshot]:
     """Stage what is new in all sources, or in the given ones, side by side."""
-    loads = {source.name: partial(stage, warehouse, extractor, source) for source in sources}
+    loads = {source.name: partial(stage, warehouse, extractor, source, limit) for source in sources}
     return run_together(warehouse.spark, loads)
 
 
-def stage(warehouse: Warehouse, extractor: Extractor, source: Source) -> Snapshot:
-    """Stage what is new in one source. Nothing is committed if nothing is new."""
-    if source in RELATIONAL_SOURCES:
-        step = _stage_rows
-    elif source in DOCUMENT_SOURCES:
-        step = _stage_documents
-    else:
-        step = _stage_pages
+def stage(
+    warehouse: Warehouse, extractor: Extractor, source: Source, limit: int | None = None
+) -> Snapshot:
+    """Stage what is new in one source. Nothing is committed if nothing is new.
+
+    With a ``limit``, only so many of the earliest new rows, versions or whole pages are taken, and
+    the next run continues after them.
+    """
     with warehouse.load(STAGING_TABLES[source]) as load:
         cursor = saved_cursor(load.stored, source)
-        advanced = step(load, extractor.extract(source, cursor), cursor)
+        if source in RELATIONAL_SOURCES:
+            step, is_new = _stage_rows, F.col("id") > cursor["last_loaded_id"]
+        elif source in DOCUMENT_SOURCES:
+            # The time alone would lose versions that tie with it or arrive late.
+            is_later = F.col("update_ts") > timestamp(cursor["last_loaded_ts"])
+            step, is_new = _stage_documents, is_later | (F.col("seq") > cursor["last_seq"])
+            is_new &= F.col("update_ts") > timestamp(HISTORY_START)
+        else:
+            # The live feed resumes at the offset. In a log, the page id marks the same place.
+            step, is_new = _stage_pages, F.col("id") > cursor["last_page_id"]
+        new = extractor.extract(source, cursor).where(is_new)
+        if limit is not None:
+            new = first_batch(new, source.arrival, limit)
+        advanced = step(load, new, cursor)
         return load.stored if advanced == cursor else load.commit(advanced)
 
 
@@ -80,11 +110,12 @@ def saved_cursor(stored: Snapshot, source: Source) -> Cursor:
     return {**start, **stored.cursor}
 
 
-def replicate(load: Load, rows: DataFrame) -> Batch:
-    """Copy relational rows into their staging table, setting aside those that break its rules."""
-    batch = load.receive(with_reason(rows, load.table.rules), last_id=F.max("id"))
-    load.upsert_received()
-    return batch
+def replicate(load: Load, rows: DataFrame) -> int | None:
+    """Copy relational rows into their staging table, setting aside those that break its rules.
+
+    Returns the greatest id that was written either way.
+    """
+    return load.copy(with_reason(rows, load.table.rules), last_id=F.max("id"))["last_id"]
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -106,46 +137,39 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def _stage_rows(load: Load, rows: DataFrame, cursor: Cursor) -> Cursor:
-    batch = replicate(load, rows.where(F.col("id") > cursor["last_loaded_id"]))
-    return _advanced(cursor, last_loaded_id=batch.metrics["last_id"])
+    return _advanced(cursor, last_loaded_id=replicate(load, rows))
 
 
 def _stage_documents(load: Load, documents: DataFrame, cursor: Cursor) -> Cursor:
-    # The time alone would lose versions that tie with it or arrive late. Those have a later seq.
     saved_ts = timestamp(cursor["last_loaded_ts"])
-    is_new = (F.col("update_ts") > saved_ts) | (F.col("seq") > cursor["last_seq"])
-    batch = load.receive(
-        with_reason(to_envelopes(in_history(documents).where(is_new)), load.table.rules),
-        keep=True,
+    versions, reached = load.keep_input(
+        with_reason(to_envelopes(documents), load.table.rules),
         last_ts=F.greatest(F.max("update_ts"), saved_ts).cast("string"),
         last_seq=F.max("seq"),
     )
-    if batch.count:
-        load.upsert(batch.rows)
-    advanced = _advanced(cursor, last_seq=batch.metrics["last_seq"])
-    return {**advanced, "last_loaded_ts": batch.metrics["last_ts"]}
+    if reached["last_seq"] is None:
+        return cursor
+    load.upsert(versions)
+    return {**_advanced(cursor, last_seq=reached["last_seq"]), "last_loaded_ts": reached["last_ts"]}
 
 
 def _stage_pages(load: Load, pages: DataFrame, cursor: Cursor) -> Cursor:
-    # The live feed resumes at the offset. In a log of pages, the page id marks the same place.
-    new_pages = spread(pages.where(F.col("id") > cursor["last_page_id"]))
-    counted = parse_json(new_pages, "response", "variant", into="body").withColumn(
-        "item_count", F.expr("array_size(try_variant_get(body, '$', 'array<struct<>>'))")
+    counted = parse_json(spread(pages), "response", "variant", into="body").selectExpr(
+        "*", "array_size(try_variant_get(body, '$', 'array<struct<>>')) AS item_count"
     )
-    batch = load.receive(
+    responses, reached = load.keep_input(
         with_reason(counted, _PAGE_RULES).drop("body"),
-        keep=True,
         last_id=F.max("id"),
-        items=F.sum("item_count"),
+        items=F.zeroifnull(F.sum("item_count")),
     )
-    items = batch.metrics["items"] or 0
-    if items:
-        load.upsert(distinct_pages(batch.rows.where("item_count > 0")))
-    return _advanced(
-        cursor,
-        last_page_id=batch.metrics["last_id"],
-        last_loaded_offset=cursor["last_loaded_offset"] + items,
+    if reached["last_id"] is None:
+        return cursor
+    rejected = responses.where("reason IS NOT NULL").selectExpr(
+        "id AS last_page_id", "request_id", "response", "reason"
     )
+    load.upsert(union_all([distinct_pages(responses.where("item_count > 0")), rejected]))
+    offset = cursor["last_loaded_offset"] + reached["items"]
+    return _advanced(cursor, last_page_id=reached["last_id"], last_loaded_offset=offset)
 
 
 def _advanced(cursor: Cursor, **reached: int | None) -> Cursor:

@@ -6,9 +6,13 @@ Each takes the folder of source exports, loads what is new, and returns the stor
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiffin.plans.staging.loads import load_staging, stage
+from tiffin.defaults import YEAR_START
+from tiffin.plans.staging.loads import GivenRows, load_staging, stage
 from tiffin.plans.staging.status import rows_per_source, staging_status
 from tiffin.sources import schemas
 from tiffin.sources.folder import SourceFolder
@@ -79,6 +83,21 @@ def stg_couriers(
     return _staged(spark, source_dir, warehouse_dir, schemas.COURIER_PAGES).select(*_PAGE_COLUMNS)
 
 
+def upsert_pages(spark: SparkSession, source_dir: str, since: date = YEAR_START) -> DataFrame:
+    """Merge the delivery pages fetched since a day into the earlier ones, in scratch space.
+
+    Each distinct body's ``action`` is ``inserted``, ``kept`` or, if the feed served it again and it
+    took the new request's headers, ``updated``.
+    """
+    sources, warehouse = SourceFolder(spark, source_dir), Warehouse.open(spark)
+    feed = schemas.DELIVERY_PAGES
+    last_early_id = sources.known_before(since).read(feed).agg(F.max("id")).first()[0]
+    early = sources.read(feed).where(F.col("id") <= F.lit(last_early_id))
+    first = stage(warehouse, GivenRows(early), feed)
+    action = f"if(load_no > {first.number}, action, 'kept') AS action"
+    return stage(warehouse, sources, feed).rows().selectExpr(*_PAGE_COLUMNS, action).drop("response")
+
+
 def staging_layer_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import timestamp
@@ -19,26 +19,34 @@ from tiffin.sources.schemas import HISTORY_START
 BATCH_SIZE = 10_000
 
 
+def first_batch(rows: DataFrame, arrival: str, size: int = BATCH_SIZE) -> DataFrame:
+    """The rows with the ``size`` lowest arrival numbers. Rows that share one stay together.
+
+    Only those numbers meet in one task. The rows themselves are still read in parallel.
+    """
+    lowest = rows.select(arrival).distinct().orderBy(arrival).limit(size)
+    return rows.where(F.col(arrival) <= F.lit(lowest.agg(F.max(arrival)).first()[0]))
+
+
 def id_batches(rows: DataFrame, size: int = BATCH_SIZE, cursor: int = -1) -> DataFrame:
     """Put each id above the cursor in a batch, with the batch's size and its cursor before and after."""
     batched = _batched(rows.select("id").where(F.col("id") > cursor), ["id"], size)
-    marks = high_water_marks(batched)
+    marks = high_water_marks(batched, last_loaded_id=F.max("id"))
     previous = marks.selectExpr("batch_no + 1 AS batch_no", "last_loaded_id AS cursor_before")
     return batched.join(marks.join(previous, "batch_no", "left"), "batch_no").select(
         "id",
         "batch_no",
         "batch_position",
-        "batch_rows",
+        F.col("batch_rows").cast("int"),
         F.coalesce("cursor_before", F.lit(cursor)).alias("cursor_before"),
         "last_loaded_id",
     )
 
 
-def high_water_marks(batched: DataFrame) -> DataFrame:
-    """Each batch's row count and greatest id."""
-    return batched.groupBy("batch_no").agg(
-        F.count("*").cast("int").alias("batch_rows"), F.max("id").alias("last_loaded_id")
-    )
+def high_water_marks(batched: DataFrame, **marks: Column) -> DataFrame:
+    """Each batch's number of rows, and the aggregates that make up the cursor after it."""
+    cursor = (mark.alias(name) for name, mark in marks.items())
+    return batched.groupBy("batch_no").agg(F.count("*").alias("batch_rows"), *cursor)
 
 
 def time_batches(

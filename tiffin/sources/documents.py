@@ -40,7 +40,8 @@ class DocumentStore:
         """The documents written at or after ``last_ts``, as new versions numbered after ``last_seq``.
 
         The time itself is included, because more documents may have been written in the instant at
-        which the last read ended. Those that were read then are merely staged again.
+        which the last read ended. Those that were read then are merely staged again. The store has
+        no arrival numbers, so ``seq`` counts microseconds, and one instant's versions share it.
         """
         columns = [column for column in StructType.fromDDL(source.schema) if column.name != "seq"]
         schema = StructType(
@@ -52,13 +53,10 @@ class DocumentStore:
         documents = spark.read.load(
             format=self.format, schema=schema, **self.options, **{self.collection_option: collection}
         )
-        return documents.where(F.col("update_ts") >= F.lit(f"{last_ts}Z").cast("timestamp_ltz")).select(
-            (F.monotonically_increasing_id() + (last_seq + 1)).alias("seq"),
-            *(
-                (_in_utc(_key(column)) if _is_time(column) else F.col(_key(column))).alias(column.name)
-                for column in columns
-            ),
-        )
+        since = F.lit(f"{last_ts}Z").cast("timestamp_ltz")
+        seq = F.unix_micros("update_ts") - F.unix_micros(since) + (last_seq + 1)
+        new = documents.where(F.col("update_ts") >= since)
+        return new.select(seq.alias("seq"), *map(_from_store, columns))
 
 
 def read_export(spark: SparkSession, path: str, source: Source, quarantine_dir: str) -> DataFrame:
@@ -94,10 +92,12 @@ def _is_time(column: StructField) -> bool:
     return isinstance(column.dataType, TimestampNTZType)
 
 
-def _in_utc(instant: str) -> Column:
-    return F.expr(
-        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
-    )
+def _from_store(column: StructField) -> Column:
+    """A connector's column under its own name, with an instant as its clock time in UTC."""
+    value = _key(column)
+    if _is_time(column):
+        value = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({value}) * INTERVAL '0.000001' SECOND"
+    return F.expr(value).alias(column.name)
 
 
 def _wrapper(column: StructField) -> str | None:

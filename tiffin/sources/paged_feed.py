@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiffin.functions.json_values import Reader
 from tiffin.operators.json_rows import object_of, parse_json, read_fields
 from tiffin.operators.merge import union_all
-from tiffin.operators.rules import with_reason
 from tiffin.sources.feed_client import PAGE_SCHEMA, Fetch, fetch_ranges
 from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.snapshot import Snapshot
@@ -79,8 +78,7 @@ def copy_feed(
         pages, next_offset = read_feed(warehouse.spark, fetch, page_size, offset)
         if next_offset == offset:
             return load.stored
-        load.receive(with_reason(pages, table.rules))
-        load.upsert_received()
+        load.copy(pages)
         return load.commit({"last_loaded_offset": next_offset})
 
 

@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tiffin.sources.batches import BATCH_SIZE, id_batches, page_batches, time_batches
+from pyspark.sql import functions as F
+
+from tiffin.operators.merge import union_all
+from tiffin.sources.batches import (
+    BATCH_SIZE,
+    high_water_marks,
+    id_batches,
+    page_batches,
+    time_batches,
+)
 from tiffin.sources.folder import SourceFolder
 from tiffin.sources.schemas import BONUS_OUTBOX, DELIVERY_PAGES, ORDER_DOCS
 
@@ -22,3 +30,27 @@ def scan_ts_cursor(spark: SparkSession, source_dir: str, size: int = BATCH_SIZE)
 def page_batch_limit(spark: SparkSession, source_dir: str, size: int = BATCH_SIZE) -> DataFrame:
     """Cut the delivery feed into batches of about ``size`` items that never split a page."""
     return page_batches(SourceFolder(spark, source_dir).read(DELIVERY_PAGES), size)
+
+
+def batch_high_water_mark(
+    spark: SparkSession, source_dir: str, size: int = BATCH_SIZE
+) -> DataFrame:
+    """Sum up the three plans: one row per source and batch, with its size and the cursor after it."""
+    plans = {
+        BONUS_OUTBOX: high_water_marks(
+            scan_id_cursor(spark, source_dir, size), last_loaded_id=F.max("id")
+        ),
+        ORDER_DOCS: high_water_marks(
+            scan_ts_cursor(spark, source_dir, size),
+            last_loaded_id=F.max_by("seq", "batch_position"),
+            last_loaded_ts=F.max("update_ts"),
+        ),
+        DELIVERY_PAGES: high_water_marks(
+            page_batch_limit(spark, source_dir, size),
+            last_loaded_id=F.max("page_id"),
+            last_loaded_offset=F.expr("max(items_before + item_count)"),
+        ),
+    }
+    return union_all(
+        marks.selectExpr(f"'{source.name}' AS source_table", "*") for source, marks in plans.items()
+    )

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.json_values import Reader, read_integer, read_money, read_text, read_time
-from tiffin.functions.times import http_date, timestamp
+from tiffin.functions.times import http_date
 from tiffin.operators.json_rows import object_of, parse_json, read_fields
 from tiffin.operators.merge import latest
 from tiffin.sources.schemas import HISTORY_START
+from tiffin.storage.files import file_bytes
 
 PAYMENT_EVENT = "bonus_transaction"
 CLOSED = "CLOSED"
 CANCELLED = "CANCELLED"
+IS_FINISHED = f"final_status IN ('{CLOSED}', '{CANCELLED}')"
+
+# A file in this range of sizes is slow to parse, but has one row group and so cannot be split.
+_UNSPLIT_BYTES = range(1 << 20, 128 << 20)
 
 # The keys of each kind of JSON record, and how their values are read.
 COURIER_FIELDS: Mapping[str, Reader] = {"_id": read_text, "name": read_text}
@@ -47,15 +52,18 @@ PAYMENT_LINE_FIELDS: Mapping[str, Reader] = {
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     """Share out the rows of just a few files, so that parsing them uses every core.
 
-    Input with more files than cores is parallel already and is not shuffled.
+    Many files, or large ones, are read in parallel anyway and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < 2 * len(files) < cores and file_bytes(spark, files[0]) in _UNSPLIT_BYTES:
+        return rows.repartition(cores, key)
+    return rows
 
 
 def in_history(documents: DataFrame) -> DataFrame:
     """The document versions that the warehouse covers."""
-    return documents.where(F.col("update_ts") > timestamp(HISTORY_START))
+    return documents.where(f"update_ts > TIMESTAMP_NTZ '{HISTORY_START}'")
 
 
 def parsed_pages(pages: DataFrame, *keys: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,12 @@ def publish_record(spark: SparkSession, folder: str, number: int, text: str) ->
     return read_record(spark, folder, number) == text
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file that ``DataFrame.inputFiles`` names."""
+    file_system, path = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 class OwnFolder:
     """A folder with a new name under ``parent``: the only kind that this library ever removes."""
 
@@ -62,9 +69,9 @@ class OwnFolder:
         """An unused path inside the folder."""
         return f"{self.path}/{uuid4().hex}"
 
-    def remove(self, child: str = "") -> None:
-        """Remove the folder, or one child that this run wrote into it."""
-        file_system, path = _locate(self._spark, f"{self.path}/{child}")
+    def remove(self) -> None:
+        """Remove the folder with all that this run wrote into it."""
+        file_system, path = _locate(self._spark, self.path)
         file_system.delete(path, True)
 
 

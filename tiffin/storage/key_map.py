@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.keys import dense_ids
-from tiffin.operators.rules import with_reason
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -23,6 +22,5 @@ def extend_key_map(warehouse: Warehouse, table: Table, rows: DataFrame) -> Snaps
     with warehouse.load(table) as load:
         last_id = load.stored.cursor.get("last_id", 0)
         new = dense_ids(rows, load.stored.rows(), table.key, last_id)
-        batch = load.receive(with_reason(table.conform(new), table.rules), last_id=F.max("id"))
-        load.upsert_received()
-        return load.commit({"last_id": batch.metrics["last_id"] or last_id})
+        written = load.copy(new, last_id=F.max("id"))
+        return load.commit({"last_id": written["last_id"] or last_id})

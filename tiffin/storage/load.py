@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
-from typing import Any
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import latest, merge, union_all
 from tiffin.operators.rules import ConstraintViolation, first_broken
 from tiffin.storage.files import OwnFolder
-from tiffin.storage.scratch import materialize, materialize_and_measure
+from tiffin.storage.scratch import Measures, materialize, materialize_and_measure, observed
 from tiffin.storage.snapshot import Cursor, Snapshot
 from tiffin.storage.table import Table
 
@@ -24,20 +23,16 @@ log = logging.getLogger(__name__)
 _MAX_CHANGED_SHARE = 0.1
 _MAX_CHANGE_PARTS = 16
 
-_OUTCOMES = ("accepted", "rejected", "waiting")
-
-
-@dataclass(frozen=True)
-class Batch:
-    """The accepted part of a load's input, and measures of the whole input."""
-
-    rows: DataFrame
-    count: int
-    metrics: Mapping[str, Any]
+_OUTCOMES = ("stored", "rejected", "waiting")
+_OUTCOME = """
+    CASE WHEN set_aside IS NULL THEN 'stored'
+         WHEN set_aside.reason IS NOT NULL THEN 'rejected'
+         ELSE 'waiting' END AS outcome
+"""
 
 
 class Load:
-    """A load in progress, to be used as a context manager.
+    """A load in progress, to be used as a context manager. It writes at most one batch.
 
     Nothing is visible to readers before :meth:`commit`. A load that ends without one removes what
     it wrote, and leaves the table and its cursor as they were.
@@ -50,31 +45,28 @@ class Load:
             raise ValueError(f"{self.table.name} is stored with other columns; migrate it first")
         self._folder = OwnFolder(stored.spark, stored.folder)
         self._temporary = OwnFolder(stored.spark, self._folder.path)
-        self._batch: Batch | None = None
-        self._changed: DataFrame | None = None
+        self._written: dict[str, str] = {}
         self._may_be_published = False
-        self._next = replace(
-            stored.commit,
-            number=stored.number + 1,
-            columns=self.table.columns,
-            received=None,
-            rejected=None,
-        )
+        self._next = stored.commit.followed(self.table)
 
     def __enter__(self) -> Load:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if not self._may_be_published:
-            self._folder.remove()
-            return
-        self._temporary.remove()
-        if self._part(_input("accepted")) not in (self._next.received, *self._next.parts):
-            self._folder.remove(_input("accepted"))
+        (self._temporary if self._may_be_published else self._folder).remove()
+
+    def temporary_path(self) -> str:
+        """An unused path that is removed when the load ends."""
+        return self._temporary.new_path()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, for use until the load ends."""
-        return materialize(rows, self._temporary.new_path())
+        return materialize(rows, self.temporary_path())
+
+    def keep_input(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measures]:
+        """Read the load's input once, and keep it on disk for the next layer."""
+        self._next = replace(self._next, received=f"{self._folder.name}/received")
+        return materialize_and_measure(rows, f"{self._folder.path}/received", **metrics)
 
     def attach(
         self, rows: DataFrame, other: Snapshot, on: tuple[str, str], columns: Iterable[str]
@@ -86,101 +78,58 @@ class Load:
         narrow = other.is_large and self.stored.number > 0
         return other.attach(self.materialize(rows) if narrow else rows, on, columns, "left", narrow)
 
-    def receive(self, rows: DataFrame, keep: bool = False, **metrics: Column) -> Batch:
-        """Read the load's input once, and split it three ways.
+    def upsert(
+        self, batch: DataFrame, replacing: DataFrame | None = None, **metrics: Column
+    ) -> Measures:
+        """Merge a batch into the table by its key, and check the result against the table's rules.
 
-        Rows with a ``reason`` are quarantined. Of the others, those with a ``waiting_for`` replace
-        the table's waiting rows. The rest are returned and, with ``keep``, also stay on disk for
-        the next layer. ``metrics`` are aggregates to take over all the input in the same pass.
-        """
-        is_waiting = "waiting_for IS NOT NULL" if "waiting_for" in rows.columns else "false"
-        observation = Observation()
-        rows.selectExpr(
-            "*",
-            f"{self._next.number}L AS load_no",
-            f"""CASE WHEN reason IS NOT NULL THEN 'rejected'
-                     WHEN {is_waiting} THEN 'waiting'
-                     ELSE 'accepted' END AS outcome""",
-        ).observe(
-            observation,
-            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in _OUTCOMES),
-            *(value.alias(name) for name, value in metrics.items()),
-        ).write.partitionBy("outcome").parquet(f"{self._folder.path}/input")
+        Rows with a ``reason`` are quarantined. Of the others, those with a ``waiting_for`` become
+        the table's waiting rows. All three kinds take one shuffle and one write together, so the
+        batch is computed once. A large table only has its changed rows written.
 
-        measured = observation.get
-        written = {name: self._part(_input(name)) for name in _OUTCOMES if measured[name]}
-        log.info("%s received %s", self.table.name, {name: measured[name] for name in _OUTCOMES})
-        self._next = replace(
-            self._next,
-            received=written.get("accepted") if keep else None,
-            rejected=written.get("rejected"),
-            waiting=written.get("waiting"),
-        )
-        accepted = rows.where("false")
-        if measured["accepted"]:
-            path = f"{self._folder.path}/{_input('accepted')}"
-            accepted = self.stored.spark.read.schema(rows.schema).parquet(path)
-        self._batch = Batch(accepted.drop("reason", "waiting_for"), measured["accepted"], measured)
-        return self._batch
-
-    def upsert(self, batch: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Merge rows into the table by its key, and check the result against the table's rules.
-
-        ``replacing`` holds distinct keys that the batch speaks for: stored rows among them that
-        the batch lacks are deleted. A large table only has its changed rows written.
+        ``replacing`` holds keys that the batch speaks for: stored rows among them that the batch
+        lacks are deleted. ``metrics`` are aggregates to take over everything that is written.
         """
-        table, stored = self.table, self.stored
-        batch = table.conform(batch)
-        if table.version:
-            batch = latest(batch, table.key, table.version)
-
-        def merged(stored_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-            return merge(
-                stored_rows.withColumnRenamed("action", "last_action"),
-                new_rows,
-                table.key,
-                version=table.version,
-                write_once=table.write_once,
-                replacing=replacing,
-            )
-
+        stored, rows = self.stored, self._conformed(batch)
         if stored.is_empty:
-            nothing = stored.rows().withColumnRenamed("action", "last_action")
-            self._write(union_all([nothing, batch.withColumn("action", F.lit("inserted"))]), {})
-        elif self._needs_full_copy():
-            self._write(merged(stored.rows(), batch).where("action != 'deleted'"), {})
-        else:
-            batch = self.materialize(batch)
-            named = [rows.select(*table.key) for rows in (batch, replacing) if rows is not None]
-            changes = merged(stored.rows(near=union_all(named)), batch).where("action != 'kept'")
-            self._write(changes, stored.commit.parts)
-
-    def upsert_received(self) -> None:
-        """Upsert the rows that :meth:`receive` accepted, where possible without rewriting them.
-
-        This is for copies of source tables: rows that passed the table's rules, bring their own
-        key, and always win over stored ones. Their folder can then serve as the table's changes.
+            if self.table.version:
+                rows = latest(rows, [*self.table.key, "set_aside"], self.table.version)
+            return self._write(self._inserted(rows), {}, metrics)
+        if self._needs_full_copy():
+            merged = self._merged(stored.rows(), rows, replacing, leave_out="deleted")
+            return self._write(merged, {}, metrics)
+        rows = self.materialize(rows)
+        named = (keys.select(*self.table.key) for keys in (rows, replacing) if keys is not None)
+        near = stored.rows(near=union_all(named))
+        changes = self._merged(near, rows, replacing, leave_out="kept")
+        return self._write(changes, stored.commit.parts, metrics)
+
+    def copy(self, batch: DataFrame, **metrics: Column) -> Measures:
+        """:meth:`upsert` for a table without surrogates or versions, mostly without a shuffle.
+
+        Such rows owe nothing to the stored ones, so they serve as the table's changes as they are.
         """
-        if not self._batch.count:
-            return
-        if self.stored.is_empty or not self._needs_full_copy():
-            self._set_parts({**self._next.parts, self._part(_input("accepted")): self._batch.count})
-        else:
-            self.upsert(self._batch.rows)
+        if not self.stored.is_empty and self._needs_full_copy():
+            return self.upsert(batch, **metrics)
+        rows = self._inserted(self._conformed(batch))
+        return self._write(rows, self.stored.commit.parts, metrics)
 
     def check_keys(self, parents: Mapping[Table, Snapshot]) -> None:
-        """Fail if the rows just upserted repeat a key or refer to a row that does not exist."""
-        if self._changed is None:
+        """Fail if the rows just written repeat a key or refer to a row that does not exist."""
+        if "stored" not in self._written:
             return
+        changed = self.stored.scan([self._written["stored"]]).where(
+            f"load_no = {self._next.number} AND action != 'deleted'"
+        )
         # Keys, references and parent ids are all tallied in one aggregation.
         claims = [f"'a key is repeated', struct({', '.join(self.table.key)}), bigint(NULL)"]
         parent_ids = []
         for column, parent in self.table.references.items():
             finding = f"'{column} leads nowhere'"
             claims.append(f"{finding}, NULL, {column}")
-            near = self._changed.selectExpr(f"{column} AS id") if self.stored.number else None
+            near = changed.selectExpr(f"{column} AS id") if self.stored.number else None
             parent_ids.append(parents[parent].rows(near).selectExpr(f"{finding} AS finding", "id"))
-        claimed = self._changed.selectExpr(
+        claimed = changed.selectExpr(
             f"stack({len(claims)}, {', '.join(claims)}) AS (finding, key, id)", "true AS is_claim"
         )
         broken = (
@@ -189,8 +138,8 @@ class Load:
             .agg(F.count("is_claim").alias("claims"), F.count("*").alias("rows"))
             .where("if(key IS NULL, id IS NOT NULL AND claims = rows, claims > 1)")
         )
-        if finding := broken.agg(F.min("finding")).first()[0]:
-            raise ConstraintViolation(f"{self.table.name}: {finding}")
+        if example := broken.first():
+            raise ConstraintViolation(f"{self.table.name}: {example.finding}")
 
     def commit(self, cursor: Cursor | None = None) -> Snapshot:
         """Publish the load's rows, quarantine and cursor in one step."""
@@ -205,49 +154,83 @@ class Load:
         full_copy, *changes = self.stored.commit.parts.values()
         return not self.stored.is_large or sum(changes) > full_copy * _MAX_CHANGED_SHARE
 
-    def _write(self, merged: DataFrame, earlier_parts: Mapping[str, int]) -> None:
-        number, last_id = self._next.number, self._next.last_id
-        # New ids are drawn in the writing task itself. Only one attempt of a task is kept, so they
-        # are unique whatever is retried, and they cost no sort and no shuffle.
-        stamps = {
-            "load_no": f"if(action = 'kept', load_no, {number}L)",
-            "action": "if(action = 'kept', last_action, action)",
-        }
+    def _conformed(self, batch: DataFrame) -> DataFrame:
+        """The table's columns, and as ``set_aside`` the whole of a row that is not to be stored."""
+        marks = [name for name in ("reason", "waiting_for") if name in batch.columns]
+        whole_row = f"if(coalesce({', '.join(marks)}) IS NULL, NULL, struct(*))"
+        set_aside = whole_row if marks else "CAST(NULL AS struct<reason: string>)"
+        return self.table.conform(batch, f"{set_aside} AS set_aside")
+
+    def _inserted(self, rows: DataFrame) -> DataFrame:
+        stamps = [f"{self._next.number}L AS load_no", "'inserted' AS action"]
         if self.table.has_surrogate:
-            stamps["id"] = f"coalesce(id, {last_id + 1}L + monotonically_increasing_id())"
-        stamped = merged.selectExpr(
-            *(f"{stamps.get(name, name)} AS {name}" for name in self.table.stored_columns)
+            stamps.append(f"{self._new_id()} AS id")
+        return rows.selectExpr("*", *stamps, _OUTCOME)
+
+    def _merged(
+        self, stored: DataFrame, rows: DataFrame, replacing: DataFrame | None, leave_out: str
+    ) -> DataFrame:
+        table, in_table = self.table, "NULL AS set_aside"
+        merged = merge(
+            stored.selectExpr("* EXCEPT (action)", "action AS last_action", in_table),
+            rows,
+            [*table.key, "set_aside"],
+            version=table.version,
+            write_once=table.write_once,
+            replacing=None if replacing is None else replacing.selectExpr(*table.key, in_table),
         )
-        written, measured = materialize_and_measure(
-            stamped,
-            f"{self._folder.path}/rows",
-            count=F.count("*"),
-            last_id=F.max("id" if self.table.has_surrogate else F.lit(0)),
-            broken=F.min(first_broken(self.table.rules)),
+        stamps = [
+            f"if(action = 'kept', load_no, {self._next.number}L) AS load_no",
+            "if(action = 'kept', last_action, action) AS action",
+        ]
+        if table.has_surrogate:
+            stamps.append(f"coalesce(id, {self._new_id()}) AS id")
+        wanted = merged.where(f"action != '{leave_out}'")
+        return wanted.selectExpr(*table.columns, "set_aside", *stamps, _OUTCOME)
+
+    def _new_id(self) -> str:
+        # Ids are drawn in the writing task itself. Only one attempt of a task is kept, so they are
+        # unique whatever is retried, and they cost no sort and no shuffle.
+        return f"{self._next.last_id + 1}L + monotonically_increasing_id()"
+
+    def _write(
+        self, rows: DataFrame, earlier_parts: Mapping[str, int], metrics: Mapping[str, Column]
+    ) -> Measures:
+        rows, observation = observed(
+            rows,
+            **metrics,
+            **{name: F.expr(f"count_if(outcome = '{name}')") for name in _OUTCOMES},
+            greatest_id=F.expr(f"max({'id' if self.table.has_surrogate else 0})"),
+            broken=F.expr(f"min(if(outcome = 'stored', {first_broken(self.table.rules)}, NULL))"),
         )
+        rows.write.partitionBy("outcome").parquet(f"{self._folder.path}/rows")
+        measured = observation.get
         if measured["broken"]:
             raise ConstraintViolation(f"{self.table.name}: {measured['broken']}")
-        self._changed = written.where(f"load_no = {number} AND action != 'deleted'")
-        self._next = replace(self._next, last_id=max(last_id, measured["last_id"] or 0))
-        self._set_parts({**earlier_parts, self._part("rows"): measured["count"]})
+        log.info("%s wrote %s", self.table.name, {name: measured[name] for name in _OUTCOMES})
 
-    def _set_parts(self, parts: Mapping[str, int]) -> None:
+        self._written = {name: self._part(name) for name in _OUTCOMES if measured[name]}
+        self._next = replace(
+            self._next,
+            last_id=max(self._next.last_id, measured["greatest_id"] or 0),
+            parts=self._few({**earlier_parts, self._part("stored"): measured["stored"]}),
+            rejected=self._written.get("rejected"),
+            waiting=self._written.get("waiting"),
+        )
+        return measured
+
+    def _few(self, parts: Mapping[str, int]) -> dict[str, int]:
+        """The parts that have rows, with the changes combined into one if they are too many."""
         parts = {part: count for part, count in parts.items() if count}
-        if len(parts) > 1 + _MAX_CHANGE_PARTS:
-            full_copy, *changes = parts
-            reader = self.stored.spark.read.schema(self.table.stored_schema)
-            rows = reader.parquet(*(f"{self.stored.folder}/{part}" for part in changes))
-            _, measured = materialize_and_measure(
-                latest(rows, self.table.key, ["load_no"]),
-                f"{self._folder.path}/combined",
-                count=F.count("*"),
-            )
-            parts = {full_copy: parts[full_copy], self._part("combined"): measured["count"]}
-        self._next = replace(self._next, parts=parts)
-
-    def _part(self, child: str) -> str:
-        return f"{self._folder.name}/{child}"
-
-
-def _input(outcome: str) -> str:
-    return f"input/outcome={outcome}"
+        if len(parts) <= 1 + _MAX_CHANGE_PARTS:
+            return parts
+        full_copy, *changes = parts
+        _, measured = materialize_and_measure(
+            latest(self.stored.scan(changes), self.table.key, ["load_no"]),
+            f"{self._folder.path}/combined",
+            count=F.count("*"),
+        )
+        return {full_copy: parts[full_copy], f"{self._folder.name}/combined": measured["count"]}
+
+    def _part(self, outcome: str) -> str:
+        return f"{self._folder.name}/rows/outcome={outcome}"

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tiffin.storage.files import OwnFolder
 
+Measures = dict[str, Any]
+
 _run_folders: dict[str, OwnFolder] = {}
 _run_folders_lock = threading.Lock()
 
@@ -45,11 +47,20 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def materialize_and_measure(
     rows: DataFrame, path: str | None = None, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+) -> tuple[DataFrame, Measures]:
     """:func:`materialize`, with some aggregates over all rows taken in the same pass."""
+    rows, observation = observed(rows, **metrics)
+    return materialize(rows, path), observation.get
+
+
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that has the named aggregates once they are written.
+
+    Nothing may be shuffled in between: only the last stage of a job counts a retried task once.
+    """
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    return materialize(observed, path), observation.get
+    aggregates = (value.alias(name) for name, value in metrics.items())
+    return rows.observe(observation, *aggregates), observation
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ class Commit:
         last_id: the greatest surrogate id given so far.
         parts: the row count of each folder of rows: a full copy, then changes to it, oldest first.
         waiting: all input that is still waiting for a row of another table.
-        received: this load's valid input, if it is kept for the next layer.
+        received: this load's input, if it is kept for the next layer.
         rejected: this load's invalid input.
     """
 
@@ -45,6 +45,12 @@ class Commit:
     received: str | None = None
     rejected: str | None = None
 
+    def followed(self, table: Table) -> Commit:
+        """The next commit, if its load were to change nothing."""
+        return replace(
+            self, number=self.number + 1, columns=table.columns, received=None, rejected=None
+        )
+
 
 class Snapshot:
     """A table at one commit. Later loads do not affect what it reads."""
@@ -92,13 +98,13 @@ class Snapshot:
         """
         parts = list(self.commit.parts)
         narrow = near is not None and self.is_large
-        full_copy = self._scan(parts[:1])
+        full_copy = self.scan(parts[:1])
         if narrow:
             full_copy = probably_among(full_copy, near)
         if len(parts) < 2:
             return full_copy
 
-        changes = self._scan(parts[1:])
+        changes = self.scan(parts[1:])
         # Only columns that are alike in all versions of a row can filter those versions.
         if narrow and set(near.columns) <= {"id", *self.table.key}:
             changes = probably_among(changes, near)
@@ -130,7 +136,7 @@ class Snapshot:
         """The current rows that were inserted or changed after an earlier commit."""
         known = self._read_commit(number).parts
         parts = [part for part in self.commit.parts if part not in known]
-        changed = self._scan(parts).where(f"load_no > {number}")
+        changed = self.scan(parts).where(f"load_no > {number}")
         return changed if len(self.commit.parts) < 2 else self._newest(changed)
 
     def added_since(self, number: int) -> DataFrame:
@@ -139,15 +145,32 @@ class Snapshot:
 
     def waiting(self) -> DataFrame | None:
         """The input that is held back, with what it is ``waiting_for``. None if there is none."""
-        return self._side_rows([self.commit.waiting])
+        return self._side_rows([self.commit.waiting], "set_aside.*")
 
     def received_since(self, number: int) -> DataFrame | None:
-        """The valid input that loads after an earlier commit kept. None if there is none."""
-        return self._side_rows(commit.received for commit in self._commits_after(number))
+        """The input that loads after an earlier commit kept. None if there is none."""
+        return self._side_rows((commit.received for commit in self._commits_after(number)), "*")
 
     def rejected_since(self, number: int = 0) -> DataFrame | None:
         """Quarantined input, with its ``reason`` and ``load_no``. None if there is none."""
-        return self._side_rows(commit.rejected for commit in self._commits_after(number))
+        folders = (commit.rejected for commit in self._commits_after(number))
+        return self._side_rows(folders, "set_aside.*", "load_no")
+
+    def folders_replaced_by(self, number: int) -> list[str]:
+        """The folders of rows and of waiting input that only commits before this one refer to."""
+        *older, kept = map(self._read_commit, range(number + 1))
+        replaced = {folder for commit in older for folder in (*commit.parts, commit.waiting)}
+        replaced -= {None, kept.waiting, *kept.parts}
+        return sorted(f"{self.folder}/{folder}" for folder in replaced)
+
+    def scan(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's folders, as they lie there."""
+        if not parts:
+            columns = self.table.stored_columns.items()
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        paths = (f"{self.folder}/{part}" for part in parts)
+        return self.spark.read.schema(self.table.stored_schema).parquet(*paths)
 
     def publish(self, commit: Commit) -> Snapshot:
         """Make the commit that follows this one visible, and return the table as it leaves it."""
@@ -157,20 +180,12 @@ class Snapshot:
         return self.at(commit.number)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = latest(changes, self.table.key, ["load_no"])
-        return newest.where("action IS DISTINCT FROM 'deleted'")
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            columns = self.table.stored_columns.items()
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        paths = (f"{self.folder}/{part}" for part in parts)
-        return self.spark.read.schema(self.table.stored_schema).parquet(*paths)
+        return latest(changes, self.table.key, ["load_no"]).where("action != 'deleted'")
 
-    def _side_rows(self, folders: Iterable[str | None]) -> DataFrame | None:
-        paths = [f"{self.folder}/{folder}" for folder in folders if folder]
-        return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1) if paths else None
+    def _side_rows(self, folders: Iterable[str | None], *columns: str) -> DataFrame | None:
+        if not (paths := [f"{self.folder}/{folder}" for folder in folders if folder]):
+            return None
+        return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1).selectExpr(*columns)
 
     def _commits_after(self, number: int) -> list[Commit]:
         return [self._read_commit(later) for later in range(number + 1, self.number + 1)]

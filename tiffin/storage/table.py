@@ -59,8 +59,7 @@ class Table:
         """The columns on disk, as DDL."""
         return ", ".join(f"{name} {kind}" for name, kind in self.stored_columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Just the declared columns of the rows, in the declared order and types."""
-        return rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        )
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The declared columns, in the declared order and types, and any ``extra`` ones, as SQL."""
+        declared = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return rows.selectExpr(*declared, *extra)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,11 +68,17 @@ class Warehouse:
         added = table.columns.keys() - known.keys()
         if not (known.items() <= table.columns.items() and added <= set(table.nullable)):
             raise ValueError(f"{table.name}: only nullable columns can be added to a filled table")
-        widened = replace(
-            stored.commit,
-            number=stored.number + 1,
-            columns=table.columns,
-            received=None,
-            rejected=None,
-        )
-        return stored.publish(widened)
+        return stored.publish(stored.commit.followed(table))
+
+    def obsolete_folders(self, tables: Iterable[Table], keep: int) -> list[str]:
+        """The folders that can go if only the last ``keep`` loads of each table must stay readable.
+
+        A load that another table's cursor still names is kept too. Quarantined and staged input is
+        never listed. The library itself removes nothing that was once published.
+        """
+        stored = [self.read(table) for table in tables]
+        obsolete = []
+        for table in stored:
+            in_use = (other.cursor.get(table.table.name, table.number) for other in stored)
+            obsolete += table.folders_replaced_by(max(min(table.number + 1 - keep, *in_use), 0))
+        return obsolete

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.times import quarter_hour
 from tiffin.operators.merge import union_all
-from tiffin.operators.rules import with_reason
-from tiffin.sources.records import CANCELLED, CLOSED
+from tiffin.sources.records import CANCELLED, CLOSED, IS_FINISHED
 from tiffin.sources.schemas import ORDER_DOCS
+from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import Landing, MicroBatch, start_stream
@@ -66,7 +66,7 @@ def keep_order_windows(
                 f"""stack(3,
                     'update', update_ts, final_status,
                     'order', NULL, NULL,
-                    if(final_status IN ('{CLOSED}', '{CANCELLED}'), final_status, NULL), NULL, NULL
+                    if({IS_FINISHED}, final_status, NULL), NULL, NULL
                 ) AS (kind, update_ts, final_status)"""
             ),
         )
@@ -97,14 +97,13 @@ def watch_overdue_orders(
     which nothing more arrives. A late version that shows an order finished in time takes the flag
     back.
     """
-    is_final = F.col("final_status").isin(CLOSED, CANCELLED)
     progress = (
         landing.stream(ORDER_DOCS)
         .where("update_ts IS NOT NULL")
         .groupBy(F.col("object_id").alias("order_key"))
         .agg(
             F.min("order_date").alias("placed_ts"),
-            F.min(F.when(is_final, F.col("update_ts"))).alias("finished_ts"),
+            F.expr(f"min(if({IS_FINISHED}, update_ts, NULL)) AS finished_ts"),
             F.max("update_ts").alias("last_ts"),
         )
     )
@@ -124,17 +123,19 @@ def overdue_orders(warehouse: Warehouse) -> DataFrame:
 def _update_watch_list(warehouse: Warehouse, changed: DataFrame, allowed: timedelta) -> None:
     with warehouse.load(WATCHED_ORDERS) as load:
         saved_clock = F.lit(load.stored.cursor.get("clock")).cast("timestamp_ntz")
-        batch = load.receive(
-            with_reason(changed, ()), clock=F.greatest(F.max("last_ts"), saved_clock).cast("string")
+        changed, reached = materialize_and_measure(
+            changed,
+            load.temporary_path(),
+            clock=F.greatest(F.max("last_ts"), saved_clock).cast("string"),
         )
-        clock = F.lit(batch.metrics["clock"]).cast("timestamp_ntz")
+        clock = F.lit(reached["clock"]).cast("timestamp_ntz")
 
         deadline = F.expr(f"placed_ts + INTERVAL {int(allowed.total_seconds())} SECONDS")
         is_open, is_late = F.isnull("finished_ts"), F.col("finished_ts") > deadline
         ran_out = load.stored.rows().where(F.isnull("state") & (clock > deadline))
-        orders = union_all([batch.rows, ran_out.join(batch.rows, "order_key", "left_anti")])
+        orders = union_all([changed, ran_out.join(changed, "order_key", "left_anti")])
         watched = orders.where(deadline.isNotNull() & (is_open | is_late)).withColumn(
             "state", F.when(is_late, "finished_late").when(clock > deadline, "still_open")
         )
-        load.upsert(watched, replacing=batch.rows)
-        load.commit({"clock": batch.metrics["clock"]})
+        load.upsert(watched, replacing=changed)
+        load.commit(reached)

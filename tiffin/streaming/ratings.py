@@ -11,7 +11,6 @@ from tiffin.functions.tariff import STANDARD_TARIFF
 from tiffin.functions.times import month_start
 from tiffin.plans.detail import candidates
 from tiffin.sources.schemas import DELIVERY_PAGES
-from tiffin.storage.load import Load
 from tiffin.storage.summaries import Summary
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -62,10 +61,8 @@ def keep_courier_ratings(
     ratings = Summary(COURIER_RATINGS, RATED_DELIVERIES, _with_month, _monthly_ratings)
 
     def handle(batch: MicroBatch) -> None:
-        def write(load: Load) -> None:
-            load.upsert(load.receive(candidates.deliveries(batch.rows)).rows)
-
-        batch.load_once(warehouse, RATED_DELIVERIES, write)
+        listings = candidates.deliveries(batch.rows)
+        batch.load_once(warehouse, RATED_DELIVERIES, lambda load: load.upsert(listings))
         ratings.refresh(warehouse)
 
     return start_stream(landing.stream(DELIVERY_PAGES), warehouse, COURIER_RATINGS.name, handle, every)
