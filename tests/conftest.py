@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.environment import local_session, sample_dir
+from tests.support.environment import configured, local_session, sample_dir
 from tests.support.exports import Exports
 from tests.support.odd_rows import add_odd_rows
 from tiffin.storage.warehouse import Warehouse
@@ -36,3 +37,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def any_warehouse(spark: SparkSession, tmp_path: Path, request: pytest.FixtureRequest) -> Warehouse:
     """A warehouse that treats its tables as small, then one that treats them all as large."""
     return Warehouse(spark, str(tmp_path / "warehouse"), large_table_rows=request.param)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from gathering the test's few rows into one task or one broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, settings):
+        yield

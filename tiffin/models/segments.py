@@ -40,7 +40,8 @@ def fit_segments(profiles: DataFrame, model_dir: str, segments: int = 4, seed: i
     centres = [[0.0] * len(FEATURES)]
     if customers:
         points = profiles.select(array_to_vector(F.array(*_scaled(means, spreads))).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+        # The block solver fails if there are fewer distinct points than segments.
+        fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[-1])
 
     model = {"means": means, "spreads": spreads, "centres": centres}

@@ -20,15 +20,15 @@ def lookup(
 
     Spark broadcasts the dimension if it is small enough. Otherwise adaptive execution splits a
     common key over many tasks, but only if the join has its own shuffle on both sides and no later
-    step relies on that shuffle. Next to an aggregate on the same key, neither holds. Joining on the
-    key's hash as well changes no result and gives the join a partitioning of its own.
+    step relies on that shuffle. Next to an aggregate on the same key, neither holds. A further key
+    that follows from the first changes no result, and gives the join a partitioning of its own.
     """
     key = [on] if isinstance(on, str) else list(on)
-    key_hash = f"hash({', '.join(key)}) AS _key_hash"
+    implied = f"isnull({key[0]}) AS _implied"
     return (
-        rows.selectExpr("*", key_hash)
-        .join(dimension.selectExpr("*", key_hash), [*key, "_key_hash"], how)
-        .drop("_key_hash")
+        rows.selectExpr("*", implied)
+        .join(dimension.selectExpr("*", implied), [*key, "_implied"], how)
+        .drop("_implied")
     )
 
 

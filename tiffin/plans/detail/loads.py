@@ -152,12 +152,9 @@ _LINK = Lookup(
     {"delivery_ref": "delivery_ref", "courier_ref": "courier_ref"},
 )
 
-SALES_LOAD = DetailLoad(
-    tables.FCT_PRODUCT_SALES,
-    schemas.BONUS_OUTBOX,
-    candidates.lines,
-    (_ORDER, _PRODUCT, _LINK),
-    _outdated_sales,
+# For a warehouse that has no delivery feed yet. ``migration`` adds the deliveries later.
+EARLY_SALES_LOAD = DetailLoad(
+    tables.EARLY_PRODUCT_SALES, schemas.BONUS_OUTBOX, candidates.lines, (_ORDER, _PRODUCT)
 )
 
 # Each load comes after those of its parents.
@@ -177,7 +174,13 @@ _LOADS = (
         candidates.links,
         (_ORDER, _DELIVERY, _COURIER),
     ),
-    SALES_LOAD,
+    DetailLoad(
+        tables.FCT_PRODUCT_SALES,
+        schemas.BONUS_OUTBOX,
+        candidates.lines,
+        (_ORDER, _PRODUCT, _LINK),
+        _outdated_sales,
+    ),
 )
 
 DETAIL_SOURCES = tuple(dict.fromkeys(load.source for load in _LOADS))

@@ -6,8 +6,6 @@ from tiffin.plans.detail import tables
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.warehouse import Warehouse
 
-_LINK_COLUMNS = ("delivery_ref", "courier_ref")
-
 
 def add_delivery_keys(warehouse: Warehouse) -> Snapshot:
     """Add the delivery and courier columns to the stored fact, and fill them from the links.
@@ -23,7 +21,7 @@ def add_delivery_keys(warehouse: Warehouse) -> Snapshot:
         cursor = {**load.stored.cursor, links.table.name: links.number}
         if load.stored.is_empty or cursor == load.stored.cursor:
             return load.stored
-        sales = load.stored.rows().drop(*_LINK_COLUMNS)
-        load.upsert(links.attach(sales, ("order_ref", "order_ref"), _LINK_COLUMNS))
+        sales = load.stored.rows().drop(*tables.LINK_REFERENCES)
+        load.upsert(links.attach(sales, ("order_ref", "order_ref"), tables.LINK_REFERENCES))
         load.check_keys(parents)
         return load.commit(cursor)

@@ -7,6 +7,8 @@ version, so that an older record never overwrites a newer one, whenever it arriv
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tiffin.functions.money import MONEY
 from tiffin.operators.rules import Rule, between, not_negative
 from tiffin.storage.table import Table
@@ -139,28 +141,24 @@ DELIVERY_LINKS = Table(
     references={"order_ref": DM_ORDERS, "delivery_ref": DM_DELIVERIES, "courier_ref": DM_COURIERS},
 )
 
-# Only sales migrated from before the delivery feed can lack a delivery and a courier.
-FCT_PRODUCT_SALES = Table(
+# The sales fact as it was before there was a delivery feed.
+EARLY_PRODUCT_SALES = Table(
     "detail",
     "fct_product_sales",
-    {
-        "order_ref": "bigint",
-        "product_ref": "bigint",
-        **LINE_MEASURES,
-        **_LINE_VERSION,
-        "delivery_ref": "bigint",
-        "courier_ref": "bigint",
-    },
+    {"order_ref": "bigint", "product_ref": "bigint", **LINE_MEASURES, **_LINE_VERSION},
     key=("order_ref", "product_ref"),
     version=tuple(_LINE_VERSION),
-    nullable=("delivery_ref", "courier_ref"),
     checks=not_negative(*LINE_MEASURES),
-    references={
-        "order_ref": DM_ORDERS,
-        "product_ref": DM_PRODUCTS,
-        "delivery_ref": DM_DELIVERIES,
-        "courier_ref": DM_COURIERS,
-    },
+    references={"order_ref": DM_ORDERS, "product_ref": DM_PRODUCTS},
+)
+
+# Only sales migrated from that time can lack a delivery and a courier.
+LINK_REFERENCES = {"delivery_ref": DM_DELIVERIES, "courier_ref": DM_COURIERS}
+FCT_PRODUCT_SALES = replace(
+    EARLY_PRODUCT_SALES,
+    columns={**EARLY_PRODUCT_SALES.columns, **dict.fromkeys(LINK_REFERENCES, "bigint")},
+    nullable=tuple(LINK_REFERENCES),
+    references={**EARLY_PRODUCT_SALES.references, **LINK_REFERENCES},
 )
 
 # The sales fact summed per order and joined to its dimensions. All marts are aggregates of it.

@@ -13,6 +13,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs several hundred distinct generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every start of a stream has its own class loader, and compiles them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless spark-submit or the cluster has chosen a value.

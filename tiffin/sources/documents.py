@@ -67,17 +67,19 @@ def read_export(spark: SparkSession, path: str, source: Source, quarantine_dir:
     """
     columns = StructType.fromDDL(source.schema)
     schema = StructType([StructField(_key(column), _exported_type(column)) for column in columns])
+    # The parser ignores whatever follows a value, so the line's hash has to be found right after it.
+    framed = F.expr("""concat('{"document":', value, ',"hash":', xxhash64(value), '}')""")
+    frame = StructType().add("document", schema).add("hash", "long").add("_corrupt", "string")
     parsed = spark.read.text(path).select(
-        F.expr("_metadata.file_path AS file_name"),
-        F.expr("value AS line"),
-        F.from_json("value", schema.add("_corrupt", "string"), _STRICT_JSON).alias("document"),
+        "value", "_metadata.file_path", F.from_json(framed, frame, _STRICT_JSON).alias("frame")
     )
     unwrapped = parsed.select("*", *(_unwrapped(column).alias(column.name) for column in columns))
-    rules = (Rule("document._corrupt IS NULL", "line is corrupt"), *required("seq", "object_id"))
+    is_intact = Rule("frame._corrupt IS NULL AND frame.hash <=> xxhash64(value)", "line is corrupt")
+    checked = with_reason(unwrapped, (is_intact, *required("seq", "object_id")))
     lines = materialize(
-        with_reason(unwrapped, rules)
-        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
-        .drop("document")
+        checked.selectExpr(
+            *columns.names, "file_path AS file_name", "nvl2(reason, value, NULL) AS line", "reason"
+        )
     )
     rejected = lines.where("reason IS NOT NULL").select("file_name", "line", "reason")
     rejected.write.mode("append").parquet(quarantine_dir)
@@ -112,5 +114,5 @@ def _exported_type(column: StructField) -> DataType:
 
 
 def _unwrapped(column: StructField) -> Column:
-    value, wrapper = F.col("document")[_key(column)], _wrapper(column)
+    value, wrapper = F.col("frame.document")[_key(column)], _wrapper(column)
     return value[wrapper] if wrapper else value
