@@ -1,4 +1,4 @@
-"""Ten orders whose payouts are worked out by hand, and a round of corrections to them."""
+"""Ten orders whose payouts are worked out by hand, and some corrections to them."""
 
 from __future__ import annotations
 

@@ -160,7 +160,10 @@ def test_frequent_pairs_are_exact_whichever_baskets_count_as_large(large_basket)
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     pairs = frequent_pairs(frame("basket int, item int", entries), 3, large_basket)
-    assert tuples(pairs) == sorted((*pair, count) for pair, count in counts.items() if count >= 3)
+    alone = Counter(item for _, item in entries)
+    assert tuples(pairs) == sorted(
+        (a, b, alone[a], alone[b], count) for (a, b), count in counts.items() if count >= 3
+    )
 
 
 def test_percentiles_are_values_that_occur():

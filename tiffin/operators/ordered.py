@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import or_zero
 from tiffin.operators.merge import union_all
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import materialize, materialize_and_measure
+
+# A row's position in its slice: the serial number less the slice's, which is in its upper bits.
+_IN_SLICE = "(_serial - shiftleft(bigint(_slice), 33))"
 
 
 @dataclass(frozen=True)
@@ -25,16 +29,16 @@ class Ordered:
     Each method adds columns computed from the *earlier* rows of the same group.
     """
 
-    _sliced: DataFrame
-    _order: tuple[Column, ...]
+    _rows: DataFrame
+    _may_span_slices: Column
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._sliced.drop("_slice", "_group")
+        return self._rows.drop("_slice", "_serial", "_group")
 
     def where(self, condition: str | Column) -> Ordered:
         """Keep only some of the rows, in the same order."""
-        return replace(self, _sliced=self._sliced.where(condition))
+        return replace(self, _rows=self._rows.where(condition))
 
     def sum_before(self, **values: Column) -> Ordered:
         """Add each value's sum over the earlier rows; 0 for the first row."""
@@ -55,64 +59,48 @@ class Ordered:
         combine: Callable[[Column, Column], Column],
     ) -> Ordered:
         earlier = (Window.unboundedPreceding, -1)
-        in_slice = Window.partitionBy("_slice", "_group").orderBy(*self._order).rowsBetween(*earlier)
+        in_slice = Window.partitionBy("_slice", "_group").orderBy("_serial").rowsBetween(*earlier)
         across_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(*earlier)
 
-        totals = self._sliced.groupBy("_slice", "_group").agg(
+        spanning = self._rows.where(self._may_span_slices)
+        totals = spanning.groupBy("_slice", "_group").agg(
             *(aggregate(value).alias(name) for name, value in values.items())
         )
         carry = F.struct(*(aggregate(F.col(name)).over(across_slices).alias(name) for name in values))
-        # Only a slice's first group can have begun earlier: at most one row per slice is left.
-        carries = (
-            totals.select(
-                "_slice",
-                "_group",
-                carry.alias("_carry"),
-                F.count("*").over(across_slices).alias("_earlier_slices"),
-            )
-            .where("_earlier_slices > 0")
-            .drop("_earlier_slices")
-        )
-        accumulated = self._sliced.join(F.broadcast(carries), ["_slice", "_group"], "left").withColumns(
+        # Only groups that begin a slice are totalled, so this has at most two rows per slice.
+        carries = F.broadcast(totals.select("_slice", "_group", carry.alias("_carry")))
+        accumulated = self._rows.join(carries, ["_slice", "_group"], "left").withColumns(
             {
                 name: combine(aggregate(value).over(in_slice), F.col(f"_carry.{name}"))
                 for name, value in values.items()
             }
         )
-        return replace(self, _sliced=accumulated.drop("_carry"))
+        return replace(self, _rows=accumulated.drop("_carry"))
 
 
 def in_order(rows: DataFrame, by: Sequence[str | Column], within: Sequence[str] = ()) -> Ordered:
     """Order the rows ``by`` some columns, separately ``within`` each group or as one sequence.
 
-    ``by`` should leave no ties within a group. Slice bounds are drawn from a sample, so the sliced
-    rows are written once and every later step, or retry of a step, sees the same slices.
+    ``by`` should leave no ties within a group, because rows that tie cannot be cut apart.
     """
-    order = tuple(F.col(column) if isinstance(column, str) else column for column in by)
-    sliced = rows.repartitionByRange(*within, *order).withColumns(
-        {"_slice": F.spark_partition_id(), "_group": F.struct(*within) if within else F.lit(0)}
+    grouped = _sliced(rows, [*within, *by]).withColumn("_group", F.struct(*within or [F.lit(0)]))
+    sliced, measured = materialize_and_measure(
+        grouped, first_groups=F.expr(f"collect_set(if({_IN_SLICE} = 0, xxhash64(_group), NULL))")
     )
-    return Ordered(materialize(sliced), order)
+    return Ordered(sliced, F.xxhash64("_group").isin(measured["first_groups"]))
 
 
 def with_position(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, counted from 0, in one sequence ordered ``by`` some columns.
 
     Rows are numbered within their slice as they are written. What is left is to add the sizes of
-    the earlier slices, which needs no second shuffle of the rows.
+    the earlier slices, one number per slice, which needs no second shuffle of the rows.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by)
-        .sortWithinPartitions(*by)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    slices = sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, rows_before = {}, 0
-    for number, first_serial, size in sorted(slices):
-        shifts[number] = rows_before - first_serial
-        rows_before += size
-    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return sliced.selectExpr(*rows.columns, f"_serial + array({by_slice})[_slice] AS {name}")
+    sliced = materialize(_sliced(rows, by))
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = f"array({', '.join(f'{rows_before}L' for rows_before in starts)})[_slice]"
+    return sliced.selectExpr(*rows.columns, f"{start} + {_IN_SLICE} AS {name}")
 
 
 def as_of_join(
@@ -141,3 +129,16 @@ def as_of_join(
         .where("_change IS NULL")
         .select(*rows.columns, *(f"_in_force.{name}" for name in values))
     )
+
+
+def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add each row's ``_slice``, and a ``_serial`` number that rises in the given order.
+
+    Slice bounds are drawn from a sample, so the result must be written once and read from there:
+    every later step, and every retry of one, then sees the same slices.
+    """
+    return (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+    )

@@ -5,51 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.money import or_zero
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize, materialize_and_measure
 
+_PAIR = ("item_a", "item_b", "support_a", "support_b")
+
 
 def frequent_pairs(entries: DataFrame, min_support: int, large_basket: int = 256) -> DataFrame:
-    """The pairs ``item_a < item_b`` found in at least ``min_support`` baskets, with that ``support``.
+    """The pairs ``item_a < item_b`` found in at least ``min_support`` baskets.
 
-    ``entries`` has distinct rows of ``basket`` and ``item``, and is read more than once. Nothing is
-    capped or sampled. Two exact prunings keep a huge basket from being paired with itself:
+    ``support`` counts those baskets, and ``support_a`` and ``support_b`` all with either item.
+    ``entries`` has distinct rows of ``basket`` and ``item``, and is read more than once. Nothing
+    is capped or sampled. Three exact steps keep a huge basket from being paired with itself:
 
     * An item in fewer than ``min_support`` baskets is in no such pair, and is dropped.
     * A pair must also occur outside any ``min_support - 1`` baskets. So that many of an item's
       largest baskets, if above ``large_basket`` items, propose no pairs for it. They are only
       probed for the pairs that its other baskets have proposed.
+    * A large basket that must still propose pairs is split into blocks, for different tasks.
     """
     frequent = entries.groupBy("item").count().where(F.col("count") >= min_support)
-    entries = materialize(lookup(entries, frequent.select("item"), "item"))
-
     large = entries.groupBy("basket").count().where(F.col("count") > large_basket)
-    largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
-    set_aside, measured = materialize_and_measure(
-        lookup(entries, large, "basket")
+    sized = lookup(lookup(entries, frequent, "item"), large.toDF("basket", "size"), "basket", "left")
+    sized, measured = materialize_and_measure(sized, in_large=F.count("size"))
+    firsts = sized.selectExpr("basket", "size", "item AS item_a", "count AS support_a")
+    seconds = sized.selectExpr("basket", "size", "item AS item_b", "count AS support_b")
+
+    if measured["in_large"]:
+        pairs = _count_around_large_baskets(firsts, seconds, min_support - 1, large_basket)
+    else:
+        pairs = firsts.join(seconds, "basket").where("item_a < item_b").groupBy(*_PAIR).count()
+    return pairs.toDF(*_PAIR, "support").where(F.col("support") >= min_support)
+
+
+def _count_around_large_baskets(
+    firsts: DataFrame, seconds: DataFrame, spared: int, block_size: int
+) -> DataFrame:
+    largest_first = Window.partitionBy("item_a").orderBy(F.desc("size"), "basket")
+    set_aside = materialize(
+        firsts.where("size IS NOT NULL")
         .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_support)
-        .selectExpr("basket", "item AS item_a"),
-        count=F.count("*"),
+        .where(F.col("place") <= spared)
+        .select("basket", "item_a")
     )
-
-    firsts = entries.selectExpr("basket", "item AS item_a")
-    seconds = entries.selectExpr("basket", "item AS item_b")
-    proposed = (
-        lookup(firsts.join(set_aside, ["basket", "item_a"], "left_anti"), seconds, "basket")
+    blocks = f"(1 + coalesce(size, 0) DIV {block_size})"
+    in_one_block = firsts.join(set_aside, ["basket", "item_a"], "left_anti").selectExpr(
+        "* EXCEPT (size)", f"pmod(xxhash64(item_a), {blocks}) AS block"
+    )
+    in_all_blocks = seconds.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block")
+    proposed = materialize(
+        lookup(in_one_block, in_all_blocks, ["basket", "block"])
         .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("support"))
+        .groupBy(*_PAIR)
+        .count()
     )
-    if measured["count"]:
-        proposed = materialize(proposed)
-        confirmed = (
-            lookup(lookup(proposed, set_aside, "item_a"), seconds, ["basket", "item_b"])
-            .groupBy("item_a", "item_b")
-            .count()
-        )
-        proposed = proposed.join(confirmed, ["item_a", "item_b"], "left").select(
-            "item_a", "item_b", (F.col("support") + or_zero("count")).alias("support")
-        )
-    return proposed.where(F.col("support") >= min_support)
+    probes = lookup(proposed, set_aside, "item_a")
+    confirmed = lookup(probes, seconds, ["basket", "item_b"], "left_semi").selectExpr(*_PAIR, "1L")
+    return proposed.union(confirmed).groupBy(*_PAIR).sum("count")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import time_of_day, timestamp, whole_seconds
+from tiffin.operators.merge import latest
 from tiffin.operators.rules import Rule, required, with_reason
 from tiffin.plans.detail import tables
 from tiffin.sources import records
@@ -20,6 +21,9 @@ from tiffin.sources import records
 # The keys of a payment line that have another name in the warehouse.
 LINE_COLUMN_NAMES = {"quantity": "count", "product_cost": "total_sum"}
 
+# Keeps rejected versions apart where valid ones are merged, so that each reaches the quarantine.
+_SEQ_IF_REJECTED = "if(reason IS NULL, NULL, seq)"
+
 _ORDER_DATE_RULES = (*required("order_date"), tables.in_covered_years("order_date"))
 _PAYMENT_RULES = (
     Rule("is_object", "payload is not a JSON object"),
@@ -68,8 +72,8 @@ def order_times(order_docs: DataFrame) -> DataFrame:
 
 
 def timestamps(order_docs: DataFrame) -> DataFrame:
-    """The distinct order times with their calendar parts. A rejected one keeps its ``seq``."""
-    times = order_times(order_docs).selectExpr("ts", "reason", "nvl2(reason, seq, NULL) AS seq")
+    """The distinct order times with their calendar parts."""
+    times = order_times(order_docs).selectExpr("ts", "reason", f"{_SEQ_IF_REJECTED} AS seq")
     return times.distinct().withColumns(
         {
             "year": F.year("ts"),
@@ -82,14 +86,19 @@ def timestamps(order_docs: DataFrame) -> DataFrame:
 
 
 def orders(order_docs: DataFrame) -> DataFrame:
-    """One candidate per order version, whatever its status."""
-    versions = records.order_versions(records.spread(records.in_history(order_docs), "seq"))
+    """One candidate for each user, restaurant and time that an order has had, whatever its status.
+
+    Versions that agree on those three resolve together, so only the newest of them can ever count.
+    """
+    versions = records.order_versions(records.in_history(order_docs))
     complete = required("order_key", "final_status", "user_id", "restaurant_id")
-    return (
+    checked = (
         with_reason(versions, complete + _ORDER_DATE_RULES)
         .withColumn("order_date", whole_seconds("order_date"))
         .withColumnsRenamed({"final_status": "order_status", "order_date": "order_ts"})
     )
+    alike = ("order_key", "user_id", "restaurant_id", "order_ts", _SEQ_IF_REJECTED)
+    return latest(checked, alike, tables.DM_ORDERS.version)
 
 
 def couriers(courier_pages: DataFrame) -> DataFrame:

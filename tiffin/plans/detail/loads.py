@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tiffin.concurrency import finish, start
+from tiffin.operators import joins
 from tiffin.operators.merge import union_all
 from tiffin.plans.detail import candidates, tables
 from tiffin.plans.detail.inputs import Input
@@ -24,7 +25,7 @@ from tiffin.plans.detail.views import LINE_COLUMNS
 from tiffin.sources import schemas
 from tiffin.sources.schemas import Source
 from tiffin.storage.load import Load
-from tiffin.storage.snapshot import Snapshot
+from tiffin.storage.snapshot import Cursor, Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -82,7 +83,7 @@ class DetailLoad:
         with warehouse.load(self.table) as load:
             saved = load.stored.cursor
             new = source_rows.after(self.source, saved.get(source_rows.name))
-            offered = [self.candidates(new.rows) if new else None, load.stored.waiting()]
+            offered = [self.candidates(new.rows) if new else None]
 
             for parent_load in after:
                 parent_load.result()
@@ -93,6 +94,7 @@ class DetailLoad:
             if cursor == saved:
                 return load.stored
 
+            offered.append(load.take_waiting(partial(self._due, parents, saved)))
             if self.revisit and not load.stored.is_empty:
                 offered.append(self.revisit(load, parents))
             if not (work := [rows for rows in offered if rows is not None]):
@@ -102,6 +104,17 @@ class DetailLoad:
                 load.check_keys(parents)
             return load.commit(cursor)
 
+    def _due(self, parents: Parents, seen: Cursor, waiting: DataFrame) -> DataFrame:
+        """The waiting candidates whose missing row has come since the parents were last seen."""
+        due = []
+        for lookup in self.lookups:
+            ours, theirs = lookup.on
+            added = parents[lookup.parent].added_since(seen.get(lookup.parent.name, 0))
+            arrived = added.selectExpr(f"{theirs} AS {ours}")
+            hopeful = joins.probably_among(waiting.where(f"waiting_for = '{lookup.subject}'"), arrived)
+            due.append(joins.lookup(hopeful, arrived, ours, "left_semi"))
+        return union_all(due).select(*waiting.columns)
+
     def _resolved(self, load: Load, rows: DataFrame, parents: Parents) -> DataFrame:
         if not self.lookups:
             return rows

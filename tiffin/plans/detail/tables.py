@@ -180,6 +180,7 @@ FCT_ORDER_TOTALS = Table(
     key=("order_key",),
     has_surrogate=False,
     nullable=("courier_id", "rate", "tip_sum"),
+    sorted_by=("order_ts",),
 )
 
 STAR_TABLES = (

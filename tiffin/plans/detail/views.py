@@ -36,7 +36,8 @@ PRODUCT_COLUMNS = (
 COURIER_COLUMNS = ("courier_id", "courier_name")
 ORDER_COLUMNS = ("order_key", "order_status", "user_id", "restaurant_id", "order_ts")
 DELIVERY_COLUMNS = ("delivery_id", "delivery_ts", "rate", "sum", "tip_sum", "address")
-DELIVERED_ORDER_COLUMNS = (*ORDER_COLUMNS, "courier_id", *DELIVERY_COLUMNS)
+_OUTCOME_COLUMNS = ("delivery_ts", "rate", "tip_sum")
+DELIVERED_ORDER_COLUMNS = (*ORDER_COLUMNS, "courier_id", "delivery_id", *_OUTCOME_COLUMNS)
 LINE_COLUMNS = ("event_id", "line_no", *LINE_KEY, *tables.LINE_MEASURES)
 SALE_COLUMNS = (
     *LINE_KEY,
@@ -51,10 +52,10 @@ class Detail(Protocol):
     """The detail layer by source id.
 
     Attributes:
-        users, restaurants, couriers: one row each, from its newest valid version.
+        users, restaurants, couriers, deliveries: one row each, from its newest valid version.
         products: one row per restaurant and product that was ever on its menu.
         orders: each order's newest version whose user, restaurant and time are known.
-        delivered_orders: the orders that have a delivery, with that delivery and its courier.
+        delivered_orders: the orders that have a delivery, with its courier, time, rate and tip.
         current_lines: the newest payment line per order and product, known or not.
         sales: the current lines of delivered orders, once per restaurant that lists the product.
         order_totals: sales summed per order, with their number in ``lines``.
@@ -63,6 +64,7 @@ class Detail(Protocol):
     users: DataFrame
     restaurants: DataFrame
     couriers: DataFrame
+    deliveries: DataFrame
     products: DataFrame
     orders: DataFrame
     delivered_orders: DataFrame
@@ -120,13 +122,24 @@ class DerivedDetail:
         versions = _known(versions, times, "order_ts")
         return latest(versions, ["order_key"], tables.DM_ORDERS.version).select(*ORDER_COLUMNS)
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return winners(self._delivery_items, tables.DM_DELIVERIES).select(*DELIVERY_COLUMNS)
+
     @cached_property
     def delivered_orders(self) -> DataFrame:
-        pages = self.sources.read(schemas.DELIVERY_PAGES)
-        deliveries = winners(candidates.deliveries(pages), tables.DM_DELIVERIES)
-        links = valid(candidates.links(pages))
-        links = _known(links, self._courier_items, "courier_id")
-        links = lookup(links, deliveries.select(*DELIVERY_COLUMNS), "delivery_id")
+        ids, position = ("delivery_id", "order_key", "courier_id"), tables.DM_DELIVERIES.version
+        # The items give both the deliveries and the links. Nothing can be pushed or pruned through
+        # this one aggregate, so the two share its shuffle and the feed is read and parsed once.
+        whole_item = F.struct(*position, *ids, *_OUTCOME_COLUMNS, "reason")
+        listings = (
+            self._delivery_items.groupBy(*ids, F.isnull("reason"))
+            .agg(F.max(whole_item).alias("newest"))
+            .select("newest.*")
+        )
+        outcomes = winners(listings, tables.DM_DELIVERIES).select("delivery_id", *_OUTCOME_COLUMNS)
+        links = _known(listings.select(*ids, *position), self._courier_items, "courier_id")
+        links = lookup(links, outcomes, "delivery_id")
         links = latest(links, ["order_key"], tables.DELIVERY_LINKS.version)
         return links.join(self.orders, "order_key").select(*DELIVERED_ORDER_COLUMNS)
 
@@ -156,6 +169,10 @@ class DerivedDetail:
         )
         return tables.FCT_ORDER_TOTALS.conform(totals.join(self.delivered_orders, "order_key"))
 
+    @cached_property
+    def _delivery_items(self) -> DataFrame:
+        return candidates.deliveries(self.sources.read(schemas.DELIVERY_PAGES))
+
     @cached_property
     def _courier_items(self) -> DataFrame:
         return candidates.couriers(self.sources.read(schemas.COURIER_PAGES))
@@ -223,7 +240,7 @@ class StoredDetail:
         rows = self._rows(tables.DELIVERY_LINKS)
         rows = _follow(rows, "courier_ref", self.couriers, "courier_id")
         rows = _follow(rows, "order_ref", self.orders, *ORDER_COLUMNS)
-        rows = _follow(rows, "delivery_ref", self.deliveries, *DELIVERY_COLUMNS)
+        rows = _follow(rows, "delivery_ref", self.deliveries, "delivery_id", *_OUTCOME_COLUMNS)
         return rows.select(*DELIVERED_ORDER_COLUMNS)
 
     @cached_property

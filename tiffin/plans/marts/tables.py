@@ -33,6 +33,7 @@ COURIER_LEDGER = Table(
         "courier_reward_sum": MONEY,
     },
     key=("courier_id", "settlement_year", "settlement_month"),
+    sorted_by=("settlement_year", "settlement_month"),
     checks=(
         between("settlement_year", FIRST_YEAR, LAST_YEAR),
         between("settlement_month", 1, 12),
@@ -63,6 +64,7 @@ DAILY_SETTLEMENTS = Table(
         "restaurant_reward_sum": MONEY,
     },
     key=("restaurant_id", "settlement_date"),
+    sorted_by=("settlement_date",),
     checks=(in_covered_years("settlement_date"), *not_negative("orders_count", *_SETTLEMENT_TOTALS)),
 )
 

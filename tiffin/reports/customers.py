@@ -96,7 +96,8 @@ def account_groups(detail: Detail) -> DataFrame:
     """
     login = f"translate(user_login, '{ascii_uppercase}', '{ascii_lowercase}')"
     logins = detail.users.selectExpr("user_id", "'login' AS kind", f"{login} AS value")
-    addresses = detail.delivered_orders.selectExpr("user_id", "'address' AS kind", "address AS value")
+    delivered = lookup(detail.delivered_orders, detail.deliveries, "delivery_id")
+    addresses = delivered.selectExpr("user_id", "'address' AS kind", "address AS value")
     traits = materialize(logins.unionByName(addresses).where("value != ''").distinct())
 
     # Linking each holder of a trait to its first holder connects them all, without forming pairs.

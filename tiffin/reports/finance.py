@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import money, money_total, or_zero
@@ -13,7 +13,7 @@ from tiffin.operators.merge import latest
 from tiffin.operators.rules import valid
 from tiffin.plans.detail import candidates
 from tiffin.plans.detail.tables import DM_DELIVERIES
-from tiffin.plans.detail.views import LINE_KEY, Detail, current_lines, winners
+from tiffin.plans.detail.views import LINE_KEY, Detail, winners
 from tiffin.plans.marts import ledger, settlement
 from tiffin.sources.records import CLOSED
 from tiffin.storage.scratch import materialize
@@ -46,26 +46,40 @@ def ledger_gaps(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
 
 def line_outcomes(detail: Detail, outbox: DataFrame) -> DataFrame:
     """Account for every valid payment line, by month of payment: is it a sale and, if not, why."""
-    lines = materialize(
-        valid(candidates.lines(outbox)).select(
-            *LINE_KEY, "event_id", "line_no", "total_sum", month_start("event_ts").alias("month_start")
+    monthly = (
+        valid(candidates.lines(outbox))
+        .groupBy(*LINE_KEY, month_start("event_ts").alias("month_start"))
+        .agg(
+            F.count("*").alias("all_lines"),
+            F.sum("total_sum").alias("all_sum"),
+            F.max(F.struct("event_id", "line_no", "total_sum")).alias("last"),
         )
+        .withColumn("current", F.col("last") == F.max("last").over(Window.partitionBy(*LINE_KEY)))
     )
-    position = ["event_id", "line_no"]
-    # What a line must be found among, in turn, and its outcome if it is not.
-    hurdles = {
-        "overwritten": current_lines(lines).select(*position),
-        "no_order": detail.orders.select("order_key"),
-        "no_product": detail.products.select("product_id").distinct(),
-        "no_delivery": detail.delivered_orders.select("order_key"),
-    }
-    for outcome, passed in hurdles.items():
-        lines = lookup(lines, passed.selectExpr("*", f"true AS not_{outcome}"), passed.columns, "left")
-    failed = (F.when(F.isnull(f"not_{outcome}"), outcome) for outcome in hurdles)
-    return lines.groupBy("month_start", F.coalesce(*failed, F.lit("settled")).alias("outcome")).agg(
-        F.count("*").alias("lines"),
-        F.count_distinct("order_key").alias("orders"),
-        money_total(F.sum("total_sum")).alias("total_sum"),
+    delivered = detail.delivered_orders.selectExpr("order_key", "true AS has_delivery")
+    orders = detail.orders.selectExpr("order_key", "true AS has_order")
+    products = detail.products.selectExpr("product_id", "true AS has_product").distinct()
+    monthly = lookup(monthly, products, "product_id", "left")
+    monthly = lookup(monthly, orders.join(delivered, "order_key", "left"), "order_key", "left")
+    # Of a month's lines for one order and product, at most the last is not overwritten.
+    outcomes = """
+        stack(2,
+            'overwritten', all_lines - bigint(current), all_sum - if(current, last.total_sum, 0),
+            CASE WHEN has_order IS NULL THEN 'no_order'
+                 WHEN has_product IS NULL THEN 'no_product'
+                 WHEN has_delivery IS NULL THEN 'no_delivery'
+                 ELSE 'settled' END, bigint(current), CAST(last.total_sum AS decimal(25,2))
+        ) AS (outcome, lines, total_sum)
+    """
+    return (
+        monthly.selectExpr("month_start", "order_key", outcomes)
+        .where("lines > 0")
+        .groupBy("month_start", "outcome")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count_distinct("order_key").alias("orders"),
+            money_total(F.sum("total_sum")).alias("total_sum"),
+        )
     )
 
 

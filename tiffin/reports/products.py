@@ -50,13 +50,19 @@ def best_sellers(detail: Detail, places: int = 5) -> DataFrame:
 def bought_together(detail: Detail, min_orders: int = 3) -> DataFrame:
     """The pairs of products that at least ``min_orders`` orders share, with their lift."""
     entries = materialize(detail.current_lines.selectExpr("order_key AS basket", "product_id AS item"))
-    pairs = frequent_pairs(entries, min_orders).toDF("product_a", "product_b", "orders_both")
-    orders_with = entries.groupBy("item").count()
-    for side in ("a", "b"):
-        pairs = lookup(pairs, orders_with.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     all_orders = entries.agg(F.count_distinct("basket")).scalar()
-    lift = F.col("orders_both").cast("double") * all_orders / F.expr("double(orders_a) * orders_b")
-    return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+    return (
+        frequent_pairs(entries, min_orders)
+        .withColumn("all_orders", all_orders)
+        .selectExpr(
+            "item_a AS product_a",
+            "item_b AS product_b",
+            "support AS orders_both",
+            "support_a AS orders_a",
+            "support_b AS orders_b",
+            "double(support) * all_orders / (double(support_a) * support_b) AS lift",
+        )
+    )
 
 
 def frequent_products(outbox: DataFrame, one_line_in: int = 1000) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Restaurants' revenue, best sellers and kitchen times."""
+"""Restaurants' revenue and kitchen times."""
 
 from __future__ import annotations
 
@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import money_total, or_zero
-from tiffin.functions.times import month_label, month_start, seconds_between, whole_seconds
-from tiffin.operators.joins import lookup
+from tiffin.functions.times import month_label, seconds_between, whole_seconds
 from tiffin.operators.ordered import in_order
 from tiffin.operators.quantiles import describe
 from tiffin.plans.detail.tables import ORDER_SUMS
 from tiffin.plans.detail.views import Detail
 from tiffin.reports.scopes import SCOPE, in_both_scopes
-from tiffin.sources.records import CLOSED, order_versions
+from tiffin.sources.records import order_versions
 
 # One calendar month back is one of these numbers of days back.
 _MONTH_LENGTHS = (28, 29, 30, 31)
@@ -85,7 +84,7 @@ def status_durations(order_docs: DataFrame) -> DataFrame:
     )
     version = F.struct("update_ts", "seq", "final_status")
     moves = (
-        in_order(versions.dropna(), by=["update_ts", "seq"], within=["order_key"])
+        in_order(versions.dropna().distinct(), by=["update_ts", "seq"], within=["order_key"])
         .max_before(previous=version)
         .where("final_status IS DISTINCT FROM previous.final_status")
         .max_before(entered=version)

@@ -18,6 +18,7 @@ from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
+_MOST_DEFAULT_CONNECTIONS = 64
 _PAGES_PER_RANGE = 32
 _FIRST_RANGES_PER_TASK = 32
 _MOST_RANGES_PER_TASK = 1024
@@ -40,7 +41,7 @@ def read_feed(
     The feed may grow meanwhile. Pages beyond the first end that any task saw would leave a gap, and
     are left for the next read.
     """
-    tasks = connections or spark.sparkContext.defaultParallelism
+    tasks = connections or min(spark.sparkContext.defaultParallelism, _MOST_DEFAULT_CONNECTIONS)
     range_size = page_size * _PAGES_PER_RANGE
     stride = range_size * tasks
     fetch_task = partial(fetch_ranges, fetch, page_size, range_size)

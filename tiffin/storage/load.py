@@ -13,7 +13,7 @@ from tiffin.operators.merge import latest, merge, union_all
 from tiffin.operators.rules import ConstraintViolation, first_broken
 from tiffin.storage.files import OwnFolder
 from tiffin.storage.scratch import Measures, materialize, materialize_and_measure, observed
-from tiffin.storage.snapshot import Cursor, Snapshot
+from tiffin.storage.snapshot import Cursor, Snapshot, Step
 from tiffin.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # change folders are combined whenever there are more than this many.
 _MAX_CHANGED_SHARE = 0.1
 _MAX_CHANGE_PARTS = 16
+# A long waiting list is rewritten after this many loads: once a day, at four loads an hour.
+_MAX_PARTIAL_RETRIES = 96
 
 _OUTCOMES = ("stored", "rejected", "waiting")
 _OUTCOME = """
@@ -68,6 +70,20 @@ class Load:
         self._next = replace(self._next, received=f"{self._folder.name}/received")
         return materialize_and_measure(rows, f"{self._folder.path}/received", **metrics)
 
+    def take_waiting(self, due: Step) -> DataFrame | None:
+        """Take input off the waiting list, to offer it again in this load's batch.
+
+        A short list is taken whole. Of a long one, only the rows that ``due`` picks are, and the
+        rest stay on disk untouched, until the list has spread over too many folders.
+        """
+        commit = self.stored.commit
+        if not self.stored.has_large_backlog or len(commit.retried) >= _MAX_PARTIAL_RETRIES:
+            self._next = replace(self._next, waiting={}, retried=())
+            return self.stored.waiting()
+        self._next = replace(self._next, retried=(*commit.retried, f"{self._folder.name}/retried"))
+        taken = self.stored.waiting(due).selectExpr("struct(*) AS set_aside")
+        return materialize(taken, f"{self._folder.path}/retried").select("set_aside.*")
+
     def attach(
         self, rows: DataFrame, other: Snapshot, on: tuple[str, str], columns: Iterable[str]
     ) -> DataFrame:
@@ -83,8 +99,8 @@ class Load:
     ) -> Measures:
         """Merge a batch into the table by its key, and check the result against the table's rules.
 
-        Rows with a ``reason`` are quarantined. Of the others, those with a ``waiting_for`` become
-        the table's waiting rows. All three kinds take one shuffle and one write together, so the
+        Rows with a ``reason`` are quarantined. Of the others, those with a ``waiting_for`` join
+        the table's waiting list. All three kinds take one shuffle and one write together, so the
         batch is computed once. A large table only has its changed rows written.
 
         ``replacing`` holds keys that the batch speaks for: stored rows among them that the batch
@@ -109,7 +125,7 @@ class Load:
 
         Such rows owe nothing to the stored ones, so they serve as the table's changes as they are.
         """
-        if not self.stored.is_empty and self._needs_full_copy():
+        if not self.stored.is_empty and self._needs_full_copy() and not batch.isEmpty():
             return self.upsert(batch, **metrics)
         rows = self._inserted(self._conformed(batch))
         return self._write(rows, self.stored.commit.parts, metrics)
@@ -203,7 +219,8 @@ class Load:
             greatest_id=F.expr(f"max({'id' if self.table.has_surrogate else 0})"),
             broken=F.expr(f"min(if(outcome = 'stored', {first_broken(self.table.rules)}, NULL))"),
         )
-        rows.write.partitionBy("outcome").parquet(f"{self._folder.path}/rows")
+        in_file_order = rows.sortWithinPartitions("outcome", *self.table.sorted_by)
+        in_file_order.write.partitionBy("outcome").parquet(f"{self._folder.path}/rows")
         measured = observation.get
         if measured["broken"]:
             raise ConstraintViolation(f"{self.table.name}: {measured['broken']}")
@@ -215,8 +232,13 @@ class Load:
             last_id=max(self._next.last_id, measured["greatest_id"] or 0),
             parts=self._few({**earlier_parts, self._part("stored"): measured["stored"]}),
             rejected=self._written.get("rejected"),
-            waiting=self._written.get("waiting"),
         )
+        if measured["waiting"]:
+            self._next = replace(
+                self._next,
+                waiting={**self._next.waiting, self._part("waiting"): measured["waiting"]},
+                waiting_type=rows.schema["set_aside"].dataType.simpleString(),
+            )
         return measured
 
     def _few(self, parts: Mapping[str, int]) -> dict[str, int]:

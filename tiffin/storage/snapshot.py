@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -15,6 +15,11 @@ from tiffin.storage import files
 from tiffin.storage.table import Table
 
 Cursor = Mapping[str, Any]
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class ConcurrentLoad(Exception):
@@ -31,7 +36,9 @@ class Commit:
         columns: the table's declared columns at the time.
         last_id: the greatest surrogate id given so far.
         parts: the row count of each folder of rows: a full copy, then changes to it, oldest first.
-        waiting: all input that is still waiting for a row of another table.
+        waiting: the row count of each folder of input that had to wait for another table.
+        waiting_type: the columns of that input, as a struct type.
+        retried: the folders that list which of it has since been tried again.
         received: this load's input, if it is kept for the next layer.
         rejected: this load's invalid input.
     """
@@ -41,10 +48,17 @@ class Commit:
     columns: Mapping[str, str] = field(default_factory=dict)
     last_id: int = 0
     parts: Mapping[str, int] = field(default_factory=dict)
-    waiting: str | None = None
+    waiting: Mapping[str, int] = field(default_factory=dict)
+    waiting_type: str | None = None
+    retried: Sequence[str] = ()
     received: str | None = None
     rejected: str | None = None
 
+    @property
+    def current_folders(self) -> set[str]:
+        """The folders that make up the table's rows and its waiting input."""
+        return {*self.parts, *self.waiting, *self.retried}
+
     def followed(self, table: Table) -> Commit:
         """The next commit, if its load were to change nothing."""
         return replace(
@@ -87,33 +101,38 @@ class Snapshot:
         """Whether the table is too large to rewrite or shuffle for the sake of one batch."""
         return sum(self.commit.parts.values()) > self._large_rows
 
+    @property
+    def has_large_backlog(self) -> bool:
+        """Whether too much input is waiting to try all of it again with every batch."""
+        return sum(self.commit.waiting.values()) > self._large_rows
+
     def at(self, number: int) -> Snapshot:
         """The same table at another commit."""
         return Snapshot(self.spark, self.table, self.folder, self._large_rows, number)
 
-    def rows(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows.
+    def rows(self, near: DataFrame | None = None, extend: Step = _unchanged) -> DataFrame:
+        """The table's rows, with any columns that ``extend`` computes from each.
 
         With ``near``, a large table may leave out rows that match no row of it on its columns.
         """
         parts = list(self.commit.parts)
         narrow = near is not None and self.is_large
-        full_copy = self.scan(parts[:1])
+        full_copy = extend(self.scan(parts[:1]))
         if narrow:
             full_copy = probably_among(full_copy, near)
         if len(parts) < 2:
             return full_copy
 
-        changes = self.scan(parts[1:])
+        changes = extend(self.scan(parts[1:]))
         # Only columns that are alike in all versions of a row can filter those versions.
         if narrow and set(near.columns) <= {"id", *self.table.key}:
             changes = probably_among(changes, near)
         unchanged = full_copy.join(changes, list(self.table.key), "left_anti")
         return self._newest(changes).unionByName(unchanged)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
+    def matching(self, keys: DataFrame, extend: Step = _unchanged) -> DataFrame:
         """Exactly the rows that match a row of ``keys`` on its columns."""
-        return lookup(self.rows(near=keys), keys, keys.columns, "left_semi")
+        return lookup(self.rows(keys, extend), keys, keys.columns, "left_semi")
 
     def attach(
         self,
@@ -143,9 +162,21 @@ class Snapshot:
         """The current rows that got their surrogate id after an earlier commit."""
         return self.changed_since(number).where(f"id > {self._read_commit(number).last_id}")
 
-    def waiting(self) -> DataFrame | None:
-        """The input that is held back, with what it is ``waiting_for``. None if there is none."""
-        return self._side_rows([self.commit.waiting], "set_aside.*")
+    def waiting(self, pick: Step = _unchanged) -> DataFrame | None:
+        """The input that is held back, or what ``pick`` takes of it. None if there is none.
+
+        Each row tells what it is ``waiting_for``.
+        """
+        if not self.commit.waiting:
+            return None
+
+        def read(folders: Iterable[str]) -> DataFrame:
+            paths = (f"{self.folder}/{folder}" for folder in folders)
+            reader = self.spark.read.schema(f"set_aside {self.commit.waiting_type}")
+            return reader.parquet(*paths).select("set_aside.*")
+
+        rows = pick(read(self.commit.waiting))
+        return rows.subtract(read(self.commit.retried)) if self.commit.retried else rows
 
     def received_since(self, number: int) -> DataFrame | None:
         """The input that loads after an earlier commit kept. None if there is none."""
@@ -159,8 +190,7 @@ class Snapshot:
     def folders_replaced_by(self, number: int) -> list[str]:
         """The folders of rows and of waiting input that only commits before this one refer to."""
         *older, kept = map(self._read_commit, range(number + 1))
-        replaced = {folder for commit in older for folder in (*commit.parts, commit.waiting)}
-        replaced -= {None, kept.waiting, *kept.parts}
+        replaced = set().union(*(commit.current_folders for commit in older)) - kept.current_folders
         return sorted(f"{self.folder}/{folder}" for folder in replaced)
 
     def scan(self, parts: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.joins import lookup, probably_among
 from tiffin.operators.merge import union_all
 from tiffin.storage.snapshot import Cursor, Snapshot
 from tiffin.storage.table import Table
@@ -47,8 +46,7 @@ class Summary:
             groups = load.stored.rows().select(*self.table.key)
             if (seen := load.stored.cursor) and base.is_large:
                 groups = load.materialize(self._changed_groups(load.stored, base, dimensions, seen))
-                keyed = probably_among(self.with_key(rows), groups)
-                rows = lookup(keyed, groups, self.table.key).select(*rows.columns)
+                rows = base.matching(groups, self.with_key).select(*rows.columns)
             summary = self.summarise(rows, *(dimension.rows() for dimension in dimensions))
             load.upsert(summary, replacing=groups)
             return load.commit(cursor)

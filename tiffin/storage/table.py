@@ -25,6 +25,7 @@ class Table:
         nullable: the only columns that may be null.
         checks: further rules on single rows.
         references: for each column that holds a surrogate id, the table it points into.
+        sorted_by: the order of rows in each file, which lets filters on a period skip most of it.
     """
 
     layer: str
@@ -37,6 +38,7 @@ class Table:
     nullable: tuple[str, ...] = ()
     checks: tuple[Rule, ...] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def rules(self) -> tuple[Rule, ...]:

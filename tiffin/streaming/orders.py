@@ -16,18 +16,24 @@ from tiffin.functions.times import quarter_hour
 from tiffin.operators.merge import union_all
 from tiffin.sources.records import CANCELLED, CLOSED, IS_FINISHED
 from tiffin.sources.schemas import ORDER_DOCS
+from tiffin.storage.load import Load
 from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import Landing, MicroBatch, start_stream
 
+# The counts of a window, and the kind of evidence that each one counts.
+_COUNTED = {
+    "updates": "update",
+    "orders": "order",
+    "closed_orders": CLOSED,
+    "cancelled_orders": CANCELLED,
+}
+
 ORDER_WINDOWS = Table(
     "live",
     "order_windows",
-    {
-        "window_start": "timestamp_ntz",
-        **dict.fromkeys(("updates", "orders", "closed_orders", "cancelled_orders"), "bigint"),
-    },
+    {"window_start": "timestamp_ntz", **dict.fromkeys(_COUNTED, "bigint")},
     key=("window_start",),
     has_surrogate=False,
 )
@@ -54,7 +60,7 @@ def keep_order_windows(
     """Count distinct updates, orders, closures and cancellations per quarter hour.
 
     A streaming aggregate cannot count distinct values. So each version is turned into the things it
-    is evidence of, those that were seen before are dropped, and the rest are plainly counted.
+    is evidence of, and those that no earlier batch has shown are added to the stored counts.
     """
     evidence = (
         landing.stream(ORDER_DOCS)
@@ -72,17 +78,23 @@ def keep_order_windows(
         )
         .where("kind IS NOT NULL")
     )
-    kinds = {"updates": "update", "orders": "order", "closed_orders": CLOSED, "cancelled_orders": CANCELLED}
-    counts = (
-        evidence.dropDuplicates()
-        .groupBy("window_start")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()))
+    # Unlike dropDuplicates, an aggregate merges the copies of a row before they are shuffled.
+    new_evidence = (
+        evidence.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*evidence.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .selectExpr("window_start", *(f"int(kind = '{of}') AS {n}" for n, of in _COUNTED.items()))
     )
 
     def handle(batch: MicroBatch) -> None:
-        warehouse.upsert(ORDER_WINDOWS, batch.rows)
+        def add_up(load: Load) -> None:
+            windows = union_all([load.stored.rows(), batch.rows]).groupBy("window_start")
+            load.upsert(windows.agg(*(F.sum(name).alias(name) for name in _COUNTED)))
+
+        batch.load_once(warehouse, ORDER_WINDOWS, add_up)
 
-    return start_stream(counts, warehouse, ORDER_WINDOWS.name, handle, every)
+    return start_stream(new_evidence, warehouse, ORDER_WINDOWS.name, handle, every)
 
 
 def watch_overdue_orders(

@@ -42,10 +42,13 @@ class MicroBatch:
     def load_once(self, warehouse: Warehouse, table: Table, write: Callable[[Load], object]) -> None:
         """Write the batch to a table, unless the table's cursor shows that it already was.
 
-        Spark repeats a batch if the job stopped between the table's commit and its own.
+        Spark repeats a batch if the job stopped between the table's commit and its own. The batch
+        is still computed then, because that is what saves the state of a stateful stream.
         """
         with warehouse.load(table) as load:
-            if load.stored.cursor.get(self.stream) != self.number:
+            if load.stored.cursor.get(self.stream) == self.number:
+                self.rows.write.format("noop").mode("overwrite").save()
+            else:
                 write(load)
                 load.commit({**load.stored.cursor, self.stream: self.number})
 
