@@ -13,9 +13,12 @@ from tiffin.session import build_session
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A local session, in a zone with daylight saving so that any dependence on it shows."""
+    """A local session that retries a failed task once.
+
+    Its zone has daylight saving, so that any dependence on the zone shows.
+    """
     spark = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

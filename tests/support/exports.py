@@ -11,6 +11,7 @@ from random import Random
 from typing import Any
 from uuid import uuid4
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.support.frames import arrow_table
@@ -19,6 +20,7 @@ from tiffin.sources.records import PAYMENT_EVENT
 from tiffin.sources.schemas import ALL_SOURCES, Source
 
 SOME_TIME = "2023-08-01 12:00:00"
+_HEADER_FORMAT = "%a, %d %b %Y %H:%M:%S GMT"
 
 
 def line(product: Any, cost: Any = 100, paid: Any = 0, granted: Any = 0, **others: Any) -> dict:
@@ -90,6 +92,18 @@ class Exports:
                 random.choice(parts).rows[source].append(row)
         return parts
 
+    def known_before(self, cutoff: datetime) -> Exports:
+        """The rows with a readable time before the cutoff, and those of sources without times."""
+        known = Exports()
+        for source, rows in self.rows.items():
+            if source.clock:
+                times = arrow_table(source.schema, rows)[source.clock].to_pylist()
+                if source in schemas.PAGE_SOURCES:
+                    times = pd.to_datetime(times, format=_HEADER_FORMAT, errors="coerce")
+                rows = [row for row, at in zip(rows, times, strict=True) if at and at < cutoff]
+            known.rows[source] = rows
+        return known
+
     def add(self, source: Source, *values: Any) -> None:
         rows = self.rows[source]
         rows.append((rows[-1][0] + 1 if rows else 0, *values))
@@ -135,7 +149,7 @@ class Exports:
         self.event(json.dumps({"order_id": order, "product_payments": lines}), at=at)
 
     def response(self, feed: Source, body: str | None, at: str | None = SOME_TIME) -> None:
-        header = at and f"{time(at):%a, %d %b %Y %H:%M:%S} GMT"
+        header = at and time(at).strftime(_HEADER_FORMAT)
         self.add(feed, f"request-{len(self.rows[feed])}", header, body)
 
     def couriers(self, **names: str | None) -> None:

@@ -80,12 +80,15 @@ def test_both_marts_and_the_waiting_lines_end_up_as_after_one_load(replay, wareh
 
 
 def test_corrections_restate_large_marts_from_their_changes_alone(deliver, warehouse, tmp_path):
-    large, corrected = replace(warehouse, large_table_rows=0), add_corrections(ten_orders())
+    large, corrections = replace(warehouse, large_table_rows=0), add_corrections(ten_orders())
+    source_dir = corrections.write(tmp_path)
+    for source, rows in ten_orders().rows.items():
+        del corrections.rows[source][: len(rows)]
     deliver(ten_orders(), keep_marts, large)
-    deliver(corrected, keep_marts, large)
-    source_dir = corrected.write(tmp_path)
+    deliver(corrections, keep_marts, large)
     assert_as_defined(rows_of(large, COURIER_LEDGER), "courier_ledger", source_dir)
     assert_as_defined(rows_of(large, DAILY_SETTLEMENTS), "daily_settlements", source_dir)
+    assert_as_defined(payment_line_states(large), "payment_line_states", source_dir)
 
 
 def test_courier_ratings_follow_the_last_valid_listing(replay, warehouse, messy_dir):

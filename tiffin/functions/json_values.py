@@ -21,6 +21,15 @@ _INTEGER = r"-?(0|[1-9]\d*)"
 _NUMBER = _INTEGER + r"(\.\d+)?([eE][+-]?0*\d{1,4})?"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
 
+# How the names of Spark's types begin, for all JSON types but numbers.
+_JSON_TYPES = {
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 
 def read_text(value: str) -> Column:
     """A string as it is, and a number or boolean as its text. Containers are unreadable."""
@@ -58,17 +67,10 @@ def is_blank(value: str) -> Column:
     return F.expr(f"{value} IS NULL OR is_variant_null({value})")
 
 
-def json_type(value: Column) -> Column:
-    """The value's type as written: string, number, boolean, null, object or array."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+def json_type(value: str) -> str:
+    """SQL for the value's type as written: string, number, boolean, null, object or array."""
+    names = ", ".join(f"'{start}', '{name}'" for start, name in _JSON_TYPES.items())
+    return f"coalesce(map({names})[left(schema_of_variant({value}), 4)], 'number')"
 
 
 def _from_string(value: str, pattern: str, target: str) -> str:

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.money import or_zero
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize, materialize_and_measure
 
@@ -40,8 +39,10 @@ class AdditiveModel:
         effect = F.expr(f"sum(total - rows * prediction) / (sum(rows) + {shrinkage}) AS effect")
         for _ in range(passes):
             for factor in factors:
-                others = cls(mean, {name: table for name, table in effects.items() if name != factor})
-                effects[factor] = materialize(others.predict(cells).groupBy(factor).agg(effect))
+                effects.pop(factor, None)
+                table = cls(mean, effects).predict(cells).groupBy(factor).agg(effect)
+                is_read_once = len(factors) == 2 and factor == factors[0]
+                effects[factor] = table if is_read_once else materialize(table)
         return cls(mean, effects)
 
     @classmethod
@@ -59,8 +60,8 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction``. A level that the model has not seen has no effect."""
-        rows = rows.withColumn("prediction", F.lit(self.mean))
+        columns, terms = rows.columns, [f"{self.mean!r}D"]
         for factor, table in self.effects.items():
-            rows = lookup(rows, table, factor, "left")
-            rows = rows.withColumn("prediction", F.col("prediction") + or_zero("effect")).drop("effect")
-        return rows
+            rows = lookup(rows, table.toDF(factor, f"{factor}_effect"), factor, "left")
+            terms.append(f"coalesce({factor}_effect, 0)")
+        return rows.selectExpr(*columns, f"{' + '.join(terms)} AS prediction")

@@ -21,15 +21,13 @@ def lookup(
     Spark broadcasts the dimension if it is small enough. Otherwise adaptive execution splits a
     common key over many tasks, but only if the join has its own shuffle on both sides and no later
     step relies on that shuffle. Next to an aggregate on the same key, neither holds. A further key
-    that follows from the first changes no result, and gives the join a partitioning of its own.
+    that is always 0 changes no result, and gives the join a partitioning of its own.
     """
     key = [on] if isinstance(on, str) else list(on)
-    implied = f"isnull({key[0]}) AS _implied"
-    return (
-        rows.selectExpr("*", implied)
-        .join(dimension.selectExpr("*", implied), [*key, "_implied"], how)
-        .drop("_implied")
-    )
+    # A literal 0 would be optimised away.
+    zero = f"hash({key[0]}) & 0 AS _zero"
+    joined = rows.selectExpr("*", zero).join(dimension.selectExpr("*", zero), [*key, "_zero"], how)
+    return joined.drop("_zero")
 
 
 def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:

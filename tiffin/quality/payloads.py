@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.canonical_json import canonical_json
@@ -43,30 +43,27 @@ def payload_paths(outbox: DataFrame) -> DataFrame:
 
     Keys are those of the payload itself and of its payment lines.
     """
-    parsed = parse_json(records.spread(outbox), "event_value", "map<string, variant>", into="payload")
-    lines = F.expr(
-        "array_compact(try_variant_get(payload['product_payments'], '$', 'array<map<string, variant>>'))"
-    )
 
-    def paths(json_object: Column, prefix: str = "") -> Column:
-        return F.transform(
-            F.map_entries(json_object),
-            lambda entry: F.struct(
-                F.concat(F.lit(prefix), entry["key"]).alias("path"),
-                json_type(entry["value"]).alias("json_type"),
-            ),
-        )
+    def typed_paths(json_object: str, prefix: str = "") -> str:
+        typed_path = f"concat({json_type('entry.value')}, ':{prefix}', entry.key)"
+        return f"coalesce(transform(map_entries({json_object}), entry -> {typed_path}), array())"
 
-    in_lines = F.flatten(F.transform(lines, lambda line: paths(line, "product_payments[].")))
-    shown = F.array_union(paths(F.col("payload")), F.coalesce(in_lines, F.array()))
+    any_object = "map<string, variant>"
+    lines = f"try_variant_get(payload['product_payments'], '$', 'array<{any_object}>')"
+    in_lines = f"flatten(transform({lines}, line -> {typed_paths('line', 'product_payments[].')}))"
+    shown = f"explode(array_union({typed_paths('payload')}, coalesce({in_lines}, array())))"
     return (
-        parsed.select("event_type", "event_ts", F.inline(shown))
-        .groupBy("event_type", "path", "json_type")
+        parse_json(records.spread(outbox), "event_value", any_object, into="payload")
+        .selectExpr("event_type", "event_ts", f"{shown} AS shown")
+        .groupBy("event_type", "shown")
         .agg(
+            F.expr("split(shown, ':', 2)[1] AS path"),
+            F.expr("split(shown, ':', 2)[0] AS json_type"),
             F.count("*").alias("events"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
         )
+        .drop("shown")
     )
 
 
