@@ -55,6 +55,7 @@ def _documents(exports: Exports) -> None:
     exports.order("leap", "", "", _LEAP_DAY_END, at="2024-03-01 02:00:00")
     exports.repeat_last(schemas.ORDER_DOCS)
     exports.order("7", "～", "r", "2024-03-31 23:59:59", at="2024-04-01")
+    exports.order("at the open end", "u", "r", "2099-12-31")
     exports.order("too old", "u", "r", "2021-12-31 23:59:59.9")
     exports.order("too new", "u", "r", "2500-01-01")
     exports.order("blank", None, None, None, None, at=None)
@@ -69,6 +70,7 @@ def _payments(exports: Exports) -> None:
     exports.payment(7, line("free", 0), line(True), line(["p"]))
     for unreadable in (4.5, " 5", "+5", "05", "5.", "NaN", "", True, [1], {}, 2**31, 1e12, None):
         exports.payment("7", line("p", quantity=unreadable), line("q", unreadable))
+    exports.payment("at the open end", line("p", 2))
     exports.payment(None, line("p"))
     exports.payment("no lines")
     whole = json.dumps({"order_id": "leap", "product_payments": [line("free")]})

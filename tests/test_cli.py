@@ -27,6 +27,7 @@ def test_load_inspect_and_pay(spark, tiffin, tmp_path):
     tiffin(f"load {warehouse} {sources} --as-of 2023-08-31")
     assert "unknown delivery" in tiffin(f"status {warehouse}")
     assert "390.08" in tiffin(f"show courier_ledger {warehouse}")
+    assert "-54.92" in tiffin(f"report ledger_variance {warehouse}")
     assert "o7" in tiffin(f"show fct_product_sales {warehouse} --rows waiting")
     assert tiffin(f"obsolete {warehouse} --keep 1").count("stg_bonus_events") == 1
 

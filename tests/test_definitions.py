@@ -46,6 +46,7 @@ DEFINED_UNDER_THEIR_OWN_NAME = (
     "payload_schema_drift",
     "cursor_missed_documents",
     "feed_lag_profile",
+    "feed_health",
     "ledger_variance",
     "unsettled_revenue",
     "delivery_sum_reconciliation",
@@ -57,6 +58,8 @@ DEFINED_UNDER_THEIR_OWN_NAME = (
     "loyalty_rank_assignment",
     "bonus_running_balance",
     "tiered_payout",
+    "ledger_orders",
+    "settlement_orders",
     "courier_tier_moves",
     "courier_shifts",
     "top_products_per_restaurant",

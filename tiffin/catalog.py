@@ -1,4 +1,4 @@
-"""Everything that can be asked for by name: tables, streams and stand-alone queries."""
+"""Everything that can be asked for by name: tables, streams, reports and stand-alone queries."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from tiffin.plans.marts.tables import MART_TABLES
 from tiffin.plans.staging import queries as staging
 from tiffin.plans.staging.tables import STAGING_TABLES
 from tiffin.quality import queries as quality
+from tiffin.reports import couriers, customers, finance, loyalty, products, restaurants, statements
 from tiffin.reports import queries as reports
-from tiffin.reports.customers import DAILY_CUSTOMERS
 from tiffin.sources import queries as batches
 from tiffin.storage import queries as keyed_writes
 from tiffin.streaming import orders, ratings, replicas, warehouse
@@ -27,7 +27,7 @@ TABLES = {
         *DETAIL_TABLES,
         PAYMENT_LINES,
         *MART_TABLES,
-        DAILY_CUSTOMERS,
+        customers.DAILY_CUSTOMERS,
         replicas.CURRENT_ORDERS,
         ratings.RATED_DELIVERIES,
         ratings.COURIER_RATINGS,
@@ -48,6 +48,26 @@ STREAMS = {
     "overdue-orders": orders.watch_overdue_orders,
 }
 
+# The reports that need only the detail layer, and so can read it from a loaded warehouse.
+REPORTS = {
+    "ledger_variance": finance.ledger_gaps,
+    "cancelled_order_payouts": finance.payouts_for_unclosed_orders,
+    "shared_product_overcount": finance.shared_products,
+    "order_margin": finance.margins,
+    "check_negative_settlements": finance.negative_settlements,
+    "tiered_payout": statements.courier_pay,
+    "ledger_orders": statements.courier_orders,
+    "settlement_orders": statements.restaurant_orders,
+    "bonus_running_balance": loyalty.bonus_statements,
+    "courier_tier_moves": couriers.tier_moves,
+    "approx_delivery_time_quantiles": couriers.delivery_time_quantiles,
+    "top_products_per_restaurant": products.best_sellers,
+    "product_pairs": products.bought_together,
+    "revenue_rollup": restaurants.revenue_by_period,
+    "restaurant_trailing_revenue": restaurants.trailing_revenue,
+    "linked_accounts": customers.account_groups,
+}
+
 # Every public function of a ``queries`` module takes a session and a folder of source exports.
 QUERIES = {
     name: query

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.catalog import QUERIES, STREAMS, TABLES
+from tiffin.catalog import QUERIES, REPORTS, STREAMS, TABLES
 from tiffin.plans import health, jobs
 from tiffin.plans.detail.migration import add_delivery_keys
 from tiffin.plans.detail.views import StoredDetail
@@ -88,6 +88,9 @@ def parser() -> argparse.ArgumentParser:
     option = add("pay", _pay, stored, with_rows)
     option("--pay-day", type=date.fromisoformat, default=date.today(), help="default: today")
 
+    option = add("report", _report, stored, with_rows)
+    option("name", choices=REPORTS, metavar="REPORT", help="one of: %(choices)s")
+
     option = add("query", _query, with_rows)
     option("name", choices=QUERIES, metavar="QUERY", help="one of: %(choices)s")
     option("--sources", required=True, help="a folder of source exports")
@@ -131,6 +134,11 @@ def _pay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_payout_list(warehouse, StoredDetail(warehouse), options.pay_day)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a report over all that a warehouse has loaded."""
+    return REPORTS[options.name](StoredDetail(Warehouse.open(spark, options.warehouse)))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a load, audit, report or model straight on source exports."""
     return QUERIES[options.name](spark, options.sources)

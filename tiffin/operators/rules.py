@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.merge import union_all
+
 
 class ConstraintViolation(Exception):
     """Rows that were about to be published break a constraint of their table."""
@@ -71,3 +73,27 @@ def missing_parents(references: DataFrame, parents: DataFrame, key: Sequence[str
         .where("_known IS NULL")
         .drop("_known")
     )
+
+
+def key_violations(
+    rows: DataFrame, key: Sequence[str], parent_ids: Mapping[str, DataFrame]
+) -> DataFrame:
+    """One ``finding`` for each repeated key, and each non-null reference that leads nowhere.
+
+    ``parent_ids`` has, for each referring column, the ``id`` values that it may hold. Keys,
+    references and ids are all tallied in one aggregation, so the rows are read once.
+    """
+    claims, known = [f"'a key is repeated', struct({', '.join(key)}), bigint(NULL)"], []
+    for column, ids in parent_ids.items():
+        finding = f"'{column} leads nowhere'"
+        claims.append(f"{finding}, NULL, {column}")
+        known.append(ids.selectExpr(f"{finding} AS finding", "id"))
+    claimed = rows.selectExpr(
+        f"stack({len(claims)}, {', '.join(claims)}) AS (finding, key, id)", "true AS is_claim"
+    )
+    return (
+        union_all([claimed, *known])
+        .groupBy("finding", "key", "id")
+        .agg(F.count("is_claim").alias("claims"), F.count("*").alias("rows"))
+        .where("if(key IS NULL, id IS NOT NULL AND claims = rows, claims > 1)")
+    )

@@ -25,6 +25,12 @@ def in_trailing_month(as_of: date) -> Column:
     return F.col("settlement_date").between(F.add_months(F.lit(as_of), -1), F.lit(as_of))
 
 
+def settled_orders(order_totals: DataFrame, as_of: date | None) -> DataFrame:
+    """Orders with their settlement day: those of the month up to ``as_of`` or, without it, all."""
+    orders = with_settlement_date(order_totals)
+    return orders.where(in_trailing_month(as_of)) if as_of else orders
+
+
 def settlements(
     order_totals: DataFrame,
     restaurants: DataFrame,
@@ -36,9 +42,7 @@ def settlements(
     The reward is negative where bonuses paid for more than the restaurant's share. Fee and reward
     are rounded separately, so together they can be a cent above the total.
     """
-    orders = with_settlement_date(order_totals)
-    if as_of is not None:
-        orders = orders.where(in_trailing_month(as_of))
+    orders = settled_orders(order_totals, as_of)
     total, bonus_payment = F.sum("total_sum"), F.sum("bonus_payment")
     days = orders.groupBy(*RESTAURANT_DAY).agg(
         F.count("*").alias("orders_count"),

@@ -143,7 +143,7 @@ def _stage_rows(load: Load, rows: DataFrame, cursor: Cursor) -> Cursor:
 def _stage_documents(load: Load, documents: DataFrame, cursor: Cursor) -> Cursor:
     saved_ts = timestamp(cursor["last_loaded_ts"])
     versions, reached = load.keep_input(
-        with_reason(to_envelopes(documents), load.table.rules),
+        with_reason(to_envelopes(spread(documents, "seq")), load.table.rules),
         last_ts=F.greatest(F.max("update_ts"), saved_ts).cast("string"),
         last_seq=F.max("seq"),
     )

@@ -1,4 +1,4 @@
-"""How late the sources are, and what that would cost."""
+"""How reliably and how late the sources arrive, and what that would cost."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tiffin.functions.tariff import PAY_DAY_OF_MONTH
 from tiffin.functions.times import month_start, seconds_between, whole_seconds
 from tiffin.operators.joins import lookup
-from tiffin.operators.merge import latest
+from tiffin.operators.merge import latest, union_all
 from tiffin.operators.ordered import in_order
 from tiffin.plans.detail import candidates
+from tiffin.sources.folder import SourceFolder
+from tiffin.sources.records import parsed_pages
+from tiffin.sources.schemas import PAGE_SOURCES
 
 _HOUR, _DAY = 3_600, 86_400
 
@@ -55,3 +58,22 @@ def feed_lag(delivery_pages: DataFrame) -> DataFrame:
         F.count_if(F.to_date("first_seen") >= pay_day).alias("after_pay_day"),
         F.max(lag).alias("max_lag_seconds"),
     )
+
+
+def responses_by_day(sources: SourceFolder) -> DataFrame:
+    """Per feed and day: its responses, the empty and the ``failed`` ones, and the items received.
+
+    The day is that of the date header, and null for responses without a readable one.
+    """
+    responses = union_all(
+        parsed_pages(sources.read(feed)).selectExpr(
+            f"'{feed.name}' AS feed", "date(fetched_at) AS request_day", "array_size(items) AS size"
+        )
+        for feed in PAGE_SOURCES
+    )
+    return responses.groupBy("feed", "request_day").agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.col("size") == 0).alias("empty_pages"),
+        F.count_if(F.isnull("size")).alias("failed"),
+        F.zeroifnull(F.sum("size")).alias("items"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.quality import constraints, lateness, payloads
+from tiffin.quality import arrivals, constraints, payloads
 from tiffin.sources.folder import SourceFolder
 from tiffin.sources.schemas import BONUS_OUTBOX, DELIVERY_PAGES, ORDER_DOCS
 
@@ -51,9 +51,14 @@ def canonicalize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cursor_missed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the order versions that a cursor on update time alone would skip."""
-    return lateness.versions_behind_cursor(SourceFolder(spark, source_dir).read(ORDER_DOCS))
+    return arrivals.versions_behind_cursor(SourceFolder(spark, source_dir).read(ORDER_DOCS))
 
 
 def feed_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how late deliveries reach the feed, and how many miss their pay day."""
-    return lateness.feed_lag(SourceFolder(spark, source_dir).read(DELIVERY_PAGES))
+    return arrivals.feed_lag(SourceFolder(spark, source_dir).read(DELIVERY_PAGES))
+
+
+def feed_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count each feed's responses, failures and items per day of the requests."""
+    return arrivals.responses_by_day(SourceFolder(spark, source_dir))

@@ -1,4 +1,4 @@
-"""Couriers' pay, tiers, shifts and speed."""
+"""Couriers' tiers, shifts and speed."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.money import money, money_total
+from tiffin.functions.money import money_total
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.functions.times import month_start, seconds_between, slot_start, whole_seconds
 from tiffin.plans.detail import candidates
@@ -54,24 +54,6 @@ def tier_moves(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     )
 
 
-def pay_statements(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """What each order earns its courier, and why: the lines behind the per-order ledger.
-
-    Each order is rounded here, while the ledger rounds only the month's sum.
-    """
-    orders = materialize(
-        detail.order_totals.select("order_key", "courier_id", "order_ts", "total_sum", "rate")
-    )
-    return ledger.order_pay(orders, tariff).select(
-        "order_key",
-        *ledger.COURIER_MONTH,
-        money(F.col("total_sum")).alias("order_sum"),
-        "payout_percent",
-        money(F.col("courier_pay")).alias("courier_pay"),
-        F.expr("courier_pay * 100 > total_sum * payout_percent AS minimum_applied"),
-    )
-
-
 def shifts(delivery_pages: DataFrame, longest_break: timedelta = timedelta(hours=2)) -> DataFrame:
     """Each courier's shifts: runs of deliveries with no gap longer than ``longest_break``.
 

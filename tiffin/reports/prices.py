@@ -72,10 +72,12 @@ def mispriced_lines(detail: Detail, restaurant_docs: DataFrame) -> DataFrame:
         *LINE_KEY, "restaurant_id", "order_ts", "count", "price AS paid_price"
     )
     changes = price_changes(restaurant_docs).withColumnRenamed("price", "menu_price")
+    is_before_open_end = F.col("order_ts") < timestamp(OPEN_END)
     excess = F.col("paid_price") - F.col("menu_price")
     finding = F.when(excess > 0, "above_menu").when(excess < 0, "below_menu").otherwise("not_on_menu")
     return (
         as_of_join(lines, changes, on=_LISTING, at="order_ts", since="active_from")
+        .withColumn("menu_price", F.when(is_before_open_end, F.col("menu_price")))
         .where("paid_price IS DISTINCT FROM menu_price")
         .select(
             *LINE_KEY,

@@ -5,10 +5,22 @@ The functions they call take a ``Detail``, and work just as well on a loaded war
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.defaults import CLOSING_DAY
 from tiffin.plans.detail.views import DerivedDetail
-from tiffin.reports import couriers, customers, finance, loyalty, prices, products, restaurants
+from tiffin.reports import (
+    couriers,
+    customers,
+    finance,
+    loyalty,
+    prices,
+    products,
+    restaurants,
+    statements,
+)
 from tiffin.sources.folder import SourceFolder
 from tiffin.sources.schemas import (
     BONUS_OUTBOX,
@@ -83,7 +95,17 @@ def bonus_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tiered_payout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Itemise courier pay by order, with the tier and whether its minimum applied."""
-    return couriers.pay_statements(DerivedDetail.of_folder(spark, source_dir))
+    return statements.courier_pay(DerivedDetail.of_folder(spark, source_dir))
+
+
+def ledger_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the orders behind the courier ledger, each with its value, rating and tip."""
+    return statements.courier_orders(DerivedDetail.of_folder(spark, source_dir))
+
+
+def settlement_orders(spark: SparkSession, source_dir: str, as_of: date = CLOSING_DAY) -> DataFrame:
+    """List the orders behind the settlement report, each with its own fee and reward."""
+    return statements.restaurant_orders(DerivedDetail.of_folder(spark, source_dir), as_of)
 
 
 def courier_tier_moves(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ CLOSED = "CLOSED"
 CANCELLED = "CANCELLED"
 IS_FINISHED = f"final_status IN ('{CLOSED}', '{CANCELLED}')"
 
-# A file in this range of sizes is slow to parse, but has one row group and so cannot be split.
-_UNSPLIT_BYTES = range(1 << 20, 128 << 20)
+# The least that is worth sharing out among tasks, and the most that one task should be given.
+_SMALL_FILE_BYTES = 1 << 20
+_TASK_BYTES = 128 << 20
 
 # The keys of each kind of JSON record, and how their values are read.
 COURIER_FIELDS: Mapping[str, Reader] = {"_id": read_text, "name": read_text}
@@ -52,13 +53,15 @@ PAYMENT_LINE_FIELDS: Mapping[str, Reader] = {
 def spread(rows: DataFrame, key: str = "id") -> DataFrame:
     """Share out the rows of just a few files, so that parsing them uses every core.
 
-    Many files, or large ones, are read in parallel anyway and are not shuffled.
+    Spark cannot split a row group. Input that fills all cores anyway is not shuffled.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 0 < 2 * len(files) < cores and file_bytes(spark, files[0]) in _UNSPLIT_BYTES:
-        return rows.repartition(cores, key)
-    return rows
+    if not 0 < 2 * len(files) <= cores:
+        return rows
+    size = file_bytes(spark, files[0])
+    is_worth_it = size > _SMALL_FILE_BYTES and size * len(files) < cores * _TASK_BYTES
+    return rows.repartition(cores, key) if is_worth_it else rows
 
 
 def in_history(documents: DataFrame) -> DataFrame:

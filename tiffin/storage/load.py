@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.merge import latest, merge, union_all
-from tiffin.operators.rules import ConstraintViolation, first_broken
+from tiffin.operators.rules import ConstraintViolation, first_broken, key_violations
 from tiffin.storage.files import OwnFolder
 from tiffin.storage.scratch import Measures, materialize, materialize_and_measure, observed
 from tiffin.storage.snapshot import Cursor, Snapshot, Step
@@ -137,24 +137,11 @@ class Load:
         changed = self.stored.scan([self._written["stored"]]).where(
             f"load_no = {self._next.number} AND action != 'deleted'"
         )
-        # Keys, references and parent ids are all tallied in one aggregation.
-        claims = [f"'a key is repeated', struct({', '.join(self.table.key)}), bigint(NULL)"]
-        parent_ids = []
+        parent_ids = {}
         for column, parent in self.table.references.items():
-            finding = f"'{column} leads nowhere'"
-            claims.append(f"{finding}, NULL, {column}")
             near = changed.selectExpr(f"{column} AS id") if self.stored.number else None
-            parent_ids.append(parents[parent].rows(near).selectExpr(f"{finding} AS finding", "id"))
-        claimed = changed.selectExpr(
-            f"stack({len(claims)}, {', '.join(claims)}) AS (finding, key, id)", "true AS is_claim"
-        )
-        broken = (
-            union_all([claimed, *parent_ids])
-            .groupBy("finding", "key", "id")
-            .agg(F.count("is_claim").alias("claims"), F.count("*").alias("rows"))
-            .where("if(key IS NULL, id IS NOT NULL AND claims = rows, claims > 1)")
-        )
-        if example := broken.first():
+            parent_ids[column] = parents[parent].rows(near).select("id")
+        if example := key_violations(changed, self.table.key, parent_ids).first():
             raise ConstraintViolation(f"{self.table.name}: {example.finding}")
 
     def commit(self, cursor: Cursor | None = None) -> Snapshot:
