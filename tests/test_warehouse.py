@@ -139,6 +139,7 @@ def test_corrections_after_a_stop_restate_everything_and_keep_all_ids(
 def test_unloaded_input_is_counted_by_cause(spark, tmp_path):
     exports = ten_orders()
     exports.user("u3", login=None)
+    exports.restaurant("r4", "Also sells p1", [("p1", "1000")])
     exports.payment("o1", line("p1", -1), line("p9"), line("p8"))
     exports.deliveries(item("o1", "d9", "c1", rate=6))
     assert tuples(unloaded_input(spark, exports.write(tmp_path))) == [

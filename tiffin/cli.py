@@ -26,7 +26,7 @@ from tiffin.streaming.runner import Landing
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _SOURCES = {source.name: source for source in ALL_SOURCES}
-_PRINTED_ROWS = 50
+_PRINTED_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -155,7 +155,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Print each table's cursor, and count rejected and waiting input by cause."""
     warehouse = Warehouse.open(spark, options.warehouse)
     print(*health.progress(warehouse, TABLES.values()), sep="\n")
-    return health.unloaded_records(warehouse, TABLES.values())
+    return health.unloaded_records(warehouse, TABLES.values()).orderBy("table_name", "state")
 
 
 def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:

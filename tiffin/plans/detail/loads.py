@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.concurrency import finish, start
 from tiffin.operators import joins
@@ -40,12 +41,14 @@ class Lookup:
         subject: what the candidate is waiting for while there is no such row.
         on: the candidate's column, and the parent's column that must equal it.
         columns: the columns to add, and the parent's column for each.
+        many: whether several rows of the parent can match.
     """
 
     subject: str
     parent: Table
     on: tuple[str, str]
     columns: Mapping[str, str]
+    many: bool = False
 
 
 @dataclass(frozen=True)
@@ -111,11 +114,13 @@ class DetailLoad:
             ours, theirs = lookup.on
             added = parents[lookup.parent].added_since(seen.get(lookup.parent.name, 0))
             arrived = added.selectExpr(f"{theirs} AS {ours}")
-            hopeful = joins.probably_among(waiting.where(f"waiting_for = '{lookup.subject}'"), arrived)
-            due.append(joins.lookup(hopeful, arrived, ours, "left_semi"))
+            hopeful = waiting.where(f"waiting_for = '{lookup.subject}'")
+            near = joins.probably_among(hopeful, arrived)
+            due.append(joins.lookup(near, arrived, ours, "left_semi"))
         return union_all(due).select(*waiting.columns)
 
     def _resolved(self, load: Load, rows: DataFrame, parents: Parents) -> DataFrame:
+        """Add the parents' columns, and what a candidate is ``waiting_for`` if it lacks one."""
         if not self.lookups:
             return rows
         added = [name for lookup in self.lookups for name in lookup.columns]
@@ -125,7 +130,11 @@ class DetailLoad:
             columns = [f"{theirs} AS {ours}" for ours, theirs in lookup.columns.items()]
             rows = load.attach(rows, parents[lookup.parent], lookup.on, columns)
             unresolved.append(f"WHEN {next(iter(lookup.columns))} IS NULL THEN '{lookup.subject}'")
-        return rows.selectExpr("*", f"CASE {' '.join(unresolved)} END AS waiting_for")
+        rows = rows.selectExpr("*", f"CASE {' '.join(unresolved)} END AS waiting_for")
+        # A candidate that is set aside forgets its several matches, and so becomes one row again.
+        several = [name for lookup in self.lookups if lookup.many for name in lookup.columns]
+        is_accepted = "reason IS NULL AND waiting_for IS NULL"
+        return rows.withColumns({n: F.expr(f"if({is_accepted}, {n}, NULL)") for n in several})
 
 
 def _outdated_sales(load: Load, parents: Parents) -> DataFrame | None:
@@ -157,7 +166,7 @@ _COURIER = _surrogate("courier", tables.DM_COURIERS, "courier_id")
 _DELIVERY = _surrogate("delivery", tables.DM_DELIVERIES, "delivery_id")
 _ORDER = _surrogate("order", tables.DM_ORDERS, "order_key")
 # A payment line names no restaurant, so it matches every listing of its product.
-_PRODUCT = _surrogate("product", tables.DM_PRODUCTS, "product_id")
+_PRODUCT = replace(_surrogate("product", tables.DM_PRODUCTS, "product_id"), many=True)
 _LINK = Lookup(
     "delivery",
     tables.DELIVERY_LINKS,

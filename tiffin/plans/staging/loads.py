@@ -80,19 +80,13 @@ def stage(
     With a ``limit``, only so many of the earliest new rows, versions or whole pages are taken, and
     the next run continues after them.
     """
+    if source in RELATIONAL_SOURCES:
+        step = _stage_rows
+    else:
+        step = _stage_documents if source in DOCUMENT_SOURCES else _stage_pages
     with warehouse.load(STAGING_TABLES[source]) as load:
         cursor = saved_cursor(load.stored, source)
-        if source in RELATIONAL_SOURCES:
-            step, is_new = _stage_rows, F.col("id") > cursor["last_loaded_id"]
-        elif source in DOCUMENT_SOURCES:
-            # The time alone would lose versions that tie with it or arrive late.
-            is_later = F.col("update_ts") > timestamp(cursor["last_loaded_ts"])
-            step, is_new = _stage_documents, is_later | (F.col("seq") > cursor["last_seq"])
-            is_new &= F.col("update_ts") > timestamp(HISTORY_START)
-        else:
-            # The live feed resumes at the offset. In a log, the page id marks the same place.
-            step, is_new = _stage_pages, F.col("id") > cursor["last_page_id"]
-        new = extractor.extract(source, cursor).where(is_new)
+        new = extractor.extract(source, cursor).where(_is_beyond(cursor, source))
         if limit is not None:
             new = first_batch(new, source.arrival, limit)
         advanced = step(load, new, cursor)
@@ -136,6 +130,18 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _is_beyond(cursor: Cursor, source: Source) -> Column:
+    if source in RELATIONAL_SOURCES:
+        return F.col("id") > cursor["last_loaded_id"]
+    if source in DOCUMENT_SOURCES:
+        # The time alone would lose versions that tie with it or arrive late.
+        written, is_unseen = F.col("update_ts"), F.col("seq") > cursor["last_seq"]
+        is_new = (written > timestamp(cursor["last_loaded_ts"])) | is_unseen
+        return is_new & (written > timestamp(HISTORY_START))
+    # The live feed resumes at the offset. In a log of pages, the page id marks the same place.
+    return F.col("id") > cursor["last_page_id"]
+
+
 def _stage_rows(load: Load, rows: DataFrame, cursor: Cursor) -> Cursor:
     return _advanced(cursor, last_loaded_id=replicate(load, rows))
 

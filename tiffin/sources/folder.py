@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import http_date, timestamp
 from tiffin.sources.schemas import PAGE_SOURCES, Source
+from tiffin.storage.files import file_bytes
 from tiffin.storage.snapshot import Cursor
 
 
@@ -33,6 +34,10 @@ class SourceFolder:
         known_at = http_date(source.clock) if source in PAGE_SOURCES else F.col(source.clock)
         return rows.where(known_at < timestamp(self.cutoff))
 
+    def size(self, source: Source) -> int:
+        """The bytes that a source's files take up."""
+        return sum(file_bytes(self.spark, file) for file in self.read(source).inputFiles())
+
     def extract(self, source: Source, cursor: Cursor) -> DataFrame:
         """Rows for a staging load. Spark pushes the load's own cursor filter into the scan."""
         return self.read(source)

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # change folders are combined whenever there are more than this many.
 _MAX_CHANGED_SHARE = 0.1
 _MAX_CHANGE_PARTS = 16
+_ALWAYS_FEW_ROWS = 10_000
+
 # A long waiting list is rewritten after this many loads: once a day, at four loads an hour.
 _MAX_PARTIAL_RETRIES = 96
 
@@ -48,6 +50,7 @@ class Load:
         self._folder = OwnFolder(stored.spark, stored.folder)
         self._temporary = OwnFolder(stored.spark, self._folder.path)
         self._written: dict[str, str] = {}
+        self._batch_rows = 0
         self._may_be_published = False
         self._next = stored.commit.followed(self.table)
 
@@ -87,12 +90,9 @@ class Load:
     def attach(
         self, rows: DataFrame, other: Snapshot, on: tuple[str, str], columns: Iterable[str]
     ) -> DataFrame:
-        """Left-join columns of another table to this load's rows; see ``Snapshot.attach``.
-
-        The first load is as large as the other table. Later ones read only what they need of it.
-        """
-        narrow = other.is_large and self.stored.number > 0
-        return other.attach(self.materialize(rows) if narrow else rows, on, columns, "left", narrow)
+        """Left-join columns of another table to this load's rows; see ``Snapshot.attach``."""
+        rows, are_few = self._weighed_against(other, rows)
+        return other.attach(rows, on, columns, "left", narrow=are_few)
 
     def upsert(
         self, batch: DataFrame, replacing: DataFrame | None = None, **metrics: Column
@@ -111,10 +111,12 @@ class Load:
             if self.table.version:
                 rows = latest(rows, [*self.table.key, "set_aside"], self.table.version)
             return self._write(self._inserted(rows), {}, metrics)
-        if self._needs_full_copy():
+        are_few = False
+        if not self._needs_full_copy():
+            rows, are_few = self._weighed_against(stored, rows)
+        if not are_few:
             merged = self._merged(stored.rows(), rows, replacing, leave_out="deleted")
             return self._write(merged, {}, metrics)
-        rows = self.materialize(rows)
         named = (keys.select(*self.table.key) for keys in (rows, replacing) if keys is not None)
         near = stored.rows(near=union_all(named))
         changes = self._merged(near, rows, replacing, leave_out="kept")
@@ -157,6 +159,19 @@ class Load:
         full_copy, *changes = self.stored.commit.parts.values()
         return not self.stored.is_large or sum(changes) > full_copy * _MAX_CHANGED_SHARE
 
+    def _weighed_against(self, other: Snapshot, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows, and whether they are so few that only a part of a large table is needed.
+
+        To count them they are written down, which is skipped once the batch is known to be big, as
+        that of a first load is.
+        """
+        few = max(other.rows_on_disk * _MAX_CHANGED_SHARE, _ALWAYS_FEW_ROWS)
+        if not (other.is_large and self.stored.number) or self._batch_rows > few:
+            return rows, False
+        rows, measured = materialize_and_measure(rows, self.temporary_path(), count=F.count("*"))
+        self._batch_rows = measured["count"]
+        return rows, self._batch_rows <= few
+
     def _conformed(self, batch: DataFrame) -> DataFrame:
         """The table's columns, and as ``set_aside`` the whole of a row that is not to be stored."""
         marks = [name for name in ("reason", "waiting_for") if name in batch.columns]
@@ -173,6 +188,7 @@ class Load:
     def _merged(
         self, stored: DataFrame, rows: DataFrame, replacing: DataFrame | None, leave_out: str
     ) -> DataFrame:
+        # With ``set_aside`` in the key, rejected and waiting rows pass through and meet no other.
         table, in_table = self.table, "NULL AS set_aside"
         merged = merge(
             stored.selectExpr("* EXCEPT (action)", "action AS last_action", in_table),
@@ -217,7 +233,7 @@ class Load:
         self._next = replace(
             self._next,
             last_id=max(self._next.last_id, measured["greatest_id"] or 0),
-            parts=self._few({**earlier_parts, self._part("stored"): measured["stored"]}),
+            parts=self._combined({**earlier_parts, self._part("stored"): measured["stored"]}),
             rejected=self._written.get("rejected"),
         )
         if measured["waiting"]:
@@ -228,7 +244,7 @@ class Load:
             )
         return measured
 
-    def _few(self, parts: Mapping[str, int]) -> dict[str, int]:
+    def _combined(self, parts: Mapping[str, int]) -> dict[str, int]:
         """The parts that have rows, with the changes combined into one if they are too many."""
         parts = {part: count for part, count in parts.items() if count}
         if len(parts) <= 1 + _MAX_CHANGE_PARTS:

@@ -96,10 +96,15 @@ class Snapshot:
         """Whether no rows are on disk."""
         return not self.commit.parts
 
+    @property
+    def rows_on_disk(self) -> int:
+        """The number of rows in the table's folders, counting those that changes have replaced."""
+        return sum(self.commit.parts.values())
+
     @property
     def is_large(self) -> bool:
         """Whether the table is too large to rewrite or shuffle for the sake of one batch."""
-        return sum(self.commit.parts.values()) > self._large_rows
+        return self.rows_on_disk > self._large_rows
 
     @property
     def has_large_backlog(self) -> bool:
@@ -149,7 +154,8 @@ class Snapshot:
         """
         theirs, ours = on
         near = rows.selectExpr(f"{theirs} AS {ours}") if narrow else None
-        return lookup(rows, self.rows(near).selectExpr(f"{ours} AS {theirs}", *columns), theirs, how)
+        lent = self.rows(near).selectExpr(f"{ours} AS {theirs}", *columns)
+        return lookup(rows, lent, theirs, how)
 
     def changed_since(self, number: int) -> DataFrame:
         """The current rows that were inserted or changed after an earlier commit."""

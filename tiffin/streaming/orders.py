@@ -78,7 +78,8 @@ def keep_order_windows(
         )
         .where("kind IS NOT NULL")
     )
-    # Unlike dropDuplicates, an aggregate merges the copies of a row before they are shuffled.
+    # Unlike dropDuplicates, an aggregate merges the copies of a row before they are shuffled. In a
+    # stream the current time is that of the batch, also when it is replayed.
     new_evidence = (
         evidence.withColumn("batch_time", F.current_timestamp())
         .groupBy(*evidence.columns)
