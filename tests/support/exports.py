@@ -36,7 +36,9 @@ def line(product: Any, cost: Any = 100, paid: Any = 0, granted: Any = 0, **other
     }
 
 
-def item(order: Any, delivery: Any, courier: Any, rate: Any = 5, tip: Any = 0, **others: Any) -> dict:
+def item(
+    order: Any, delivery: Any, courier: Any, rate: Any = 5, tip: Any = 0, **others: Any
+) -> dict:
     """An item of the delivery feed."""
     return {
         "order_id": order,
@@ -112,7 +114,11 @@ class Exports:
         self.rows[source] += self.rows[source][-1:] * times
 
     def user(
-        self, key: str, name: str | None = "Name", login: str | None = "", at: str | None = SOME_TIME
+        self,
+        key: str,
+        name: str | None = "Name",
+        login: str | None = "",
+        at: str | None = SOME_TIME,
     ) -> None:
         self.add(schemas.USER_DOCS, key, name, login, time(at))
 

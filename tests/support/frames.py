@@ -58,7 +58,8 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     )
     assert actual_columns == expected_columns, f"{actual_columns} != {expected_columns}"
     found, wanted = _bag(actual), _bag(expected)
-    assert found == wanted, f"extra: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert found == wanted, f"extra: {extra[:3]}, missing: {missing[:3]}"
 
 
 def _bag(table: pa.Table) -> Counter[tuple]:

@@ -94,7 +94,8 @@ def _pages(exports: Exports) -> None:
         item(None, "no order", None),
         at="2024-04-10 00:00:00",
     )
-    for when in ("2023-02-29 10:00:00", "2023-08-01 24:00:00", "2023-08-01", "2023-08-01 10:00:00Z"):
+    days = ("2023-02-29 10:00:00", "2023-08-01")
+    for when in (*days, "2023-08-01 24:00:00", "2023-08-01 10:00:00Z"):
         exports.deliveries(item("leap", "bad time", "c", delivery_ts=when), at=None)
     exports.deliveries(*(item("leap", "bad rate", "c", rate) for rate in (0, 6, 5.0, "five")))
     page = json.dumps([item("leap", "cut off", "c")])
@@ -112,6 +113,7 @@ def _busy_keys(exports: Exports) -> None:
         placed = f"2024-03-{1 + number % 3:02} {number % 24:02}:00:00"
         exports.order(f"busy {number}", "u", "r", placed, at=placed)
         exports.payment(f"busy {number}", line("p", 10, number % 4, number % 3), at=placed)
-        listing = item(f"busy {number}", f"busy {number}", "busy", 1 + number % 5, delivery_ts=placed)
+        key = f"busy {number}"
+        listing = item(key, key, "busy", 1 + number % 5, delivery_ts=placed)
         exports.deliveries(listing, at=placed)
     exports.repeat_last(schemas.ORDER_DOCS, _BUSY_ORDERS)

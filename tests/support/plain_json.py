@@ -8,7 +8,7 @@ from decimal import Decimal
 
 
 def comparable(text: str | None) -> Hashable:
-    """A value that is equal for equal JSON: tuples for arrays, sets for objects, None if malformed."""
+    """Equal for equal JSON: tuples for arrays, sets for objects, and None if malformed."""
     try:
         return _frozen(json.loads(text, parse_float=Decimal, parse_constant=int))
     except (TypeError, ValueError):

@@ -1,4 +1,4 @@
-"""Strict parsing, typed readers and canonical text. The corrupt JSON here is made up for the tests."""
+"""Strict parsing, typed readers and canonical text. The corrupt JSON is made up for the tests."""
 
 from __future__ import annotations
 

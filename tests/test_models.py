@@ -48,8 +48,8 @@ def test_adjusted_ratings_equal_ten_passes_by_hand(spark, messy_dir):
         of_restaurant = orders.restaurant_id.map(restaurants)
 
     expected = [
-        (key, len(rates), pytest.approx(rates.mean()), pytest.approx(mean + couriers[key], rel=1e-12))
-        for key, rates in orders.rate.groupby(orders.courier_id)
+        (key, len(rated), pytest.approx(rated.mean()), pytest.approx(mean + couriers[key], 1e-12))
+        for key, rated in orders.rate.groupby(orders.courier_id)
     ]
     assert tuples(queries.adjusted_courier_rating(spark, messy_dir)) == expected
 
@@ -78,7 +78,8 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, source_dir, cl
     known = sorted(set(orders[orders.order_date < SPLIT].restaurant_id))
 
     rows = tuples(queries.restaurant_demand_forecast(spark, source_dir))
-    assert [row[:3] for row in rows] == [(key, day, counts[key, day]) for key in known for day in days]
+    expected = [(key, day, counts[key, day]) for key in known for day in days]
+    assert [row[:3] for row in rows] == expected
     last_week = {day: days[0] + timedelta(number % 7 - 7) for number, day in enumerate(days)}
     baseline = sum((actual - counts[key, last_week[day]]) ** 2 for key, day, actual, _ in rows)
     assert sum((actual - predicted) ** 2 for *_, actual, predicted in rows) <= 0.9 * baseline

@@ -170,7 +170,8 @@ def test_percentiles_are_values_that_occur():
     random = Random(7)
     groups = {"one": [7], "even": [1, 2, 3, 4], "many": [random.randrange(20) for _ in range(501)]}
     data = [(key, value) for key, values in groups.items() for value in values]
-    result = describe(frame("key string, value int", data), ["key"], "value", {"p50": 50, "p90": 90})
+    rows = frame("key string, value int", data)
+    result = describe(rows, ["key"], "value", {"p50": 50, "p90": 90})
     assert len(found := tuples(result)) == len(groups)
     for key, count, mean, p50, p90 in found:
         values = sorted(groups[key])

@@ -33,7 +33,8 @@ def counting_feed(length: int, most: int = 100, broken_from: int | None = None):
 
 
 def items_of(pages) -> list[int]:
-    return [item for _, body in tuples(pages, "page_offset", "response") for item in json.loads(body)]
+    bodies = tuples(pages, "page_offset", "response")
+    return [number for _, body in bodies for number in json.loads(body)]
 
 
 @pytest.mark.parametrize(("length", "most"), [(0, 10), (320, 10), (1_001, 7), (25_003, 10)])
@@ -133,7 +134,8 @@ def test_a_live_feed_is_staged_from_its_saved_offset(spark, warehouse):
     for length in (60, 130):
         live = LiveSources(spark, None, None, {"courier_pages": counting_feed(length)}, 2)
         staged = stage(warehouse, live, schemas.COURIER_PAGES)
-    assert [size for _, size in tuples(staged.rows(), "first_page_id", "item_count")] == [50, 10, 50, 20]
+    pages = tuples(staged.rows(), "first_page_id", "item_count")
+    assert [size for _, size in pages] == [50, 10, 50, 20]
     assert staged.cursor["last_loaded_offset"] == 130
 
 

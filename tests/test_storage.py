@@ -85,7 +85,13 @@ def test_rejected_and_waiting_rows_never_displace_a_stored_one(any_warehouse):
     table = any_warehouse.upsert(PRICES, frame(ddl, second))
     assert stored(any_warehouse) == [("a", 1, 1)]
     assert tuples(table.rejected_since(), "load_no", "seq") == [(1, 2), (2, 4), (2, 5), (2, 6)]
-    assert table.waiting() is None
+    assert tuples(table.waiting(), "seq") == [(3,)]
+
+    with any_warehouse.load(PRICES) as load:
+        load.upsert(load.take_waiting(lambda rows: rows).drop("waiting_for"))
+        waiting = load.commit().waiting()
+    assert stored(any_warehouse) == [("a", 3, 3)]
+    assert waiting is None or waiting.isEmpty()
 
 
 def test_a_copy_overwrites_stored_rows(any_warehouse):
@@ -171,7 +177,8 @@ def test_repeating_a_load_of_a_key_map_changes_nothing(warehouse):
     table = key_map("products", product="string")
     for batch in (["m", "z"], ["a", "z"], ["a", "z"]):
         keys = extend_key_map(warehouse, table, frame("product string", [(key,) for key in batch]))
-    assert tuples(keys.rows(), "id", "product", "load_no") == [(1, "m", 1), (2, "z", 1), (3, "a", 2)]
+    numbered = tuples(keys.rows(), "id", "product", "load_no")
+    assert numbered == [(1, "m", 1), (2, "z", 1), (3, "a", 2)]
 
 
 def test_scratch_space_on_a_cluster_must_be_the_shared_folder():

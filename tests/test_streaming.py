@@ -1,4 +1,4 @@
-"""Streams give the results of a single full load, whatever the order of arrival, stops and replays."""
+"""Streams give the results of one full load, whatever the order of arrival, stops and replays."""
 
 from __future__ import annotations
 

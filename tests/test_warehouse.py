@@ -98,7 +98,7 @@ def test_a_second_run_commits_nothing(spark, loaded, example_dir):
 
 
 @pytest.mark.parametrize("view", Detail.__annotations__)
-def test_the_stored_detail_equals_the_one_derived_from_the_sources(spark, loaded, example_dir, view):
+def test_the_stored_detail_equals_the_derived_one(spark, loaded, example_dir, view):
     stored, derived = StoredDetail(loaded), DerivedDetail.of_folder(spark, example_dir)
     assert tuples(getattr(stored, view).drop("id")) == tuples(getattr(derived, view))
 

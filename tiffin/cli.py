@@ -66,7 +66,9 @@ def parser() -> argparse.ArgumentParser:
     with_rows.add_argument("--output", help="write all rows to this new folder, as Parquet")
     of_table.add_argument("table", choices=TABLES, metavar="TABLE", help="one of: %(choices)s")
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> Callable[..., object]:
+    def add(
+        name: str, command: Command, *parents: argparse.ArgumentParser
+    ) -> Callable[..., object]:
         text = command.__doc__
         added = commands.add_parser(name, help=text, description=text, parents=parents)
         added.set_defaults(command=command)

@@ -49,14 +49,16 @@ class AdditiveModel:
     def load(cls, spark: SparkSession, path: str) -> AdditiveModel:
         """Read a model that :meth:`save` wrote."""
         mean, factors = spark.read.parquet(f"{path}/summary").first()
-        return cls(mean, {factor: spark.read.parquet(f"{path}/effects/{factor}") for factor in factors})
+        effects = {factor: spark.read.parquet(f"{path}/effects/{factor}") for factor in factors}
+        return cls(mean, effects)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. The summary comes last, and marks it as complete."""
         for factor, table in self.effects.items():
             table.write.parquet(f"{path}/effects/{factor}")
         summary = (F.lit(self.mean).alias("mean"), F.lit(list(self.effects)).alias("factors"))
-        table.sparkSession.range(1, numPartitions=1).select(*summary).write.parquet(f"{path}/summary")
+        one_row = table.sparkSession.range(1, numPartitions=1)
+        one_row.select(*summary).write.parquet(f"{path}/summary")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction``. A level that the model has not seen has no effect."""

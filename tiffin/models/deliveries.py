@@ -22,7 +22,7 @@ _MOST_HASH_SLOTS = 1 << 22
 
 
 def adjusted_ratings(delivered_orders: DataFrame, passes: int = 10) -> DataFrame:
-    """Each courier's mean rating, and the same with the effect of the restaurants served taken out."""
+    """Each courier's mean rating, and the same without the effect of the restaurants served."""
     rated = materialize(delivered_orders.select("courier_id", "restaurant_id", "rate"))
     model = AdditiveModel.fit(rated, "rate", ["courier_id", "restaurant_id"], passes)
     return (
@@ -62,9 +62,11 @@ def predict_delivery_time(orders: DataFrame, model_dir: str) -> DataFrame:
 
 
 def fit_low_rating(orders: DataFrame, model_dir: str) -> None:
-    """Fit and save a logistic regression of ``is_low`` on the wait, the courier and the restaurant."""
+    """Fit and save a logistic regression of ``is_low`` on wait, courier and restaurant."""
     training, measured = materialize_and_measure(
-        orders.selectExpr("actual_minutes", "courier_id", "restaurant_id", "double(is_low) AS label"),
+        orders.selectExpr(
+            "actual_minutes", "courier_id", "restaurant_id", "double(is_low) AS label"
+        ),
         count=F.count("*"),
         levels=F.approx_count_distinct("courier_id") + F.approx_count_distinct("restaurant_id"),
     )

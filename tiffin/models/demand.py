@@ -18,8 +18,10 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     return orders.groupBy("restaurant_id", day).agg(F.count("*").alias("orders"))
 
 
-def fit_demand(days: DataFrame, first_day: date, model_dir: str, half_life_days: float = 28) -> None:
-    """Fit and save each restaurant's expected orders by weekday, from the days before ``first_day``.
+def fit_demand(
+    days: DataFrame, first_day: date, model_dir: str, half_life_days: float = 28
+) -> None:
+    """Fit and save each restaurant's expected orders by weekday, from days before ``first_day``.
 
     Its level is a mean over all days since its first order, idle ones included, in which a day's
     weight halves with every ``half_life_days`` of age.

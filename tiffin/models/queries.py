@@ -30,7 +30,10 @@ def adjusted_courier_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_time_model(
-    spark: SparkSession, source_dir: str, model_dir: str | None = None, split_day: date = MONTH_START
+    spark: SparkSession,
+    source_dir: str,
+    model_dir: str | None = None,
+    split_day: date = MONTH_START,
 ) -> DataFrame:
     """Predict how many minutes each later delivery takes, next to how many it took."""
     model_dir = model_dir or scratch_path(spark)
@@ -44,7 +47,10 @@ def delivery_time_model(
 
 
 def low_rating_model(
-    spark: SparkSession, source_dir: str, model_dir: str | None = None, split_day: date = MONTH_START
+    spark: SparkSession,
+    source_dir: str,
+    model_dir: str | None = None,
+    split_day: date = MONTH_START,
 ) -> DataFrame:
     """Estimate how likely each later delivery is to be rated low, next to whether it was."""
     model_dir = model_dir or scratch_path(spark)
@@ -79,7 +85,10 @@ def restaurant_demand_forecast(
 
 
 def restaurant_recommendations(
-    spark: SparkSession, source_dir: str, model_dir: str | None = None, split_day: date = MONTH_START
+    spark: SparkSession,
+    source_dir: str,
+    model_dir: str | None = None,
+    split_day: date = MONTH_START,
 ) -> DataFrame:
     """Suggest three restaurants to each customer that they have not tried."""
     model_dir = model_dir or scratch_path(spark)
@@ -96,7 +105,9 @@ def user_segments(spark: SparkSession, source_dir: str, model_dir: str | None =
     return segments.assign_segments(profiles, model_dir)
 
 
-def _split_deliveries(spark: SparkSession, source_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+def _split_deliveries(
+    spark: SparkSession, source_dir: str, day: date
+) -> tuple[DataFrame, DataFrame]:
     orders = deliveries.with_outcomes(DerivedDetail.of_folder(spark, source_dir).delivered_orders)
     known = ("order_key", "order_ts", "restaurant_id", "user_id", "courier_id")
     orders = materialize(orders.select(*known, "actual_minutes", "is_low"))
@@ -106,4 +117,5 @@ def _split_deliveries(spark: SparkSession, source_dir: str, day: date) -> tuple[
 
 def _closed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = current_orders(SourceFolder(spark, source_dir).read(ORDER_DOCS))
-    return orders.where(F.col("final_status") == CLOSED).dropna(subset=["restaurant_id", "order_date"])
+    closed = orders.where(F.col("final_status") == CLOSED)
+    return closed.dropna(subset=["restaurant_id", "order_date"])

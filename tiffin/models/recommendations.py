@@ -17,7 +17,7 @@ _RANKING = ("is_overall", "favourite")
 
 
 def fit_recommender(orders: DataFrame, model_dir: str) -> None:
-    """Save the customers' visits and favourites, a ranking per favourite, and an overall ranking."""
+    """Save customers' visits and favourites, a ranking per favourite, and an overall ranking."""
     spark = orders.sparkSession
 
     def saved(name: str, rows: DataFrame) -> DataFrame:
@@ -63,7 +63,12 @@ def recommend(spark: SparkSession, model_dir: str, places: int = 3) -> DataFrame
     wanted = (
         lookup(customers, fans, "favourite")
         .selectExpr("*", f"explode(sequence(0, tried + {places - 1})) AS rank")
-        .selectExpr("user_id", "fans", "rank", "stack(2, false, favourite, true, '') AS (is_overall, favourite)")
+        .selectExpr(
+            "user_id",
+            "fans",
+            "rank",
+            "stack(2, false, favourite, true, '') AS (is_overall, favourite)",
+        )
     )
     scores = (
         lookup(wanted, rankings, [*_RANKING, "rank"])

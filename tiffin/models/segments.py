@@ -39,14 +39,17 @@ def fit_segments(profiles: DataFrame, model_dir: str, segments: int = 4, seed: i
 
     centres = [[0.0] * len(FEATURES)]
     if customers:
-        points = profiles.select(array_to_vector(F.array(*_scaled(means, spreads))).alias("features"))
+        point = array_to_vector(F.array(*_scaled(means, spreads)))
+        points = profiles.select(point.alias("features"))
         # The block solver fails if there are fewer distinct points than segments.
         fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
-        centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[-1])
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        centres.sort(key=lambda centre: centre[-1])
 
     model = {"means": means, "spreads": spreads, "centres": centres}
     one_row = profiles.sparkSession.range(1, numPartitions=1)
-    one_row.select(*(F.lit(value).alias(name) for name, value in model.items())).write.parquet(model_dir)
+    columns = (F.lit(value).alias(name) for name, value in model.items())
+    one_row.select(*columns).write.parquet(model_dir)
 
 
 def assign_segments(profiles: DataFrame, model_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def assign_segments(profiles: DataFrame, model_dir: str) -> DataFrame:
     point = _scaled(model.means, model.spreads)
     distances = (
         F.struct(
-            sum((value - at) ** 2 for value, at in zip(point, centre, strict=True)).alias("distance"),
+            sum((a - b) ** 2 for a, b in zip(point, centre, strict=True)).alias("distance"),
             F.lit(number).alias("segment"),
         )
         for number, centre in enumerate(model.centres)

@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type. Roots themselves have no row.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    pointers = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    downwards = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    pointers = materialize(downwards.distinct())
     while not _are_stars(pointers):
         pointers = materialize(_small_star(_large_star(pointers)))
     return pointers
@@ -43,5 +44,7 @@ def _small_star(pointers: DataFrame) -> DataFrame:
 def _are_stars(pointers: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
     ends = pointers.selectExpr("stack(2, node, true, root, false) AS (end, points)")
-    degrees = ends.groupBy("end").agg(F.bool_or("points").alias("points"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("end").agg(
+        F.bool_or("points").alias("points"), F.count("*").alias("edges")
+    )
     return degrees.where("points AND edges > 1").isEmpty()

@@ -66,7 +66,8 @@ class Ordered:
         totals = spanning.groupBy("_slice", "_group").agg(
             *(aggregate(value).alias(name) for name, value in values.items())
         )
-        carry = F.struct(*(aggregate(F.col(name)).over(across_slices).alias(name) for name in values))
+        carried = (aggregate(F.col(name)).over(across_slices).alias(name) for name in values)
+        carry = F.struct(*carried)
         # Only groups that begin a slice are totalled, so this has at most two rows per slice.
         carries = F.broadcast(totals.select("_slice", "_group", carry.alias("_carry")))
         accumulated = self._rows.join(carries, ["_slice", "_group"], "left").withColumns(
@@ -140,5 +141,7 @@ def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+        .selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
+        )
     )

@@ -26,7 +26,8 @@ def frequent_pairs(entries: DataFrame, min_support: int, large_basket: int = 256
     """
     frequent = entries.groupBy("item").count().where(F.col("count") >= min_support)
     large = entries.groupBy("basket").count().where(F.col("count") > large_basket)
-    sized = lookup(lookup(entries, frequent, "item"), large.toDF("basket", "size"), "basket", "left")
+    entries = lookup(entries, frequent, "item")
+    sized = lookup(entries, large.toDF("basket", "size"), "basket", "left")
     sized, measured = materialize_and_measure(sized, in_large=F.count("size"))
     firsts = sized.selectExpr("basket", "size", "item AS item_a", "count AS support_a")
     seconds = sized.selectExpr("basket", "size", "item AS item_b", "count AS support_b")

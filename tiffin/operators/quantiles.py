@@ -22,7 +22,10 @@ def describe(
         rows.groupBy(*by, value)
         .agg(F.count("*").alias("_rows"))
         .withColumns(
-            {"_up_to": F.sum("_rows").over(group.orderBy(value)), "_all": F.sum("_rows").over(group)}
+            {
+                "_up_to": F.sum("_rows").over(group.orderBy(value)),
+                "_all": F.sum("_rows").over(group),
+            }
         )
     )
     return histogram.groupBy(*by).agg(

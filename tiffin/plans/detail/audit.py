@@ -21,7 +21,9 @@ _CONTROL_AMOUNTS = {
 }
 
 
-def control_totals(warehouse: Warehouse, audited: Sequence[Table] = tables.STAR_TABLES) -> DataFrame:
+def control_totals(
+    warehouse: Warehouse, audited: Sequence[Table] = tables.STAR_TABLES
+) -> DataFrame:
     """Per table: its rows, distinct ids, rows with a reference to nowhere, and a control sum."""
     parents = [parent for table in audited for parent in table.references.values()]
     stored = warehouse.read_together([*audited, *parents])

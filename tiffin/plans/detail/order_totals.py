@@ -54,6 +54,7 @@ def refresh_order_totals(warehouse: Warehouse) -> Snapshot:
 
 def _changed_orders(star: Mapping[Table, Snapshot], seen: Cursor) -> DataFrame:
     sales, orders, deliveries = (star[table].changed_since(seen[table.name]) for table in _WATCHED)
-    redelivered = star[tables.FCT_PRODUCT_SALES].matching(deliveries.selectExpr("id AS delivery_ref"))
+    corrected = deliveries.selectExpr("id AS delivery_ref")
+    redelivered = star[tables.FCT_PRODUCT_SALES].matching(corrected)
     changed = (sales, redelivered, orders.selectExpr("id AS order_ref"))
     return union_all(rows.select("order_ref") for rows in changed).distinct()

@@ -104,7 +104,7 @@ def detail_layer_load(
 def unloaded_input(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the detail layer, and count per table and cause what was rejected or is still waiting."""
+    """Load the detail layer, and count by table and cause what was rejected or is waiting."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     load_tables(warehouse, SourceInput(SourceFolder(spark, source_dir)), tables.STAR_TABLES)
     return unloaded_records(warehouse, tables.DETAIL_TABLES)

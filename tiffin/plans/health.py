@@ -16,14 +16,14 @@ from tiffin.storage.warehouse import Warehouse
 def progress(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
     """One line for each table that has been loaded, with its number of loads and its cursor."""
     return [
-        f"{stored.table.layer}/{stored.table.name}: load {stored.number} {json.dumps(stored.cursor)}"
+        f"{stored.table.name}: load {stored.number} {json.dumps(stored.cursor)}"
         for stored in map(warehouse.read, tables)
         if stored.number
     ]
 
 
 def unloaded_records(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
-    """Per table and ``cause``, how many records were ever ``rejected`` and how many are ``waiting``."""
+    """Per table and ``cause``, how many records were ever ``rejected`` or are ``waiting``."""
     nothing = "SELECT '' AS table_name, '' AS state, '' AS cause WHERE false"
     records = [warehouse.spark.sql(nothing)]
     for stored in map(warehouse.read, tables):

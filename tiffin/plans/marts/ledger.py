@@ -61,7 +61,10 @@ def earnings_by_order(order_totals: DataFrame, tariff: Tariff = STANDARD_TARIFF)
             F.count("*").alias("ratings"),
             F.sum("rate").alias("rate_sum"),
             F.sum("tip_sum").alias("tips"),
-            *(F.sum(tier.pay(F.col("total_sum"))).alias(name) for tier, name in pay_columns.items()),
+            *(
+                F.sum(tier.pay(F.col("total_sum"))).alias(name)
+                for tier, name in pay_columns.items()
+            ),
         )
     )
     pay = tariff.by_tier("rate_sum", "ratings", lambda tier: F.col(pay_columns[tier]))

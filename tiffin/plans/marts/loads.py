@@ -44,7 +44,7 @@ def rebuild_ledger(
     table: Table = tables.COURIER_LEDGER,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> Snapshot:
-    """Recompute all history and merge it into the stored ledger. Months without facts are removed."""
+    """Recompute all history and merge it into the stored ledger, removing emptied months."""
     rows = ledger.ledger_rows(_LEDGER_METHODS[table](detail.order_totals, tariff), detail.couriers)
     with warehouse.load(table) as load:
         load.upsert(rows, replacing=load.stored.rows())

@@ -1,4 +1,4 @@
-"""Paying out: the couriers' list for the previous month, later corrections, and all that is owed."""
+"""Paying out: the couriers' list for the previous month, its corrections, and all that is owed."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def write_payout_list(warehouse: Warehouse, detail: Detail, pay_day: date) -> Da
 
 
 def adjustments(payouts: DataFrame, earnings: DataFrame) -> DataFrame:
-    """Per courier, what a month's payouts lack of, or exceed, the earnings as they are known now."""
+    """Per courier, how far a month's payouts are from the earnings as they are known now."""
     paid_sum, owed_sum = or_zero("paid_sum"), or_zero("courier_reward_sum")
     return payouts.join(earnings, "courier_id", "full").select(
         "courier_id",

@@ -54,7 +54,7 @@ def refresh_courier_ledger(
 def courier_payout_run(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pay_day: date = PAY_DAY
 ) -> DataFrame:
-    """Store the previous month's payouts as known on pay day, and find the corrections due since."""
+    """Store the previous month's payouts as known on pay day, and find the corrections due."""
     sources, warehouse = SourceFolder(spark, source_dir), Warehouse.open(spark, warehouse_dir)
     known_then, known_now = DerivedDetail(sources.known_before(pay_day)), DerivedDetail(sources)
     paid = payouts.write_payout_list(warehouse, known_then, pay_day)

@@ -65,7 +65,10 @@ DAILY_SETTLEMENTS = Table(
     },
     key=("restaurant_id", "settlement_date"),
     sorted_by=("settlement_date",),
-    checks=(in_covered_years("settlement_date"), *not_negative("orders_count", *_SETTLEMENT_TOTALS)),
+    checks=(
+        in_covered_years("settlement_date"),
+        *not_negative("orders_count", *_SETTLEMENT_TOTALS),
+    ),
 )
 
 # What is to be paid out. A day is final once it has left the trailing month.

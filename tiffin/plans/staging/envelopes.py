@@ -22,9 +22,11 @@ def to_envelopes(documents: DataFrame) -> DataFrame:
 
 def from_envelopes(envelopes: DataFrame, source: Source) -> DataFrame:
     """Unwrap staged versions into the source's columns. ``update_ts`` keeps its fraction."""
-    body = [field for field in StructType.fromDDL(source.schema) if field.name not in envelopes.columns]
+    fields = StructType.fromDDL(source.schema)
+    body = [field for field in fields if field.name not in envelopes.columns]
     keys = {field.name: DOCUMENT_KEYS.get(field.name, field.name) for field in body}
     schema = StructType([StructField(keys[field.name], field.dataType) for field in body])
-    return envelopes.withColumn("body", F.from_json("object_value", schema, _JSON_FORMAT)).selectExpr(
+    parsed = envelopes.withColumn("body", F.from_json("object_value", schema, _JSON_FORMAT))
+    return parsed.selectExpr(
         "seq", "object_id", *(f"body.{key} AS {name}" for name, key in keys.items()), "update_ts"
     )

@@ -95,7 +95,8 @@ def upsert_pages(spark: SparkSession, source_dir: str, since: date = YEAR_START)
     early = sources.read(feed).where(F.col("id") <= F.lit(last_early_id))
     first = stage(warehouse, GivenRows(early), feed)
     action = f"if(load_no > {first.number}, action, 'kept') AS action"
-    return stage(warehouse, sources, feed).rows().selectExpr(*_PAGE_COLUMNS, action).drop("response")
+    merged = stage(warehouse, sources, feed).rows()
+    return merged.selectExpr(*_PAGE_COLUMNS, action).drop("response")
 
 
 def staging_layer_load(
@@ -104,7 +105,8 @@ def staging_layer_load(
     """Stage all eight sources, and report each one's row counts and saved cursor."""
     folder, warehouse = SourceFolder(spark, source_dir), Warehouse.open(spark, warehouse_dir)
     load_staging(warehouse, folder)
-    offered = rows_per_source({source: folder.read(source) for source in schemas.ALL_SOURCES}, "rows_in")
+    exports = {source: folder.read(source) for source in schemas.ALL_SOURCES}
+    offered = rows_per_source(exports, "rows_in")
     return offered.join(staging_status(warehouse), "source_table")
 
 

@@ -21,9 +21,10 @@ CURSOR_TYPES = {
 
 
 def staging_status(warehouse: Warehouse) -> DataFrame:
-    """Per ``source_table``: the ``rows_staged``, and its kind of cursor, with null for the others."""
+    """Per ``source_table``: the ``rows_staged``, and its kind of cursor. The others are null."""
     stored = {source: warehouse.read(table) for source, table in STAGING_TABLES.items()}
-    status = rows_per_source({source: table.rows() for source, table in stored.items()}, "rows_staged")
+    rows = {source: table.rows() for source, table in stored.items()}
+    status = rows_per_source(rows, "rows_staged")
     cursors = {source.name: saved_cursor(table, source) for source, table in stored.items()}
     for mark, kind in CURSOR_TYPES.items():
         saved = (

@@ -1 +1 @@
-"""Audits of the sources: what would break the warehouse's rules, and what arrives late or changed."""
+"""Audits of the sources: what would break the warehouse's rules, or arrives late or changed."""

@@ -31,7 +31,8 @@ def versions_behind_cursor(documents: DataFrame) -> DataFrame:
         .where("update_ts <= cursor_ts")
     )
     newest = latest(versions, ["object_id"], ["update_ts", "seq"])
-    return lookup(missed, newest.selectExpr("object_id", "seq AS newest_seq"), "object_id").selectExpr(
+    newest = newest.selectExpr("object_id", "seq AS newest_seq")
+    return lookup(missed, newest, "object_id").selectExpr(
         "seq", "object_id", "update_ts", "cursor_ts", "seq = newest_seq AS is_latest"
     )
 

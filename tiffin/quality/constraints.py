@@ -1,4 +1,4 @@
-"""The detail layer's constraints, checked on the sources before upserts and quarantine hide anything.
+"""The detail layer's constraints, checked on the sources before upserts hide anything.
 
 All versions of a document are checked, but rows with one ``seq`` are copies and count once. Each
 check reads and parses every source once, however many of its rules apply there.
@@ -28,7 +28,9 @@ _LINE_AMOUNTS = ("quantity", "price", "product_cost", "bonus_payment", "bonus_gr
 _REQUIRED_IN_DOCUMENTS = {
     schemas.USER_DOCS: ("name", "login", "update_ts"),
     schemas.RESTAURANT_DOCS: ("name", "update_ts"),
-    schemas.ORDER_DOCS: ("order_date", "final_status", "restaurant.id", "order_user.id", "update_ts"),
+    schemas.ORDER_DOCS: (
+        "order_date", "final_status", "restaurant.id", "order_user.id", "update_ts"
+    ),
 }
 _REQUIRED_IN_MENUS = ("menu._id", "menu.name", "menu.price")
 
@@ -102,7 +104,8 @@ def repeated_natural_keys(sources: SourceFolder) -> DataFrame:
     keys = (
         _labelled(members, member_user="order_user_id"),
         _labelled(
-            entries.select("product_id", "restaurant_id").distinct(), product_restaurant="product_id"
+            entries.select("product_id", "restaurant_id").distinct(),
+            product_restaurant="product_id",
         ),
         _labelled(couriers, courier_listing="_id"),
         _labelled(items, delivery_listing="delivery_id"),
@@ -113,7 +116,7 @@ def repeated_natural_keys(sources: SourceFolder) -> DataFrame:
 
 
 def dangling_references(sources: SourceFolder) -> DataFrame:
-    """One row per ``relation`` and key that is referred to, but that no record has, valid or not."""
+    """One row per ``relation`` and key that is referred to, but that no record of any kind has."""
     orders = records.order_versions(sources.read(schemas.ORDER_DOCS))
     restaurants = sources.read(schemas.RESTAURANT_DOCS)
     items = records.delivery_items(sources.read(schemas.DELIVERY_PAGES), "order_id", "courier_id")
@@ -126,7 +129,9 @@ def dangling_references(sources: SourceFolder) -> DataFrame:
         ),
         _labelled(sources.read(schemas.BONUS_USERS), member_user="order_user_id"),
         # A payment refers to its order once, however many lines it has.
-        _labelled(lines, payment_order="if(line_no > 0, NULL, order_id)", payment_product="product_id"),
+        _labelled(
+            lines, payment_order="if(line_no > 0, NULL, order_id)", payment_product="product_id"
+        ),
         _labelled(items, delivery_order="order_id", delivery_courier="courier_id"),
     )
     parents = (
@@ -134,7 +139,9 @@ def dangling_references(sources: SourceFolder) -> DataFrame:
         _labelled(restaurants, order_restaurant="object_id"),
         _labelled(records.menu_entries(restaurants), payment_product="product_id"),
         _labelled(orders, payment_order="order_key", delivery_order="order_key"),
-        _labelled(records.courier_items(sources.read(schemas.COURIER_PAGES)), delivery_courier="_id"),
+        _labelled(
+            records.courier_items(sources.read(schemas.COURIER_PAGES)), delivery_courier="_id"
+        ),
     )
     key = ("relation", "missing_key")
     return missing_parents(union_all(references).toDF(*key), union_all(parents).toDF(*key), key)

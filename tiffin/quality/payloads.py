@@ -15,16 +15,18 @@ from tiffin.storage.scratch import materialize
 
 
 def typed_delivery_items(delivery_pages: DataFrame) -> DataFrame:
-    """Each item's non-text values in their types, and the fields that are present but ``unreadable``."""
+    """Each item's non-text values, typed, and the fields that are there but ``unreadable``."""
     fields = ("delivery_ts", "rate", "sum", "tip_sum")
-    unreadable = (F.when(F.isnull(field) & ~is_blank(f"raw.{field}"), field) for field in sorted(fields))
+    unreadable = (
+        F.when(F.isnull(field) & ~is_blank(f"raw.{field}"), field) for field in sorted(fields)
+    )
     return records.delivery_items(delivery_pages, *fields).select(
         "page_id", "item_no", *fields, F.concat_ws(",", *unreadable).alias("unreadable")
     )
 
 
 def lines_with_defaults(outbox: DataFrame) -> DataFrame:
-    """Payment lines with 0 for each count or amount that is omitted. An explicit null stays null."""
+    """Payment lines with 0 for each omitted count or amount. An explicit null stays null."""
     fields = [field for field in records.PAYMENT_LINE_FIELDS if field != "product_id"]
     filled = (
         f"if(raw.{field} IS NULL, 0, {field}) AS {LINE_COLUMN_NAMES.get(field, field)}"
@@ -34,7 +36,9 @@ def lines_with_defaults(outbox: DataFrame) -> DataFrame:
     return (
         records.payment_elements(outbox)
         .where("raw IS NOT NULL")
-        .selectExpr("event_id", "line_no", "product_id", *filled, f"{defaults_used} AS defaults_used")
+        .selectExpr(
+            "event_id", "line_no", "product_id", *filled, f"{defaults_used} AS defaults_used"
+        )
     )
 
 
@@ -68,11 +72,12 @@ def payload_paths(outbox: DataFrame) -> DataFrame:
 
 
 def repeated_payloads(outbox: DataFrame) -> DataFrame:
-    """Each event's payload in canonical form, the first event with an equal one, and their number."""
+    """Each event's canonical payload, the first event with an equal one, and their number."""
     parsed = parse_json(records.spread(outbox), "event_value", "variant", into="payload")
     is_container = F.col("event_value").rlike(r"\A\s*[\[{]")
     canonical = parsed.select(
-        "id", F.when(is_container, canonical_json("event_value", "payload")).alias("canonical_value")
+        "id",
+        F.when(is_container, canonical_json("event_value", "payload")).alias("canonical_value"),
     )
     events = materialize(canonical.withColumn("digest", F.unhex(F.sha2("canonical_value", 256))))
     # Only digests are grouped, and only repeated ones are joined back.

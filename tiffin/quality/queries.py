@@ -40,12 +40,12 @@ def column_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile the keys and types that event payloads have, and when each first and last appeared."""
+    """Profile the keys and types of event payloads, and when each first and last appeared."""
     return payloads.payload_paths(SourceFolder(spark, source_dir).read(BONUS_OUTBOX))
 
 
 def canonicalize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite event payloads in one canonical form, and so find those that repeat an earlier one."""
+    """Rewrite event payloads in one canonical form, and find those that repeat an earlier one."""
     return payloads.repeated_payloads(SourceFolder(spark, source_dir).read(BONUS_OUTBOX))
 
 

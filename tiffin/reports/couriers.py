@@ -90,7 +90,7 @@ def shifts(delivery_pages: DataFrame, longest_break: timedelta = timedelta(hours
 
 
 def with_delivery_seconds(delivered_orders: DataFrame) -> DataFrame:
-    """Add the whole ``seconds`` from order to delivery. They are negative where a clock was wrong."""
+    """Add the whole ``seconds`` from order to delivery: negative where a clock was wrong."""
     elapsed = seconds_between(F.col("order_ts"), whole_seconds("delivery_ts"))
     return delivered_orders.withColumn("seconds", elapsed)
 
@@ -98,7 +98,8 @@ def with_delivery_seconds(delivered_orders: DataFrame) -> DataFrame:
 def delivery_time_quantiles(detail: Detail) -> DataFrame:
     """Estimate median and tail delivery times per month, for each restaurant and for all."""
     durations = with_delivery_seconds(detail.delivered_orders).where("seconds >= 0")
-    estimates = F.percentile_approx("seconds", list(_QUANTILES.values()), round(1 / _QUANTILE_RANK_ERROR))
+    accuracy = round(1 / _QUANTILE_RANK_ERROR)
+    estimates = F.percentile_approx("seconds", list(_QUANTILES.values()), accuracy)
     return (
         in_both_scopes(durations)
         .groupBy(*SCOPE, month_start("order_ts").alias("month_start"))

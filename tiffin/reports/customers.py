@@ -74,18 +74,20 @@ def store_daily_customers(warehouse: Warehouse, order_docs: DataFrame) -> Snapsh
 
 
 def active_customers(daily_customers: DataFrame) -> DataFrame:
-    """Merge daily sketches into customers per month and overall, for each restaurant and for all."""
+    """Merge daily sketches into customers per month and overall, by restaurant and for all."""
     merged = (
         F.sum("orders").alias("orders"),
         F.theta_union_agg("users", _SKETCH_SIZE_LOG2).alias("users"),
     )
-    months = daily_customers.groupBy("restaurant_id", month_label("order_day").alias("month")).agg(*merged)
+    month = month_label("order_day").alias("month")
+    months = daily_customers.groupBy("restaurant_id", month).agg(*merged)
     return (
         in_both_scopes(months)
         .selectExpr("*", "explode(array(month, 'all')) AS period")
         .groupBy(*SCOPE, "period")
         .agg(*merged)
-        .select(*SCOPE, "period", "orders", F.theta_sketch_estimate("users").alias("users_estimate"))
+        .withColumn("users_estimate", F.theta_sketch_estimate("users"))
+        .drop("users")
     )
 
 

@@ -26,7 +26,9 @@ def ledger_gaps(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """
     key = list(ledger.COURIER_MONTH)
     orders = materialize(
-        detail.order_totals.select("courier_id", "order_ts", "lines", "total_sum", "rate", "tip_sum")
+        detail.order_totals.select(
+            "courier_id", "order_ts", "lines", "total_sum", "rate", "tip_sum"
+        )
     )
     coded = ledger.earnings_by_line(orders, tariff).alias("coded")
     documented = ledger.earnings_by_order(orders, tariff).alias("documented")
@@ -146,7 +148,7 @@ def shared_products(detail: Detail) -> DataFrame:
 
 
 def margins(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """Per restaurant and month: the fees on orders and tips less courier pay, and orders at a loss."""
+    """Per restaurant and month: fees on orders and tips less courier pay, and orders at a loss."""
     orders = materialize(
         detail.order_totals.select(
             "restaurant_id", "courier_id", "order_ts", "total_sum", "rate", "tip_sum"
@@ -168,7 +170,7 @@ def margins(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
 
 
 def negative_settlements(detail: Detail, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """The restaurant days, of any age, with a negative reward, and the order most to blame for each."""
+    """The restaurant days, of any age, with a negative reward, and the order most to blame."""
     orders = settlement.with_settlement_date(detail.order_totals).withColumn(
         "reward", tariff.restaurant_reward(F.col("total_sum"), F.col("bonus_payment"))
     )

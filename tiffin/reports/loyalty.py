@@ -23,7 +23,7 @@ def paid_orders(detail: Detail) -> DataFrame:
 
 
 def customer_spending(detail: Detail) -> DataFrame:
-    """Per user: the number of paid and closed ``orders``, their ``spent_sum`` and ``last_order_date``."""
+    """Per user: the paid and closed ``orders``, their ``spent_sum`` and ``last_order_date``."""
     return (
         paid_orders(detail)
         .where(F.col("order_status") == CLOSED)
@@ -60,7 +60,7 @@ def member_ranks(detail: Detail, members: DataFrame, ranks: DataFrame) -> DataFr
 
 
 def bonus_statements(detail: Detail) -> DataFrame:
-    """Each user's bonus balance after every order, and whether the order spent more than there was."""
+    """Each user's bonus balance after every order, and whether the order overdrew it."""
     orders = paid_orders(detail).select(
         "order_key",
         "user_id",

@@ -17,7 +17,7 @@ _LISTING = ("restaurant_id", "product_id")
 
 
 def price_changes(restaurant_docs: DataFrame) -> DataFrame:
-    """The times, ``active_from``, at which a product got a new ``price`` or, if null, left the menu."""
+    """The times at which a product got a new ``price`` or, if that is null, left the menu."""
     dated = restaurant_docs.where("update_ts IS NOT NULL AND menu IS NOT NULL")
     menus = latest(dated, ["object_id", "update_ts"], ["seq"]).selectExpr(
         "object_id AS restaurant_id", "update_ts", "menu"
@@ -26,7 +26,9 @@ def price_changes(restaurant_docs: DataFrame) -> DataFrame:
         in_order(menus, by=[F.desc("update_ts")], within=["restaurant_id"])
         .min_before(replaced_ts=F.col("update_ts"))
         .rows()
-        .selectExpr("restaurant_id", "update_ts", "replaced_ts", "posexplode(menu) AS (item_no, entry)")
+        .selectExpr(
+            "restaurant_id", "update_ts", "replaced_ts", "posexplode(menu) AS (item_no, entry)"
+        )
         .where("entry._id IS NOT NULL AND entry.price >= 0")
     )
     # An entry begins with its menu and ends with the next. Where the two prices that meet at such
@@ -67,14 +69,16 @@ def price_periods(restaurant_docs: DataFrame) -> DataFrame:
 
 
 def mispriced_lines(detail: Detail, restaurant_docs: DataFrame) -> DataFrame:
-    """The paid lines whose price was not the one on the restaurant's menu when the order was placed."""
+    """The paid lines whose price was not the one on the menu when the order was placed."""
     lines = lookup(detail.current_lines, detail.orders, "order_key").selectExpr(
         *LINE_KEY, "restaurant_id", "order_ts", "count", "price AS paid_price"
     )
     changes = price_changes(restaurant_docs).withColumnRenamed("price", "menu_price")
     is_before_open_end = F.col("order_ts") < timestamp(OPEN_END)
     excess = F.col("paid_price") - F.col("menu_price")
-    finding = F.when(excess > 0, "above_menu").when(excess < 0, "below_menu").otherwise("not_on_menu")
+    finding = (
+        F.when(excess > 0, "above_menu").when(excess < 0, "below_menu").otherwise("not_on_menu")
+    )
     return (
         as_of_join(lines, changes, on=_LISTING, at="order_ts", since="active_from")
         .withColumn("menu_price", F.when(is_before_open_end, F.col("menu_price")))

@@ -49,7 +49,8 @@ def best_sellers(detail: Detail, places: int = 5) -> DataFrame:
 
 def bought_together(detail: Detail, min_orders: int = 3) -> DataFrame:
     """The pairs of products that at least ``min_orders`` orders share, with their lift."""
-    entries = materialize(detail.current_lines.selectExpr("order_key AS basket", "product_id AS item"))
+    lines = detail.current_lines
+    entries = materialize(lines.selectExpr("order_key AS basket", "product_id AS item"))
     all_orders = entries.agg(F.count_distinct("basket")).scalar()
     return (
         frequent_pairs(entries, min_orders)
@@ -77,4 +78,5 @@ def frequent_products(outbox: DataFrame, one_line_in: int = 1000) -> DataFrame:
         .agg(F.count("*").alias("lines_estimate"))
     )
     totals = counts.groupBy("month_start").agg(F.sum("lines_estimate").alias("month_lines"))
-    return lookup(counts, totals, "month_start").where(f"lines_estimate * {one_line_in} >= month_lines")
+    is_frequent = f"lines_estimate * {one_line_in} >= month_lines"
+    return lookup(counts, totals, "month_start").where(is_frequent)

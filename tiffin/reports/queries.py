@@ -51,12 +51,12 @@ def delivery_sum_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def cancelled_order_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure the revenue, rewards and tips that the marts pay out for orders that are not closed."""
+    """Measure the revenue, rewards and tips that are paid out for orders that are not closed."""
     return finance.payouts_for_unclosed_orders(DerivedDetail.of_folder(spark, source_dir))
 
 
 def shared_product_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure the revenue counted more than once because several restaurants list one product id."""
+    """Measure the revenue counted repeatedly because several restaurants list one product id."""
     return finance.shared_products(DerivedDetail.of_folder(spark, source_dir))
 
 
@@ -168,5 +168,5 @@ def approx_active_users(
 
 
 def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group accounts connected by shared addresses or logins, to spot households and bonus abuse."""
+    """Group accounts that share addresses or logins, to spot households and bonus abuse."""
     return customers.account_groups(DerivedDetail.of_folder(spark, source_dir))

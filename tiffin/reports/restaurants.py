@@ -43,7 +43,7 @@ def revenue_by_period(detail: Detail) -> DataFrame:
 
 
 def trailing_revenue(detail: Detail) -> DataFrame:
-    """For each restaurant and every day from its first sale to its last, the trailing month's sales."""
+    """The trailing month's sales, per restaurant and day from its first sale to its last."""
     by_day = Window.partitionBy("restaurant_id").orderBy("as_of")
     days = detail.order_totals.groupBy("restaurant_id", F.to_date("order_ts").alias("as_of")).agg(
         F.sum("total_sum").alias("revenue"), F.count("*").alias("orders")
@@ -83,6 +83,7 @@ def status_durations(order_docs: DataFrame) -> DataFrame:
         "order_key", "update_ts", "seq", "final_status", "restaurant_id"
     )
     version = F.struct("update_ts", "seq", "final_status")
+    duration = seconds_between(whole_seconds("entered.update_ts"), whole_seconds("update_ts"))
     moves = (
         in_order(versions.dropna().distinct(), by=["update_ts", "seq"], within=["order_key"])
         .max_before(previous=version)
@@ -94,9 +95,10 @@ def status_durations(order_docs: DataFrame) -> DataFrame:
             "restaurant_id",
             F.expr("entered.final_status AS from_status"),
             F.expr("final_status AS to_status"),
-            seconds_between(whole_seconds("entered.update_ts"), whole_seconds("update_ts")).alias("seconds"),
+            duration.alias("seconds"),
         )
     )
     percentiles = {"median_seconds": 50, "p90_seconds": 90}
-    described = describe(moves, ["restaurant_id", "from_status", "to_status"], "seconds", percentiles)
+    move = ["restaurant_id", "from_status", "to_status"]
+    described = describe(moves, move, "seconds", percentiles)
     return described.withColumnsRenamed({"count": "moves", "mean": "mean_seconds"})

@@ -8,7 +8,7 @@ SCOPE = ("scope", "restaurant_id")
 
 
 def in_both_scopes(rows: DataFrame) -> DataFrame:
-    """Each row twice: in the scope ``restaurant``, and in ``all`` with an empty ``restaurant_id``."""
+    """Each row twice: in the scope ``restaurant``, and in ``all`` with an empty restaurant id."""
     others = (name for name in rows.columns if name != "restaurant_id")
     scopes = "stack(2, 'restaurant', restaurant_id, 'all', '') AS (scope, restaurant_id)"
     return rows.selectExpr(scopes, *others)

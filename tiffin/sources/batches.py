@@ -29,7 +29,7 @@ def first_batch(rows: DataFrame, arrival: str, size: int = BATCH_SIZE) -> DataFr
 
 
 def id_batches(rows: DataFrame, size: int = BATCH_SIZE, cursor: int = -1) -> DataFrame:
-    """Put each id above the cursor in a batch, with the batch's size and its cursor before and after."""
+    """Put each id above the cursor in a batch, with its size and the cursor before and after."""
     batched = _batched(rows.select("id").where(F.col("id") > cursor), ["id"], size)
     marks = high_water_marks(batched, last_loaded_id=F.max("id"))
     previous = marks.selectExpr("batch_no + 1 AS batch_no", "last_loaded_id AS cursor_before")
@@ -63,7 +63,12 @@ def time_batches(
     is_very_last = F.col("position") == batched.agg(F.max("position")).scalar()
     ends_batch = (F.col("batch_position") == size) | is_very_last
     return batched.select(
-        "seq", "object_id", "update_ts", "batch_no", "batch_position", ends_batch.alias("ends_batch")
+        "seq",
+        "object_id",
+        "update_ts",
+        "batch_no",
+        "batch_position",
+        ends_batch.alias("ends_batch"),
     )
 
 
@@ -75,7 +80,9 @@ def page_batches(pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
         in_order(counted.where("item_count > 0"), by=["page_id"])
         .sum_before(items_before=F.col("item_count"))
         .rows()
-        .selectExpr("page_id", "item_count", "items_before", f"items_before DIV {size} + 1 AS batch_no")
+        .selectExpr(
+            "page_id", "item_count", "items_before", f"items_before DIV {size} + 1 AS batch_no"
+        )
         .withColumn("batch_items", F.sum("item_count").over(batch))
         .withColumn("last_loaded_id", F.max("page_id").over(batch))
     )

@@ -37,7 +37,7 @@ class DocumentStore:
     def versions_since(
         self, spark: SparkSession, collection: str, source: Source, last_ts: str, last_seq: int
     ) -> DataFrame:
-        """The documents written at or after ``last_ts``, as new versions numbered after ``last_seq``.
+        """The documents written at or after ``last_ts``, as versions numbered after ``last_seq``.
 
         The time itself is included, because more documents may have been written in the instant at
         which the last read ended. Those that were read then are merely staged again. The store has
@@ -51,7 +51,10 @@ class DocumentStore:
             ]
         )
         documents = spark.read.load(
-            format=self.format, schema=schema, **self.options, **{self.collection_option: collection}
+            format=self.format,
+            schema=schema,
+            **self.options,
+            **{self.collection_option: collection},
         )
         since = F.lit(f"{last_ts}Z").cast("timestamp_ltz")
         seq = F.unix_micros("update_ts") - F.unix_micros(since) + (last_seq + 1)
@@ -67,7 +70,7 @@ def read_export(spark: SparkSession, path: str, source: Source, quarantine_dir:
     """
     columns = StructType.fromDDL(source.schema)
     schema = StructType([StructField(_key(column), _exported_type(column)) for column in columns])
-    # The parser ignores whatever follows a value, so the line's hash has to be found right after it.
+    # The parser ignores whatever follows a value, so the line's hash must be found right after it.
     framed = F.expr("""concat('{"document":', value, ',"hash":', xxhash64(value), '}')""")
     frame = StructType().add("document", schema).add("hash", "long").add("_corrupt", "string")
     parsed = spark.read.text(path).select(

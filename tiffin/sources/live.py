@@ -41,7 +41,7 @@ FEED_PARAMETERS = {
 
 @dataclass(frozen=True)
 class LiveSources:
-    """Pulls what lies beyond a cursor from the loyalty database, order store and delivery service."""
+    """Pulls what lies beyond a cursor from the loyalty database, order store and feeds."""
 
     spark: SparkSession
     loyalty: Database
@@ -60,7 +60,9 @@ class LiveSources:
         base_url, connections = service.pop("url").rstrip("/"), service.pop("connections", 8)
         feeds = {
             source.name: HttpFeed(
-                f"{base_url}/{names[source.name]}", parameters=FEED_PARAMETERS[source.name], **service
+                f"{base_url}/{names[source.name]}",
+                parameters=FEED_PARAMETERS[source.name],
+                **service,
             )
             for source in PAGE_SOURCES
         }
@@ -71,14 +73,19 @@ class LiveSources:
         """The source's rows beyond a staging cursor, read in parallel on the executors."""
         name = self.remote_names[source.name]
         if source in RELATIONAL_SOURCES:
-            return self.loyalty.rows_after(self.spark, name, source.schema, cursor["last_loaded_id"])
+            last_id = cursor["last_loaded_id"]
+            return self.loyalty.rows_after(self.spark, name, source.schema, last_id)
         if source in DOCUMENT_SOURCES:
             return self.orders.versions_since(
                 self.spark, name, source, cursor["last_loaded_ts"], cursor["last_seq"]
             )
         offset = cursor["last_loaded_offset"]
         pages, _ = read_feed(
-            self.spark, self.feeds[source.name], PAGE_SIZES[source.name], offset, self.feed_connections
+            self.spark,
+            self.feeds[source.name],
+            PAGE_SIZES[source.name],
+            offset,
+            self.feed_connections,
         )
         page_id = f"page_offset - {offset}L + {cursor['last_page_id'] + 1}L AS id"
         return pages.selectExpr(page_id, "request_id", "request_date", "response")

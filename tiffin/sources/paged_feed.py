@@ -64,7 +64,8 @@ def read_feed(
 
 def feed_copy(name: str) -> Table:
     """Declare a table that holds a feed's pages by offset."""
-    columns = {column.name: column.dataType.simpleString() for column in from_arrow_schema(PAGE_SCHEMA)}
+    schema = from_arrow_schema(PAGE_SCHEMA)
+    columns = {column.name: column.dataType.simpleString() for column in schema}
     return Table(
         "replicas", name, columns, ("page_offset",), has_surrogate=False, nullable=("request_date",)
     )
@@ -73,7 +74,7 @@ def feed_copy(name: str) -> Table:
 def copy_feed(
     warehouse: Warehouse, table: Table, fetch: Fetch, page_size: int, start_offset: int = 0
 ) -> Snapshot:
-    """Add a feed's new pages to its copy. ``start_offset`` applies only until an offset is saved."""
+    """Add a feed's new pages to its copy. ``start_offset`` applies until an offset is saved."""
     with warehouse.load(table) as load:
         offset = load.stored.cursor.get("last_loaded_offset", start_offset)
         pages, next_offset = read_feed(warehouse.spark, fetch, page_size, offset)
@@ -84,7 +85,7 @@ def copy_feed(
 
 
 def items_by_offset(pages: DataFrame, fields: Mapping[str, Reader]) -> DataFrame:
-    """The typed items of fetched pages, each with its own offset, its page's and the next page's."""
+    """The typed items of fetched pages, with their own offset, their page's and the next page's."""
     items = parse_json(pages, "response", f"array<{object_of(fields)}>", into="items").selectExpr(
         "page_offset", "item_count", "posexplode(items) AS (item_no, raw)"
     )

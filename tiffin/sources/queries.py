@@ -35,7 +35,7 @@ def page_batch_limit(spark: SparkSession, source_dir: str, size: int = BATCH_SIZ
 def batch_high_water_mark(
     spark: SparkSession, source_dir: str, size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Sum up the three plans: one row per source and batch, with its size and the cursor after it."""
+    """Sum up the three plans: each batch of each source, with its size and the cursor after it."""
     plans = {
         BONUS_OUTBOX: high_water_marks(
             scan_id_cursor(spark, source_dir, size), last_loaded_id=F.max("id")

@@ -52,10 +52,11 @@ def upsert_by_key(spark: SparkSession, source_dir: str, since: date = YEAR_START
 def assign_surrogate_keys(
     spark: SparkSession, source_dir: str, since: date = YEAR_START
 ) -> DataFrame:
-    """Number the delivery ids fetched before a day, then the rest, and give each id's ``load_no``."""
+    """Number the delivery ids fetched before a day, then the rest, and tell which load did."""
     pages = SourceFolder(spark, source_dir).read(DELIVERY_PAGES)
     is_earlier = (http_date("request_date") < timestamp(since)).eqNullSafe(True)
     warehouse = Warehouse.open(spark)
     for part in (is_earlier, ~is_earlier):
         extend_key_map(warehouse, DELIVERY_KEYS, delivery_items(pages.where(part), "delivery_id"))
-    return warehouse.read(DELIVERY_KEYS).rows().selectExpr("delivery_id", "id", "int(load_no) AS load_no")
+    keys = warehouse.read(DELIVERY_KEYS).rows()
+    return keys.selectExpr("delivery_id", "id", "int(load_no) AS load_no")

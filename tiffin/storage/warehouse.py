@@ -48,7 +48,9 @@ class Warehouse:
         """Begin a load on top of the table's latest commit."""
         return Load(self.read(table))
 
-    def upsert(self, table: Table, batch: DataFrame, replacing: DataFrame | None = None) -> Snapshot:
+    def upsert(
+        self, table: Table, batch: DataFrame, replacing: DataFrame | None = None
+    ) -> Snapshot:
         """Merge one batch into a table and commit; see ``Load.upsert``. The cursor stays."""
         with self.load(table) as load:
             load.upsert(batch, replacing)
@@ -60,7 +62,7 @@ class Warehouse:
             return load.commit({})
 
     def add_columns(self, table: Table) -> Snapshot:
-        """Widen a stored table to its declaration. Existing rows read as null in the new columns."""
+        """Widen a stored table to its declaration. Old rows read as null in the new columns."""
         stored = self.read(table)
         known = stored.commit.columns
         if not stored.number or known == table.columns:

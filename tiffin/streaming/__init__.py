@@ -1 +1 @@
-"""Structured Streaming jobs. None has a watermark: a late row is money owed, and is never dropped."""
+"""Structured Streaming jobs. None has a watermark, since a late row is money owed."""

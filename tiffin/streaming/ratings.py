@@ -65,7 +65,8 @@ def keep_courier_ratings(
         batch.load_once(warehouse, RATED_DELIVERIES, lambda load: load.upsert(listings))
         ratings.refresh(warehouse)
 
-    return start_stream(landing.stream(DELIVERY_PAGES), warehouse, COURIER_RATINGS.name, handle, every)
+    pages = landing.stream(DELIVERY_PAGES)
+    return start_stream(pages, warehouse, COURIER_RATINGS.name, handle, every)
 
 
 def _with_month(deliveries: DataFrame) -> DataFrame:

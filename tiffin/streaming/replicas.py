@@ -33,13 +33,16 @@ CURRENT_ORDERS = Table(
 )
 
 
-def stage_outbox(warehouse: Warehouse, landing: Landing, every: str | None = None) -> StreamingQuery:
-    """Stream the loyalty outbox into staging. Every event is stored, or quarantined, exactly once."""
+def stage_outbox(
+    warehouse: Warehouse, landing: Landing, every: str | None = None
+) -> StreamingQuery:
+    """Stream the loyalty outbox into staging, storing or quarantining each event exactly once."""
 
     def handle(batch: MicroBatch) -> None:
         batch.load_once(warehouse, STG_BONUS_EVENTS, lambda load: replicate(load, batch.rows))
 
-    return start_stream(landing.stream(BONUS_OUTBOX), warehouse, STG_BONUS_EVENTS.name, handle, every)
+    events = landing.stream(BONUS_OUTBOX)
+    return start_stream(events, warehouse, STG_BONUS_EVENTS.name, handle, every)
 
 
 def staged_events_by_day(warehouse: Warehouse) -> DataFrame:

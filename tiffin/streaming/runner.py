@@ -39,7 +39,9 @@ class MicroBatch:
     stream: str
     number: int
 
-    def load_once(self, warehouse: Warehouse, table: Table, write: Callable[[Load], object]) -> None:
+    def load_once(
+        self, warehouse: Warehouse, table: Table, write: Callable[[Load], object]
+    ) -> None:
         """Write the batch to a table, unless the table's cursor shows that it already was.
 
         Spark repeats a batch if the job stopped between the table's commit and its own. The batch
@@ -75,4 +77,5 @@ def start_stream(
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     )
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start()
