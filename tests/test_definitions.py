@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
-from tests.support.frames import assert_as_defined
+from tests.support.frames import assert_same, run_sql
 from tiffin.catalog import QUERIES
+from tiffin.sql_definitions import definition
 
 DIMENSIONS = (
     "dm_users",
@@ -78,13 +83,27 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, messy_dir) -> Iterator[dict[str, Future[pa.Table]]]:
+    """The selected queries, run a few at a time: one alone leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, messy_dir).toArrow()
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DIMENSIONS)
-def test_dimension_matches_its_definition_and_has_unique_ids(spark, messy_dir, name):
-    rows = QUERIES[name](spark, messy_dir)
-    assert_as_defined(rows.drop("id"), name, messy_dir)
-    assert rows.select("id").dropna().distinct().count() == rows.count()
+def test_dimension_matches_its_definition_and_has_unique_ids(results, messy_dir, name):
+    rows = results[name].result()
+    assert_same(rows.drop_columns("id"), run_sql(definition(name), messy_dir))
+    assert len(rows["id"].drop_null().unique()) == len(rows)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, messy_dir, name):
-    assert_as_defined(QUERIES[name](spark, messy_dir), DEFINITIONS[name], messy_dir)
+def test_query_matches_its_definition(results, messy_dir, name):
+    assert_same(results[name].result(), run_sql(definition(DEFINITIONS[name]), messy_dir))

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.example import add_corrections, ten_orders
 from tests.support.exports import Exports, item
 from tests.support.frames import assert_as_defined, tuples
 from tiffin.plans.marts.tables import COURIER_LEDGER, DAILY_SETTLEMENTS
@@ -79,18 +76,6 @@ def test_both_marts_and_the_waiting_lines_end_up_as_after_one_load(replay, wareh
     assert_as_defined(payment_line_states(warehouse), "payment_line_states", messy_dir)
 
 
-def test_corrections_restate_large_marts_from_their_changes_alone(deliver, warehouse, tmp_path):
-    large, corrections = replace(warehouse, large_table_rows=0), add_corrections(ten_orders())
-    source_dir = corrections.write(tmp_path)
-    for source, rows in ten_orders().rows.items():
-        del corrections.rows[source][: len(rows)]
-    deliver(ten_orders(), keep_marts, large)
-    deliver(corrections, keep_marts, large)
-    assert_as_defined(rows_of(large, COURIER_LEDGER), "courier_ledger", source_dir)
-    assert_as_defined(rows_of(large, DAILY_SETTLEMENTS), "daily_settlements", source_dir)
-    assert_as_defined(payment_line_states(large), "payment_line_states", source_dir)
-
-
 def test_courier_ratings_follow_the_last_valid_listing(replay, warehouse, messy_dir):
     replay(ratings.keep_courier_ratings)
     assert_as_defined(rows_of(warehouse, ratings.COURIER_RATINGS), "courier_ratings", messy_dir)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 
@@ -24,6 +23,7 @@ from tiffin.plans.marts.tables import COURIER_LEDGER, COURIER_PAYOUTS, SETTLEMEN
 from tiffin.sources.folder import SourceFolder
 from tiffin.storage.load import Load
 from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming.warehouse import payment_line_states
 
 AS_OF = date(2023, 8, 31)
 ALL_TABLES = (*tables.DETAIL_TABLES, COURIER_LEDGER, SETTLEMENT_REPORT)
@@ -108,6 +108,7 @@ def test_corrections_after_a_stop_restate_everything_and_keep_all_ids(
 ):
     warehouse = any_warehouse
     load_warehouse(warehouse, SourceFolder(spark, example_dir), AS_OF)
+    loads.restate_daily_settlements(warehouse)
     before = warehouse.read_together(tables.STAR_TABLES)
 
     def commit_all_but_links(load, cursor=None, commit=Load.commit):
@@ -124,6 +125,9 @@ def test_corrections_after_a_stop_restate_everything_and_keep_all_ids(
     assert_as_defined(StoredDetail(warehouse).sales, "fct_product_sales", corrected_dir)
     ledger = warehouse.read(COURIER_LEDGER).rows().select(*COURIER_LEDGER.columns)
     assert_as_defined(ledger, "courier_ledger", corrected_dir)
+    days = loads.restate_daily_settlements(warehouse).rows().select(*SETTLEMENT_REPORT.columns)
+    assert_as_defined(days, "daily_settlements", corrected_dir)
+    assert_as_defined(payment_line_states(warehouse), "payment_line_states", corrected_dir)
     for table, earlier in before.items():
         ids = ("id", *table.key)
         assert set(tuples(earlier.rows(), *ids)) <= set(tuples(warehouse.read(table).rows(), *ids))
@@ -178,19 +182,23 @@ def test_a_settlement_refresh_leaves_days_before_its_window_alone(spark, correct
     ]
 
 
-def test_pay_day_finds_corrections_and_a_rerun_does_not_double_the_list(spark, warehouse, tmp_path):
+def test_pay_day_finds_the_corrections_that_came_after_it(spark, tmp_path):
     exports = ten_orders()
     exports.deliveries(item("o6", "d6", "c5", 4), at="2023-09-10 00:00:00")
-    source_dir = exports.write(tmp_path)
-    for _ in range(2):
-        run = queries.courier_payout_run(spark, source_dir, warehouse.root, date(2023, 9, 10))
+    run = queries.courier_payout_run(spark, exports.write(tmp_path), pay_day=date(2023, 9, 10))
     assert as_text(run) == [
         "c2 1 309.60 1 309.60 0.00",
         "c3 2 456.54 2 456.54 0.00",
         "c4 1 150.00 0 0.00 -150.00",
         "c5 0 0.00 1 150.00 150.00",
     ]
-    assert tuples(warehouse.read(COURIER_PAYOUTS).rows(), "sum(paid_sum)") == [(Decimal("916.14"),)]
+
+
+def test_paying_a_month_again_neither_doubles_it_nor_touches_another(loaded):
+    for pay_day in (date(2023, 8, 10), date(2023, 9, 10), date(2023, 9, 10)):
+        payouts.write_payout_list(loaded, StoredDetail(loaded), pay_day)
+    totals = loaded.read(COURIER_PAYOUTS).rows().groupBy("month_start").sum("paid_sum")
+    assert as_text(totals) == ["2023-07-01 445.00", "2023-08-01 916.14"]
 
 
 def test_migrated_sales_keep_their_ids_and_those_without_a_delivery_stay(
