@@ -159,7 +159,7 @@ def test_a_repeated_page_keeps_its_id_and_takes_the_new_headers(spark, run, tmp_
     first = run(exports, feed)
 
     # The last three bodies are failures made up for the test.
-    for body in ('[{"b":2.0,"a":1}]', "[1, 2]", "[]", '{"error": "x"}', "[1, 2", None):
+    for body in ('[{"b":2.0,"a":1e0}]', "[1, 2]", "[]", '{"error": "x"}', "[1, 2", None):
         exports.response(feed, body, at="2023-09-01 00:00:00")
     second = run(exports, feed)
     ids = ("first_page_id", "id")

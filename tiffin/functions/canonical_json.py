@@ -29,15 +29,21 @@ _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\t": "t", "\n": "n", "\f": "
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def canonical_json(text: str, parsed: str) -> Column:
+def is_unusual(text: str) -> Column:
+    """Whether JSON text has something that the JVM might not write in its canonical form."""
+    return F.col(text).rlike(_BEYOND_VARIANT)
+
+
+def canonical_json(text: str, parsed: str, any_unusual: bool = True) -> Column:
     """The canonical form of a JSON object or array, given its text and its ``variant`` column.
 
     Nearly all documents are written inside the JVM. Python receives a null for those, and the text
-    only of the rare ones that the JVM would get wrong.
+    only of unusual ones. A caller who knows that there are none can leave Python out altogether.
     """
-    needs_python = F.col(parsed).isNotNull() & F.col(text).rlike(_BEYOND_VARIANT)
-    in_python = F.arrow_udf(_canonical_batch, "string")
-    return F.coalesce(in_python(F.when(needs_python, F.col(text))), F.to_json(parsed))
+    if not any_unusual:
+        return F.to_json(parsed)
+    unusual_text = F.when(F.col(parsed).isNotNull() & is_unusual(text), F.col(text))
+    return F.coalesce(F.arrow_udf(_canonical_batch, "string")(unusual_text), F.to_json(parsed))
 
 
 def _canonical_batch(texts: pa.Array) -> pa.Array:

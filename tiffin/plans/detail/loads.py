@@ -145,8 +145,11 @@ def _outdated_sales(load: Load, parents: Parents) -> DataFrame | None:
     if (links_seen := seen.get(links.table.name, 0)) < links.number:
         outdated.append(sales.matching(links.changed_since(links_seen).select("order_ref")))
     if (products_seen := seen.get(products.table.name, 0)) < products.number:
-        relisted = products.matching(products.added_since(products_seen).select("product_id"))
-        outdated.append(sales.matching(relisted.selectExpr("id AS product_ref")))
+        # Most new listings are of new products. The fact is then not read for their sake.
+        listed = products.added_since(products_seen).select("product_id")
+        relisted = products.at(products_seen).matching(listed).selectExpr("id AS product_ref")
+        if not (relisted := load.materialize(relisted)).isEmpty():
+            outdated.append(sales.matching(relisted))
     if not outdated:
         return None
     lines = union_all(outdated)

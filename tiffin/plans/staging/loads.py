@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.concurrency import run_together
-from tiffin.functions.canonical_json import canonical_json
+from tiffin.functions.canonical_json import canonical_json, is_unusual
 from tiffin.functions.times import http_date, timestamp
 from tiffin.operators.json_rows import parse_json
 from tiffin.operators.merge import union_all
@@ -112,11 +112,14 @@ def replicate(load: Load, rows: DataFrame) -> int | None:
     return load.copy(with_reason(rows, load.table.rules), last_id=F.max("id"))["last_id"]
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
+def distinct_pages(pages: DataFrame, any_unusual: bool = True) -> DataFrame:
     """One row per distinct body, compared as a JSON value, with the headers of its last request."""
     parsed = parse_json(spread(pages), "response", "variant", into="body")
     canonical = parsed.withColumns(
-        {"response": canonical_json("response", "body"), "request_date": http_date("request_date")}
+        {
+            "response": canonical_json("response", "body", any_unusual),
+            "request_date": http_date("request_date"),
+        }
     )
     page = F.struct("request_id", "request_date", "item_count", "response")
     return (
@@ -167,13 +170,15 @@ def _stage_pages(load: Load, pages: DataFrame, cursor: Cursor) -> Cursor:
         with_reason(counted, _PAGE_RULES).drop("body"),
         last_id=F.max("id"),
         items=F.zeroifnull(F.sum("item_count")),
+        unusual=F.count_if(is_unusual("response")),
     )
     if reached["last_id"] is None:
         return cursor
     rejected = responses.where("reason IS NOT NULL").selectExpr(
         "id AS last_page_id", "request_id", "response", "reason"
     )
-    load.upsert(union_all([distinct_pages(responses.where("item_count > 0")), rejected]))
+    accepted = distinct_pages(responses.where("item_count > 0"), reached["unusual"] > 0)
+    load.upsert(union_all([accepted, rejected]))
     offset = cursor["last_loaded_offset"] + reached["items"]
     return _advanced(cursor, last_page_id=reached["last_id"], last_loaded_offset=offset)
 
