@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -93,6 +95,7 @@ def test_a_new_listing_takes_a_delivery_away_from_its_old_courier(deliver, any_w
 def test_order_windows_count_late_and_repeated_versions_exactly(replay, warehouse, messy_dir):
     replay(orders.keep_order_windows)
     assert_as_defined(rows_of(warehouse, orders.ORDER_WINDOWS), "order_windows", messy_dir)
+    assert "RocksDB" in Path(warehouse.root, "_streams/order_windows/offsets/0").read_text()
 
 
 def test_overdue_orders_do_not_depend_on_the_order_of_arrival(replay, warehouse, messy_dir):

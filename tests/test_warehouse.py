@@ -9,6 +9,7 @@ import pytest
 from tests.support.example import add_corrections, ten_orders
 from tests.support.exports import Exports, item, line
 from tests.support.frames import assert_as_defined, tuples
+from tiffin.catalog import REPORTS
 from tiffin.plans.detail import tables
 from tiffin.plans.detail.audit import control_totals
 from tiffin.plans.detail.inputs import SourceInput
@@ -103,6 +104,17 @@ def test_the_stored_detail_equals_the_derived_one(spark, loaded, example_dir, vi
     assert tuples(getattr(stored, view).drop("id")) == tuples(getattr(derived, view))
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_from_the_warehouse_equals_the_one_from_the_sources(
+    spark, loaded, example_dir, name
+):
+    report = REPORTS[name](StoredDetail(loaded))
+    if name in ("settlement_orders", "approx_delivery_time_quantiles", "linked_accounts"):
+        assert tuples(report) == tuples(REPORTS[name](DerivedDetail.of_folder(spark, example_dir)))
+    else:
+        assert_as_defined(report, name, example_dir)
+
+
 def test_corrections_after_a_stop_restate_everything_and_keep_all_ids(
     spark, any_warehouse, example_dir, corrected_dir, monkeypatch
 ):

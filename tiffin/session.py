@@ -1,12 +1,16 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in.
+
+The library works in any session that has adaptive execution on, as it is by default. The settings
+here only make jobs with many small steps start faster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that are fixed once the session has started.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,17 +23,6 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Settings that apply unless spark-submit or the cluster has chosen a value.
-_DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams never expire their state, so it has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,9 +31,17 @@ def build_session(
     builder = SparkSession.builder.appName("tiffin").config(
         map={**_STARTUP_SETTINGS, **(settings or {})}
     )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in _DEFAULT_SETTINGS.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, apply those of the settings that the session has no value of its own for."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

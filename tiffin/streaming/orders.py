@@ -1,7 +1,7 @@
 """Order activity and overdue orders, from Spark's own streaming state.
 
-The state never expires, so that results are exact however late a version comes. Run these jobs
-with the RocksDB state store, as ``tiffin.session.build_session`` arranges.
+The state never expires, so that results are exact however late a version comes. It is kept in
+RocksDB, unless the session names another state store.
 """
 
 from __future__ import annotations

@@ -8,11 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.session import with_defaults
 from tiffin.sources.schemas import Source
 from tiffin.storage.load import Load
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
+# State never expires here, so it cannot be left on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -78,4 +87,5 @@ def start_stream(
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    with with_defaults(rows.sparkSession, _STATE_ON_DISK):
+        return writer.trigger(**trigger).start()
