@@ -47,9 +47,9 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 24
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.25
-    noise_allowance: float = 1.5
+    max_char_distance: float = 0.2
+    max_word_distance: float = 0.2
+    noise_allowance: float = 2.0
     min_chars_to_judge: int = 100
     min_words_to_judge: int = 50
     min_reference_docs: int = 10
@@ -104,11 +104,10 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
     def is_far(unit: str, limit: float, least: int) -> Column:
-        length = F.col(f"n_{unit}s")
-        # The expected divergence of so many independent draws from the reference itself.
-        noise = F.try_divide(F.size(f"{unit}_counts") - 1, 8 * log(2) * length)
+        # The expected divergence of one independent draw per word from the reference itself.
+        noise = F.try_divide(F.size(f"{unit}_counts") - 1, 8 * log(2) * F.col("n_words"))
         beyond = F.col(f"{unit}_distance") > F.sqrt(limit**2 + rules.noise_allowance * noise)
-        return (length >= least) & F.coalesce(beyond, F.lit(False))
+        return (F.col(f"n_{unit}s") >= least) & F.coalesce(beyond, F.lit(False))
 
     rejected = (
         F.col("base_failed")
@@ -191,29 +190,36 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _references(profiles: DataFrame, least_docs: int) -> tuple[DataFrame, list[float] | None]:
     """Both distributions of each well-attested language, and the whole corpus's of characters."""
-    distinct = profiles.where("NOT base_failed").select("lang", "char_counts", "word_counts")
+    # Averaged as square roots, a class that only junk is full of stays near zero. Whole numbers
+    # give the same sum in whatever order tasks finish.
+    roots = "transform(char_counts, count -> bigint(1e6 * sqrt(count / n_chars)))"
     bins = materialize(
-        distinct.distinct()
-        .select("lang", F.posexplode(F.arrays_zip("char_counts", "word_counts")).alias("bin", "n"))
+        profiles.where("NOT base_failed")
+        .select("lang", "n_chars", "char_counts", "word_counts")
+        .distinct()
+        .withColumn("roots", F.expr(roots))
+        .select("lang", F.posexplode(F.arrays_zip("roots", "word_counts")).alias("bin", "n"))
         .groupBy("lang", "bin")
         .agg(
             F.count("*").alias("docs"),
-            F.sum("n.char_counts").alias("chars"),
+            F.sum("n.roots").alias("roots"),
             F.sum("n.word_counts").alias("words"),
         )
     )
 
-    def shares(count: str) -> Column:
-        filled = F.when(F.col(count).isNotNull(), F.struct("bin", count))
-        counts = F.sort_array(F.collect_list(filled))[count]
-        return F.transform(counts, lambda one: F.try_divide(one, F.sum(count)))
+    def shares(amount: Column) -> Column:
+        filled = F.when(amount.isNotNull(), F.struct("bin", amount.alias("amount")))
+        amounts = F.sort_array(F.collect_list(filled))["amount"]
+        total = F.aggregate(amounts, F.lit(0.0), _add)
+        return F.transform(amounts, lambda one: F.try_divide(one, total))
 
+    char_shares = shares(F.pow("roots", 2)).alias("char_shares")
     by_language = (
         bins.where(F.col("lang").isNotNull() & (F.col("docs") >= least_docs))
         .groupBy("lang")
-        .agg(shares("chars").alias("char_shares"), shares("words").alias("word_shares"))
+        .agg(char_shares, shares(F.col("words")).alias("word_shares"))
     )
-    overall = bins.groupBy("bin").agg(F.sum("chars").alias("chars")).agg(shares("chars"))
+    overall = bins.groupBy("bin").agg(F.sum("roots").alias("roots")).agg(char_shares)
     return materialize(by_language), overall.first()[0] or None
 
 
