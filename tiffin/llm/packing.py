@@ -27,6 +27,7 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import in_order
 from tiffin.storage.scratch import materialize
 
+_SHORT_PIECE = 32
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PACKED = (
     "split string, number long, n_tokens long, ids binary, "
@@ -41,7 +42,7 @@ class Packing:
     Attributes:
         capacity: the most ids in a sequence.
         pad_id: fills a sequence up to the capacity, unless its length is a power of two.
-        max_padding: the share of padding beyond which a group's documents are cut finer.
+        max_padding: the share of padding beyond which more of a group's documents are cut.
         group_ids: how many ids are balanced together, which bounds the memory of a task.
     """
 
@@ -108,7 +109,7 @@ def lay_out(lengths: Sequence[int], packing: Packing) -> list[list[Piece]]:
     """The pieces of each sequence, for one group of documents of these lengths.
 
     A long document first fills whole sequences. What is left of each document is balanced as one
-    item. Only if that needs too much padding are the longest items cut, and then ever shorter ones.
+    item. Only if that needs too much padding are some items cut, and then ever more of them.
     """
     capacity = packing.capacity
     whole = [
@@ -116,19 +117,45 @@ def lay_out(lengths: Sequence[int], packing: Packing) -> list[list[Piece]]:
         for document, length in enumerate(lengths)
         for start in range(0, length - capacity + 1, capacity)
     ]
-    left_over = sum(length % capacity for length in lengths)
-    most_windows = ceil(left_over / capacity * (1 + packing.max_padding))
-    longest = capacity
-    while True:
-        pieces = [
-            Piece(document, start, min(longest, length - start))
-            for document, length in enumerate(lengths)
-            for start in range(length - length % capacity, length, longest)
-        ]
+    rests = [
+        Piece(document, length - length % capacity, length % capacity)
+        for document, length in enumerate(lengths)
+        if length % capacity
+    ]
+    most_windows = ceil(sum(rest.length for rest in rests) / capacity * (1 + packing.max_padding))
+    for pieces in _ever_finer(rests):
         windows = fit([piece.length for piece in pieces], capacity, most_windows)
         if windows is not None:
-            return sorted(whole + [[pieces[item] for item in window] for window in windows])
-        longest //= 2
+            break
+    return sorted(whole + [[pieces[item] for item in window] for window in windows])
+
+
+def _ever_finer(rests: list[Piece]) -> Iterator[list[Piece]]:
+    """Differencing needs items of all sizes to even out the last gaps. A few documents give them."""
+    yield rests
+    for every in (16, 8, 4, 2, 1):
+        pieces = [
+            piece
+            for number, rest in enumerate(rests)
+            for piece in ([rest] if number % every else _tapered(rest))
+        ]
+        yield pieces
+    while True:
+        pieces = [half for piece in pieces for half in _halves(piece) if half.length]
+        yield pieces
+
+
+def _tapered(piece: Piece) -> Iterator[Piece]:
+    while piece.length > _SHORT_PIECE:
+        head, piece = _halves(piece)
+        yield head
+    yield piece
+
+
+def _halves(piece: Piece) -> tuple[Piece, Piece]:
+    document, start, length = piece
+    head = length - length // 2
+    return Piece(document, start, head), Piece(document, start + head, length - head)
 
 
 def _pack(
