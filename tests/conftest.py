@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.support.environment import configured, local_session, sample_dir
 from tests.support.exports import Exports
 from tests.support.odd_rows import add_odd_rows
+from tiffin.storage import partitioning
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -33,10 +34,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(params=[2_000_000, 0], ids=["rewritten", "changes-only"])
-def any_warehouse(spark: SparkSession, tmp_path: Path, request: pytest.FixtureRequest) -> Warehouse:
-    """A warehouse that treats its tables as small, then one that treats them all as large."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), large_table_rows=request.param)
+@pytest.fixture
+def narrow_ranges(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have even a handful of ids fall into several partitions."""
+    monkeypatch.setattr(partitioning, "_IDS_IN_FIRST_DOUBLING", 2)
+    monkeypatch.setattr(partitioning, "_RANGES_PER_DOUBLING", 2)
 
 
 @pytest.fixture

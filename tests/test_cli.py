@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shlex
+
 import pytest
 
 from tests.support.example import ten_orders
@@ -12,7 +14,7 @@ from tiffin import cli
 @pytest.fixture
 def tiffin(spark, capsys):
     def run(command: str) -> str:
-        cli.run(spark, cli.parser().parse_args(command.split()))
+        cli.run(spark, cli.parser().parse_args(shlex.split(command)))
         return capsys.readouterr().out
 
     return run
@@ -27,6 +29,8 @@ def test_load_inspect_and_pay(spark, tiffin, tmp_path):
     tiffin(f"load {warehouse} {sources} --as-of 2023-08-31")
     assert "unknown delivery" in tiffin(f"status {warehouse}")
     assert "390.08" in tiffin(f"show courier_ledger {warehouse}")
+    assert "445.00" in tiffin(f"sql {warehouse} 'TABLE cdm.dm_courier_ledger_per_order'")
+    tiffin(f"release {warehouse}")
     assert "-54.92" in tiffin(f"report ledger_variance {warehouse}")
     assert "o7" in tiffin(f"show fct_product_sales {warehouse} --rows waiting")
     assert tiffin(f"obsolete {warehouse} --keep 1").count("stg_bonus_events") == 1

@@ -13,6 +13,8 @@ from tests.support.frames import frame, tuples
 from tiffin.functions import json_values
 from tiffin.functions.canonical_json import canonical_json
 from tiffin.operators.json_rows import object_of, parse_json, read_fields
+from tiffin.sources.records import courier_items
+from tiffin.sources.schemas import COURIER_PAGES
 
 READINGS = {
     json_values.read_text: {
@@ -37,7 +39,8 @@ READINGS = {
         "2.67499999999999999999": Decimal("2.67"),
         "1.5e2": Decimal(150),
         '"15E-3"': Decimal("0.02"),
-        "1e-30": Decimal(0),
+        **dict.fromkeys(("1e-30", '"7e-99999999999"', '"0e99999"'), Decimal(0)),
+        '"1e99999999999"': None,
         "999999999999.994": Decimal("999999999999.99"),
         **dict.fromkeys(("999999999999.995", "1e400", '"1,5"', '".5"', '"NaN"', '"1 "', "true")),
     },
@@ -58,6 +61,15 @@ def test_reader_takes_only_what_is_written_in_its_form(reader):
     assert dict(tuples(read_fields(parsed, "raw", {"value": reader}), "written", "value")) == cases
 
 
+def test_a_number_in_a_text_field_reads_as_it_was_written():
+    ids = ["1.50", '"1.5"', "7.0", "7", "1e2", "-0", "1" * 50]
+    bodies = [f'[{{"_id" : {written} , "name": "a"}}]' for written in ids]
+    bodies += [r'[{"name": "\"_id\": 2.50}", "\u005Fi\u0064":3.0}]', '[{"_id": 1.}]']
+    pages = frame(COURIER_PAGES.schema, [(n, "", None, body) for n, body in enumerate(bodies)])
+    read = [row[1:] for row in tuples(courier_items(pages), "page_id", "_id", "name")]
+    assert read == [*((written.strip('"'), "a") for written in ids), ("3.0", '"_id": 2.50}')]
+
+
 def test_only_exactly_one_strict_value_is_parsed():
     well_formed = ["[1]", " [1]\n", "{}", '"a"']
     malformed = ["", "[1", "[1]]", "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]", "[01]", "{a: 1}"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame, tuples
 from tiffin.operators import rules
 from tiffin.operators.components import connected_components
-from tiffin.operators.joins import lookup, probably_among
+from tiffin.operators.joins import lookup
 from tiffin.operators.keys import dense_ids
 from tiffin.operators.merge import latest, merge
 from tiffin.operators.ordered import as_of_join, in_order, with_position
@@ -50,14 +50,13 @@ def test_merge_names_what_happens_to_each_composite_key():
             *[("touched", 0, 6, "old", "second")] * 2,
         ],
     )
-    replacing = frame("key string, part int", [("gone", 0), ("gone", 0), ("same", 0), ("never", 0)])
     merged = merge(
         stored,
-        batch,
+        latest(batch, ["key", "part"], ["version"]),
         ["key", "part"],
         version=["version"],
         write_once=["origin"],
-        replacing=replacing,
+        replacing=F.col("key").isin("gone", "same", "never"),
     )
     assert tuples(merged) == [
         ("absent", 0, 5, "old", "first", "kept"),
@@ -83,13 +82,6 @@ def test_lookup_matches_keys_of_different_widths():
     assert tuples(lookup(narrow, wide, "key")) == [(2,)]
 
 
-def test_probably_among_loses_no_match_and_drops_nearly_all_else(spark):
-    keys = frame("id int", [(n,) for n in range(0, 100_000, 100)])
-    passed = {row[0] for row in tuples(probably_among(spark.range(100_000), keys))}
-    assert passed >= set(range(0, 100_000, 100))
-    assert len(passed) < 1_010
-
-
 def test_running_aggregates_carry_over_between_slices():
     random = Random(2)
     data = [(skewed_key(random), n, random.choice([None, *range(-9, 9)])) for n in range(400)]

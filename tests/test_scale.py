@@ -14,7 +14,6 @@ from tiffin.operators.merge import latest
 from tiffin.plans.detail.views import DerivedDetail
 from tiffin.plans.marts.ledger import earnings_by_line
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
 
 NUMBERS = Table("test", "numbers", {"number": "bigint", "seq": "int"}, key=("number",))
 
@@ -54,27 +53,6 @@ def test_a_common_key_is_split_even_between_two_aggregates_on_it(spark, as_on_a_
         assert "skew=true" in executed_plan(counted, capsys)
 
 
-def test_a_large_table_has_only_its_changes_written(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), large_table_rows=100)
-    warehouse.upsert(NUMBERS, spark.range(1000).selectExpr("id AS number", "0 AS seq"))
-    table = warehouse.upsert(NUMBERS, frame("number int, seq int", [(1, 0), (2, 1), (1000, 1)]))
-    assert list(table.commit.parts.values()) == [1000, 2]
-
-
-def test_a_long_waiting_list_is_neither_rewritten_nor_retried_twice(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), large_table_rows=5)
-    held = ("id AS number", "0 AS seq", "string(NULL) AS reason", "'turn' AS waiting_for")
-    first = warehouse.upsert(NUMBERS, spark.range(10).selectExpr(*held))
-    for below, expected in ((2, [(0,), (1,)]), (3, [(2,)])):
-        with warehouse.load(NUMBERS) as load:
-            taken = load.take_waiting(lambda rows, below=below: rows.where(f"number < {below}"))
-            assert tuples(taken, "number") == expected
-            load.upsert(taken.drop("waiting_for"))
-            table = load.commit()
-    assert tuples(table.waiting(), "number") == [(number,) for number in range(3, 10)]
-    assert table.commit.waiting == first.commit.waiting
-
-
 def test_tasks_that_fail_halfway_leave_no_trace_in_rows_ids_or_counts(spark, warehouse):
     def fail_on_first_attempt(batches):
         yield from batches
@@ -83,5 +61,5 @@ def test_tasks_that_fail_halfway_leave_no_trace_in_rows_ids_or_counts(spark, war
 
     rows = spark.range(0, 60_000, 1, 4).selectExpr("id AS number", "0 AS seq")
     table = warehouse.upsert(NUMBERS, rows.mapInArrow(fail_on_first_attempt, rows.schema))
-    assert list(table.commit.parts.values()) == [60_000]
+    assert table.marker.last_id == 60_000
     assert tuples(table.rows(), "count(*)", "count(DISTINCT id)") == [(60_000, 60_000)]

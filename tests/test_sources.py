@@ -14,8 +14,10 @@ from tests.support.exports import Exports, item
 from tests.support.frames import frame, tuples
 from tiffin.plans.staging.loads import stage
 from tiffin.sources import queries, schemas
+from tiffin.sources.batches import VersionCursor, time_batches
 from tiffin.sources.documents import DocumentStore, read_export
 from tiffin.sources.feed_client import HttpFeed, Response
+from tiffin.sources.folder import SourceFolder
 from tiffin.sources.live import LiveSources
 from tiffin.sources.paged_feed import copy_feed, feed_copy, read_feed
 from tiffin.sources.relational import Database
@@ -128,6 +130,7 @@ def test_a_document_written_in_the_instant_of_the_last_read_is_staged(spark, war
         staged = stage(warehouse, live, schemas.USER_DOCS)
     written = instant.replace(tzinfo=None)
     assert tuples(staged.rows(), "object_id", "update_ts") == [("a", written), ("b", written)]
+    assert stage(warehouse, live, schemas.USER_DOCS).number == staged.number == 2
 
 
 def test_a_live_feed_is_staged_from_its_saved_offset(spark, warehouse):
@@ -151,6 +154,21 @@ def test_an_export_is_read_in_utc_and_its_corrupt_lines_are_set_aside(spark, tmp
     assert set_aside == sorted((text, True) for text in corrupt)
 
 
+def test_resuming_from_any_batch_gives_each_later_version_once(spark, tmp_path):
+    exports = Exports()
+    for key, day in zip("cabbaca", (1, 1, 1, 1, 2, 1, 2), strict=True):
+        exports.order(key, "u", "r", at=f"2023-08-0{day} 12:00:00")
+    folder = exports.write(tmp_path)
+    marks = queries.batch_high_water_mark(spark, folder, size=2)
+    cursors = tuples(marks, "last_loaded_ts", "last_object_id", "last_loaded_id")
+
+    documents, in_order = SourceFolder(spark, folder).read(schemas.ORDER_DOCS), [1, 2, 3, 0, 5, 4, 6]
+    assert [seq for *_, seq in cursors] == [2, 0, 4, 6]
+    for batches_done, cursor in enumerate(cursors, start=1):
+        rest = time_batches(documents, 100, VersionCursor(*cursor))
+        assert [seq for _, seq in tuples(rest, "batch_position", "seq")] == in_order[2 * batches_done :]
+
+
 def test_batch_plans_cover_everything_once_and_name_each_cursor(spark, tmp_path):
     exports = Exports()
     exports.rows[schemas.BONUS_OUTBOX] = [(n, datetime.min, "", None) for n in (0, 4, 5, 9, 30)]

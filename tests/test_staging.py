@@ -122,11 +122,13 @@ def test_rows_resume_after_the_last_id_and_a_reset_cursor_changes_nothing(run, w
 
     exports.add(source, "a")
     table = run(exports, source)
-    assert tuples(table.rejected_since(), "id", "reason") == [(1, "no readable order_user_id")]
+    assert tuples(table.rejected(), "id", "reason") == [(1, "no readable order_user_id")]
     assert tuples(table.rows(), "id", "load_no") == [(0, 1), (2, 2)]
 
     warehouse.reset_cursor(table.table)
-    assert tuples(run(exports, source).rows()) == tuples(table.rows())
+    again = run(exports, source)
+    assert tuples(again.rows()) == tuples(table.rows())
+    assert tuples(again.rejected()) == tuples(table.rejected())
 
 
 def test_documents_that_tie_across_a_limit_or_arrive_late_are_not_lost(run):
@@ -165,7 +167,7 @@ def test_a_repeated_page_keeps_its_id_and_takes_the_new_headers(spark, run, tmp_
     ids = ("first_page_id", "id")
     assert tuples(second.rows(), *ids)[:2] == tuples(first.rows(), *ids)
     assert second.cursor == {"last_loaded_offset": 5, "last_page_id": 7}
-    assert tuples(second.rejected_since(), "last_page_id", "reason") == [
+    assert tuples(second.rejected(), "last_page_id", "reason") == [
         (5, "response is not an array"),
         (6, "response is malformed"),
         (7, "no response body"),

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from random import Random
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.frames import frame, tuples
 from tiffin.operators.rules import ConstraintViolation, not_negative
-from tiffin.storage import load as load_module
 from tiffin.storage.key_map import extend_key_map, key_map
+from tiffin.storage.partitioning import IdRanges, Months, Scope
 from tiffin.storage.scratch import scratch_path
-from tiffin.storage.snapshot import ConcurrentLoad
+from tiffin.storage.snapshot import WAITING, ConcurrentLoad
 from tiffin.storage.table import Table
 
 PRICES = Table(
@@ -24,6 +26,7 @@ PRICES = Table(
     key=("product",),
     version=("seq",),
     checks=not_negative("price"),
+    arrival="seq",
 )
 SALES = Table(
     "test",
@@ -43,18 +46,17 @@ def stored(warehouse, *columns: str):
     return tuples(warehouse.read(PRICES).rows(), *columns or PRICES.columns)
 
 
-def test_many_batches_equal_a_dictionary_and_never_change_an_id(any_warehouse, monkeypatch):
-    monkeypatch.setattr(load_module, "_MAX_CHANGE_PARTS", 2)
+def test_many_batches_equal_a_dictionary_and_never_change_an_id(warehouse, narrow_ranges):
     random = Random(1)
     expected = {f"p{n}": (0, 5) for n in range(200)}
-    any_warehouse.upsert(PRICES, prices(*((key, *value) for key, value in expected.items())))
-    ids = dict(stored(any_warehouse, "product", "id"))
+    warehouse.upsert(PRICES, prices(*((key, *value) for key, value in expected.items())))
+    ids = dict(stored(warehouse, "product", "id"))
 
     for number in range(1, 8):
         keys = [f"p{n}" for n in random.sample(range(190, 210), 8)]
         batch = [(key, number, random.randrange(12)) for key in keys[:6]]
-        replacing = frame("product string", [(key,) for key in keys[5:]])
-        any_warehouse.upsert(PRICES, prices(*batch), replacing)
+        replacing = Scope(warehouse.read(PRICES).partitions(), F.col("product").isin(keys[5:]))
+        warehouse.upsert(PRICES, prices(*batch), replacing)
         for key, price, seq in batch:
             if key not in expected or seq >= expected[key][1]:
                 expected[key] = (price, seq)
@@ -62,43 +64,62 @@ def test_many_batches_equal_a_dictionary_and_never_change_an_id(any_warehouse, m
             expected.pop(key, None)
             ids.pop(key, None)
 
-        rows = stored(any_warehouse, "product", "price", "seq", "id")
+        rows = stored(warehouse, "product", "price", "seq", "id")
         assert [row[:3] for row in rows] == sorted((key, *value) for key, value in expected.items())
         assert all(ids.setdefault(row[0], row[3]) == row[3] for row in rows)
         assert len(set(ids.values())) == len(ids)
 
 
-def test_only_real_changes_are_passed_downstream(any_warehouse):
-    any_warehouse.upsert(PRICES, prices(("a", 1, 1), ("b", 1, 1), ("c", 1, 1)))
-    table = any_warehouse.upsert(PRICES, prices(("a", 1, 1), ("b", 2, 2), ("d", 1, 1)))
+def test_only_real_changes_are_passed_downstream(warehouse):
+    warehouse.upsert(PRICES, prices(("a", 1, 1), ("b", 1, 1), ("c", 1, 1)))
+    table = warehouse.upsert(PRICES, prices(("a", 1, 1), ("b", 2, 2), ("d", 1, 1)))
     assert tuples(table.changed_since(1), "product") == [("b",), ("d",)]
-    assert tuples(table.added_since(1), "product") == [("d",)]
 
 
-def test_rejected_and_waiting_rows_never_displace_a_stored_one(any_warehouse):
+def test_the_last_id_grows_by_the_rows_inserted(spark, warehouse, as_on_a_cluster):
+    for count in (64, 100, 100):
+        rows = spark.range(0, count, 1, 16).selectExpr("string(id) AS product", "1 price", "1 seq")
+        assert warehouse.upsert(PRICES, rows).marker.last_id == count
+    assert stored(warehouse, "id") == [(number,) for number in range(1, 101)]
+
+
+def test_a_row_that_changes_its_month_leaves_the_old_one(warehouse):
+    columns = {"key": "string", "day": "date"}
+    table = Table("test", "days", columns, key=("key",), partitioning=Months("day"))
+    days = [("a", date(2024, 1, 5)), ("b", date(2024, 2, 5)), ("c", date(2024, 3, 5))]
+    first = warehouse.upsert(table, frame("key string, day date", days))
+    second = warehouse.upsert(table, frame("key string, day date", [("a", date(2024, 2, 6))]))
+    assert second.partitions(changed_since=1) == {202401, 202402}
+    assert tuples(second.rows([202401, 202402]), "key", "day(day)") == [("a", 6), ("b", 5)]
+    assert tuples(second.rows(), "key", "id") == tuples(first.rows(), "key", "id")
+    assert second.rows([202403]).inputFiles() == first.rows([202403]).inputFiles()
+
+
+def test_rejected_and_waiting_rows_never_displace_a_stored_one(warehouse):
     ddl = "product string, price int, seq int, reason string, waiting_for string"
     first = [("a", 1, 1, None, None), ("a", -1, 2, "bad", None), ("a", 3, 3, None, "menu")]
-    table = any_warehouse.upsert(PRICES, frame(ddl, first))
+    table = warehouse.upsert(PRICES, frame(ddl, first))
     assert tuples(table.waiting(), "seq", "waiting_for") == [(3, "menu")]
 
     second = [(None, 4, 4, "worse", "menu"), (None, 5, 5, "worse", None), ("a", 6, 6, "bad", None)]
-    table = any_warehouse.upsert(PRICES, frame(ddl, second))
-    assert stored(any_warehouse) == [("a", 1, 1)]
-    assert tuples(table.rejected_since(), "load_no", "seq") == [(1, 2), (2, 4), (2, 5), (2, 6)]
+    for batch in (second, first, second):
+        table = warehouse.upsert(PRICES, frame(ddl, batch))
+    assert stored(warehouse) == [("a", 1, 1)]
+    assert tuples(table.rejected(), "load_no", "seq") == [(1, 2), (2, 4), (2, 5), (2, 6)]
     assert tuples(table.waiting(), "seq") == [(3,)]
 
-    with any_warehouse.load(PRICES) as load:
-        load.upsert(load.take_waiting(lambda rows: rows).drop("waiting_for"))
+    with warehouse.load(PRICES) as load:
+        load.upsert(load.take(WAITING).drop("waiting_for"))
         waiting = load.commit().waiting()
-    assert stored(any_warehouse) == [("a", 3, 3)]
-    assert waiting is None or waiting.isEmpty()
+    assert stored(warehouse) == [("a", 3, 3)]
+    assert waiting is None
 
 
-def test_a_copy_overwrites_stored_rows(any_warehouse):
-    replica = replace(PRICES, version=(), has_surrogate=False)
+def test_without_a_version_the_batch_always_wins(warehouse):
+    replica = replace(PRICES, version=(), has_surrogate=False, partitioning=IdRanges("seq"))
     for batch in ([("a", 1, 5), ("b", 1, 5)], [("b", 2, 0), ("c", 2, 0)]):
-        with any_warehouse.load(replica) as load:
-            load.copy(prices(*batch))
+        with warehouse.load(replica) as load:
+            load.upsert(prices(*batch))
             table = load.commit()
     assert tuples(table.rows(), "product", "price") == [("a", 1), ("b", 2), ("c", 2)]
 
@@ -163,14 +184,14 @@ def test_only_nullable_columns_can_be_added(warehouse):
     assert tuples(table.rows(), "product", "note") == [("a", None)]
 
 
-def test_folders_are_obsolete_only_once_no_kept_load_or_cursor_needs_them(warehouse):
+def test_folders_are_obsolete_only_once_no_kept_or_running_load_needs_them(warehouse):
     loads = [warehouse.upsert(PRICES, prices(("a", seq, seq))) for seq in range(3)]
-    folders = [f"{load.folder}/{part}" for load in loads for part in load.commit.parts]
+    folders = [path for load in loads for path in load.paths("stored")]
     assert warehouse.obsolete_folders([PRICES, SALES], keep=5) == []
-    assert warehouse.obsolete_folders([PRICES, SALES], keep=1) == sorted(folders[:2])
-    with warehouse.load(SALES) as load:
-        load.commit({PRICES.name: 2})
-    assert warehouse.obsolete_folders([PRICES, SALES], keep=1) == folders[:1]
+    assert warehouse.obsolete_folders([PRICES, SALES], keep=2) == folders[:1]
+    with warehouse.load(PRICES) as running:
+        running.upsert(prices(("a", 9, 9)))
+        assert warehouse.obsolete_folders([PRICES, SALES], keep=1) == folders[:2]
 
 
 def test_repeating_a_load_of_a_key_map_changes_nothing(warehouse):

@@ -7,9 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support.example import ten_orders
 from tests.support.exports import Exports, item
 from tests.support.frames import assert_as_defined, tuples
-from tiffin.plans.marts.tables import COURIER_LEDGER, DAILY_SETTLEMENTS
+from tiffin.catalog import STREAMS
+from tiffin.plans.detail.tables import FCT_PRODUCT_SALES
+from tiffin.plans.marts.tables import COURIER_LEDGER, COURIER_LEDGER_PER_ORDER, DAILY_SETTLEMENTS
 from tiffin.plans.staging.tables import STG_BONUS_EVENTS
 from tiffin.sources.schemas import BONUS_OUTBOX
 from tiffin.storage.load import Load
@@ -63,7 +66,7 @@ def test_each_event_is_stored_or_quarantined_exactly_once(
     assert_as_defined(rows_of(warehouse, STG_BONUS_EVENTS), "stg_bonus_events", messy_dir)
     assert_as_defined(replicas.staged_events_by_day(warehouse), "staged_events_by_day", messy_dir)
     empty = [(row[0],) for row in messy_exports.rows[BONUS_OUTBOX] if row[-1] is None]
-    assert tuples(warehouse.read(STG_BONUS_EVENTS).rejected_since(), "id") == empty
+    assert tuples(warehouse.read(STG_BONUS_EVENTS).rejected(), "id") == empty
 
 
 def test_an_older_order_version_never_overwrites_a_newer_one(replay, warehouse, messy_dir):
@@ -71,36 +74,49 @@ def test_an_older_order_version_never_overwrites_a_newer_one(replay, warehouse,
     assert_as_defined(rows_of(warehouse, replicas.CURRENT_ORDERS), "current_orders", messy_dir)
 
 
-def test_both_marts_and_the_waiting_lines_end_up_as_after_one_load(replay, warehouse, messy_dir):
+def test_all_marts_and_the_waiting_lines_end_up_as_after_one_load(replay, warehouse, messy_dir):
     replay(keep_marts)
-    assert_as_defined(rows_of(warehouse, COURIER_LEDGER), "courier_ledger", messy_dir)
-    assert_as_defined(rows_of(warehouse, DAILY_SETTLEMENTS), "daily_settlements", messy_dir)
+    for mart in (COURIER_LEDGER, COURIER_LEDGER_PER_ORDER, DAILY_SETTLEMENTS):
+        assert_as_defined(rows_of(warehouse, mart), mart.name, messy_dir)
     assert_as_defined(payment_line_states(warehouse), "payment_line_states", messy_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "amount", "expected"),
+    [
+        ("sales", FCT_PRODUCT_SALES, "total_sum", "12002.00"),
+        ("courier-ledger", COURIER_LEDGER, "courier_reward_sum", "1200.21"),
+        ("daily-settlements", DAILY_SETTLEMENTS, "restaurant_reward_sum", "8401.51"),
+    ],
+)
+def test_each_narrower_stream_keeps_its_own_table(deliver, warehouse, name, table, amount, expected):
+    deliver(ten_orders(), STREAMS[name], warehouse)
+    assert tuples(rows_of(warehouse, table), f"string(sum({amount}))") == [(expected,)]
+
+
 def test_courier_ratings_follow_the_last_valid_listing(replay, warehouse, messy_dir):
     replay(ratings.keep_courier_ratings)
     assert_as_defined(rows_of(warehouse, ratings.COURIER_RATINGS), "courier_ratings", messy_dir)
 
 
-def test_a_new_listing_takes_a_delivery_away_from_its_old_courier(deliver, any_warehouse):
+def test_a_new_listing_takes_a_delivery_away_from_its_old_courier(deliver, warehouse):
     exports = Exports()
     for listing in (item("o", "d", "old", 5, 10), item("o", "d", "new", 3, 1)):
         exports.deliveries(listing)
-        deliver(exports, ratings.keep_courier_ratings, any_warehouse)
-    figures = rows_of(any_warehouse, ratings.COURIER_RATINGS).drop("month_start")
+        deliver(exports, ratings.keep_courier_ratings, warehouse)
+    figures = rows_of(warehouse, ratings.COURIER_RATINGS).drop("month_start")
     assert tuples(figures) == [("new", 1, 3.0, 1, 5)]
 
 
 def test_order_windows_count_late_and_repeated_versions_exactly(replay, warehouse, messy_dir):
     replay(orders.keep_order_windows)
     assert_as_defined(rows_of(warehouse, orders.ORDER_WINDOWS), "order_windows", messy_dir)
-    assert "RocksDB" in Path(warehouse.root, "_streams/order_windows/offsets/0").read_text()
 
 
 def test_overdue_orders_do_not_depend_on_the_order_of_arrival(replay, warehouse, messy_dir):
     replay(orders.watch_overdue_orders)
     assert_as_defined(orders.overdue_orders(warehouse), "overdue_orders", messy_dir)
+    assert "RocksDB" in Path(warehouse.root, "_streams/watched_orders/offsets/0").read_text()
 
 
 def test_a_silent_order_is_flagged_by_the_clock_and_cleared_by_a_late_version(deliver, warehouse):

@@ -9,7 +9,7 @@ import pytest
 from tests.support.example import add_corrections, ten_orders
 from tests.support.exports import Exports, item, line
 from tests.support.frames import assert_as_defined, tuples
-from tiffin.catalog import REPORTS
+from tiffin.catalog import QUERIES, REPORTS
 from tiffin.plans.detail import tables
 from tiffin.plans.detail.audit import control_totals
 from tiffin.plans.detail.inputs import SourceInput
@@ -93,6 +93,21 @@ def test_restaurants_are_settled_by_the_day_of_the_order(loaded):
     ]
 
 
+def test_the_top_settlements_say_how_many_are_cut(spark, example_dir):
+    assert as_text(queries.settlement_top_n(spark, example_dir, AS_OF, limit=3)) == [
+        "1 r1 2023-07-31 2 1775.75 2",
+        "2 r1 2023-08-02 1 1937.88 2",
+        "3 r1 2023-08-03 1 187.88 2",
+    ]
+
+
+def test_a_product_is_frequent_from_a_thousandth_of_its_month(spark, tmp_path):
+    exports = Exports()
+    exports.payment("o", *[line("common")] * 2996, *[line("enough")] * 3, line("rare"))
+    frequent = QUERIES["approx_frequent_products"](spark, exports.write(tmp_path))
+    assert as_text(frequent) == ["2023-08-01 common 2996 3000", "2023-08-01 enough 3 3000"]
+
+
 def test_a_second_run_commits_nothing(spark, loaded, example_dir):
     load_warehouse(loaded, SourceFolder(spark, example_dir), AS_OF)
     assert {loaded.read(table).number for table in ALL_TABLES} == {1}
@@ -116,9 +131,8 @@ def test_a_report_from_the_warehouse_equals_the_one_from_the_sources(
 
 
 def test_corrections_after_a_stop_restate_everything_and_keep_all_ids(
-    spark, any_warehouse, example_dir, corrected_dir, monkeypatch
+    spark, warehouse, narrow_ranges, example_dir, corrected_dir, monkeypatch
 ):
-    warehouse = any_warehouse
     load_warehouse(warehouse, SourceFolder(spark, example_dir), AS_OF)
     loads.restate_daily_settlements(warehouse)
     before = warehouse.read_together(tables.STAR_TABLES)
@@ -146,7 +160,7 @@ def test_corrections_after_a_stop_restate_everything_and_keep_all_ids(
 
     report = warehouse.read(SETTLEMENT_REPORT)
     day = ("restaurant_id", "day(settlement_date)")
-    assert tuples(report.rejected_since(), *day, "reason") == [
+    assert tuples(report.rejected(), *day, "reason") == [
         ("r1", 2, "restaurant_reward_sum is negative")
     ]
     assert tuples(report.rows(), *day) == [("r1", 3), ("r1", 31), ("r2", 1), ("r2", 2), ("r2", 10)]
@@ -250,7 +264,7 @@ def test_a_strict_load_stops_at_a_bad_batch_until_it_is_put_right(spark, warehou
     table = warehouse.read(tables.DM_DELIVERIES)
     assert tuples(table.rows(), "delivery_id") == [("first",)]
     assert table.cursor["last_committed_batch"] == str(datetime(2023, 8, 1, 12))
-    assert tuples(table.rejected_since(), "delivery_id") == [("doubtful",)]
+    assert tuples(table.rejected(), "delivery_id") == [("doubtful",)]
 
     assert load(rate=1) == ["committed"] * 3
     assert warehouse.read(tables.DM_DELIVERIES).rows().count() == 4

@@ -31,6 +31,7 @@ TABLES = {
         replicas.CURRENT_ORDERS,
         ratings.RATED_DELIVERIES,
         ratings.COURIER_RATINGS,
+        orders.ORDER_UPDATES,
         orders.ORDER_WINDOWS,
         orders.WATCHED_ORDERS,
     )

@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.catalog import QUERIES, REPORTS, STREAMS, TABLES
 from tiffin.plans import health, jobs
 from tiffin.plans.detail.migration import add_delivery_keys
+from tiffin.plans.detail.release import release_quarantine
 from tiffin.plans.detail.views import StoredDetail
-from tiffin.plans.marts.payouts import write_payout_list
+from tiffin.plans.marts.loads import restate_both_ledgers
+from tiffin.plans.marts.payouts import adjustments, earnings_due, write_payout_list
+from tiffin.plans.named_tables import NAMED_TABLES
 from tiffin.plans.staging.loads import Extractor, load_staging
 from tiffin.session import build_session
 from tiffin.sources.folder import SourceFolder
 from tiffin.sources.live import LiveSources
 from tiffin.sources.schemas import ALL_SOURCES
 from tiffin.storage.scratch import clear_scratch
+from tiffin.storage.sql_names import SqlNames
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import Landing
 
@@ -93,6 +97,10 @@ def parser() -> argparse.ArgumentParser:
     option = add("report", _report, stored, with_rows)
     option("name", choices=REPORTS, metavar="REPORT", help="one of: %(choices)s")
 
+    option = add("sql", _sql, stored, with_rows)
+    option("statement", nargs="?", help="for example: SELECT * FROM cdm.dm_courier_ledger")
+    option("--prefix", help="put before the names of the layers; default: the last one used")
+
     option = add("query", _query, with_rows)
     option("name", choices=QUERIES, metavar="QUERY", help="one of: %(choices)s")
     option("--sources", required=True, help="a folder of source exports")
@@ -105,6 +113,7 @@ def parser() -> argparse.ArgumentParser:
 
     add("status", _status, stored, with_rows)
     add("reset", _reset, of_table, stored)
+    add("release", _release, stored)
     add("migrate", _migrate, stored)
     return top
 
@@ -131,9 +140,26 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _pay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Store the courier payout list for the month before the pay day."""
+    """Store the previous month's courier payouts, once, and give the adjustments due since."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    detail = StoredDetail(warehouse)
+    paid = write_payout_list(warehouse, detail, options.pay_day)
+    return adjustments(paid, earnings_due(detail, options.pay_day))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Publish the tables as stg.*, dds.* and cdm.*, and run a SQL statement on them."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    prefix = SqlNames(spark, warehouse.root).prefix if options.prefix is None else options.prefix
+    warehouse.publish_names(NAMED_TABLES, prefix or "")
+    return spark.sql(options.statement) if options.statement else None
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mend decimal commas and omitted amounts in the quarantine, and restate both ledgers."""
     warehouse = Warehouse.open(spark, options.warehouse)
-    return write_payout_list(warehouse, StoredDetail(warehouse), options.pay_day)
+    release_quarantine(warehouse)
+    restate_both_ledgers(warehouse)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -149,7 +175,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Give a table's rows, its quarantine, or the input that waits to enter it."""
     table = Warehouse.open(spark, options.warehouse).read(TABLES[options.table])
-    kinds = {"stored": table.rows, "rejected": table.rejected_since, "waiting": table.waiting}
+    kinds = {"stored": table.rows, "rejected": table.rejected, "waiting": table.waiting}
     return kinds[options.rows]()
 
 

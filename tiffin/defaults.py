@@ -6,7 +6,7 @@ on any day. Scheduled jobs do not use them: they are told the day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from tiffin.functions.tariff import PAY_DAY_OF_MONTH
 
@@ -16,3 +16,6 @@ CLOSING_DAY = date(2024, 3, 31)
 MONTH_START = CLOSING_DAY.replace(day=1)
 YEAR_START = MONTH_START.replace(month=1)
 PAY_DAY = CLOSING_DAY.replace(day=PAY_DAY_OF_MONTH)
+
+# A pay day, the day after it, and the next pay day.
+RUN_DAYS = (PAY_DAY, PAY_DAY + timedelta(days=1), CLOSING_DAY + timedelta(days=PAY_DAY_OF_MONTH))

@@ -7,7 +7,7 @@ integer 4 and ``" 5"`` as 5.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ Reader = Callable[[str], Column]
 
 # What a string must hold, in full, to count as an integer, a number or a time.
 _INTEGER = r"-?(0|[1-9]\d*)"
-_NUMBER = _INTEGER + r"(\.\d+)?([eE][+-]?0*\d{1,4})?"
+NUMBER = _INTEGER + r"(\.\d+)?([eE][+-]?\d+)?"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
 
 # How the names of Spark's types begin, for all JSON types but numbers.
@@ -54,7 +54,11 @@ def read_money(value: str) -> Column:
     """A number, quoted or not, rounded half away from zero to cents. It must fit the money type."""
     # Of all JSON texts only a number's can be cast, and that is quicker than casting the variant.
     unquoted = f"try_cast(to_json({value}) AS {MONEY})"
-    return F.expr(f"coalesce({unquoted}, {_from_string(value, _NUMBER, MONEY)})")
+    # Its rough size comes first, because an extreme exponent would take ages to round exactly.
+    size = f"abs({_from_string(value, NUMBER, 'double')})"
+    exact = _from_string(value, NUMBER, MONEY)
+    quoted = f"CASE WHEN {size} < 1e-3 THEN 0 WHEN {size} < 1e13 THEN {exact} END"
+    return F.expr(f"coalesce({unquoted}, {quoted})")
 
 
 def read_time(value: str) -> Column:
@@ -62,6 +66,11 @@ def read_time(value: str) -> Column:
     return F.expr(_from_string(value, _TIME, "timestamp_ntz"))
 
 
+def spelling_matters(readers: Mapping[str, Reader]) -> list[str]:
+    """The keys whose readers must see a number as it was written, and not just its value."""
+    return [key for key, read in readers.items() if read in (read_text, read_integer)]
+
+
 def is_blank(value: str) -> Column:
     """True where the key is absent or holds JSON null."""
     return F.expr(f"{value} IS NULL OR is_variant_null({value})")

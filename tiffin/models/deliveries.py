@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ LONGEST_MINUTES = 360
 LOW_RATE = 3
 
 _TYPICAL_MINUTES = 50
-_HASH_SLOTS_PER_LEVEL = 16
-_MOST_HASH_SLOTS = 1 << 22
 
 
 def adjusted_ratings(delivered_orders: DataFrame, passes: int = 10) -> DataFrame:
@@ -62,29 +60,34 @@ def predict_delivery_time(orders: DataFrame, model_dir: str) -> DataFrame:
 
 
 def fit_low_rating(orders: DataFrame, model_dir: str) -> None:
-    """Fit and save a logistic regression of ``is_low`` on wait, courier and restaurant."""
+    """Fit and save a logistic regression of ``is_low`` on the wait and on who was involved.
+
+    The effects of couriers and restaurants are fitted first, as tables, so there may be any number
+    of them. Their sum is one feature.
+    """
     training, measured = materialize_and_measure(
         orders.selectExpr(
             "actual_minutes", "courier_id", "restaurant_id", "double(is_low) AS label"
         ),
         count=F.count("*"),
-        levels=F.approx_count_distinct("courier_id") + F.approx_count_distinct("restaurant_id"),
     )
-    # One featureless order of each class keeps the fit defined while a class has not been seen.
+    involved = AdditiveModel.fit(training, "label", ["courier_id", "restaurant_id"], 2, shrinkage=20)
+    involved.save(f"{model_dir}/involved")
+    # One plain order of each class keeps the fit defined while a class has not been seen.
     prior = orders.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     training = training.unionByName(prior, allowMissingColumns=True)
-    slots = min(_HASH_SLOTS_PER_LEVEL * (measured["levels"] + 64), _MOST_HASH_SLOTS)
     # Unscaled and at this strength, the penalty is a standard normal prior on every coefficient.
     regression = LogisticRegression(
         regParam=1 / (measured["count"] + 2), standardization=False, maxIter=50, tol=1e-4
     )
-    regression.fit(_with_rating_features(training, slots)).save(model_dir)
+    regression.fit(_with_rating_features(training, involved)).save(f"{model_dir}/regression")
 
 
 def predict_low_rating(orders: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``probability`` that each finished delivery gets a low rating."""
-    model = LogisticRegressionModel.load(model_dir)
-    scored = model.transform(_with_rating_features(orders, model.numFeatures))
+    involved = AdditiveModel.load(orders.sparkSession, f"{model_dir}/involved")
+    regression = LogisticRegressionModel.load(f"{model_dir}/regression")
+    scored = regression.transform(_with_rating_features(orders, involved))
     return scored.select(*orders.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -92,9 +95,8 @@ def _with_hour(orders: DataFrame) -> DataFrame:
     return orders.withColumn("hour", F.hour("order_ts"))
 
 
-def _with_rating_features(orders: DataFrame, slots: int) -> DataFrame:
+def _with_rating_features(orders: DataFrame, involved: AdditiveModel) -> DataFrame:
     wait = F.coalesce(F.log(F.col("actual_minutes") / _TYPICAL_MINUTES), F.lit(0.0))
-    hasher = FeatureHasher(
-        inputCols=["wait", "courier_id", "restaurant_id"], outputCol="features", numFeatures=slots
-    )
-    return hasher.transform(orders.withColumn("wait", wait))
+    known = involved.predict(orders).withColumnRenamed("prediction", "usual_share")
+    assembler = VectorAssembler(inputCols=["wait", "usual_share"], outputCol="features")
+    return assembler.transform(known.withColumn("wait", wait))

@@ -1,16 +1,10 @@
-"""Joins for very common keys, and for small batches against very large tables."""
+"""A join for very common keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A key filter has at most this many 64-bit words, which bounds its broadcast near 100 MB. It lets
-# through about one wrong row in a thousand when it holds ten million keys.
-_FILTER_WORDS = 1 << 22
-_FILTER_BITS_PER_KEY = 4
 
 
 def lookup(
@@ -28,26 +22,3 @@ def lookup(
     zero = f"hash({key[0]}) & 0 AS _zero"
     joined = rows.selectExpr("*", zero).join(dimension.selectExpr("*", zero), [*key, "_zero"], how)
     return joined.drop("_zero")
-
-
-def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match a row of ``keys`` on its columns, and a few that do not.
-
-    ``rows`` is not shuffled. The keys are folded into a blocked Bloom filter of bounded size, which
-    is broadcast; more keys only make it less selective. Put this ahead of an exact join, so that a
-    batch too large to broadcast does not cost a shuffle of the whole table.
-    """
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in keys.columns)})"
-    mask = " | ".join(
-        f"shiftleft(1L, int(shiftright({key_hash}, {32 + 6 * bit}) & 63))"
-        for bit in range(_FILTER_BITS_PER_KEY)
-    )
-    position = (f"pmod({key_hash}, {_FILTER_WORDS}) AS _word", f"{mask} AS _mask")
-    words = keys.selectExpr(*position).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
-    return (
-        rows.selectExpr("*", *position)
-        .join(F.broadcast(words), "_word")
-        .where("_bits & _mask = _mask")
-        .select(*rows.columns)
-    )

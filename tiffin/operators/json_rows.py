@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_values import Reader
+from tiffin.functions.json_values import NUMBER, Reader
 
 
 def object_of(keys: Iterable[str]) -> str:
@@ -15,17 +15,22 @@ def object_of(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
-def parse_json(rows: DataFrame, text: str, shape: str, into: str) -> DataFrame:
+def parse_json(
+    rows: DataFrame, text: str, shape: str, into: str, as_written: Collection[str] = ()
+) -> DataFrame:
     """Add the column ``into``: the JSON in ``text`` as the type ``shape``.
 
     Malformed text gives null, and so does each part that has another shape than the declared one,
     without harm to its neighbours. Spark's parser stops after the first value and ignores whatever
     follows, so the text is parsed as the first element of an array whose second is the text's own
     hash. That hash is only found in its place if the text was exactly one value.
+
+    The parser respells a number such as ``1.50`` or ``1e2``. Under the keys ``as_written``, it is
+    turned into a string first.
     """
-    framed = rows.withColumn(
-        "_framed", F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
-    )
+    body = _with_numbers_quoted(text, as_written) if as_written else F.col(text)
+    hashed = F.expr(f"concat(',', xxhash64({text}), ']')")
+    framed = rows.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), body, hashed)))
     value = F.expr(
         f"""
         CASE WHEN try_variant_get(_framed, '$[1]', 'bigint') = xxhash64({text})
@@ -40,6 +45,19 @@ def read_fields(rows: DataFrame, source: str, readers: Mapping[str, Reader]) ->
     return _with_columns_once(rows, {key: read(f"{source}.{key}") for key, read in readers.items()})
 
 
+def _with_numbers_quoted(text: str, keys: Iterable[str]) -> Column:
+    """JSON text with quotes around the numbers under these keys, unless they are short integers.
+
+    A key may be written with escapes. Inside a string its closing quote would be one too, so
+    nothing there can match.
+    """
+    any_key = "|".join("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in key) for key in keys)
+    ends = r"\s*+[,}]"
+    short_integer = rf"(?:0|-?[1-9]\d{{0,17}}){ends}"
+    pattern = rf'("(?:{any_key})"\s*+:\s*+)(?!{short_integer})({NUMBER})(?={ends})'
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
 def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns through a one-row generator.
 

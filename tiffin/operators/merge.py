@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,13 +32,12 @@ def merge(
     *,
     version: Sequence[str] = (),
     write_once: Sequence[str] = (),
-    replacing: DataFrame | None = None,
+    replacing: Column | None = None,
 ) -> DataFrame:
-    """Merge a batch into stored rows, of which there is one per key.
+    """Merge a batch into stored rows. Both have one row per key, in which null is a value.
 
-    Of the batch's rows for a key, the one with the greatest ``version`` counts. It is all one
-    aggregation: one shuffle, with each task sending on one row per key. The result has every key of
-    either side, the columns of ``stored``, and an ``action``:
+    If the batch is small enough to broadcast, only the keys of the stored rows are shuffled. The
+    result has every key of either side, the columns of ``stored``, and an ``action``:
 
     ``inserted``
         only the batch has the key.
@@ -49,7 +48,7 @@ def merge(
     ``kept``
         the batch lacks the key, has an older version, or has exactly the stored row.
     ``deleted``
-        the batch lacks the key, though it is among the keys in ``replacing``.
+        the batch lacks the key, though the stored row meets the condition ``replacing``.
 
     Stored values survive in the ``write_once`` columns and in columns that the batch lacks.
     """
@@ -57,19 +56,12 @@ def merge(
     content = [name for name in offered if name not in write_once]
     compared = [*version, *content]
 
-    held = [name for name in stored.columns if name not in key]
-    sides = [
-        stored.selectExpr(*key, f"struct({', '.join(held)}) AS old", "false AS replaced"),
-        batch.selectExpr(*key, f"struct({', '.join([*version, *offered])}) AS new"),
-    ]
-    if replacing is not None:
-        sides.append(replacing.selectExpr(*key, "true AS replaced"))
-    pairs = (
-        union_all(sides)
-        .groupBy(*key)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("old", "new", "replaced")))
-        .where("old IS NOT NULL OR new IS NOT NULL")
-    )
+    replaced = F.lit(False) if replacing is None else replacing
+    old = stored.select(F.expr("struct(*) AS old"), replaced.alias("replaced"))
+    new = batch.selectExpr("struct(*) AS new")
+    same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
+    known = stored.selectExpr(f"struct({', '.join(key)}) AS old")
+    pairs = union_all([old.join(new, same_key, "left"), new.join(known, same_key, "left_anti")])
     action = f"""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new IS NULL THEN if(replaced, 'deleted', 'kept')
@@ -79,11 +71,9 @@ def merge(
     """
 
     def value(name: str) -> str:
-        if name in key:
-            return name
         if name in compared:
             return f"if(action IN ('kept', 'deleted'), old.{name}, new.{name}) AS {name}"
-        if name in write_once:
+        if name in (*key, *write_once):
             return f"if(action = 'inserted', new.{name}, old.{name}) AS {name}"
         return f"old.{name} AS {name}"
 

@@ -99,9 +99,21 @@ def with_position(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """
     sliced = materialize(_sliced(rows, by))
     sizes = dict(sliced.groupBy("_slice").count().collect())
+    return sliced.selectExpr(*rows.columns, f"{dense_position('_serial', sizes)} AS {name}")
+
+
+def dense_position(serial: str, sizes: Mapping[int, int]) -> str:
+    """SQL that closes the gaps of a ``monotonically_increasing_id``, given how many each task drew."""
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    start = f"array({', '.join(f'{rows_before}L' for rows_before in starts)})[_slice]"
-    return sliced.selectExpr(*rows.columns, f"{start} + {_IN_SLICE} AS {name}")
+    start = f"array({', '.join(f'{rows_before}L' for rows_before in starts)})"
+    position = f"{start}[int(shiftright({serial}, 33))] + ({serial} & {(1 << 33) - 1}L)"
+    return f"if({serial} IS NULL, NULL, {position})"
+
+
+def rows_per_task(serial: str) -> Column:
+    """An aggregate that gives those sizes as pairs, without a shuffle. Null if none was drawn."""
+    # A histogram with room for a bin per task never merges two, and so is exact.
+    return F.expr(f"histogram_numeric(int(shiftright({serial}, 33)), {1 << 24})")
 
 
 def as_of_join(

@@ -33,7 +33,7 @@ def control_totals(
         rows, dangling = stored[table].rows(), ["false"]
         for reference, parent in table.references.items():
             found = f"{reference}_found"
-            rows = stored[parent].attach(rows, (reference, "id"), [f"true AS {found}"], "left")
+            rows = stored[parent].attach(rows, (reference, "id"), [f"true AS {found}"])
             dangling.append(f"({reference} IS NOT NULL AND {found} IS NULL)")
         measured.append(
             rows.selectExpr(

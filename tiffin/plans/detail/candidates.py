@@ -25,8 +25,8 @@ LINE_COLUMN_NAMES = {"quantity": "count", "product_cost": "total_sum"}
 _SEQ_IF_REJECTED = "if(reason IS NULL, NULL, seq)"
 
 _ORDER_DATE_RULES = (*required("order_date"), tables.in_covered_years("order_date"))
-_PAYMENT_RULES = (
-    Rule("is_object", "payload is not a JSON object"),
+LINK_RULES = required("order_key", "delivery_id", "courier_id")
+LINE_RULES = (
     *required("order_key"),
     Rule("line_no IS NOT NULL", "payment has no lines"),
     *required("product_id", *tables.LINE_MEASURES),
@@ -105,20 +105,20 @@ def couriers(courier_pages: DataFrame) -> DataFrame:
     """One candidate per item of the courier feed."""
     items = records.courier_items(courier_pages)
     named = items.withColumnsRenamed({"_id": "courier_id", "name": "courier_name"})
-    return _screened(named, tables.DM_COURIERS.rules)
+    return screened(named, tables.DM_COURIERS.rules)
 
 
 def deliveries(delivery_pages: DataFrame) -> DataFrame:
     """One candidate per item of the delivery feed. Its order and courier may be unknown or null."""
     items = records.delivery_items(delivery_pages).withColumnRenamed("order_id", "order_key")
-    return _screened(items, tables.DM_DELIVERIES.rules)
+    return screened(items, tables.DM_DELIVERIES.rules)
 
 
 def links(delivery_pages: DataFrame) -> DataFrame:
     """One candidate per item of the delivery feed. Only its three ids need to be readable."""
     items = records.delivery_items(delivery_pages, "order_id", "delivery_id", "courier_id")
     named = items.withColumnRenamed("order_id", "order_key").drop("fetched_at")
-    return _screened(named, required("order_key", "delivery_id", "courier_id"))
+    return screened(named, LINK_RULES)
 
 
 def lines(outbox: DataFrame) -> DataFrame:
@@ -126,9 +126,11 @@ def lines(outbox: DataFrame) -> DataFrame:
     elements = records.payment_elements(outbox).withColumnsRenamed(
         {"order_id": "order_key", **LINE_COLUMN_NAMES}
     )
-    return _screened(elements, _PAYMENT_RULES).drop("is_object")
+    is_object = Rule("is_object", "payload is not a JSON object")
+    return screened(elements, (is_object, *LINE_RULES)).drop("is_object")
 
 
-def _screened(json_records: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def screened(json_records: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Give records their ``reason``, and keep the ``raw`` values of the invalid ones as JSON."""
     raw_json = "if(reason IS NULL, NULL, to_json(raw)) AS raw_json"
     return with_reason(json_records, rules).selectExpr("*", raw_json).drop("raw")

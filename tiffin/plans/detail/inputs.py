@@ -38,6 +38,15 @@ class Input(Protocol):
         """The rows after a saved position, or from the start. None if there are none."""
 
 
+class NoInput:
+    """For loads that only catch up with changes in other tables."""
+
+    name = "none"
+
+    def after(self, source: Source, position: int | None) -> None:
+        return None
+
+
 @dataclass(frozen=True)
 class StagedInput:
     """What staging has committed. The position is the staging table's load number."""

@@ -6,6 +6,7 @@ from tiffin.plans.detail import candidates
 from tiffin.plans.detail.inputs import Input
 from tiffin.plans.detail.tables import FCT_PRODUCT_SALES, LINE_MEASURES
 from tiffin.sources.schemas import BONUS_OUTBOX
+from tiffin.storage.partitioning import IdRanges
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -24,6 +25,7 @@ PAYMENT_LINES = Table(
     key=("event_id", "line_no"),
     has_surrogate=False,
     checks=FCT_PRODUCT_SALES.checks,
+    partitioning=IdRanges("event_id"),
 )
 
 
@@ -34,5 +36,5 @@ def load_line_history(warehouse: Warehouse, source_rows: Input) -> Snapshot:
         new = source_rows.after(BONUS_OUTBOX, saved.get(source_rows.name))
         if not new:
             return load.stored
-        load.copy(candidates.lines(new.rows))
+        load.upsert(candidates.lines(new.rows))
         return load.commit({**saved, source_rows.name: new.position})

@@ -26,7 +26,8 @@ from tiffin.plans.detail.views import LINE_COLUMNS
 from tiffin.sources import schemas
 from tiffin.sources.schemas import Source
 from tiffin.storage.load import Load
-from tiffin.storage.snapshot import Cursor, Snapshot
+from tiffin.storage.scratch import materialize_and_measure
+from tiffin.storage.snapshot import WAITING, Cursor, Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -91,70 +92,71 @@ class DetailLoad:
             for parent_load in after:
                 parent_load.result()
             parents = warehouse.read_together(self.parents)
-            cursor = {**saved, **{table.name: parent.number for table, parent in parents.items()}}
+            cursor = {**saved, **self._positions(parents)}
             if new:
                 cursor[source_rows.name] = new.position
             if cursor == saved:
                 return load.stored
 
-            offered.append(load.take_waiting(partial(self._due, parents, saved)))
+            offered.append(load.take(WAITING))
             if self.revisit and not load.stored.is_empty:
                 offered.append(self.revisit(load, parents))
             if not (work := [rows for rows in offered if rows is not None]):
                 return load.stored
-            load.upsert(self._resolved(load, union_all(work), parents))
+            load.upsert(self.resolved(union_all(work), parents))
             if check_keys:
                 load.check_keys(parents)
             return load.commit(cursor)
 
-    def _due(self, parents: Parents, seen: Cursor, waiting: DataFrame) -> DataFrame:
-        """The waiting candidates whose missing row has come since the parents were last seen."""
-        due = []
-        for lookup in self.lookups:
-            ours, theirs = lookup.on
-            added = parents[lookup.parent].added_since(seen.get(lookup.parent.name, 0))
-            arrived = added.selectExpr(f"{theirs} AS {ours}")
-            hopeful = waiting.where(f"waiting_for = '{lookup.subject}'")
-            near = joins.probably_among(hopeful, arrived)
-            due.append(joins.lookup(near, arrived, ours, "left_semi"))
-        return union_all(due).select(*waiting.columns)
-
-    def _resolved(self, load: Load, rows: DataFrame, parents: Parents) -> DataFrame:
-        """Add the parents' columns, and what a candidate is ``waiting_for`` if it lacks one."""
+    def resolved(self, rows: DataFrame, parents: Parents) -> DataFrame:
+        """Add the parents' columns, and what a valid candidate is ``waiting_for`` if it lacks one."""
         if not self.lookups:
             return rows
         added = [name for lookup in self.lookups for name in lookup.columns]
         rows = rows.drop("waiting_for", *added)
-        unresolved = []
+        own_columns, causes = rows.columns, ["WHEN reason IS NOT NULL THEN NULL"]
         for lookup in self.lookups:
             columns = [f"{theirs} AS {ours}" for ours, theirs in lookup.columns.items()]
-            rows = load.attach(rows, parents[lookup.parent], lookup.on, columns)
-            unresolved.append(f"WHEN {next(iter(lookup.columns))} IS NULL THEN '{lookup.subject}'")
-        rows = rows.selectExpr("*", f"CASE {' '.join(unresolved)} END AS waiting_for")
-        # A candidate that is set aside forgets its several matches, and so becomes one row again.
-        several = [name for lookup in self.lookups if lookup.many for name in lookup.columns]
-        is_accepted = "reason IS NULL AND waiting_for IS NULL"
-        return rows.withColumns({n: F.expr(f"if({is_accepted}, {n}, NULL)") for n in several})
+            rows = parents[lookup.parent].attach(rows, lookup.on, columns)
+            causes.append(f"WHEN {next(iter(lookup.columns))} IS NULL THEN '{lookup.subject}'")
+        # What is set aside forgets its matches, and so is one and the same record on every try.
+        matches = (f"if(coalesce(reason, waiting_for) IS NULL, {n}, NULL) AS {n}" for n in added)
+        rows = rows.selectExpr("*", f"CASE {' '.join(causes)} END AS waiting_for")
+        return rows.selectExpr(*own_columns, "waiting_for", *matches)
+
+    def _positions(self, parents: Parents) -> Cursor:
+        """How far each parent has come, in loads and, where a new row can add a match, in ids."""
+        positions = {table.name: parent.number for table, parent in parents.items()}
+        for table in (lookup.parent for lookup in self.lookups if lookup.many):
+            positions[f"{table.name}.id"] = parents[table].marker.last_id
+        return positions
 
 
 def _outdated_sales(load: Load, parents: Parents) -> DataFrame | None:
     """The lines of stored sales whose order has a new link or whose product has a new listing."""
     sales, seen = load.stored, load.stored.cursor
     links, products = parents[tables.DELIVERY_LINKS], parents[tables.DM_PRODUCTS]
+    links_seen, last_listing = seen.get(links.table.name, 0), seen.get("dm_products.id", 0)
     outdated = []
-    if (links_seen := seen.get(links.table.name, 0)) < links.number:
-        outdated.append(sales.matching(links.changed_since(links_seen).select("order_ref")))
-    if (products_seen := seen.get(products.table.name, 0)) < products.number:
+    if ranges := links.partitions(changed_since=links_seen):
+        relinked = links.changed_since(links_seen).select("order_ref")
+        outdated.append(joins.lookup(sales.rows(ranges), relinked, "order_ref", "left_semi"))
+    if last_listing < products.marker.last_id:
         # Most new listings are of new products. The fact is then not read for their sake.
-        listed = products.added_since(products_seen).select("product_id")
-        relisted = products.at(products_seen).matching(listed).selectExpr("id AS product_ref")
-        if not (relisted := load.materialize(relisted)).isEmpty():
-            outdated.append(sales.matching(relisted))
+        new, old = (products.rows().where(f"id {test} {last_listing}") for test in (">", "<="))
+        relisted, found = materialize_and_measure(
+            joins.lookup(old, new, "product_id", "left_semi").selectExpr("id AS product_ref"),
+            load.temporary_path(),
+            count=F.count("*"),
+        )
+        if found["count"]:
+            ranges = sales.partitions()
+            outdated.append(joins.lookup(sales.rows(), relisted, "product_ref", "left_semi"))
     if not outdated:
         return None
-    lines = union_all(outdated)
-    lines = load.attach(lines, parents[tables.DM_ORDERS], ("order_ref", "id"), ["order_key"])
-    lines = load.attach(lines, products, ("product_ref", "id"), ["product_id"])
+    orders = parents[tables.DM_ORDERS]
+    lines = orders.attach(union_all(outdated), ("order_ref", "id"), ["order_key"], ranges)
+    lines = products.attach(lines, ("product_ref", "id"), ["product_id"])
     return lines.selectExpr(*LINE_COLUMNS, "CAST(NULL AS string) AS reason")
 
 
@@ -183,7 +185,7 @@ EARLY_SALES_LOAD = DetailLoad(
 )
 
 # Each load comes after those of its parents.
-_LOADS = (
+DETAIL_LOADS = (
     DetailLoad(tables.DM_USERS, schemas.USER_DOCS, candidates.users),
     DetailLoad(tables.DM_RESTAURANTS, schemas.RESTAURANT_DOCS, candidates.restaurants),
     DetailLoad(tables.DM_TIMESTAMPS, schemas.ORDER_DOCS, candidates.timestamps),
@@ -208,7 +210,7 @@ _LOADS = (
     ),
 )
 
-DETAIL_SOURCES = tuple(dict.fromkeys(load.source for load in _LOADS))
+DETAIL_SOURCES = tuple(dict.fromkeys(load.source for load in DETAIL_LOADS))
 
 
 def load_tables(
@@ -221,11 +223,11 @@ def load_tables(
     commit.
     """
     needed = set(wanted)
-    for load in reversed(_LOADS):
+    for load in reversed(DETAIL_LOADS):
         if load.table in needed:
             needed.update(load.parents)
     running: dict[str, Future[Snapshot]] = {}
-    for load in _LOADS:
+    for load in DETAIL_LOADS:
         if load.table in needed:
             after = [running[parent.name] for parent in load.parents]
             job = partial(load.run, warehouse, source_rows, check_keys, after)

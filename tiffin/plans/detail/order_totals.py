@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import lookup
 from tiffin.operators.merge import union_all
 from tiffin.plans.detail import tables
+from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.snapshot import Cursor, Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -30,24 +32,30 @@ _WATCHED = (tables.FCT_PRODUCT_SALES, tables.DM_ORDERS, tables.DM_DELIVERIES)
 def refresh_order_totals(warehouse: Warehouse) -> Snapshot:
     """Recompute the orders whose sales, header or delivery changed since the last refresh.
 
-    While the fact is small, all orders are recomputed: that is quicker than finding those.
+    Only their ranges of the fact are read, and only their months are rewritten.
     """
     with warehouse.load(tables.FCT_ORDER_TOTALS) as load:
-        star = warehouse.read_together(tables.STAR_TABLES)
+        star = warehouse.read_together([*tables.STAR_TABLES, tables.DELIVERY_LINKS])
         sales = star[tables.FCT_PRODUCT_SALES]
         cursor = {table.name: star[table].number for table in _WATCHED}
         if sales.is_empty or cursor == load.stored.cursor:
             return load.stored
 
-        if load.stored.cursor and sales.is_large:
-            lines = sales.matching(load.materialize(_changed_orders(star, load.stored.cursor)))
-        else:
-            lines = sales.rows()
+        lines, ranges = sales.rows(), None
+        if seen := load.stored.cursor:
+            orders, found = materialize_and_measure(
+                _changed_orders(star, seen),
+                load.temporary_path(),
+                ranges=F.collect_set(F.expr(sales.table.partitioning.number)),
+            )
+            ranges = found["ranges"]
+            lines = lookup(sales.rows(ranges), orders, "order_ref", "left_semi")
         totals = lines.groupBy("order_ref", "delivery_ref", "courier_ref").agg(
             F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in tables.ORDER_SUMS)
         )
         for reference, dimension, columns in _STAR:
-            totals = load.attach(totals, star[dimension], (reference, "id"), columns)
+            within = ranges if dimension is tables.DM_ORDERS else None
+            totals = star[dimension].attach(totals, (reference, "id"), columns, within)
         load.upsert(totals)
         return load.commit(cursor)
 
@@ -55,6 +63,6 @@ def refresh_order_totals(warehouse: Warehouse) -> Snapshot:
 def _changed_orders(star: Mapping[Table, Snapshot], seen: Cursor) -> DataFrame:
     sales, orders, deliveries = (star[table].changed_since(seen[table.name]) for table in _WATCHED)
     corrected = deliveries.selectExpr("id AS delivery_ref")
-    redelivered = star[tables.FCT_PRODUCT_SALES].matching(corrected)
+    redelivered = lookup(star[tables.DELIVERY_LINKS].rows(), corrected, "delivery_ref", "left_semi")
     changed = (sales, redelivered, orders.selectExpr("id AS order_ref"))
     return union_all(rows.select("order_ref") for rows in changed).distinct()

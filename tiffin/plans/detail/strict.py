@@ -43,8 +43,7 @@ def load_deliveries_strictly(warehouse: Warehouse, delivery_pages: DataFrame) ->
             .otherwise("committed")
         )
 
-        is_new_failure = F.lit(found["failed"] != saved.get("failed_batch"))
-        is_to_blame = (state == "failed") & F.col("reason").isNotNull() & is_new_failure
+        is_to_blame = (state == "failed") & F.col("reason").isNotNull()
         load.upsert(items.where((state == "committed") | is_to_blame))
         committed = batches.where(state == "committed").selectExpr("string(max(batch_start))")
         resume_at = committed.first()[0] or resume_at

@@ -3,6 +3,9 @@
 ``*_id`` and ``order_key`` are the source systems' own ids. ``*_ref`` holds the surrogate ``id`` of
 a row in another table. Rows keep the position of the source record they came from as their
 version, so that an older record never overwrites a newer one, whenever it arrives.
+
+Surrogate ids rise as rows arrive, so their ranges are periods in which a row never moves. Links and
+sales lie in the same ranges as their orders.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from dataclasses import replace
 
 from tiffin.functions.money import MONEY
 from tiffin.operators.rules import Rule, between, not_negative
+from tiffin.storage.partitioning import IdRanges, Months
 from tiffin.storage.table import Table
 
 # The years an order may be dated in, the rating scale, and the end of a validity period left open.
@@ -44,6 +48,8 @@ DM_USERS = Table(
     "dm_users",
     {"user_id": "string", "user_name": "string", "user_login": "string", **_DOCUMENT_VERSION},
     key=("user_id",),
+    arrival="seq",
+    sql_name="dds.dm_users",
     version=tuple(_DOCUMENT_VERSION),
 )
 
@@ -52,6 +58,8 @@ DM_RESTAURANTS = Table(
     "dm_restaurants",
     {"restaurant_id": "string", "restaurant_name": "string", **_VALIDITY, **_DOCUMENT_VERSION},
     key=("restaurant_id",),
+    arrival="seq",
+    sql_name="dds.dm_restaurants",
     version=tuple(_DOCUMENT_VERSION),
 )
 
@@ -67,6 +75,8 @@ DM_TIMESTAMPS = Table(
         "time": "string",
     },
     key=("ts",),
+    arrival="seq",
+    sql_name="dds.dm_timestamps",
     checks=(between("year", FIRST_YEAR, LAST_YEAR), between("month", 1, 12), between("day", 1, 31)),
 )
 
@@ -75,6 +85,8 @@ DM_COURIERS = Table(
     "dm_couriers",
     {"courier_id": "string", "courier_name": "string", **_ITEM_VERSION},
     key=("courier_id",),
+    arrival="page_id",
+    sql_name="dds.dm_couriers",
     version=tuple(_ITEM_VERSION),
 )
 
@@ -91,6 +103,8 @@ DM_DELIVERIES = Table(
         **_ITEM_VERSION,
     },
     key=("delivery_id",),
+    arrival="page_id",
+    sql_name="dds.dm_deliveries",
     version=tuple(_ITEM_VERSION),
     checks=(between("rate", LOWEST_RATE, HIGHEST_RATE), *not_negative("sum", "tip_sum")),
 )
@@ -107,6 +121,8 @@ DM_PRODUCTS = Table(
         **_MENU_VERSION,
     },
     key=("restaurant_ref", "product_id"),
+    arrival="seq",
+    sql_name="dds.dm_products",
     version=tuple(_MENU_VERSION),
     checks=not_negative("product_price"),
     references={"restaurant_ref": DM_RESTAURANTS},
@@ -124,6 +140,8 @@ DM_ORDERS = Table(
         **_DOCUMENT_VERSION,
     },
     key=("order_key",),
+    arrival="seq",
+    sql_name="dds.dm_orders",
     version=tuple(_DOCUMENT_VERSION),
     references={
         "user_ref": DM_USERS,
@@ -137,6 +155,9 @@ DELIVERY_LINKS = Table(
     "delivery_links",
     {"order_ref": "bigint", "delivery_ref": "bigint", "courier_ref": "bigint", **_ITEM_VERSION},
     key=("order_ref",),
+    partitioning=IdRanges("order_ref"),
+    arrival="page_id",
+    sql_name="dds.fct_orders_delivery",
     version=tuple(_ITEM_VERSION),
     references={"order_ref": DM_ORDERS, "delivery_ref": DM_DELIVERIES, "courier_ref": DM_COURIERS},
 )
@@ -147,6 +168,9 @@ EARLY_PRODUCT_SALES = Table(
     "fct_product_sales",
     {"order_ref": "bigint", "product_ref": "bigint", **LINE_MEASURES, **_LINE_VERSION},
     key=("order_ref", "product_ref"),
+    partitioning=IdRanges("order_ref"),
+    arrival="event_id",
+    sql_name="dds.fct_product_sales",
     version=tuple(_LINE_VERSION),
     checks=not_negative(*LINE_MEASURES),
     references={"order_ref": DM_ORDERS, "product_ref": DM_PRODUCTS},
@@ -180,7 +204,7 @@ FCT_ORDER_TOTALS = Table(
     key=("order_key",),
     has_surrogate=False,
     nullable=("courier_id", "rate", "tip_sum"),
-    sorted_by=("order_ts",),
+    partitioning=Months("order_ts"),
 )
 
 STAR_TABLES = (

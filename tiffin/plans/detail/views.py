@@ -6,10 +6,11 @@ straight from the sources, which suits one-off questions and questions about a p
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
@@ -18,6 +19,7 @@ from tiffin.operators.rules import valid
 from tiffin.plans.detail import candidates, tables
 from tiffin.sources import schemas
 from tiffin.sources.folder import SourceFolder
+from tiffin.storage.partitioning import months_between
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -72,6 +74,9 @@ class Detail(Protocol):
     sales: DataFrame
     order_totals: DataFrame
 
+    def totals_between(self, first: date, last: date) -> DataFrame:
+        """The ``order_totals`` of the orders placed from one day to another, at their cost alone."""
+
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """The newest line per order and product. Repeats overwrite each other and are never summed."""
@@ -84,10 +89,14 @@ def winners(rows: DataFrame, table: Table) -> DataFrame:
 
 
 class DerivedDetail:
-    """The detail layer computed from the sources, without a warehouse."""
+    """The detail layer computed from the sources, without a warehouse.
+
+    With ``only_orders``, a table of ``order_key``, all other orders are dropped as they are read.
+    """
 
-    def __init__(self, sources: SourceFolder) -> None:
+    def __init__(self, sources: SourceFolder, only_orders: DataFrame | None = None) -> None:
         self.sources = sources
+        self._only_orders = only_orders
 
     @classmethod
     def of_folder(cls, spark: SparkSession, source_dir: str) -> DerivedDetail:
@@ -110,13 +119,14 @@ class DerivedDetail:
     def products(self) -> DataFrame:
         entries = valid(candidates.products(self.sources.read(schemas.RESTAURANT_DOCS)))
         newest = latest(entries, ["restaurant_id", "product_id"], tables.DM_PRODUCTS.version)
-        return _known(newest, self._restaurant_versions, "restaurant_id").select(*PRODUCT_COLUMNS)
+        known = valid(self._restaurant_versions).select("restaurant_id").distinct()
+        return newest.join(known, "restaurant_id").select(*PRODUCT_COLUMNS)
 
     @cached_property
     def orders(self) -> DataFrame:
         documents = self.sources.read(schemas.ORDER_DOCS)
         times = candidates.order_times(documents).withColumnRenamed("ts", "order_ts")
-        versions = valid(candidates.orders(documents))
+        versions = valid(candidates.orders(self._wanted(documents, "object_id")))
         versions = _known(versions, self._restaurant_versions, "restaurant_id")
         versions = _known(versions, self._user_versions, "user_id")
         versions = _known(versions, times, "order_ts")
@@ -138,7 +148,8 @@ class DerivedDetail:
             .select("newest.*")
         )
         outcomes = winners(listings, tables.DM_DELIVERIES).select("delivery_id", *_OUTCOME_COLUMNS)
-        links = _known(listings.select(*ids, *position), self._courier_items, "courier_id")
+        links = self._wanted(listings.select(*ids, *position))
+        links = _known(links, self._courier_items, "courier_id")
         links = lookup(links, outcomes, "delivery_id")
         links = latest(links, ["order_key"], tables.DELIVERY_LINKS.version)
         return links.join(self.orders, "order_key").select(*DELIVERED_ORDER_COLUMNS)
@@ -146,7 +157,7 @@ class DerivedDetail:
     @cached_property
     def current_lines(self) -> DataFrame:
         lines = valid(candidates.lines(self.sources.read(schemas.BONUS_OUTBOX)))
-        return current_lines(lines).select(*LINE_COLUMNS)
+        return current_lines(self._wanted(lines)).select(*LINE_COLUMNS)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -169,6 +180,17 @@ class DerivedDetail:
         )
         return tables.FCT_ORDER_TOTALS.conform(totals.join(self.delivered_orders, "order_key"))
 
+    def totals_between(self, first: date, last: date) -> DataFrame:
+        # An order can only be in the period if one of its versions is.
+        dated = self.sources.read(schemas.ORDER_DOCS).where(_is_between("order_date", first, last))
+        narrowed = DerivedDetail(self.sources, dated.select("object_id").distinct())
+        return narrowed.order_totals.where(_is_between("order_ts", first, last))
+
+    def _wanted(self, rows: DataFrame, key: str = "order_key") -> DataFrame:
+        if self._only_orders is None:
+            return rows
+        return lookup(rows, self._only_orders.toDF(key), key, "left_semi")
+
     @cached_property
     def _delivery_items(self) -> DataFrame:
         return candidates.deliveries(self.sources.read(schemas.DELIVERY_PAGES))
@@ -268,6 +290,10 @@ class StoredDetail:
     def order_totals(self) -> DataFrame:
         return self._rows(tables.FCT_ORDER_TOTALS).select(*tables.FCT_ORDER_TOTALS.columns)
 
+    def totals_between(self, first: date, last: date) -> DataFrame:
+        rows = self._tables[tables.FCT_ORDER_TOTALS].rows(months_between(first, last))
+        return tables.FCT_ORDER_TOTALS.conform(rows.where(_is_between("order_ts", first, last)))
+
     def _with_link_ids(self, rows: DataFrame) -> DataFrame:
         rows = _follow(rows, "courier_ref", self.couriers, "courier_id")
         rows = _follow(rows, "delivery_ref", self.deliveries, "delivery_id")
@@ -277,6 +303,10 @@ class StoredDetail:
         return self._tables[table].rows()
 
 
+def _is_between(time: str, first: date, last: date) -> Column:
+    return F.to_date(time).between(first, last)
+
+
 def _known(rows: DataFrame, parent_candidates: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` belongs to some valid candidate of a dimension."""
     return lookup(rows, valid(parent_candidates).select(key).distinct(), key)

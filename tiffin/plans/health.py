@@ -23,12 +23,12 @@ def progress(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
 
 
 def unloaded_records(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
-    """Per table and ``cause``, how many records were ever ``rejected`` or are ``waiting``."""
+    """Per table and ``cause``, how many records are ``rejected`` or ``waiting``."""
     nothing = "SELECT '' AS table_name, '' AS state, '' AS cause WHERE false"
     records = [warehouse.spark.sql(nothing)]
     for stored in map(warehouse.read, tables):
         for state, rows, cause in (
-            ("rejected", stored.rejected_since(), "reason"),
+            ("rejected", stored.rejected(), "reason"),
             ("waiting", stored.waiting(), "'unknown ' || waiting_for"),
         ):
             if rows is not None:

@@ -13,7 +13,7 @@ from functools import partial
 from tiffin.concurrency import run_together
 from tiffin.plans.detail.inputs import StagedInput
 from tiffin.plans.detail.loads import load_detail
-from tiffin.plans.marts.loads import advance_settlement_report, restate_ledger
+from tiffin.plans.marts.loads import advance_settlement_report, restate_both_ledgers
 from tiffin.plans.staging.loads import Extractor, load_staging
 from tiffin.sources.schemas import DOCUMENT_SOURCES, PAGE_SOURCES, RELATIONAL_SOURCES
 from tiffin.storage.warehouse import Warehouse
@@ -35,7 +35,7 @@ def warehouse_jobs(
         "stage-orders": partial(load_staging, warehouse, extractor, DOCUMENT_SOURCES),
         "stage-deliveries": partial(load_staging, warehouse, extractor, PAGE_SOURCES),
         "detail": partial(load_detail, warehouse, StagedInput(warehouse), check_keys=True),
-        "courier-ledger": partial(restate_ledger, warehouse),
+        "courier-ledger": partial(restate_both_ledgers, warehouse),
         "settlement-report": partial(advance_settlement_report, warehouse, as_of),
     }
 

@@ -91,7 +91,7 @@ def order_pay(order_totals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> Data
 
 def ledger_rows(earnings: DataFrame, couriers: DataFrame) -> DataFrame:
     """Earnings under the couriers' current names, in the ledger's columns."""
-    named = lookup(earnings, couriers.select("courier_id", "courier_name"), "courier_id")
+    named = earnings.join(couriers.select("courier_id", "courier_name"), "courier_id")
     return named.select(*COURIER_LEDGER.columns)
 
 

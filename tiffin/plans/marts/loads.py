@@ -7,14 +7,17 @@ earlier mart as it was. Rows keep their ids when they are restated.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tiffin.concurrency import run_together
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
 from tiffin.operators.rules import with_reason
 from tiffin.plans.detail.tables import DM_COURIERS, DM_RESTAURANTS, FCT_ORDER_TOTALS
 from tiffin.plans.detail.views import Detail
 from tiffin.plans.marts import ledger, settlement, tables
+from tiffin.storage.partitioning import Scope, months_between
 from tiffin.storage.snapshot import Cursor, Snapshot
 from tiffin.storage.summaries import Summary
 from tiffin.storage.table import Table
@@ -34,8 +37,13 @@ def restate_ledger(
     def summarise(order_totals: DataFrame, couriers: DataFrame) -> DataFrame:
         return ledger.ledger_rows(_LEDGER_METHODS[table](order_totals, tariff), couriers)
 
-    summary = Summary(table, FCT_ORDER_TOTALS, ledger.with_settlement_month, summarise, DM_COURIERS)
-    return summary.refresh(warehouse)
+    return Summary(table, FCT_ORDER_TOTALS, summarise, DM_COURIERS).refresh(warehouse)
+
+
+def restate_both_ledgers(warehouse: Warehouse, tariff: Tariff = STANDARD_TARIFF) -> None:
+    """Bring the ledger by lines and the ledger by orders up to date, side by side."""
+    jobs = {one.name: partial(restate_ledger, warehouse, one, tariff) for one in _LEDGER_METHODS}
+    run_together(warehouse.spark, jobs)
 
 
 def rebuild_ledger(
@@ -46,9 +54,7 @@ def rebuild_ledger(
 ) -> Snapshot:
     """Recompute all history and merge it into the stored ledger, removing emptied months."""
     rows = ledger.ledger_rows(_LEDGER_METHODS[table](detail.order_totals, tariff), detail.couriers)
-    with warehouse.load(table) as load:
-        load.upsert(rows, replacing=load.stored.rows())
-        return load.commit({})
+    return warehouse.overwrite(table, rows)
 
 
 def ledger_changes(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -69,19 +75,29 @@ def ledger_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def restated_pay(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each courier month's orders, their value and the reward, in two states of a ledger."""
+
+    def amounts(stored: Snapshot, state: str) -> DataFrame:
+        return stored.rows().selectExpr(
+            *ledger.COURIER_MONTH,
+            f"orders_count AS {state}_orders",
+            f"orders_total_sum AS {state}_total_sum",
+            f"courier_reward_sum AS {state}_reward_sum",
+        )
+
+    key = list(ledger.COURIER_MONTH)
+    return amounts(before, "old").join(amounts(after, "new"), key, "full").fillna(0)
+
+
 def restate_daily_settlements(warehouse: Warehouse, tariff: Tariff = STANDARD_TARIFF) -> Snapshot:
     """Recompute the restaurant days, however old, that the warehouse's detail layer has changed."""
 
     def summarise(order_totals: DataFrame, restaurants: DataFrame) -> DataFrame:
         return settlement.settlements(order_totals, restaurants, tariff=tariff)
 
-    return Summary(
-        tables.DAILY_SETTLEMENTS,
-        FCT_ORDER_TOTALS,
-        settlement.with_settlement_date,
-        summarise,
-        DM_RESTAURANTS,
-    ).refresh(warehouse)
+    summary = Summary(tables.DAILY_SETTLEMENTS, FCT_ORDER_TOTALS, summarise, DM_RESTAURANTS)
+    return summary.refresh(warehouse)
 
 
 def advance_settlement_report(
@@ -96,7 +112,8 @@ def advance_settlement_report(
     }
     if (stored := warehouse.read(tables.SETTLEMENT_REPORT)).cursor == cursor:
         return stored
-    days = settlement.settlements(totals.rows(), restaurants.rows(), as_of, tariff)
+    months = months_between(*settlement.trailing_month(as_of))
+    days = settlement.settlements(totals.rows(months), restaurants.rows(), as_of, tariff)
     return store_settlement_report(warehouse, days, as_of, cursor)
 
 
@@ -107,7 +124,8 @@ def store_settlement_report(
 
     A day with a negative reward cannot be paid out. It is quarantined instead of stored.
     """
+    months = months_between(*settlement.trailing_month(as_of))
+    window = Scope(months, settlement.in_trailing_month(as_of))
     with warehouse.load(tables.SETTLEMENT_REPORT) as load:
-        window = load.stored.rows().where(settlement.in_trailing_month(as_of))
         load.upsert(with_reason(days, load.table.rules), replacing=window)
         return load.commit(cursor or {})

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import money, or_zero
-from tiffin.functions.times import timestamp
+from tiffin.operators.merge import union_all
 from tiffin.plans.detail.views import Detail
 from tiffin.plans.marts import ledger
 from tiffin.plans.marts.tables import COURIER_LEDGER, COURIER_PAYOUTS, SETTLEMENT_REPORT
+from tiffin.storage.partitioning import Scope, months_between
+from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
 
@@ -22,26 +25,31 @@ def month_paid_on(pay_day: date) -> date:
 
 def earnings_due(detail: Detail, pay_day: date) -> DataFrame:
     """Per-order earnings for the month that a pay day pays for."""
-    placed = F.col("order_ts")
-    start, end = timestamp(month_paid_on(pay_day)), timestamp(pay_day.replace(day=1))
-    return ledger.earnings_by_order(detail.order_totals.where((placed >= start) & (placed < end)))
+    last_day = pay_day.replace(day=1) - timedelta(days=1)
+    return ledger.earnings_by_order(detail.totals_between(month_paid_on(pay_day), last_day))
 
 
 def write_payout_list(warehouse: Warehouse, detail: Detail, pay_day: date) -> DataFrame:
-    """Store and return the month's payout list. Running it again replaces that month's list."""
+    """Store the month's payout list from what is known now, and return it.
+
+    A list is a record of money that was sent, so it is written once. Later calls return it as it
+    is, and what has changed since is found by :func:`adjustments`.
+    """
     month = month_paid_on(pay_day)
-    is_this_month = F.col("month_start") == month
-    payouts = ledger.ledger_rows(earnings_due(detail, pay_day), detail.couriers).withColumns(
-        {
-            "month_start": F.lit(month),
-            "pay_day": F.lit(pay_day),
-            "paid_orders": F.col("orders_count"),
-            "paid_sum": F.col("courier_reward_sum"),
-        }
-    )
     with warehouse.load(COURIER_PAYOUTS) as load:
-        load.upsert(payouts, replacing=load.stored.rows().where(is_this_month))
-        return load.commit().rows().where(is_this_month).select(*COURIER_PAYOUTS.columns)
+        stored, paid_months = load.stored, load.stored.cursor.get("paid_months", [])
+        if str(month) not in paid_months:
+            payouts = ledger.ledger_rows(earnings_due(detail, pay_day), detail.couriers).withColumns(
+                {
+                    "month_start": F.lit(month),
+                    "pay_day": F.lit(pay_day),
+                    "paid_orders": F.col("orders_count"),
+                    "paid_sum": F.col("courier_reward_sum"),
+                }
+            )
+            load.upsert(payouts, Scope(months_between(month, month)))
+            stored = load.commit({"paid_months": sorted([*paid_months, str(month)])})
+    return stored.rows(months_between(month, month)).select(*COURIER_PAYOUTS.columns)
 
 
 def adjustments(payouts: DataFrame, earnings: DataFrame) -> DataFrame:
@@ -57,24 +65,21 @@ def adjustments(payouts: DataFrame, earnings: DataFrame) -> DataFrame:
     )
 
 
-def amounts_owed(warehouse: Warehouse) -> DataFrame:
-    """The stored courier ledger and settlement report as one list of payees and periods."""
-    totals = ("orders_count", "orders_total_sum", "order_processing_fee")
-    ledger, report = (warehouse.read(mart).rows() for mart in (COURIER_LEDGER, SETTLEMENT_REPORT))
-    couriers = ledger.selectExpr(
-        f"'{COURIER_LEDGER.name}' AS mart",
-        "courier_id AS payee_id",
-        "courier_name AS payee_name",
-        "make_date(settlement_year, settlement_month, 1) AS period_start",
-        *totals,
-        "courier_reward_sum AS reward_sum",
-    )
-    restaurants = report.selectExpr(
-        f"'{SETTLEMENT_REPORT.name}' AS mart",
-        "restaurant_id AS payee_id",
-        "restaurant_name AS payee_name",
-        "settlement_date AS period_start",
-        *totals,
-        "restaurant_reward_sum AS reward_sum",
-    )
-    return couriers.unionByName(restaurants)
+def amounts_owed(warehouse: Warehouse, ledgers: Iterable[Table] = (COURIER_LEDGER,)) -> DataFrame:
+    """The stored courier ledgers and settlement report as one list of payees and periods."""
+
+    def listed(mart: Table, payee: str, period_start: str) -> DataFrame:
+        return warehouse.read(mart).rows().selectExpr(
+            f"'{mart.name}' AS mart",
+            f"{payee}_id AS payee_id",
+            f"{payee}_name AS payee_name",
+            f"{period_start} AS period_start",
+            "orders_count",
+            "orders_total_sum",
+            "order_processing_fee",
+            f"{payee}_reward_sum AS reward_sum",
+        )
+
+    month_start = "make_date(settlement_year, settlement_month, 1)"
+    couriers = (listed(mart, "courier", month_start) for mart in ledgers)
+    return union_all([*couriers, listed(SETTLEMENT_REPORT, "restaurant", "settlement_date")])

@@ -15,6 +15,7 @@ from tiffin.operators.merge import union_all
 from tiffin.plans.detail.views import DerivedDetail
 from tiffin.plans.marts import loads, payouts, settlement, tables
 from tiffin.sources.folder import SourceFolder
+from tiffin.storage.partitioning import months_between
 from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.warehouse import Warehouse
 
@@ -73,9 +74,9 @@ def settlement_report(
     """
     days = _trailing_month(SourceFolder(spark, source_dir), as_of)
     stored = loads.store_settlement_report(Warehouse.open(spark, warehouse_dir), days, as_of)
-    payable = stored.rows().where(settlement.in_trailing_month(as_of))
-    parts = (payable, stored.rejected_since(stored.number - 1))
-    return union_all(rows.select(*stored.table.columns) for rows in parts if rows is not None)
+    parts = (stored.rows(months_between(*settlement.trailing_month(as_of))), stored.rejected())
+    days = union_all(rows.select(*stored.table.columns) for rows in parts if rows is not None)
+    return days.where(settlement.in_trailing_month(as_of))
 
 
 def refresh_settlement_report(
@@ -116,4 +117,5 @@ def settlement_top_n(
 
 def _trailing_month(sources: SourceFolder, as_of: date) -> DataFrame:
     detail = DerivedDetail(sources)
-    return settlement.settlements(detail.order_totals, detail.restaurants, as_of)
+    totals = detail.totals_between(*settlement.trailing_month(as_of))
+    return settlement.settlements(totals, detail.restaurants, as_of)

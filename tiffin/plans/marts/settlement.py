@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import money
 from tiffin.functions.tariff import STANDARD_TARIFF, Tariff
-from tiffin.operators.joins import lookup
 from tiffin.plans.marts.tables import DAILY_SETTLEMENTS
 
 RESTAURANT_DAY = DAILY_SETTLEMENTS.key
@@ -20,9 +19,15 @@ def with_settlement_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("settlement_date", F.to_date("order_ts"))
 
 
+def trailing_month(as_of: date) -> tuple[date, date]:
+    """The day one calendar month before ``as_of``, and that day itself."""
+    previous_close = as_of.replace(day=1) - timedelta(days=1)
+    return previous_close.replace(day=min(as_of.day, previous_close.day)), as_of
+
+
 def in_trailing_month(as_of: date) -> Column:
-    """Whether ``settlement_date`` is from one calendar month before ``as_of`` to that day."""
-    return F.col("settlement_date").between(F.add_months(F.lit(as_of), -1), F.lit(as_of))
+    """Whether ``settlement_date`` lies in the :func:`trailing_month`, both ends included."""
+    return F.col("settlement_date").between(*trailing_month(as_of))
 
 
 def settled_orders(order_totals: DataFrame, as_of: date | None) -> DataFrame:
@@ -52,5 +57,5 @@ def settlements(
         money(tariff.processing_fee(total)).alias("order_processing_fee"),
         money(tariff.restaurant_reward(total, bonus_payment)).alias("restaurant_reward_sum"),
     )
-    named = lookup(days, restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
+    named = days.join(restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
     return named.select(*DAILY_SETTLEMENTS.columns)

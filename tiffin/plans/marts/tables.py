@@ -7,6 +7,7 @@ from dataclasses import replace
 from tiffin.functions.money import MONEY
 from tiffin.operators.rules import between, not_negative
 from tiffin.plans.detail.tables import FIRST_YEAR, HIGHEST_RATE, LAST_YEAR, in_covered_years
+from tiffin.storage.partitioning import Months
 from tiffin.storage.table import Table
 
 _SETTLEMENT_TOTALS = (
@@ -33,7 +34,8 @@ COURIER_LEDGER = Table(
         "courier_reward_sum": MONEY,
     },
     key=("courier_id", "settlement_year", "settlement_month"),
-    sorted_by=("settlement_year", "settlement_month"),
+    partitioning=Months("settlement_year", "settlement_month"),
+    sql_name="cdm.dm_courier_ledger",
     checks=(
         between("settlement_year", FIRST_YEAR, LAST_YEAR),
         between("settlement_month", 1, 12),
@@ -49,7 +51,9 @@ COURIER_LEDGER = Table(
     ),
 )
 
-COURIER_LEDGER_PER_ORDER = replace(COURIER_LEDGER, name="courier_ledger_per_order")
+COURIER_LEDGER_PER_ORDER = replace(
+    COURIER_LEDGER, name="courier_ledger_per_order", sql_name="cdm.dm_courier_ledger_per_order"
+)
 
 # Every day there has been, also those on which a restaurant owes the company.
 DAILY_SETTLEMENTS = Table(
@@ -64,7 +68,7 @@ DAILY_SETTLEMENTS = Table(
         "restaurant_reward_sum": MONEY,
     },
     key=("restaurant_id", "settlement_date"),
-    sorted_by=("settlement_date",),
+    partitioning=Months("settlement_date"),
     checks=(
         in_covered_years("settlement_date"),
         *not_negative("orders_count", *_SETTLEMENT_TOTALS),
@@ -75,6 +79,7 @@ DAILY_SETTLEMENTS = Table(
 SETTLEMENT_REPORT = replace(
     DAILY_SETTLEMENTS,
     name="settlement_report",
+    sql_name="cdm.dm_settlement_report",
     checks=DAILY_SETTLEMENTS.checks + not_negative("restaurant_reward_sum"),
 )
 
@@ -90,6 +95,7 @@ COURIER_PAYOUTS = Table(
         "paid_sum": MONEY,
     },
     key=("month_start", "courier_id"),
+    partitioning=Months("month_start"),
     checks=not_negative("paid_orders", "paid_sum"),
 )
 

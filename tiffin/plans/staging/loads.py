@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.concurrency import run_together
@@ -109,7 +109,7 @@ def replicate(load: Load, rows: DataFrame) -> int | None:
 
     Returns the greatest id that was written either way.
     """
-    return load.copy(with_reason(rows, load.table.rules), last_id=F.max("id"))["last_id"]
+    return load.upsert(with_reason(rows, load.table.rules), last_id=F.max("id"))["last_id"]
 
 
 def distinct_pages(pages: DataFrame, any_unusual: bool = True) -> DataFrame:
@@ -137,10 +137,10 @@ def _is_beyond(cursor: Cursor, source: Source) -> Column:
     if source in RELATIONAL_SOURCES:
         return F.col("id") > cursor["last_loaded_id"]
     if source in DOCUMENT_SOURCES:
-        # The time alone would lose versions that tie with it or arrive late.
-        written, is_unseen = F.col("update_ts"), F.col("seq") > cursor["last_seq"]
-        is_new = (written > timestamp(cursor["last_loaded_ts"])) | is_unseen
-        return is_new & (written > timestamp(HISTORY_START))
+        # The time would lose versions that tie with it or arrive late. The arrival number does not,
+        # and Spark can skip files by it.
+        is_covered = F.col("update_ts") > timestamp(HISTORY_START)
+        return (F.col("seq") > cursor["last_seq"]) & is_covered
     # The live feed resumes at the offset. In a log of pages, the page id marks the same place.
     return F.col("id") > cursor["last_page_id"]
 
@@ -155,13 +155,21 @@ def _stage_documents(load: Load, documents: DataFrame, cursor: Cursor) -> Cursor
         with_reason(to_envelopes(spread(documents, "seq")), load.table.rules),
         last_ts=F.greatest(F.max("update_ts"), saved_ts).cast("string"),
         last_seq=F.max("seq"),
+        all_tie=F.every(F.col("update_ts") == saved_ts),
     )
-    if reached["last_seq"] is None:
+    if reached["last_seq"] is None or (reached["all_tie"] and _are_staged(versions, load.stored)):
         return cursor
     load.upsert(versions)
     return {**_advanced(cursor, last_seq=reached["last_seq"]), "last_loaded_ts": reached["last_ts"]}
 
 
+def _are_staged(versions: DataFrame, stored: Snapshot) -> bool:
+    """Whether all versions are the stored ones, as when a live store's last instant is reread."""
+    content = ["object_id", "update_ts", "object_value"]
+    same_documents = stored.rows().join(versions, "object_id", "left_semi")
+    return versions.join(same_documents, content, "left_anti").isEmpty()
+
+
 def _stage_pages(load: Load, pages: DataFrame, cursor: Cursor) -> Cursor:
     counted = parse_json(spread(pages), "response", "variant", into="body").selectExpr(
         "*", "array_size(try_variant_get(body, '$', 'array<struct<>>')) AS item_count"

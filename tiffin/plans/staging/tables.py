@@ -7,22 +7,36 @@ from tiffin.sources import schemas
 from tiffin.storage.table import Table
 
 
-def _replica(name: str, columns: dict[str, str], *checks: Rule) -> Table:
-    columns = {"id": "bigint", **columns}
-    return Table("staging", name, columns, key=("id",), has_surrogate=False, checks=checks)
+def _replica(name: str, sql_name: str, columns: dict[str, str], *checks: Rule) -> Table:
+    return Table(
+        "staging",
+        name,
+        {"id": "bigint", **columns},
+        key=("id",),
+        has_surrogate=False,
+        checks=checks,
+        sql_name=sql_name,
+    )
 
 
-def _documents(name: str) -> Table:
-    columns = {
-        "object_id": "string",
-        "object_value": "string",
-        "update_ts": "timestamp_ntz",
-        "seq": "bigint",
-    }
-    return Table("staging", name, columns, key=("object_id",), version=("update_ts", "seq"))
+def _documents(name: str, sql_name: str) -> Table:
+    return Table(
+        "staging",
+        name,
+        {
+            "object_id": "string",
+            "object_value": "string",
+            "update_ts": "timestamp_ntz",
+            "seq": "bigint",
+        },
+        key=("object_id",),
+        version=("update_ts", "seq"),
+        arrival="seq",
+        sql_name=sql_name,
+    )
 
 
-def _pages(name: str) -> Table:
+def _pages(name: str, sql_name: str) -> Table:
     return Table(
         "staging",
         name,
@@ -38,24 +52,28 @@ def _pages(name: str) -> Table:
         key=("body_digest",),
         write_once=("first_page_id",),
         nullable=("request_date",),
+        arrival="last_page_id",
+        sql_name=sql_name,
     )
 
 
 STG_BONUS_RANKS = _replica(
     "stg_bonus_ranks",
+    "stg.bonussystem_ranks",
     {"name": "string", "bonus_percent": "decimal(19,5)", "min_payment_threshold": "decimal(19,5)"},
     Rule("char_length(name) <= 2048", "name is longer than 2048 characters"),
 )
-STG_BONUS_USERS = _replica("stg_bonus_users", {"order_user_id": "string"})
+STG_BONUS_USERS = _replica("stg_bonus_users", "stg.bonussystem_users", {"order_user_id": "string"})
 STG_BONUS_EVENTS = _replica(
     "stg_bonus_events",
+    "stg.bonussystem_events",
     {"event_ts": "timestamp_ntz", "event_type": "string", "event_value": "string"},
 )
-STG_USERS = _documents("stg_users")
-STG_RESTAURANTS = _documents("stg_restaurants")
-STG_ORDERS = _documents("stg_orders")
-STG_COURIERS = _pages("stg_couriers")
-STG_DELIVERIES = _pages("stg_deliveries")
+STG_USERS = _documents("stg_users", "stg.ordersystem_users")
+STG_RESTAURANTS = _documents("stg_restaurants", "stg.ordersystem_restaurants")
+STG_ORDERS = _documents("stg_orders", "stg.ordersystem_orders")
+STG_COURIERS = _pages("stg_couriers", "stg.deliverysystem_couriers")
+STG_DELIVERIES = _pages("stg_deliveries", "stg.deliverysystem_deliveries")
 
 STAGING_TABLES = {
     schemas.BONUS_RANKS: STG_BONUS_RANKS,

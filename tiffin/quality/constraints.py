@@ -53,7 +53,7 @@ def missing_values(sources: SourceFolder) -> DataFrame:
         (schemas.COURIER_PAGES, records.COURIER_FIELDS),
         (schemas.DELIVERY_PAGES, records.DELIVERY_FIELDS),
     ):
-        items = records.parsed_pages(sources.read(source), *fields).selectExpr(
+        items = records.parsed_pages(sources.read(source), fields).selectExpr(
             "id AS source_id", "posexplode(items) AS (item_no, raw)"
         )
         found.append(in_json(source, items, fields))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.canonical_json import canonical_json
+from tiffin.functions.canonical_json import canonical_json, is_unusual
 from tiffin.functions.json_values import is_blank, json_type
 from tiffin.operators.joins import lookup
 from tiffin.operators.json_rows import parse_json
+from tiffin.operators.merge import union_all
 from tiffin.plans.detail.candidates import LINE_COLUMN_NAMES
 from tiffin.sources import records
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import materialize, materialize_and_measure
 
 
 def typed_delivery_items(delivery_pages: DataFrame) -> DataFrame:
@@ -73,13 +74,7 @@ def payload_paths(outbox: DataFrame) -> DataFrame:
 
 def repeated_payloads(outbox: DataFrame) -> DataFrame:
     """Each event's canonical payload, the first event with an equal one, and their number."""
-    parsed = parse_json(records.spread(outbox), "event_value", "variant", into="payload")
-    is_container = F.col("event_value").rlike(r"\A\s*[\[{]")
-    canonical = parsed.select(
-        "id",
-        F.when(is_container, canonical_json("event_value", "payload")).alias("canonical_value"),
-    )
-    events = materialize(canonical.withColumn("digest", F.unhex(F.sha2("canonical_value", 256))))
+    events = _canonical_payloads(outbox)
     # Only digests are grouped, and only repeated ones are joined back.
     repeats = (
         events.groupBy("digest")
@@ -93,3 +88,26 @@ def repeated_payloads(outbox: DataFrame) -> DataFrame:
         "if(digest IS NULL, NULL, coalesce(first_id, id)) AS first_id",
         "if(digest IS NULL, NULL, coalesce(copies, 1)) AS copies",
     )
+
+
+def _canonical_payloads(outbox: DataFrame) -> DataFrame:
+    """Each ``id``'s ``canonical_value`` and its ``digest``. Only unusual payloads go to Python."""
+
+    def rewritten(events: DataFrame, in_python: bool) -> DataFrame:
+        parsed = parse_json(events, "event_value", "variant", into="payload")
+        is_container = F.col("event_value").rlike(r"\A\s*[\[{]")
+        canonical = F.when(is_container, canonical_json("event_value", "payload", in_python))
+        return parsed.withColumn("canonical_value", canonical).select(
+            "id",
+            "canonical_value",
+            F.unhex(F.sha2("canonical_value", 256)).alias("digest"),
+            F.when(is_unusual("event_value"), F.col("event_value")).alias("event_value"),
+        )
+
+    events, found = materialize_and_measure(
+        rewritten(records.spread(outbox), in_python=False), unusual=F.count("event_value")
+    )
+    if not found["unusual"]:
+        return events
+    redone = materialize(rewritten(events.where("event_value IS NOT NULL"), in_python=True))
+    return union_all([events.where("event_value IS NULL"), redone])

@@ -14,6 +14,7 @@ from tiffin.plans.detail.tables import in_covered_years
 from tiffin.plans.detail.views import Detail
 from tiffin.reports.scopes import SCOPE, in_both_scopes
 from tiffin.sources.records import CLOSED, current_orders
+from tiffin.storage.partitioning import Months
 from tiffin.storage.scratch import materialize
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
@@ -29,6 +30,7 @@ DAILY_CUSTOMERS = Table(
     {"restaurant_id": "string", "order_day": "date", "orders": "bigint", "users": "binary"},
     key=("restaurant_id", "order_day"),
     has_surrogate=False,
+    partitioning=Months("order_day"),
 )
 
 
@@ -70,7 +72,7 @@ def store_daily_customers(warehouse: Warehouse, order_docs: DataFrame) -> Snapsh
             F.theta_sketch_agg(F.xxhash64("user_id"), _SKETCH_SIZE_LOG2).alias("users"),
         )
     )
-    return warehouse.upsert(DAILY_CUSTOMERS, days, replacing=warehouse.read(DAILY_CUSTOMERS).rows())
+    return warehouse.overwrite(DAILY_CUSTOMERS, days)
 
 
 def active_customers(daily_customers: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.money import money_total, or_zero
 from tiffin.operators.joins import lookup
-from tiffin.operators.ordered import in_order
+from tiffin.operators.merge import latest
+from tiffin.operators.ordered import as_of_join, in_order
 from tiffin.plans.detail.tables import ORDER_SUMS
 from tiffin.plans.detail.views import Detail
 from tiffin.sources.records import CLOSED
+from tiffin.storage.scratch import materialize
 
-# The ladder of ranks is sent whole to every task, so its length is checked first.
-_MOST_RANKS = 10_000
+# Wide enough for any spending and any threshold.
+_AMOUNT = "decimal(25,5)"
 
 
 def paid_orders(detail: Detail) -> DataFrame:
@@ -38,24 +40,32 @@ def customer_spending(detail: Detail) -> DataFrame:
 
 def member_ranks(detail: Detail, members: DataFrame, ranks: DataFrame) -> DataFrame:
     """Give each member the highest rank that their spending reaches, and the next threshold."""
-    if ranks.count() > _MOST_RANKS:
-        raise ValueError(f"expected a ladder of at most {_MOST_RANKS} loyalty ranks")
-    rung = F.struct("min_payment_threshold", "id", "name", "bonus_percent")
-    ladder = ranks.agg(F.sort_array(F.collect_list(rung))).scalar()
+    rungs = latest(ranks, ["min_payment_threshold"], ["id"]).selectExpr(
+        "0 AS ladder",
+        f"CAST(min_payment_threshold AS {_AMOUNT}) AS threshold",
+        "id AS rank_id",
+        "name AS rank_name",
+        "bonus_percent",
+        "min_payment_threshold",
+    )
+    from_the_top = in_order(rungs, by=[F.desc("threshold")])
+    ladder = from_the_top.min_before(above=F.col("min_payment_threshold")).rows()
 
     users = members.selectExpr("id AS member_id", "order_user_id AS user_id")
-    spending = lookup(users, customer_spending(detail), "user_id", "left").select(
-        "member_id", "user_id", or_zero("spent_sum").alias("spent_sum"), ladder.alias("ladder")
+    spending = (
+        lookup(users, customer_spending(detail), "user_id", "left")
+        .select("member_id", "user_id", or_zero("spent_sum").alias("spent_sum"))
+        .selectExpr("*", "0 AS ladder", f"CAST(spent_sum AS {_AMOUNT}) AS amount")
     )
-    reached = "size(filter(ladder, rung -> rung.min_payment_threshold <= spent_sum)) AS reached"
-    return spending.selectExpr("*", reached).selectExpr(
+    lowest = ranks.agg(F.min("min_payment_threshold")).scalar()
+    return as_of_join(materialize(spending), ladder, ["ladder"], "amount", "threshold").select(
         "member_id",
         "user_id",
         "spent_sum",
-        "get(ladder, reached - 1).id AS rank_id",
-        "get(ladder, reached - 1).name AS rank_name",
-        "get(ladder, reached - 1).bonus_percent AS bonus_percent",
-        "get(ladder, reached).min_payment_threshold AS next_threshold",
+        "rank_id",
+        "rank_name",
+        "bonus_percent",
+        F.when(F.isnull("rank_id"), lowest).otherwise(F.col("above")).alias("next_threshold"),
     )
 
 

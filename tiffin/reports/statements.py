@@ -52,7 +52,9 @@ def restaurant_orders(
     detail: Detail, as_of: date | None = None, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """The orders behind the settlements, with each one's own fee and reward, rounded."""
-    orders = settlement.settled_orders(detail.order_totals, as_of)
+    period = as_of and settlement.trailing_month(as_of)
+    totals = detail.totals_between(*period) if period else detail.order_totals
+    orders = settlement.with_settlement_date(totals)
     total = F.col("total_sum")
     return lookup(orders, detail.restaurants, "restaurant_id").select(
         "order_key",

@@ -7,18 +7,27 @@ distributed pass, not by reading one batch after the other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import timestamp
 from tiffin.operators.ordered import in_order, with_position
-from tiffin.sources.records import parsed_pages
-from tiffin.sources.schemas import HISTORY_START
+from tiffin.sources.records import in_history, parsed_pages
 
 BATCH_SIZE = 10_000
 
 
+class VersionCursor(NamedTuple):
+    """The last document version that was read. The time alone cannot tell apart those that tie."""
+
+    update_ts: datetime | str
+    object_id: str
+    seq: int
+
+
 def first_batch(rows: DataFrame, arrival: str, size: int = BATCH_SIZE) -> DataFrame:
     """The rows with the ``size`` lowest arrival numbers. Rows that share one stay together.
 
@@ -50,16 +59,20 @@ def high_water_marks(batched: DataFrame, **marks: Column) -> DataFrame:
 
 
 def time_batches(
-    documents: DataFrame, size: int = BATCH_SIZE, cursor: str = HISTORY_START
+    documents: DataFrame, size: int = BATCH_SIZE, cursor: VersionCursor | None = None
 ) -> DataFrame:
-    """Put each version written after the cursor in a batch, and mark the row that ends each batch.
+    """Put each version after the cursor in a batch, and mark the row that ends each batch.
 
     That row's time, id and seq together are the next cursor, so versions that share a time can
     fall on both sides of a batch's end without being lost or read twice.
     """
-    order = ["update_ts", "object_id", "seq"]
-    versions = documents.where(F.col("update_ts") > timestamp(cursor)).select(*order).distinct()
-    batched = _batched(versions, order, size)
+    order = VersionCursor._fields
+    versions = in_history(documents).select(*order)
+    if cursor:
+        last_read = (timestamp(cursor.update_ts), F.lit(cursor.object_id), F.lit(cursor.seq))
+        named = (value.alias(name) for name, value in zip(order, last_read, strict=True))
+        versions = versions.where(F.struct(*order) > F.struct(*named))
+    batched = _batched(versions.distinct(), order, size)
     is_very_last = F.col("position") == batched.agg(F.max("position")).scalar()
     ends_batch = (F.col("batch_position") == size) | is_very_last
     return batched.select(

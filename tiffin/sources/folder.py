@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import http_date, timestamp
@@ -26,13 +26,16 @@ class SourceFolder:
         """The sources as they stood at a past time. Rows without a readable time are left out."""
         return replace(self, cutoff=cutoff)
 
+    def arrived_before(self, day: date) -> ArrivedRows:
+        """The sources as a load would have found them when a past day began."""
+        return ArrivedRows(self, day)
+
     def read(self, source: Source) -> DataFrame:
         """All rows of a source."""
         rows = self.spark.read.schema(source.schema).parquet(f"{self.path}/{source.name}.parquet")
         if self.cutoff is None or source.clock is None:
             return rows
-        known_at = http_date(source.clock) if source in PAGE_SOURCES else F.col(source.clock)
-        return rows.where(known_at < timestamp(self.cutoff))
+        return rows.where(_known_at(source) < timestamp(self.cutoff))
 
     def size(self, source: Source) -> int:
         """The bytes that a source's files take up."""
@@ -41,3 +44,23 @@ class SourceFolder:
     def extract(self, source: Source, cursor: Cursor) -> DataFrame:
         """Rows for a staging load. Spark pushes the load's own cursor filter into the scan."""
         return self.read(source)
+
+
+@dataclass(frozen=True)
+class ArrivedRows:
+    """Each source in its order of arrival, up to the first row that is dated on or after a day."""
+
+    folder: SourceFolder
+    day: date
+
+    def extract(self, source: Source, cursor: Cursor) -> DataFrame:
+        """Rows for a staging load."""
+        rows, arrival = self.folder.read(source), F.col(source.arrival)
+        if source.clock is None:
+            return rows
+        end = rows.where(_known_at(source) >= timestamp(self.day)).agg(F.min(arrival)).first()[0]
+        return rows if end is None else rows.where(arrival < end)
+
+
+def _known_at(source: Source) -> Column:
+    return http_date(source.clock) if source in PAGE_SOURCES else F.col(source.clock)

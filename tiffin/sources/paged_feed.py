@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiffin.functions.json_values import Reader
-from tiffin.operators.json_rows import object_of, parse_json, read_fields
+from tiffin.operators.json_rows import read_fields
 from tiffin.operators.merge import union_all
 from tiffin.sources.feed_client import PAGE_SCHEMA, Fetch, fetch_ranges
+from tiffin.sources.records import with_items
+from tiffin.storage.partitioning import IdRanges
 from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
@@ -20,7 +22,7 @@ from tiffin.storage.warehouse import Warehouse
 
 _MOST_DEFAULT_CONNECTIONS = 64
 _PAGES_PER_RANGE = 32
-_FIRST_RANGES_PER_TASK = 32
+_FIRST_RANGES_PER_TASK = 8
 _MOST_RANGES_PER_TASK = 1024
 
 
@@ -34,8 +36,8 @@ def read_feed(
     """Fetch all pages from an offset on. Return them, and the offset to continue from.
 
     Executors fetch waves of offset ranges, ``connections`` requests at a time, until one meets an
-    empty page. Ranges are dealt out in turn, so all tasks stay busy however soon the feed ends, and
-    each makes at most one request beyond the end. Every wave is written before it is used, so a
+    empty page. Each task reads on through one stretch of the feed, and makes at most one request
+    beyond its end. Every wave is twice as long as the last, and is written before it is used, so a
     lost executor repeats only its own requests.
 
     The feed may grow meanwhile. Pages beyond the first end that any task saw would leave a gap, and
@@ -43,22 +45,19 @@ def read_feed(
     """
     tasks = connections or min(spark.sparkContext.defaultParallelism, _MOST_DEFAULT_CONNECTIONS)
     range_size = page_size * _PAGES_PER_RANGE
-    stride = range_size * tasks
     fetch_task = partial(fetch_ranges, fetch, page_size, range_size)
 
     waves, ranges_per_task, end = [], _FIRST_RANGES_PER_TASK, None
     while end is None:
-        next_start = start_offset + stride * ranges_per_task
-        starts = spark.range(start_offset, start_offset + stride, range_size, tasks).selectExpr(
-            f"explode(sequence(id, {next_start - 1}L, {stride}L))"
-        )
+        next_start = start_offset + range_size * ranges_per_task * tasks
+        starts = spark.range(start_offset, next_start, range_size, tasks)
         wave, measured = materialize_and_measure(
             starts.mapInArrow(fetch_task, from_arrow_schema(PAGE_SCHEMA)),
             end=F.expr("min(if(item_count = 0, page_offset, NULL))"),
         )
         waves.append(wave)
         start_offset, end = next_start, measured["end"]
-        ranges_per_task = min(4 * ranges_per_task, _MOST_RANGES_PER_TASK)
+        ranges_per_task = min(2 * ranges_per_task, _MOST_RANGES_PER_TASK)
     return union_all(waves).where(F.col("page_offset") < end), end
 
 
@@ -67,7 +66,13 @@ def feed_copy(name: str) -> Table:
     schema = from_arrow_schema(PAGE_SCHEMA)
     columns = {column.name: column.dataType.simpleString() for column in schema}
     return Table(
-        "replicas", name, columns, ("page_offset",), has_surrogate=False, nullable=("request_date",)
+        "replicas",
+        name,
+        columns,
+        key=("page_offset",),
+        has_surrogate=False,
+        nullable=("request_date",),
+        partitioning=IdRanges("page_offset"),
     )
 
 
@@ -80,13 +85,13 @@ def copy_feed(
         pages, next_offset = read_feed(warehouse.spark, fetch, page_size, offset)
         if next_offset == offset:
             return load.stored
-        load.copy(pages)
+        load.upsert(pages)
         return load.commit({"last_loaded_offset": next_offset})
 
 
 def items_by_offset(pages: DataFrame, fields: Mapping[str, Reader]) -> DataFrame:
     """The typed items of fetched pages, with their own offset, their page's and the next page's."""
-    items = parse_json(pages, "response", f"array<{object_of(fields)}>", into="items").selectExpr(
+    items = with_items(pages, fields).selectExpr(
         "page_offset", "item_count", "posexplode(items) AS (item_no, raw)"
     )
     return read_fields(items, "raw", fields).selectExpr(

@@ -35,7 +35,10 @@ def page_batch_limit(spark: SparkSession, source_dir: str, size: int = BATCH_SIZ
 def batch_high_water_mark(
     spark: SparkSession, source_dir: str, size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Sum up the three plans: each batch of each source, with its size and the cursor after it."""
+    """Sum up the three plans: each batch of each source, with its size and the cursor after it.
+
+    For orders, ``last_loaded_ts``, ``last_object_id`` and ``last_loaded_id`` make one cursor.
+    """
     plans = {
         BONUS_OUTBOX: high_water_marks(
             scan_id_cursor(spark, source_dir, size), last_loaded_id=F.max("id")
@@ -44,6 +47,7 @@ def batch_high_water_mark(
             scan_ts_cursor(spark, source_dir, size),
             last_loaded_id=F.max_by("seq", "batch_position"),
             last_loaded_ts=F.max("update_ts"),
+            last_object_id=F.max_by("object_id", "batch_position"),
         ),
         DELIVERY_PAGES: high_water_marks(
             page_batch_limit(spark, source_dir, size),

@@ -12,7 +12,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_values import Reader, read_integer, read_money, read_text, read_time
+from tiffin.functions.json_values import (
+    Reader,
+    read_integer,
+    read_money,
+    read_text,
+    read_time,
+    spelling_matters,
+)
 from tiffin.functions.times import http_date
 from tiffin.operators.json_rows import object_of, parse_json, read_fields
 from tiffin.operators.merge import latest
@@ -69,18 +76,20 @@ def in_history(documents: DataFrame) -> DataFrame:
     return documents.where(f"update_ts > TIMESTAMP_NTZ '{HISTORY_START}'")
 
 
-def parsed_pages(pages: DataFrame, *keys: str) -> DataFrame:
-    """Pages with their ``fetched_at`` time and their ``items``, null unless the body is an array.
+def with_items(pages: DataFrame, fields: Mapping[str, Reader]) -> DataFrame:
+    """Add each page's ``items`` with the raw values of some fields; null unless it is an array."""
+    shape = f"array<{object_of(fields)}>"
+    return parse_json(pages, "response", shape, "items", as_written=spelling_matters(fields))
 
-    Of each item, only the given keys are kept.
-    """
-    parsed = parse_json(spread(pages), "response", f"array<{object_of(keys)}>", into="items")
-    return parsed.withColumn("fetched_at", http_date("request_date"))
+
+def parsed_pages(pages: DataFrame, fields: Mapping[str, Reader] | None = None) -> DataFrame:
+    """Pages with their ``fetched_at`` time and their ``items``; see :func:`with_items`."""
+    return with_items(spread(pages), fields or {}).withColumn("fetched_at", http_date("request_date"))
 
 
 def page_items(pages: DataFrame, fields: Mapping[str, Reader]) -> DataFrame:
     """One row per item of each page, with ``page_id``, ``item_no`` and the typed fields."""
-    items = parsed_pages(pages, *fields).selectExpr(
+    items = parsed_pages(pages, fields).selectExpr(
         "id AS page_id", "fetched_at", "posexplode(items) AS (item_no, raw)"
     )
     return read_fields(items, "raw", fields)
@@ -105,7 +114,8 @@ def payments(outbox: DataFrame, *line_keys: str) -> DataFrame:
     line = object_of(line_keys or PAYMENT_LINE_FIELDS)
     events = spread(outbox.where(F.col("event_type") == PAYMENT_EVENT))
     shape = f"struct<order_id: variant, product_payments: array<{line}>>"
-    return parse_json(events, "event_value", shape, into="payload").select(
+    as_written = ["order_id", *spelling_matters(PAYMENT_LINE_FIELDS)]
+    return parse_json(events, "event_value", shape, "payload", as_written).select(
         F.expr("id AS event_id"),
         "event_ts",
         F.expr("payload IS NOT NULL AS is_object"),

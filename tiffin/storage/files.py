@@ -51,6 +51,19 @@ def publish_record(spark: SparkSession, folder: str, number: int, text: str) ->
     return read_record(spark, folder, number) == text
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that fit a glob pattern, relative to it."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return ["/".join(name.split("/")[-pattern.count("/") - 1 :]) for name in found]
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """A path with its file system, so that it means the same in any session."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def file_bytes(spark: SparkSession, uri: str) -> int:
     """The size of a file that ``DataFrame.inputFiles`` names."""
     file_system, path = _locate(spark, unquote(uri))
@@ -60,9 +73,9 @@ def file_bytes(spark: SparkSession, uri: str) -> int:
 class OwnFolder:
     """A folder with a new name under ``parent``: the only kind that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
         self._spark = spark
-        self.name = uuid4().hex
+        self.name = prefix + uuid4().hex
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def new_path(self) -> str:

@@ -22,5 +22,5 @@ def extend_key_map(warehouse: Warehouse, table: Table, rows: DataFrame) -> Snaps
     with warehouse.load(table) as load:
         last_id = load.stored.cursor.get("last_id", 0)
         new = dense_ids(rows, load.stored.rows(), table.key, last_id)
-        written = load.copy(new, last_id=F.max("id"))
+        written = load.upsert(new, last_id=F.max("id"))
         return load.commit({"last_id": written["last_id"] or last_id})

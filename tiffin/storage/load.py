@@ -1,37 +1,30 @@
-"""One load into one table: write new folders, check them, then publish them with the cursor."""
+"""One load into one table: rewrite the partitions that a batch touches, then publish them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest, merge, union_all
+from tiffin.operators.ordered import dense_position, rows_per_task
 from tiffin.operators.rules import ConstraintViolation, first_broken, key_violations
 from tiffin.storage.files import OwnFolder
+from tiffin.storage.partitioning import Months, Scope
 from tiffin.storage.scratch import Measures, materialize, materialize_and_measure, observed
-from tiffin.storage.snapshot import Cursor, Snapshot, Step
+from tiffin.storage.snapshot import REJECTED, STORED, WAITING, Cursor, Partition, Snapshot
 from tiffin.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# A large table is copied afresh once its changes reach this share of its rows. Until then, its
-# change folders are combined whenever there are more than this many.
-_MAX_CHANGED_SHARE = 0.1
-_MAX_CHANGE_PARTS = 16
-_ALWAYS_FEW_ROWS = 10_000
-
-# A long waiting list is rewritten after this many loads: once a day, at four loads an hour.
-_MAX_PARTIAL_RETRIES = 96
-
-_OUTCOMES = ("stored", "rejected", "waiting")
-_OUTCOME = """
-    CASE WHEN set_aside IS NULL THEN 'stored'
-         WHEN set_aside.reason IS NOT NULL THEN 'rejected'
-         ELSE 'waiting' END AS outcome
+_OUTCOME = f"""
+    CASE WHEN set_aside IS NULL THEN '{STORED}'
+         WHEN set_aside.reason IS NOT NULL THEN '{REJECTED}'
+         ELSE '{WAITING}' END AS outcome
 """
 
 
@@ -42,17 +35,19 @@ class Load:
     it wrote, and leaves the table and its cursor as they were.
     """
 
-    def __init__(self, stored: Snapshot) -> None:
+    def __init__(self, stored: Snapshot, on_commit: Callable[[Snapshot], None]) -> None:
         self.stored = stored
         self.table = stored.table
-        if stored.number and stored.commit.columns != self.table.columns:
+        if stored.number and stored.marker.columns != self.table.columns:
             raise ValueError(f"{self.table.name} is stored with other columns; migrate it first")
-        self._folder = OwnFolder(stored.spark, stored.folder)
+        self._number = stored.number + 1
+        self._next = replace(
+            stored.marker, number=self._number, columns=self.table.columns, received=None
+        )
+        self._folder = OwnFolder(stored.spark, stored.folder, prefix=f"{self._number}-")
         self._temporary = OwnFolder(stored.spark, self._folder.path)
-        self._written: dict[str, str] = {}
-        self._batch_rows = 0
+        self._on_commit = on_commit
         self._may_be_published = False
-        self._next = stored.commit.followed(self.table)
 
     def __enter__(self) -> Load:
         return self
@@ -73,78 +68,65 @@ class Load:
         self._next = replace(self._next, received=f"{self._folder.name}/received")
         return materialize_and_measure(rows, f"{self._folder.path}/received", **metrics)
 
-    def take_waiting(self, due: Step) -> DataFrame | None:
-        """Take input off the waiting list, to offer it again in this load's batch.
-
-        A short list is taken whole. Of a long one, only the rows that ``due`` picks are, and the
-        rest stay on disk untouched, until the list has spread over too many folders.
-        """
-        commit = self.stored.commit
-        if not self.stored.has_large_backlog or len(commit.retried) >= _MAX_PARTIAL_RETRIES:
-            self._next = replace(self._next, waiting={}, retried=())
-            return self.stored.waiting()
-        self._next = replace(self._next, retried=(*commit.retried, f"{self._folder.name}/retried"))
-        taken = self.stored.waiting(due).selectExpr("struct(*) AS set_aside")
-        return materialize(taken, f"{self._folder.path}/retried").select("set_aside.*")
-
-    def attach(
-        self, rows: DataFrame, other: Snapshot, on: tuple[str, str], columns: Iterable[str]
-    ) -> DataFrame:
-        """Left-join columns of another table to this load's rows; see ``Snapshot.attach``."""
-        rows, are_few = self._weighed_against(other, rows)
-        return other.attach(rows, on, columns, "left", narrow=are_few)
+    def take(self, outcome: str) -> DataFrame | None:
+        """Take all waiting or all rejected input off its list, to offer it again in this batch."""
+        if not self.stored.paths(outcome):
+            return None
+        self._replace_partitions(
+            one._replace(load_no=self._number, folder=None)
+            for one in self._next.partitions
+            if one.outcome == outcome and one.folder
+        )
+        return self.stored.set_aside(outcome).select("set_aside.*")
 
-    def upsert(
-        self, batch: DataFrame, replacing: DataFrame | None = None, **metrics: Column
-    ) -> Measures:
-        """Merge a batch into the table by its key, and check the result against the table's rules.
+    def upsert(self, batch: DataFrame, replacing: Scope = Scope(()), **metrics: Column) -> Measures:
+        """Merge a batch into the table by its key, and check it against the table's rules.
 
         Rows with a ``reason`` are quarantined. Of the others, those with a ``waiting_for`` join
-        the table's waiting list. All three kinds take one shuffle and one write together, so the
-        batch is computed once. A large table only has its changed rows written.
+        the table's waiting list. Both hold a record once, however often it is offered.
 
-        ``replacing`` holds keys that the batch speaks for: stored rows among them that the batch
-        lacks are deleted. ``metrics`` are aggregates to take over everything that is written.
+        ``replacing`` is what the batch speaks for: stored and quarantined rows there that the batch
+        lacks are deleted. ``metrics`` are aggregates to take over the batch.
         """
-        stored, rows = self.stored, self._conformed(batch)
-        if stored.is_empty:
-            if self.table.version:
-                rows = latest(rows, [*self.table.key, "set_aside"], self.table.version)
-            return self._write(self._inserted(rows), {}, metrics)
-        are_few = False
-        if not self._needs_full_copy():
-            rows, are_few = self._weighed_against(stored, rows)
-        if not are_few:
-            merged = self._merged(stored.rows(), rows, replacing, leave_out="deleted")
-            return self._write(merged, {}, metrics)
-        named = (keys.select(*self.table.key) for keys in (rows, replacing) if keys is not None)
-        near = stored.rows(near=union_all(named))
-        changes = self._merged(near, rows, replacing, leave_out="kept")
-        return self._write(changes, stored.commit.parts, metrics)
-
-    def copy(self, batch: DataFrame, **metrics: Column) -> Measures:
-        """:meth:`upsert` for a table without surrogates or versions, mostly without a shuffle.
-
-        Such rows owe nothing to the stored ones, so they serve as the table's changes as they are.
-        """
-        if not self.stored.is_empty and self._needs_full_copy() and not batch.isEmpty():
-            return self.upsert(batch, **metrics)
-        rows = self._inserted(self._conformed(batch))
-        return self._write(rows, self.stored.commit.parts, metrics)
+        rows = self._offered(batch)
+        if not (self.table.has_surrogate or self._next.partitions):
+            is_scattered = isinstance(self.table.partitioning, Months)
+            return self._write(self._as_inserted(rows), is_scattered, metrics)
+
+        # The batch is computed once, into a file. That pass also tells what it touches.
+        rows, found = materialize_and_measure(
+            self._located(rows),
+            self.temporary_path(),
+            **metrics,
+            broken=self._broken_rule(),
+            entered=F.expr("collect_set(if(part IS NULL, NULL, struct(outcome, part)))"),
+            left=F.expr("collect_set(if(set_aside IS NULL, old_part, NULL))"),
+            new_rows=rows_per_task("serial"),
+        )
+        self._refuse(found["broken"])
+        touched = {outcome: set(replacing.partitions) for outcome in (STORED, REJECTED, WAITING)}
+        touched[STORED].update(found["left"])
+        for outcome, part in found["entered"]:
+            touched[outcome].add(part)
+        if self.table.has_surrogate:
+            rows = self._with_ids(rows, found["new_rows"])
+            if found["new_rows"] and self.table.is_partitioned_by_surrogate:
+                touched[STORED].update(sorted(self.stored.partitions())[-1:])
+
+        is_scattered = any(len(parts) > 1 for parts in touched.values())
+        self._write(self._merged(rows, touched, replacing), is_scattered, {})
+        return found
 
     def check_keys(self, parents: Mapping[Table, Snapshot]) -> None:
         """Fail if the rows just written repeat a key or refer to a row that does not exist."""
-        if "stored" not in self._written:
+        written = replace(self.stored, marker=self._next)
+        if not written.partitions(changed_since=self.stored.number):
             return
-        changed = self.stored.scan([self._written["stored"]]).where(
-            f"load_no = {self._next.number} AND action != 'deleted'"
-        )
-        parent_ids = {}
-        for column, parent in self.table.references.items():
-            near = changed.selectExpr(f"{column} AS id") if self.stored.number else None
-            parent_ids[column] = parents[parent].rows(near).select("id")
+        references = self.table.references.items()
+        parent_ids = {column: parents[parent].rows().select("id") for column, parent in references}
+        changed = written.changed_since(self.stored.number)
         if example := key_violations(changed, self.table.key, parent_ids).first():
-            raise ConstraintViolation(f"{self.table.name}: {example.finding}")
+            self._refuse(example.finding)
 
     def commit(self, cursor: Cursor | None = None) -> Snapshot:
         """Publish the load's rows, quarantine and cursor in one step."""
@@ -153,109 +135,169 @@ class Load:
         self._may_be_published = True
         published = self.stored.publish(self._next)
         log.info("%s committed load %d at %s", self.table.name, published.number, published.cursor)
+        self._on_commit(published)
         return published
 
-    def _needs_full_copy(self) -> bool:
-        full_copy, *changes = self.stored.commit.parts.values()
-        return not self.stored.is_large or sum(changes) > full_copy * _MAX_CHANGED_SHARE
-
-    def _weighed_against(self, other: Snapshot, rows: DataFrame) -> tuple[DataFrame, bool]:
-        """The rows, and whether they are so few that only a part of a large table is needed.
-
-        To count them they are written down, which is skipped once the batch is known to be big, as
-        that of a first load is.
-        """
-        few = max(other.rows_on_disk * _MAX_CHANGED_SHARE, _ALWAYS_FEW_ROWS)
-        if not (other.is_large and self.stored.number) or self._batch_rows > few:
-            return rows, False
-        rows, measured = materialize_and_measure(rows, self.temporary_path(), count=F.count("*"))
-        self._batch_rows = measured["count"]
-        return rows, self._batch_rows <= few
-
-    def _conformed(self, batch: DataFrame) -> DataFrame:
-        """The table's columns, and as ``set_aside`` the whole of a row that is not to be stored."""
-        marks = [name for name in ("reason", "waiting_for") if name in batch.columns]
-        whole_row = f"if(coalesce({', '.join(marks)}) IS NULL, NULL, struct(*))"
-        set_aside = whole_row if marks else "CAST(NULL AS struct<reason: string>)"
-        return self.table.conform(batch, f"{set_aside} AS set_aside")
-
-    def _inserted(self, rows: DataFrame) -> DataFrame:
-        stamps = [f"{self._next.number}L AS load_no", "'inserted' AS action"]
-        if self.table.has_surrogate:
-            stamps.append(f"{self._new_id()} AS id")
-        return rows.selectExpr("*", *stamps, _OUTCOME)
+    def _offered(self, batch: DataFrame) -> DataFrame:
+        """One row per key, and each row that is not to be stored as a whole in ``set_aside``."""
+        table = self.table
+        part = "int(NULL)" if table.is_partitioned_by_surrogate else table.partitioning.number
+        set_aside = "CAST(NULL AS struct<reason: string>)"
+        if marks := [name for name in ("reason", "waiting_for") if name in batch.columns]:
+            is_accepted = f"coalesce({', '.join(marks)}) IS NULL"
+            set_aside = f"if({is_accepted}, NULL, struct(*))"
+            part = f"if({is_accepted}, {part}, {table.set_aside_partitioning.number})"
+        rows = table.conform(batch, f"{set_aside} AS set_aside", f"{part} AS part")
+        if table.version:
+            rows = latest(rows, [*table.key, "set_aside"], table.version)
+        return rows.selectExpr("*", _OUTCOME)
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        """Add where each key lies now, unless the key tells, and a ``serial`` if it may be new."""
+        table = self.table
+        if self.stored.is_empty or set(table.partitioning.columns) <= set(table.key):
+            rows = rows.selectExpr("*", "int(NULL) AS old_part")
+        else:
+            old_part = f"{table.partitioning.number} AS old_part"
+            rows = lookup(rows, self.stored.rows().selectExpr(*table.key, old_part), table.key, "left")
+        is_new = "set_aside IS NULL AND old_part IS NULL"
+        return rows.selectExpr("*", f"if({is_new}, monotonically_increasing_id(), NULL) AS serial")
+
+    def _with_ids(self, rows: DataFrame, new_rows: list | None) -> DataFrame:
+        """Number the new rows on from the last id. They are on disk, so a retry draws the same."""
+        per_task = {int(task): int(count) for task, count in new_rows or ()}
+        new_id = f"{self._next.last_id + 1}L + {dense_position('serial', per_task)} AS id"
+        self._next = replace(self._next, last_id=self._next.last_id + sum(per_task.values()))
+        return rows.selectExpr("*", new_id)
+
+    def _as_inserted(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *self.table.public_columns,
+            f"{self._number}L AS load_no",
+            "'inserted' AS action",
+            "set_aside",
+            "outcome",
+            f"coalesce(part, {self.table.partitioning.number}) AS part",
+            "int(NULL) AS old_part",
+        )
 
-    def _merged(
-        self, stored: DataFrame, rows: DataFrame, replacing: DataFrame | None, leave_out: str
-    ) -> DataFrame:
-        # With ``set_aside`` in the key, rejected and waiting rows pass through and meet no other.
-        table, in_table = self.table, "NULL AS set_aside"
+    def _merged(self, rows: DataFrame, touched: Mapping[str, set[int]], scope: Scope) -> DataFrame:
+        """All rows of the touched partitions as the batch leaves them, with the deleted ones."""
+        current = replace(self.stored, marker=self._next)
+        merged = {
+            outcome: self._merged_rows(rows, parts, scope)
+            if outcome == STORED
+            else self._merged_set_aside(rows, outcome, parts, scope)
+            for outcome, parts in touched.items()
+            if current.paths(outcome, parts)
+        }
+        others = rows.where(~F.col("outcome").isin(*merged)) if merged else rows
+        result = list(merged.values())
+        if STORED not in merged or any(touched[outcome] for outcome in touched.keys() - merged):
+            result.append(self._as_inserted(others))
+        if self._next.set_aside_type not in (None, _set_aside_type(rows)):
+            # No rows, but the columns that input set aside in other partitions has.
+            result.append(current.set_aside(REJECTED, ()))
+        return union_all(result)
+
+    def _merged_rows(self, rows: DataFrame, parts: set[int], scope: Scope) -> DataFrame:
+        table, part = self.table, self.table.partitioning.number
         merged = merge(
-            stored.selectExpr("* EXCEPT (action)", "action AS last_action", in_table),
-            rows,
-            [*table.key, "set_aside"],
+            self.stored.rows(parts).selectExpr(
+                "* EXCEPT (action)", "action AS last_action", f"{part} AS old_part"
+            ),
+            rows.where(f"outcome = '{STORED}'").select(*table.public_columns),
+            table.key,
             version=table.version,
-            write_once=table.write_once,
-            replacing=None if replacing is None else replacing.selectExpr(*table.key, in_table),
+            write_once=[*table.write_once, *table.public_columns.keys() - table.columns.keys()],
+            replacing=_is_in(scope, "old_part"),
         )
-        stamps = [
-            f"if(action = 'kept', load_no, {self._next.number}L) AS load_no",
+        return merged.selectExpr(
+            *table.public_columns,
+            f"if(action = 'kept', load_no, {self._number}L) AS load_no",
             "if(action = 'kept', last_action, action) AS action",
-        ]
-        if table.has_surrogate:
-            stamps.append(f"coalesce(id, {self._new_id()}) AS id")
-        wanted = merged.where(f"action != '{leave_out}'")
-        return wanted.selectExpr(*table.columns, "set_aside", *stamps, _OUTCOME)
-
-    def _new_id(self) -> str:
-        # Ids are drawn in the writing task itself. Only one attempt of a task is kept, so they are
-        # unique whatever is retried, and they cost no sort and no shuffle.
-        return f"{self._next.last_id + 1}L + monotonically_increasing_id()"
-
-    def _write(
-        self, rows: DataFrame, earlier_parts: Mapping[str, int], metrics: Mapping[str, Column]
-    ) -> Measures:
+            f"'{STORED}' AS outcome",
+            f"{part} AS part",
+            "old_part",
+        )
+
+    def _merged_set_aside(
+        self, rows: DataFrame, outcome: str, parts: set[int], scope: Scope
+    ) -> DataFrame:
+        old = (
+            self.stored.set_aside(outcome, parts)
+            .select("*", "set_aside.*")
+            .withColumn("part", F.expr(self.table.set_aside_partitioning.number))
+            .select("set_aside", "part", "load_no", _is_in(scope, "part").alias("replaced"))
+        )
+        new = rows.where(f"outcome = '{outcome}'").selectExpr(
+            "set_aside", "part", f"{self._number}L AS load_no", "false AS replaced"
+        )
+        return (
+            union_all([old, new])
+            .groupBy("set_aside", "part")
+            .agg(
+                F.expr(f"if(every(replaced), {self._number}L, min(load_no)) AS load_no"),
+                F.expr("if(every(replaced), 'deleted', 'inserted') AS action"),
+                F.lit(outcome).alias("outcome"),
+            )
+        )
+
+    def _write(self, rows: DataFrame, is_scattered: bool, metrics: Mapping[str, Column]) -> Measures:
+        if "old_part" not in rows.columns:
+            rows = rows.selectExpr("*", "int(NULL) AS old_part")
+        if is_scattered:
+            # Otherwise every task would write a file into every partition. Large ones are split.
+            rows = rows.hint("rebalance", "outcome", "part")
         rows, observation = observed(
             rows,
             **metrics,
-            **{name: F.expr(f"count_if(outcome = '{name}')") for name in _OUTCOMES},
-            greatest_id=F.expr(f"max({'id' if self.table.has_surrogate else 0})"),
-            broken=F.expr(f"min(if(outcome = 'stored', {first_broken(self.table.rules)}, NULL))"),
+            broken=self._broken_rule(),
+            effects=F.expr(f"""collect_set(struct(
+                outcome, part, old_part, action != 'deleted' AS stays, load_no = {self._number} AS new
+            ))"""),
         )
-        in_file_order = rows.sortWithinPartitions("outcome", *self.table.sorted_by)
-        in_file_order.write.partitionBy("outcome").parquet(f"{self._folder.path}/rows")
+        kept = rows.where("action != 'deleted'").drop("old_part")
+        kept.write.partitionBy("outcome", "part").parquet(f"{self._folder.path}/rows")
         measured = observation.get
-        if measured["broken"]:
-            raise ConstraintViolation(f"{self.table.name}: {measured['broken']}")
-        log.info("%s wrote %s", self.table.name, {name: measured[name] for name in _OUTCOMES})
-
-        self._written = {name: self._part(name) for name in _OUTCOMES if measured[name]}
-        self._next = replace(
-            self._next,
-            last_id=max(self._next.last_id, measured["greatest_id"] or 0),
-            parts=self._combined({**earlier_parts, self._part("stored"): measured["stored"]}),
-            rejected=self._written.get("rejected"),
-        )
-        if measured["waiting"]:
-            self._next = replace(
-                self._next,
-                waiting={**self._next.waiting, self._part("waiting"): measured["waiting"]},
-                waiting_type=rows.schema["set_aside"].dataType.simpleString(),
-            )
+        self._refuse(measured["broken"])
+        self._record(measured["effects"])
+        if any(effect.outcome != STORED for effect in measured["effects"]):
+            self._next = replace(self._next, set_aside_type=_set_aside_type(rows))
         return measured
 
-    def _combined(self, parts: Mapping[str, int]) -> dict[str, int]:
-        """The parts that have rows, with the changes combined into one if they are too many."""
-        parts = {part: count for part, count in parts.items() if count}
-        if len(parts) <= 1 + _MAX_CHANGE_PARTS:
-            return parts
-        full_copy, *changes = parts
-        _, measured = materialize_and_measure(
-            latest(self.stored.scan(changes), self.table.key, ["load_no"]),
-            f"{self._folder.path}/combined",
-            count=F.count("*"),
+    def _record(self, effects: list) -> None:
+        """Point each written partition at its new folder, and stamp those whose rows changed."""
+        filled = {(one.outcome, one.part) for one in effects if one.stays}
+        changed = {
+            (one.outcome, part)
+            for one in effects
+            for part in (one.part, one.old_part)
+            if one.new and part is not None
+        }
+        stamps = {one[:2]: one.load_no for one in self._next.partitions}
+        stamps.update(dict.fromkeys(changed, self._number))
+        folders = {key: f"{self._folder.name}/rows/outcome=%s/part=%d" % key for key in filled}
+        self._replace_partitions(
+            Partition(*key, stamps[key], folders.get(key)) for key in filled | changed
         )
-        return {full_copy: parts[full_copy], f"{self._folder.name}/combined": measured["count"]}
 
-    def _part(self, outcome: str) -> str:
-        return f"{self._folder.name}/rows/outcome={outcome}"
+    def _replace_partitions(self, new: Iterable[Partition]) -> None:
+        by_key = {one[:2]: one for one in (*self._next.partitions, *new)}
+        self._next = replace(self._next, partitions=sorted(by_key.values()))
+
+    def _broken_rule(self) -> Column:
+        return F.expr(f"min(if(outcome = '{STORED}', {first_broken(self.table.rules)}, NULL))")
+
+    def _refuse(self, finding: str | None) -> None:
+        if finding:
+            raise ConstraintViolation(f"{self.table.name}: {finding}")
+
+
+def _is_in(scope: Scope, part: str) -> Column:
+    in_partition = F.col(part).isin(*scope.partitions) if scope.partitions else F.lit(False)
+    return in_partition if scope.condition is None else in_partition & scope.condition
+
+
+def _set_aside_type(rows: DataFrame) -> str:
+    return rows.schema["set_aside"].dataType.simpleString()

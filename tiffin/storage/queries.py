@@ -17,6 +17,7 @@ from tiffin.sources.folder import SourceFolder
 from tiffin.sources.records import delivery_items
 from tiffin.sources.schemas import DELIVERY_PAGES, USER_DOCS
 from tiffin.storage.key_map import extend_key_map, key_map
+from tiffin.storage.partitioning import IdRanges
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -34,6 +35,7 @@ USER_PROFILES = Table(
     version=("update_ts", "seq"),
     has_surrogate=False,
     nullable=("name", "login"),
+    partitioning=IdRanges("seq"),
 )
 DELIVERY_KEYS = key_map("delivery_keys", delivery_id="string")
 

@@ -1,232 +1,181 @@
-"""Reading a table as one commit left it."""
+"""Reading a table as its latest load left it."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators.joins import lookup, probably_among
-from tiffin.operators.merge import latest
+from tiffin.operators.joins import lookup
 from tiffin.storage import files
 from tiffin.storage.table import Table
 
 Cursor = Mapping[str, Any]
-Step = Callable[[DataFrame], DataFrame]
 
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+# What can become of a row that is offered to a table.
+STORED, REJECTED, WAITING = "stored", "rejected", "waiting"
 
 
 class ConcurrentLoad(Exception):
     """Another run has committed to the table since this one read it. Run the load again."""
 
 
+class Partition(NamedTuple):
+    """A folder of Parquet files, and the load that last changed its rows. None if it was emptied."""
+
+    outcome: str
+    number: int
+    load_no: int
+    folder: str | None
+
+
 @dataclass(frozen=True)
-class Commit:
-    """What one load published. Folders are relative to the table's own and are never changed.
+class Marker:
+    """The small file that makes a load's partitions and its cursor take effect together.
 
     Attributes:
         number: counts the table's loads from 1. A table without loads is at 0.
         cursor: how far the load has read its input.
-        columns: the table's declared columns at the time.
+        columns: the table's declared columns.
         last_id: the greatest surrogate id given so far.
-        parts: the row count of each folder of rows: a full copy, then changes to it, oldest first.
-        waiting: the row count of each folder of input that had to wait for another table.
-        waiting_type: the columns of that input, as a struct type.
-        retried: the folders that list which of it has since been tried again.
-        received: this load's input, if it is kept for the next layer.
-        rejected: this load's invalid input.
+        set_aside_type: the columns of rejected and waiting input, as a struct type.
+        received: the folder with this load's input, if it is kept for the next layer.
     """
 
     number: int = 0
     cursor: Cursor = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
     last_id: int = 0
-    parts: Mapping[str, int] = field(default_factory=dict)
-    waiting: Mapping[str, int] = field(default_factory=dict)
-    waiting_type: str | None = None
-    retried: Sequence[str] = ()
+    partitions: Sequence[Partition] = ()
+    set_aside_type: str | None = None
     received: str | None = None
-    rejected: str | None = None
 
-    @property
-    def current_folders(self) -> set[str]:
-        """The folders that make up the table's rows and its waiting input."""
-        return {*self.parts, *self.waiting, *self.retried}
 
-    def followed(self, table: Table) -> Commit:
-        """The next commit, if its load were to change nothing."""
-        return replace(
-            self, number=self.number + 1, columns=table.columns, received=None, rejected=None
-        )
+@dataclass(frozen=True)
+class Snapshot:
+    """A table at one moment. Later loads write other folders, and do not affect what it reads."""
 
+    spark: SparkSession
+    table: Table
+    folder: str
+    marker: Marker
 
-class Snapshot:
-    """A table at one commit. Later loads do not affect what it reads."""
-
-    def __init__(
-        self, spark: SparkSession, table: Table, folder: str, large_rows: int, number: int | None
-    ) -> None:
-        self.spark = spark
-        self.table = table
-        self.folder = folder
-        self._large_rows = large_rows
-        self._log = f"{folder}/_commits"
-        if number is None:
-            number = files.count_records(spark, self._log)
-        self.commit = self._read_commit(number)
+    @classmethod
+    def latest(cls, spark: SparkSession, table: Table, folder: str) -> Snapshot:
+        """The table in this folder, as it is now."""
+        number = files.count_records(spark, f"{folder}/_markers")
+        return cls(spark, table, folder, _read_marker(spark, folder, number))
 
     @property
     def number(self) -> int:
         """The number of loads committed so far."""
-        return self.commit.number
+        return self.marker.number
 
     @property
     def cursor(self) -> Cursor:
         """The cursor that was saved with these rows."""
-        return self.commit.cursor
+        return self.marker.cursor
 
     @property
     def is_empty(self) -> bool:
-        """Whether no rows are on disk."""
-        return not self.commit.parts
-
-    @property
-    def rows_on_disk(self) -> int:
-        """The number of rows in the table's folders, counting those that changes have replaced."""
-        return sum(self.commit.parts.values())
-
-    @property
-    def is_large(self) -> bool:
-        """Whether the table is too large to rewrite or shuffle for the sake of one batch."""
-        return self.rows_on_disk > self._large_rows
-
-    @property
-    def has_large_backlog(self) -> bool:
-        """Whether too much input is waiting to try all of it again with every batch."""
-        return sum(self.commit.waiting.values()) > self._large_rows
+        """Whether the table has no rows."""
+        return not self.paths(STORED)
 
-    def at(self, number: int) -> Snapshot:
-        """The same table at another commit."""
-        return Snapshot(self.spark, self.table, self.folder, self._large_rows, number)
+    def partitions(self, changed_since: int = 0) -> set[int]:
+        """The partitions in which rows came, changed or went after the load with this number."""
+        stored = (one for one in self.marker.partitions if one.outcome == STORED)
+        return {one.number for one in stored if one.load_no > changed_since}
 
-    def rows(self, near: DataFrame | None = None, extend: Step = _unchanged) -> DataFrame:
-        """The table's rows, with any columns that ``extend`` computes from each.
+    def rows(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. No file of any other is opened."""
+        return self._read(self.table.stored_columns, self.paths(STORED, partitions))
 
-        With ``near``, a large table may leave out rows that match no row of it on its columns.
-        """
-        parts = list(self.commit.parts)
-        narrow = near is not None and self.is_large
-        full_copy = extend(self.scan(parts[:1]))
-        if narrow:
-            full_copy = probably_among(full_copy, near)
-        if len(parts) < 2:
-            return full_copy
-
-        changes = extend(self.scan(parts[1:]))
-        # Only columns that are alike in all versions of a row can filter those versions.
-        if narrow and set(near.columns) <= {"id", *self.table.key}:
-            changes = probably_among(changes, near)
-        unchanged = full_copy.join(changes, list(self.table.key), "left_anti")
-        return self._newest(changes).unionByName(unchanged)
-
-    def matching(self, keys: DataFrame, extend: Step = _unchanged) -> DataFrame:
-        """Exactly the rows that match a row of ``keys`` on its columns."""
-        return lookup(self.rows(keys, extend), keys, keys.columns, "left_semi")
+    def changed_since(self, number: int) -> DataFrame:
+        """The rows that were inserted or changed after the load with this number."""
+        return self.rows(self.partitions(number)).where(f"load_no > {number}")
 
     def attach(
         self,
         rows: DataFrame,
         on: tuple[str, str],
         columns: Iterable[str],
-        how: str = "inner",
-        narrow: bool = False,
+        partitions: Collection[int] | None = None,
     ) -> DataFrame:
-        """Join some of this table's ``columns``, given as SQL, to other rows.
+        """Left-join some of this table's ``columns``, given as SQL, to other rows.
 
-        ``on`` names the joining column of ``rows``, then that of this table. ``narrow`` suits rows
-        that are few and cheap to read twice: it spares shuffling the rest of the table.
+        ``on`` names the joining column of ``rows``, then that of this table.
         """
         theirs, ours = on
-        near = rows.selectExpr(f"{theirs} AS {ours}") if narrow else None
-        lent = self.rows(near).selectExpr(f"{ours} AS {theirs}", *columns)
-        return lookup(rows, lent, theirs, how)
-
-    def changed_since(self, number: int) -> DataFrame:
-        """The current rows that were inserted or changed after an earlier commit."""
-        known = self._read_commit(number).parts
-        parts = [part for part in self.commit.parts if part not in known]
-        changed = self.scan(parts).where(f"load_no > {number}")
-        return changed if len(self.commit.parts) < 2 else self._newest(changed)
+        lent = self.rows(partitions).selectExpr(f"{ours} AS {theirs}", *columns)
+        return lookup(rows, lent, theirs, "left")
 
-    def added_since(self, number: int) -> DataFrame:
-        """The current rows that got their surrogate id after an earlier commit."""
-        return self.changed_since(number).where(f"id > {self._read_commit(number).last_id}")
+    def waiting(self) -> DataFrame | None:
+        """The input that is held back, with what it is ``waiting_for``. None if there is none."""
+        return self.set_aside(WAITING).select("set_aside.*") if self.paths(WAITING) else None
 
-    def waiting(self, pick: Step = _unchanged) -> DataFrame | None:
-        """The input that is held back, or what ``pick`` takes of it. None if there is none.
-
-        Each row tells what it is ``waiting_for``.
-        """
-        if not self.commit.waiting:
-            return None
-
-        def read(folders: Iterable[str]) -> DataFrame:
-            paths = (f"{self.folder}/{folder}" for folder in folders)
-            reader = self.spark.read.schema(f"set_aside {self.commit.waiting_type}")
-            return reader.parquet(*paths).select("set_aside.*")
-
-        rows = pick(read(self.commit.waiting))
-        return rows.subtract(read(self.commit.retried)) if self.commit.retried else rows
-
-    def received_since(self, number: int) -> DataFrame | None:
-        """The input that loads after an earlier commit kept. None if there is none."""
-        return self._side_rows((commit.received for commit in self._commits_after(number)), "*")
-
-    def rejected_since(self, number: int = 0) -> DataFrame | None:
+    def rejected(self) -> DataFrame | None:
         """Quarantined input, with its ``reason`` and ``load_no``. None if there is none."""
-        folders = (commit.rejected for commit in self._commits_after(number))
-        return self._side_rows(folders, "set_aside.*", "load_no")
-
-    def folders_replaced_by(self, number: int) -> list[str]:
-        """The folders of rows and of waiting input that only commits before this one refer to."""
-        *older, kept = map(self._read_commit, range(number + 1))
-        replaced = set().union(*(commit.current_folders for commit in older)) - kept.current_folders
-        return sorted(f"{self.folder}/{folder}" for folder in replaced)
-
-    def scan(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's folders, as they lie there."""
-        if not parts:
-            columns = self.table.stored_columns.items()
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        paths = (f"{self.folder}/{part}" for part in parts)
-        return self.spark.read.schema(self.table.stored_schema).parquet(*paths)
-
-    def publish(self, commit: Commit) -> Snapshot:
-        """Make the commit that follows this one visible, and return the table as it leaves it."""
-        text = json.dumps(asdict(commit), indent=1)
-        if not files.publish_record(self.spark, self._log, commit.number, text):
-            raise ConcurrentLoad(f"{self.table.name} already has a load {commit.number}")
-        return self.at(commit.number)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest(changes, self.table.key, ["load_no"]).where("action != 'deleted'")
-
-    def _side_rows(self, folders: Iterable[str | None], *columns: str) -> DataFrame | None:
-        if not (paths := [f"{self.folder}/{folder}" for folder in folders if folder]):
+        if not self.paths(REJECTED):
             return None
-        return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1).selectExpr(*columns)
+        return self.set_aside(REJECTED).select("set_aside.*", "load_no")
 
-    def _commits_after(self, number: int) -> list[Commit]:
-        return [self._read_commit(later) for later in range(number + 1, self.number + 1)]
+    def set_aside(self, outcome: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """Rejected or waiting input as it is kept: a ``set_aside`` struct and its ``load_no``."""
+        columns = {"set_aside": self.marker.set_aside_type, "load_no": "bigint"}
+        return self._read(columns, self.paths(outcome, partitions))
 
-    def _read_commit(self, number: int) -> Commit:
-        if number == 0:
-            return Commit()
-        return Commit(**json.loads(files.read_record(self.spark, self._log, number)))
+    def received_since(self, number: int) -> DataFrame | None:
+        """The input that loads after the one with this number kept. None if there is none."""
+        later = range(number + 1, self.number + 1)
+        kept = (_read_marker(self.spark, self.folder, load).received for load in later)
+        paths = [f"{self.folder}/{folder}" for folder in kept if folder]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def paths(self, outcome: str, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that hold the rows of one outcome, in all partitions or in some."""
+        return [
+            f"{self.folder}/{one.folder}"
+            for one in self.marker.partitions
+            if one.outcome == outcome and one.folder
+            if partitions is None or one.number in partitions
+        ]
+
+    def obsolete_folders(self, keep: int) -> list[str]:
+        """The partition folders that were out of use before the last ``keep`` loads."""
+        oldest = _read_marker(self.spark, self.folder, max(self.number + 1 - keep, 0))
+        in_use = {one.folder for one in oldest.partitions}
+        # A folder's name begins with the number of the load that wrote it.
+        return [
+            f"{self.folder}/{folder}"
+            for folder in files.matching(self.spark, self.folder, "*/rows/outcome=*/part=*")
+            if int(folder.partition("-")[0]) <= oldest.number and folder not in in_use
+        ]
+
+    def publish(self, marker: Marker) -> Snapshot:
+        """Make the load that follows this one visible, and return the table as it leaves it."""
+        text = json.dumps(asdict(marker))
+        if not files.publish_record(self.spark, f"{self.folder}/_markers", marker.number, text):
+            raise ConcurrentLoad(f"{self.table.name} already has a load {marker.number}")
+        return Snapshot(self.spark, self.table, self.folder, marker)
+
+    def _read(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.sql(no_rows(columns))
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def no_rows(columns: Mapping[str, str]) -> str:
+    """A SQL query for an empty table with columns of these names and types."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def _read_marker(spark: SparkSession, folder: str, number: int) -> Marker:
+    if number == 0:
+        return Marker()
+    values = json.loads(files.read_record(spark, f"{folder}/_markers", number))
+    return Marker(**{**values, "partitions": [Partition(*one) for one in values["partitions"]]})

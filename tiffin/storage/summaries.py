@@ -8,56 +8,54 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tiffin.operators.merge import union_all
-from tiffin.storage.snapshot import Cursor, Snapshot
+from tiffin.storage.partitioning import Scope
+from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A table with one row per group of a base table, whose own rows are never deleted.
+    """An aggregate of a base table. Both are partitioned by the same months.
 
     Attributes:
-        with_key: adds to base rows those of the summary's key columns that they lack.
-        summarise: computes the summary of whole groups from their base rows and, if there is a
-            ``dimension``, its rows.
+        summarise: computes whole months from their base rows and, if there is a ``dimension``, its
+            rows.
         dimension: a table that lends descriptive columns. Its key is part of the summary's.
     """
 
     table: Table
     base: Table
-    with_key: Callable[[DataFrame], DataFrame]
     summarise: Callable[..., DataFrame]
     dimension: Table | None = None
 
     def refresh(self, warehouse: Warehouse) -> Snapshot:
-        """Recompute the groups that changed since the last refresh, and drop those left empty.
-
-        While the base is small, all groups are recomputed: that is quicker than finding those.
-        """
+        """Recompute the months in which the base has changed. Its other months are not read."""
         with warehouse.load(self.table) as load:
-            base = warehouse.read(self.base)
+            base, seen = warehouse.read(self.base), load.stored.cursor
             dimensions = [warehouse.read(self.dimension)] if self.dimension else []
             cursor = {stored.table.name: stored.number for stored in (base, *dimensions)}
-            if base.is_empty or cursor == load.stored.cursor:
+            if base.is_empty or cursor == seen:
                 return load.stored
 
-            rows = base.rows()
-            groups = load.stored.rows().select(*self.table.key)
-            if (seen := load.stored.cursor) and base.is_large:
-                groups = load.materialize(self._changed_groups(load.stored, base, dimensions, seen))
-                rows = base.matching(groups, self.with_key).select(*rows.columns)
-            summary = self.summarise(rows, *(dimension.rows() for dimension in dimensions))
-            load.upsert(summary, replacing=groups)
+            months = base.partitions(changed_since=seen.get(self.base.name, 0))
+            if not seen:
+                months |= load.stored.partitions()
+            rows = [self.summarise(base.rows(months), *(one.rows() for one in dimensions))]
+            if other_months := load.stored.partitions() - months:
+                rows += [
+                    self._renamed(load.stored.rows(other_months), one, seen[one.table.name])
+                    for one in dimensions
+                    if one.partitions(changed_since=seen[one.table.name])
+                ]
+            load.upsert(union_all(map(self.table.conform, rows)), Scope(months))
             return load.commit(cursor)
 
-    def _changed_groups(
-        self, stored: Snapshot, base: Snapshot, dimensions: list[Snapshot], seen: Cursor
-    ) -> DataFrame:
-        entered = base.changed_since(seen[self.base.name])
-        left = base.at(seen[self.base.name]).matching(entered.select(*self.base.key))
-        groups = [self.with_key(entered), self.with_key(left)]
-        for dimension in dimensions:
-            renamed = dimension.changed_since(seen[dimension.table.name])
-            groups.append(stored.matching(renamed.select(*dimension.table.key)))
-        return union_all(rows.select(*self.table.key) for rows in groups).distinct()
+    def _renamed(self, rows: DataFrame, dimension: Snapshot, seen: int) -> DataFrame:
+        """The summary rows whose descriptive columns are out of date, with the current ones."""
+        key = list(dimension.table.key)
+        lent = sorted(self.table.columns.keys() & dimension.table.columns.keys() - set(key))
+        described = f"struct({', '.join(lent)})"
+        current = dimension.changed_since(seen).selectExpr(*key, f"{described} AS lent")
+        outdated = rows.join(current, key).where(f"lent != {described}")
+        return outdated.drop(*lent).select("*", "lent.*")

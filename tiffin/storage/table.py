@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tiffin.operators.rules import Rule, required
+from tiffin.storage.partitioning import IdRanges, Months
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,7 +26,10 @@ class Table:
         nullable: the only columns that may be null.
         checks: further rules on single rows.
         references: for each column that holds a surrogate id, the table it points into.
-        sorted_by: the order of rows in each file, which lets filters on a period skip most of it.
+        partitioning: how the rows are shared among folders.
+        arrival: the column of the input that rises as it arrives. Rejected and waiting input is
+            partitioned by it or, without one, like the table.
+        sql_name: the ``layer.name`` under which plain SQL can read the table.
     """
 
     layer: str
@@ -38,7 +42,9 @@ class Table:
     nullable: tuple[str, ...] = ()
     checks: tuple[Rule, ...] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
-    sorted_by: tuple[str, ...] = ()
+    partitioning: IdRanges | Months = IdRanges("id")
+    arrival: str | None = None
+    sql_name: str | None = None
 
     @property
     def rules(self) -> tuple[Rule, ...]:
@@ -51,15 +57,24 @@ class Table:
         return max((parent.depth + 1 for parent in self.references.values()), default=0)
 
     @property
-    def stored_columns(self) -> dict[str, str]:
-        """The columns on disk. ``load_no`` and ``action`` record a row's last change."""
-        surrogate = {"id": "bigint"} if self.has_surrogate else {}
-        return {**surrogate, **self.columns, "load_no": "bigint", "action": "string"}
+    def is_partitioned_by_surrogate(self) -> bool:
+        """Whether a row's partition is only known once it has its id."""
+        return self.has_surrogate and self.partitioning.columns == ("id",)
+
+    @property
+    def set_aside_partitioning(self) -> IdRanges | Months:
+        """How rejected and waiting input is shared among folders."""
+        return IdRanges(self.arrival) if self.arrival else self.partitioning
 
     @property
-    def stored_schema(self) -> str:
-        """The columns on disk, as DDL."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.stored_columns.items())
+    def public_columns(self) -> dict[str, str]:
+        """The declared columns, after the surrogate id if there is one."""
+        return {"id": "bigint", **self.columns} if self.has_surrogate else dict(self.columns)
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The columns on disk. ``load_no`` and ``action`` record a row's last change."""
+        return {**self.public_columns, "load_no": "bigint", "action": "string"}
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The declared columns, in the declared order and types, and any ``extra`` ones, as SQL."""

@@ -3,40 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.concurrency import run_together
 from tiffin.storage.load import Load
+from tiffin.storage.partitioning import Scope
 from tiffin.storage.scratch import scratch_path
 from tiffin.storage.snapshot import Snapshot
+from tiffin.storage.sql_names import SqlNames
 from tiffin.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``, a folder that all executors can reach.
-
-    A table with up to ``large_table_rows`` rows is simply rewritten by each load. A larger one has
-    only its changes written, and is scanned but not shuffled.
-    """
+    """The tables under ``root``, a folder that all executors can reach."""
 
     spark: SparkSession
     root: str
-    large_table_rows: int = 2_000_000
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse under ``root``, or a new, empty one in scratch space."""
         return cls(spark, root.rstrip("/") if root else scratch_path(spark))
 
-    def read(self, table: Table, number: int | None = None) -> Snapshot:
-        """The table at its latest commit, or at the one with this number."""
-        folder = f"{self.root}/{table.layer}/{table.name}"
-        return Snapshot(self.spark, table, folder, self.large_table_rows, number)
+    def read(self, table: Table) -> Snapshot:
+        """The table as its latest load left it."""
+        return Snapshot.latest(self.spark, table, f"{self.root}/{table.layer}/{table.name}")
 
     def read_together(self, tables: Iterable[Table]) -> dict[Table, Snapshot]:
-        """The latest commits of several tables, such that all references between them resolve.
+        """Several tables as they are now, such that all references between them resolve.
 
         Rows that are referred to are never deleted, so it is enough to pin each table before those
         it refers to.
@@ -45,17 +43,21 @@ class Warehouse:
         return {table: self.read(table) for table in children_first}
 
     def load(self, table: Table) -> Load:
-        """Begin a load on top of the table's latest commit."""
-        return Load(self.read(table))
+        """Begin a load on top of the table's latest one."""
+        return Load(self.read(table), SqlNames(self.spark, self.root).follow)
 
-    def upsert(
-        self, table: Table, batch: DataFrame, replacing: DataFrame | None = None
-    ) -> Snapshot:
+    def upsert(self, table: Table, batch: DataFrame, replacing: Scope = Scope(())) -> Snapshot:
         """Merge one batch into a table and commit; see ``Load.upsert``. The cursor stays."""
         with self.load(table) as load:
             load.upsert(batch, replacing)
             return load.commit()
 
+    def overwrite(self, table: Table, rows: DataFrame) -> Snapshot:
+        """Make these the table's only rows, and reset its cursor. Keys that stay keep their ids."""
+        with self.load(table) as load:
+            load.upsert(rows, Scope(load.stored.partitions()))
+            return load.commit({})
+
     def reset_cursor(self, table: Table) -> Snapshot:
         """Have the table's next load read its input from the start. The rows stay."""
         with self.load(table) as load:
@@ -64,23 +66,26 @@ class Warehouse:
     def add_columns(self, table: Table) -> Snapshot:
         """Widen a stored table to its declaration. Old rows read as null in the new columns."""
         stored = self.read(table)
-        known = stored.commit.columns
+        known = stored.marker.columns
         if not stored.number or known == table.columns:
             return stored
         added = table.columns.keys() - known.keys()
         if not (known.items() <= table.columns.items() and added <= set(table.nullable)):
             raise ValueError(f"{table.name}: only nullable columns can be added to a filled table")
-        return stored.publish(stored.commit.followed(table))
+        return stored.publish(
+            replace(stored.marker, number=stored.number + 1, columns=table.columns, received=None)
+        )
+
+    def publish_names(self, tables: Iterable[Table], prefix: str = "") -> None:
+        """Make tables readable in SQL as ``<prefix><layer>.<name>``, now and after every load."""
+        names = SqlNames(self.spark, self.root)
+        names.choose_prefix(prefix)
+        views = {table.name: partial(names.follow, self.read(table)) for table in tables}
+        run_together(self.spark, views)
 
     def obsolete_folders(self, tables: Iterable[Table], keep: int) -> list[str]:
-        """The folders that can go if only the last ``keep`` loads of each table must stay readable.
+        """The partition folders that no reader of a table's last ``keep`` loads can be using.
 
-        A load that another table's cursor still names is kept too. Quarantined and staged input is
-        never listed. The library itself removes nothing that was once published.
+        The library itself removes nothing that was once published.
         """
-        stored = [self.read(table) for table in tables]
-        obsolete = []
-        for table in stored:
-            in_use = (other.cursor.get(table.table.name, table.number) for other in stored)
-            obsolete += table.folders_replaced_by(max(min(table.number + 1 - keep, *in_use), 0))
-        return obsolete
+        return sorted(path for table in tables for path in self.read(table).obsolete_folders(keep))

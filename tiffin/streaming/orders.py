@@ -1,8 +1,4 @@
-"""Order activity and overdue orders, from Spark's own streaming state.
-
-The state never expires, so that results are exact however late a version comes. It is kept in
-RocksDB, unless the session names another state store.
-"""
+"""Order activity and overdue orders, exact however late a version comes."""
 
 from __future__ import annotations
 
@@ -13,32 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.times import quarter_hour
+from tiffin.operators.joins import lookup
 from tiffin.operators.merge import union_all
 from tiffin.sources.records import CANCELLED, CLOSED, IS_FINISHED
 from tiffin.sources.schemas import ORDER_DOCS
-from tiffin.storage.load import Load
+from tiffin.storage.partitioning import Months
 from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import Landing, MicroBatch, start_stream
 
-# The counts of a window, and the kind of evidence that each one counts.
-_COUNTED = {
-    "updates": "update",
-    "orders": "order",
-    "closed_orders": CLOSED,
-    "cancelled_orders": CANCELLED,
-}
+# The distinct updates that have been seen, which tell a new one from a repeated one.
+ORDER_UPDATES = Table(
+    "live",
+    "order_updates",
+    {"object_id": "string", "update_ts": "timestamp_ntz", "final_status": "string"},
+    key=("object_id", "update_ts", "final_status"),
+    has_surrogate=False,
+    nullable=("final_status",),
+    partitioning=Months("update_ts"),
+)
 
 ORDER_WINDOWS = Table(
     "live",
     "order_windows",
-    {"window_start": "timestamp_ntz", **dict.fromkeys(_COUNTED, "bigint")},
+    {
+        "window_start": "timestamp_ntz",
+        **dict.fromkeys(("updates", "orders", "closed_orders", "cancelled_orders"), "bigint"),
+    },
     key=("window_start",),
     has_surrogate=False,
+    partitioning=Months("window_start"),
 )
 
-# The orders that are overdue, and with a null state those that still have time to finish.
+# The state is null for an order that finished in time, or still can.
 WATCHED_ORDERS = Table(
     "live",
     "watched_orders",
@@ -51,6 +55,7 @@ WATCHED_ORDERS = Table(
     key=("order_key",),
     has_surrogate=False,
     nullable=("finished_ts", "state"),
+    partitioning=Months("placed_ts"),
 )
 
 
@@ -59,43 +64,17 @@ def keep_order_windows(
 ) -> StreamingQuery:
     """Count distinct updates, orders, closures and cancellations per quarter hour.
 
-    A streaming aggregate cannot count distinct values. So each version is turned into the things it
-    is evidence of, and those that no earlier batch has shown are added to the stored counts.
+    A streaming aggregate cannot count distinct values, and its state could never expire. So the
+    distinct updates are kept in a table, and the windows that gain one are counted again from it.
     """
-    evidence = (
-        landing.stream(ORDER_DOCS)
-        .where("update_ts IS NOT NULL")
-        .select(
-            quarter_hour("update_ts").alias("window_start"),
-            "object_id",
-            F.expr(
-                f"""stack(3,
-                    'update', update_ts, final_status,
-                    'order', NULL, NULL,
-                    if({IS_FINISHED}, final_status, NULL), NULL, NULL
-                ) AS (kind, update_ts, final_status)"""
-            ),
-        )
-        .where("kind IS NOT NULL")
-    )
-    # Unlike dropDuplicates, an aggregate merges the copies of a row before they are shuffled. In a
-    # stream the current time is that of the batch, also when it is replayed.
-    new_evidence = (
-        evidence.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*evidence.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .selectExpr("window_start", *(f"int(kind = '{of}') AS {n}" for n, of in _COUNTED.items()))
-    )
 
     def handle(batch: MicroBatch) -> None:
-        def add_up(load: Load) -> None:
-            windows = union_all([load.stored.rows(), batch.rows]).groupBy("window_start")
-            load.upsert(windows.agg(*(F.sum(name).alias(name) for name in _COUNTED)))
+        batch.load_once(warehouse, ORDER_UPDATES, lambda load: load.upsert(batch.rows.distinct()))
+        _recount_windows(warehouse)
 
-        batch.load_once(warehouse, ORDER_WINDOWS, add_up)
-
-    return start_stream(new_evidence, warehouse, ORDER_WINDOWS.name, handle, every)
+    dated = landing.stream(ORDER_DOCS).where("update_ts IS NOT NULL")
+    updates = dated.select(*ORDER_UPDATES.columns)
+    return start_stream(updates, warehouse, ORDER_WINDOWS.name, handle, every)
 
 
 def watch_overdue_orders(
@@ -108,7 +87,7 @@ def watch_overdue_orders(
 
     The clock is the latest update time in the stream. As it moves on, it also flags orders for
     which nothing more arrives. A late version that shows an order finished in time takes the flag
-    back.
+    back. So the stream's state never expires; it is kept in RocksDB unless the session says otherwise.
     """
     progress = (
         landing.stream(ORDER_DOCS)
@@ -133,6 +112,33 @@ def overdue_orders(warehouse: Warehouse) -> DataFrame:
     return watched.where("state IS NOT NULL").select(*WATCHED_ORDERS.columns)
 
 
+def _recount_windows(warehouse: Warehouse) -> None:
+    with warehouse.load(ORDER_WINDOWS) as load:
+        updates, seen = warehouse.read(ORDER_UPDATES), load.stored.cursor.get(ORDER_UPDATES.name, 0)
+        if not (months := updates.partitions(changed_since=seen)):
+            return
+        window = quarter_hour("update_ts").alias("window_start")
+        touched = updates.changed_since(seen).select(window).distinct()
+        per_order = (
+            lookup(updates.rows(months).select("*", window), touched, "window_start", "left_semi")
+            .groupBy("window_start", "object_id")
+            .agg(
+                F.count("*").alias("updates"),
+                F.bool_or(F.col("final_status") == CLOSED).alias("closed"),
+                F.bool_or(F.col("final_status") == CANCELLED).alias("cancelled"),
+            )
+        )
+        load.upsert(
+            per_order.groupBy("window_start").agg(
+                F.sum("updates").alias("updates"),
+                F.count("*").alias("orders"),
+                F.count_if("closed").alias("closed_orders"),
+                F.count_if("cancelled").alias("cancelled_orders"),
+            )
+        )
+        load.commit({ORDER_UPDATES.name: updates.number})
+
+
 def _update_watch_list(warehouse: Warehouse, changed: DataFrame, allowed: timedelta) -> None:
     with warehouse.load(WATCHED_ORDERS) as load:
         saved_clock = F.lit(load.stored.cursor.get("clock")).cast("timestamp_ntz")
@@ -144,11 +150,10 @@ def _update_watch_list(warehouse: Warehouse, changed: DataFrame, allowed: timede
         clock = F.lit(reached["clock"]).cast("timestamp_ntz")
 
         deadline = F.expr(f"placed_ts + INTERVAL {int(allowed.total_seconds())} SECONDS")
-        is_open, is_late = F.isnull("finished_ts"), F.col("finished_ts") > deadline
-        ran_out = load.stored.rows().where(F.isnull("state") & (clock > deadline))
+        is_late = F.col("finished_ts") > deadline
+        has_run_out = F.isnull("finished_ts") & (clock > deadline)
+        ran_out = load.stored.rows().where(F.isnull("state") & has_run_out)
         orders = union_all([changed, ran_out.join(changed, "order_key", "left_anti")])
-        watched = orders.where(deadline.isNotNull() & (is_open | is_late)).withColumn(
-            "state", F.when(is_late, "finished_late").when(clock > deadline, "still_open")
-        )
-        load.upsert(watched, replacing=changed)
+        state = F.when(is_late, "finished_late").when(has_run_out, "still_open")
+        load.upsert(orders.where(deadline.isNotNull()).withColumn("state", state))
         load.commit(reached)

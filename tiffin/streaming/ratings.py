@@ -11,6 +11,7 @@ from tiffin.functions.tariff import STANDARD_TARIFF
 from tiffin.functions.times import month_start
 from tiffin.plans.detail import candidates
 from tiffin.sources.schemas import DELIVERY_PAGES
+from tiffin.storage.partitioning import Months
 from tiffin.storage.summaries import Summary
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -32,6 +33,8 @@ RATED_DELIVERIES = Table(
     version=("page_id", "item_no"),
     has_surrogate=False,
     nullable=("courier_id",),
+    partitioning=Months("delivery_ts"),
+    arrival="page_id",
 )
 
 COURIER_RATINGS = Table(
@@ -47,6 +50,7 @@ COURIER_RATINGS = Table(
     },
     key=("courier_id", "month_start"),
     has_surrogate=False,
+    partitioning=Months("month_start"),
 )
 
 
@@ -58,7 +62,7 @@ def keep_courier_ratings(
     A delivery counts by its last valid listing. When a newer one replaces it, both the courier
     month that it leaves and the one that it enters are recomputed.
     """
-    ratings = Summary(COURIER_RATINGS, RATED_DELIVERIES, _with_month, _monthly_ratings)
+    ratings = Summary(COURIER_RATINGS, RATED_DELIVERIES, _monthly_ratings)
 
     def handle(batch: MicroBatch) -> None:
         listings = candidates.deliveries(batch.rows)
@@ -69,14 +73,10 @@ def keep_courier_ratings(
     return start_stream(pages, warehouse, COURIER_RATINGS.name, handle, every)
 
 
-def _with_month(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumn("month_start", month_start("delivery_ts"))
-
-
 def _monthly_ratings(deliveries: DataFrame) -> DataFrame:
     return (
-        _with_month(deliveries.where("courier_id IS NOT NULL"))
-        .groupBy(*COURIER_RATINGS.key)
+        deliveries.where("courier_id IS NOT NULL")
+        .groupBy("courier_id", month_start("delivery_ts").alias("month_start"))
         .agg(
             F.count("*").alias("deliveries"),
             F.sum("rate").alias("rate_sum"),

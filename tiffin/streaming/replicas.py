@@ -10,6 +10,7 @@ from tiffin.plans.staging.loads import replicate
 from tiffin.plans.staging.tables import STG_BONUS_EVENTS
 from tiffin.sources.records import in_history, order_versions
 from tiffin.sources.schemas import BONUS_OUTBOX, ORDER_DOCS
+from tiffin.storage.partitioning import IdRanges
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import Landing, MicroBatch, start_stream
@@ -30,6 +31,7 @@ CURRENT_ORDERS = Table(
     version=("update_ts", "seq"),
     has_surrogate=False,
     nullable=("final_status", "order_date", "restaurant_id", "user_id"),
+    partitioning=IdRanges("seq"),
 )
 
 
