@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences that keep their order, and list the pieces of each."""
+    """Pack the documents into sequences that keep their order; give each piece with its ids."""
     return list_pieces(pack_documents(docs, vocabulary_path(settings.PACKING_VOCABULARY)))
 
 

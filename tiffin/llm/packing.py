@@ -95,14 +95,22 @@ def pack_documents(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """A row for each piece of packed sequences, with the CRC-32 of the ids at its place in them."""
-    checked = """
+    """A row for each piece of packed sequences, with the ``ids`` at its place and their CRC-32."""
+    with_ids = """
         transform(pieces, piece -> struct(
-            piece.doc_id AS doc_id, piece.start AS start, piece.length AS length,
-            crc32(substring(ids, int(4 * piece.offset + 1), int(4 * piece.length))) AS ids_crc32,
-            piece.doc_tokens AS doc_tokens, sequence_id, piece.offset AS offset))
+            piece AS piece,
+            substring(ids, int(4 * piece.offset + 1), int(4 * piece.length)) AS ids))
     """
-    return sequences.selectExpr(f"inline({checked})")
+    return sequences.selectExpr("sequence_id", f"inline({with_ids})").selectExpr(
+        "piece.doc_id",
+        "piece.start",
+        "piece.length",
+        "crc32(ids) AS ids_crc32",
+        "piece.doc_tokens",
+        "sequence_id",
+        "piece.offset",
+        "ids",
+    )
 
 
 def lay_out(lengths: Sequence[int], packing: Packing) -> list[list[Piece]]:

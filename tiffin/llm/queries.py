@@ -67,7 +67,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all ``documents`` into sequences, and list where each piece of them lies."""
     vocabulary = vocabulary_path(settings.PACKING_VOCABULARY)
-    return list_pieces(pack_documents(read_table(spark, sf_dir, "documents"), vocabulary))
+    sequences = pack_documents(read_table(spark, sf_dir, "documents"), vocabulary)
+    return list_pieces(sequences).drop("ids")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
