@@ -29,6 +29,32 @@ _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}
 
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Repeated 3-word windows are found in two sorts. The first is of plain numbers, each a window's hash
+# above its start. The second is of the few windows whose hashes tie, by their words themselves.
+_HASHED_WINDOWS = """
+    sort_array(transform(slice(words, 3, size(words)),
+        (word, at) -> shiftleft(xxhash64(words[at], words[at + 1], word), 32) | at))
+"""
+_SUSPECT_WINDOWS = """
+    sort_array(transform(
+        array_distinct(flatten(transform(
+            filter(sequence(0, size(hashed)),
+                at -> shiftright(get(hashed, at) ^ get(hashed, at + 1), 32) = 0),
+            at -> array(int(hashed[at] & 2147483647), int(hashed[at + 1] & 2147483647))))),
+        start -> struct(concat_ws(' ', slice(words, start + 1, 3)) AS text, start AS start)))
+"""
+_REPEATED_PLACES = """
+    array_distinct(flatten(transform(
+        filter(windows, (own, at) ->
+            own.text = get(windows, at - 1).text OR own.text = get(windows, at + 1).text),
+        own -> array(own.start, own.start + 1, own.start + 2))))
+"""
+_WORD_HISTOGRAM = """
+    array_append(
+        transform(split(common, ','), (word, at) -> size(bins) - size(array_remove(bins, at + 1))),
+        size(words) - size(bins))
+"""
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -122,15 +148,15 @@ def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
     """Each language's most frequent words. Spark cuts the ranking before it gathers a language."""
     counts = texts.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word")
     ranking = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
-    # Words without a letter are ruled out here, which tests each once and not at every use.
-    weight = F.when(F.col("word").rlike(r"\p{L}"), F.count("*"))
+    # Only words of letters count. Ruling others out here tests each once, and not at every use.
+    weight = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]++\z"), F.count("*"))
     return (
         counts.agg(weight.alias("weight"))
         .where("weight IS NOT NULL")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= how_many)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("word")).alias("common"))
+        .agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
     )
 
 
@@ -140,40 +166,24 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         {"words": words("text"), "unusual": F.regexp_replace("text", _PLAIN, "")}
     )
     listed = split.selectExpr(
-        "* EXCEPT (words)",
-        "bigint(size(words)) AS n_words",
-        "bigint(length(concat_ws('', words))) AS word_chars",
+        "*",
         r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines",
-        "array_remove(transform(words, word -> array_position(common, word)), 0L) AS bins",
-        """transform(slice(words, 3, size(words)),
-                     (word, at) -> xxhash64(words[at], words[at + 1], word)) AS window""",
-        "sequence(0, greatest(size(words) - 3, 0)) AS start",
+        "array_remove(transform(words, word -> find_in_set(word, common)), 0) AS bins",
+        f"{_HASHED_WINDOWS} AS hashed",
     )
-    # Sorted by their 64-bit hash, equal windows are neighbours.
-    in_order = listed.selectExpr("*", "sort_array(arrays_zip(window, start)) AS windows")
-    repeated_words = """
-        array_distinct(flatten(transform(
-            filter(windows, (own, at) ->
-                own.window = get(windows, at - 1).window OR own.window = get(windows, at + 1).window
-            ),
-            own -> sequence(own.start, own.start + 2))))
-    """
-    counted = in_order.select(
+    rare = (_count_in("unusual", kind) for kind in (_SYMBOLS, *_RARER_CLASSES))
+    counted = listed.selectExpr("*", f"{_SUSPECT_WINDOWS} AS windows").select(
         "doc_id",
         "lang",
-        "n_words",
-        "word_chars",
         F.xxhash64("text").alias("text_hash"),
         F.length("text").alias("n_chars"),
         F.length("unusual").alias("n_unusual"),
-        F.array(*(_count_in("unusual", kind) for kind in (_SYMBOLS, *_RARER_CLASSES))).alias("rare"),
+        F.array(*rare).alias("rare"),
+        F.expr("bigint(size(words)) AS n_words"),
+        F.expr("bigint(length(concat_ws('', words))) AS word_chars"),
         F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
-        F.expr(f"bigint(size({repeated_words})) AS n_repeat_words"),
-        F.expr("""
-            array_append(
-                transform(common, (word, at) -> size(bins) - size(array_remove(bins, at + 1L))),
-                int(n_words) - size(bins)) AS word_counts
-        """),
+        F.expr(f"bigint(size({_REPEATED_PLACES})) AS n_repeat_words"),
+        F.expr(f"{_WORD_HISTOGRAM} AS word_counts"),
     )
     char_counts = """
         concat(rare, array(n_unusual - aggregate(rare, 0, (a, b) -> a + b),
