@@ -17,7 +17,7 @@ from tests.support.frames import assert_same, frame
 from tiffin.sql_definitions import definition
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
-ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "two  words ", "İ Σ ß\u00a0é\u2003文 😀\x00", "a\n\n b  ")
+ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "a  b ", "İ Σ ß\u00a0é\u2003文 😀\x00", "a\n\n b  ")
 
 # Names that the operators use for columns of their own.
 _CLASHING = "words row key hash size fingerprint component_id text_hash at place ids part a.b"

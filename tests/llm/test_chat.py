@@ -23,7 +23,8 @@ def messages(*turns: tuple) -> str:
 
 
 def recognised(records: list, layouts=LAYOUTS) -> list[tuple]:
-    rows = [(n, 0, json.dumps(one) if isinstance(one, dict) else one) for n, one in enumerate(records)]
+    texts = (json.dumps(one) if isinstance(one, dict) else one for one in records)
+    rows = [(number, 0, text) for number, text in enumerate(texts)]
     found = tuples(recognise_records(frame(RECORDS, rows), layouts), "conv_id", "layout", "turns")
     return [(layout, turns and [tuple(t.values()) for t in turns]) for _, layout, turns in found]
 
@@ -74,7 +75,7 @@ def test_the_template_marks_turns_and_masks_only_the_assistant():
 
 def test_any_text_reads_back_exactly():
     random, template = Random(1), Template()
-    pieces = [*template.controls, "<", "[", "\\", "/s>", "INST]", "|text|>", "\n", "$1", "%s", "😀"]
+    pieces = [*template.controls, *"<[\\", "/s>", "INST]", "|text|>", "\n", "$1", "%s", "😀"]
 
     def text() -> str:
         return "".join(random.choices(pieces, k=random.randrange(7)))

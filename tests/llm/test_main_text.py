@@ -63,6 +63,7 @@ def test_the_query_gives_the_article_of_every_sample_page(spark):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_other_layouts(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == EXPECTED
+    assert main_text(LAYOUTS[layout], TokenWeights()) == EXPECTED
 
 
 def test_the_scan_finds_the_highest_sum():

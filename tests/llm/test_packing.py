@@ -85,7 +85,8 @@ def test_every_id_lies_in_exactly_one_piece(vocabulary):
             listed.add((doc_id, start, length, crc32(ids), total, number, offset))
             offset += length
         padding = [] if offset.bit_count() == 1 else [7] * (128 - offset)
-        assert (row["n_tokens"], list(np.frombuffer(row["ids"], "<u4")[offset:])) == (offset, padding)
+        assert row["n_tokens"] == offset
+        assert np.frombuffer(row["ids"], "<u4")[offset:].tolist() == padding
     assert set(tuples(list_pieces(sequences))) == listed
 
     tokenizer = Tokenizer.from_file(vocabulary)

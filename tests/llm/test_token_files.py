@@ -89,7 +89,7 @@ def test_documents_round_trip_and_a_block_decodes_on_its_own(limit):
     assert code.decode(last, np.array([BLOCK_IDS])).tolist() == ids[-BLOCK_IDS:].tolist()
 
 
-def test_files_hold_all_ids_in_order_and_in_less_space(spark, as_on_a_cluster, vocabulary, tmp_path):
+def test_files_hold_all_ids_in_order_and_are_small(spark, as_on_a_cluster, vocabulary, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 60_000), *(prose(seed, 30) for seed in range(40))]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     docs = frame("doc_id long, text string", Random(1).sample(rows, len(rows)))

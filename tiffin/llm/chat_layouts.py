@@ -19,7 +19,7 @@ from tiffin.llm.frames import or_empty
 
 @dataclass(frozen=True)
 class Turn:
-    """One turn of a fixed role: the fields at ``paths`` that have text, with blank lines between."""
+    """One turn of a fixed role: the fields at ``paths`` that have text, a blank line apart."""
 
     role: str
     paths: tuple[str, ...]

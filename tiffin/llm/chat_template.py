@@ -1,4 +1,4 @@
-"""Writing turns as training text with a loss mask, and reading them back. All built-in functions."""
+"""Writing turns as training text with a loss mask, and reading them back, in built-in SQL."""
 
 from __future__ import annotations
 
@@ -73,17 +73,18 @@ def format_conversations(
     """Join the ``turns`` of each ``conv_id``'s records, in the order of their ``position``.
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, and as ``loss_spans`` the ``start`` (from
-    0) and ``length`` in code points of each text of the ``trained_role``. A conversation is cut into
-    a new part every ``positions_per_part``, so that even an endless one spreads over many tasks.
+    0) and ``length`` in code points of each text of the ``trained_role``. A conversation is cut
+    into a new part every ``positions_per_part``, so that an endless one spreads over many tasks.
 
     Records without a position come last, in a part that is null. Records that tie are ordered by
     their turns, and repeated ones all stay. Those without turns are left out. A null ``conv_id`` is
     an id like any other. Other columns are ignored, and an empty table gives no rows.
     """
     key = ("conv_id", "part")
+    by_position = Window.partitionBy(*key).orderBy("position", "turns")
     numbered = records.select(
         "conv_id", F.expr(f"position DIV {positions_per_part} AS part"), "position", "turns"
-    ).withColumn("record", F.row_number().over(Window.partitionBy(*key).orderBy("position", "turns")))
+    ).withColumn("record", F.row_number().over(by_position))
 
     role, text = F.col("turn.role"), F.col("turn.text")
     head = F.concat(F.lit(template.role), template.escape(role), F.lit(template.text))
@@ -112,11 +113,11 @@ def conversation_digests(parts: DataFrame, template: Template = Template()) -> D
     """Checksums of what can be read back from :func:`format_conversations`, to audit an export.
 
     Returns for each ``conv_id`` its ``n_turns``, the ``turns_sha256`` of a line for each role and
-    text, the ``loss_chars`` and ``loss_sha256`` of the text under the mask, and ``formatted_chars``.
+    text, the ``loss_chars`` and ``loss_sha256`` of the masked text, and ``formatted_chars``.
     SHA-256 cannot be computed in pieces, so here one conversation must fit a task.
     """
     turns = template.read_turns(F.col("formatted"))
-    lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    lines = F.transform(turns, lambda one: F.format_string("%s\n%s\n", one["role"], one["text"]))
     read = F.struct(
         F.col("part").isNull(),
         "part",

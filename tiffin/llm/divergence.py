@@ -29,8 +29,8 @@ _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}
 
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Repeated 3-word windows are found in two sorts. The first is of plain numbers, each a window's hash
-# above its start. The second is of the few windows whose hashes tie, by their words themselves.
+# Repeated 3-word windows are found in two sorts. The first is of plain numbers, each a window's
+# hash above its start. The second is of the few windows whose hashes tie, by their words.
 _HASHED_WINDOWS = """
     sort_array(transform(slice(words, 3, size(words)),
         (word, at) -> shiftleft(xxhash64(words[at], words[at + 1], word), 32) | at))

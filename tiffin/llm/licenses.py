@@ -54,14 +54,15 @@ NOTICES = {
 
 _FINDINGS = """
     doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string,
-    labels string, score double, notices array<struct<label string, start long, end long, edits long>>
+    labels string, score double,
+    notices array<struct<label string, start long, end long, edits long>>
 """
 # Lower-cases A to Z, and turns every other ASCII byte that is no letter or digit into a space.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 
 class Match(NamedTuple):
-    """A notice at ``[start, end)`` of the folded text, from the start of a word to the end of one."""
+    """A notice at ``[start, end)`` of the folded text, which is a run of whole words."""
 
     notice: str
     start: int
@@ -116,7 +117,7 @@ class NoticeFinder:
 
     def __init__(self, allowed_edits: Mapping[str, int]) -> None:
         self._patterns = {
-            notice: [regex.compile(f"(?:{regex.escape(notice)}){{e<={n}}}") for n in range(most + 1)]
+            notice: [_within_edits(notice, edits) for edits in range(most + 1)]
             for notice, most in allowed_edits.items()
         }
         seeds = defaultdict(list)
@@ -157,6 +158,10 @@ class NoticeFinder:
         return sorted(kept, key=lambda match: match.start)
 
 
+def _within_edits(notice: str, edits: int) -> regex.Pattern:
+    return regex.compile(f"(?:{regex.escape(notice)}){{e<={edits}}}")
+
+
 def _worst_last(match: Match) -> tuple[int, Match]:
     return 3 * match.edits - len(match.notice), match
 

@@ -23,7 +23,12 @@ from tiffin.llm.frames import or_empty
 from tiffin.llm.markup import LINK_WORD, WORD, Page, Token, read_page
 
 # The odds of being content, where no labelled page has a kind of token. Any other tag has 1.
-_ODDS_UNSEEN = {WORD: 9.0, LINK_WORD: 0.25}
+_PROSE_TAGS = "p br b i em strong code h2 h3 h4 blockquote".split()
+_ODDS_UNSEEN = {
+    WORD: 9.0,
+    LINK_WORD: 0.25,
+    **{slash + name: 9.0 for name in _PROSE_TAGS for slash in ("", "/")},
+}
 _STRONGEST_ODDS = 50.0
 
 
@@ -31,7 +36,7 @@ _STRONGEST_ODDS = 50.0
 class TokenWeights:
     """What words earn and tags cost.
 
-    A word earns its chance of being content. A tag costs ``tag_cost`` times its chance of not being.
+    A word earns its chance of being content. A tag costs ``tag_cost`` times the opposite chance.
 
     Attributes:
         odds: for each kind of token, how much more often it is content than not.
@@ -53,7 +58,8 @@ class TokenWeights:
             odds = self.odds.get(kind) or _ODDS_UNSEEN.get(kind, 1.0)
             if page.marked is not None:
                 odds *= self.markup_trust if at in page.marked else 1 / self.markup_trust
-            scores.append(count * (odds if kind in _ODDS_UNSEEN else -self.tag_cost) / (1 + odds))
+            gain = odds if kind in (WORD, LINK_WORD) else -self.tag_cost
+            scores.append(count * gain / (1 + odds))
         return scores
 
 
@@ -113,7 +119,7 @@ def main_text(html: str, weights: TokenWeights) -> str:
 
 
 def best_run(scores: Sequence[float]) -> tuple[int, int]:
-    """The start and end of the earliest run with the highest sum; an empty one if none is positive."""
+    """The start and end of the earliest run with the highest sum; empty if none is positive."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
     for at, score in enumerate(scores):
         if running <= 0:

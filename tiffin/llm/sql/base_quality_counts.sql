@@ -13,7 +13,8 @@ WITH texts AS (
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered
-    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
+    FROM (FROM windows WHERE three IS NOT NULL
+          QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

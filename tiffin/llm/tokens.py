@@ -34,7 +34,7 @@ _PROBE = "It's  so, isn't it?\n\nYes.\n  Él dijo: ¡sí! é è 12,50 x;y\t \u00
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    """The path of a vocabulary file in a folder, by default that in ``TOKENIZER_DIR``."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 

@@ -120,8 +120,8 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], mined: DataFram
 
     The longest host rule that fits decides, and is named as ``rule``; of two as long, the earlier.
     Without one, a URL is blocked if it has all tokens of a mined rule. The most confident of those
-    is given as ``mined_rule``, with its ``confidence``. Also returns the URL's ``host`` and ``path``,
-    which are empty if it is null or has no ``://``; such a URL is allowed.
+    is given as ``mined_rule``, with its ``confidence``. Also returns the URL's ``host`` and
+    ``path``, which are empty if it is null or has no ``://``; such a URL is allowed.
 
     Every row gives one row, whether its id is null or repeated. Other columns are ignored, and an
     empty table gives no rows.
