@@ -49,4 +49,6 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample exports of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -33,7 +33,8 @@ def test_load_inspect_and_pay(spark, tiffin, tmp_path):
     tiffin(f"release {warehouse}")
     assert "-54.92" in tiffin(f"report ledger_variance {warehouse}")
     assert "o7" in tiffin(f"show fct_product_sales {warehouse} --rows waiting")
-    assert tiffin(f"obsolete {warehouse} --keep 1").count("stg_bonus_events") == 1
+    # The outbox was loaded twice, but only appended to.
+    assert tiffin(f"obsolete {warehouse} --keep 1") == ""
 
     tiffin(f"pay {warehouse} --pay-day 2023-08-10 --output {tmp_path}/paid")
     assert tuples(spark.read.parquet(f"{tmp_path}/paid"), "courier_id", "paid_sum") == [("c1", 445)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import wait
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,7 +35,8 @@ AS_OF = date(2023, 8, 31)
 
 def spoil(stored: Snapshot, partitions: set[int]) -> None:
     """Overwrite the files of some partitions on purpose, so that reading them would fail."""
-    files = [file for path in stored.paths(STORED, partitions) for file in Path(path).glob("part-*")]
+    folders = map(Path, stored.paths(STORED, partitions))
+    files = [file for folder in folders for file in folder.glob("part-*")]
     assert files
     for file in files:
         file.write_bytes(b"not Parquet")
@@ -72,7 +74,7 @@ def test_a_new_day_neither_reads_nor_rewrites_other_periods(
     assert tuples(due, "courier_id", "courier_reward_sum") == [("c1", 200)]
 
 
-def test_the_document_cursor_skips_the_row_groups_behind_it(spark, warehouse, tmp_path, monkeypatch):
+def test_the_document_cursor_skips_earlier_row_groups(spark, warehouse, tmp_path, monkeypatch):
     def export(count: int) -> SourceFolder:
         rows = [(n, f"o{n}", None, None, None, None, datetime(2023, 8, 1)) for n in range(count)]
         table = arrow_table(ORDER_DOCS.schema, rows)
@@ -123,7 +125,8 @@ def test_plain_sql_reads_every_table_by_name_as_loads_go_on(spark, warehouse, tm
     folder = exports.write(tmp_path)
     totals = queries.sql_named_tables(spark, folder, warehouse.root, AS_OF, "again_")
     assert rewards(spark.newSession(), by_order)[-1] == "c5 150.00"
-    assert tuples(totals.where("control_sum > 0"), "table_name", "row_count", "int(control_sum)") == [
+    with_amounts = totals.where("control_sum > 0")
+    assert tuples(with_amounts, "table_name", "row_count", "int(control_sum)") == [
         ("dm_courier_ledger", 4, 1200),
         ("dm_courier_ledger_per_order", 4, 1361),
         ("dm_settlement_report", 5, 8401),
@@ -149,7 +152,7 @@ def test_scheduled_runs_keep_all_three_marts_current(spark, tmp_path):
     for run_no, seen in enumerate((first, folder), start=1):
         for mart in ("courier_ledger", "courier_ledger_per_order"):
             rows = runs.where(f"run_no = {run_no} AND mart = '{mart}'")
-            expected = ((r["courier_id"], r["courier_reward_sum"]) for r in defined_rows(mart, seen))
+            expected = map(itemgetter("courier_id", "courier_reward_sum"), defined_rows(mart, seen))
             assert tuples(rows, "payee_id", "reward_sum") == sorted(expected)
     report = runs.where("run_no = 2 AND mart = 'settlement_report'")
     assert tuples(report, "payee_name", "day(period_start)") == [
@@ -172,7 +175,8 @@ def test_a_reader_sees_only_whole_loads_while_jobs_overlap_and_input_arrives(
     while wait([running], timeout=0.05).not_done:
         if (sales := warehouse.read(tables.FCT_PRODUCT_SALES)).number not in seen:
             seen[sales.number] = tuples(sales.rows(), "count(*)", "sum(total_sum)")
-    assert_as_defined(running.result().where("mart = 'courier_ledger'"), "amounts_owed", arguments[0])
+    ledger = running.result().where("mart = 'courier_ledger'")
+    assert_as_defined(ledger, "amounts_owed", arguments[0])
     assert list(seen.values()) == [[(0, None)], [(8, 12002)], [(8, 14002)]]
 
 
@@ -189,7 +193,8 @@ def with_mistakes(mended: bool) -> Exports:
     exports.payment("o2", line("p2", amount("250,50")), line("p1", amount("1,00")), None)
     exports.payment("o2", line("p1", 2000), line("p9", amount("5,00")))
     exports.payment("o3", omitting("bonus_grant", line("p1", 700)), line("p2", granted=None))
-    exports.deliveries(item("o7", "d7", "c5", tip=amount("12,50")), item("o1", "d1", "c1", tip="1,5"))
+    exports.deliveries(item("o7", "d7", "c5", tip=amount("12,50")))
+    exports.deliveries(item("o1", "d1", "c1", tip="1,5"))
     exports.response(DELIVERY_PAGES, json.dumps([item("o6", "d6", "c4", 5.0, amount("1,00"))]))
     return exports
 
@@ -204,7 +209,9 @@ def test_a_release_gives_what_correct_input_would_have(spark, warehouse, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Load, "commit", commit_unless_released)
         queries.quarantine_release(spark, faulty, warehouse.root)
-    restated = queries.quarantine_release(spark, faulty, warehouse.root)
+    before = warehouse.read(marts.COURIER_LEDGER_PER_ORDER)
+    release_quarantine(warehouse)
+    restated = loads.restated_pay(before, loads.restate_ledger(warehouse, before.table))
 
     assert [" ".join(map(str, row)) for row in tuples(restated.drop("settlement_year"))] == [
         "c1 7 2 3501.00 445.00 2 3751.50 450.04",

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import re
 from datetime import date, datetime
+from operator import itemgetter
 
 import pytest
 
+from tests.support.environment import sample_dir
+from tests.support.exports import Exports
 from tests.support.frames import defined_rows, tuples
 from tiffin.plans.marts import queries
+from tiffin.plans.queries import quarantine_release
+from tiffin.sources.schemas import BONUS_OUTBOX, DELIVERY_PAGES
 
 COURIER_MONTH = ("courier_id", "settlement_year", "settlement_month")
+AMOUNTS = ("orders_count", "orders_total_sum", "courier_reward_sum")
 
 
 @pytest.fixture
@@ -50,6 +58,41 @@ def test_payout_run(spark, messy_dir, then_and_now):
     assert tuples(queries.courier_payout_run(spark, messy_dir)) == expected
 
 
+def mended(text: str | None) -> str | None:
+    """A payload or page with the usual correction applied. Numbers are quoted as they are spelt."""
+    try:
+        value = json.loads(text, parse_float=str)
+    except (TypeError, ValueError):
+        return text
+    amounts = ("price", "product_cost", "bonus_payment", "bonus_grant")
+    is_payment = isinstance(value, dict)
+    records = value.get("product_payments") if is_payment else value
+    for record in records if isinstance(records, list) else ():
+        if isinstance(record, dict):
+            for key in ("quantity", *amounts) if is_payment else ():
+                record.setdefault(key, 0)
+            for key in (*amounts, "sum", "tip_sum"):
+                if re.fullmatch("[0-9]+,[0-9]{2}", str(record.get(key))):
+                    record[key] = record[key].replace(",", ".")
+    return json.dumps(value)
+
+
+def test_quarantine_release(spark, tmp_path):
+    exports = Exports.read(folder := sample_dir("sf0.01"))
+    for source in (BONUS_OUTBOX, DELIVERY_PAGES):
+        exports.rows[source] = [(*row[:-1], mended(row[-1])) for row in exports.rows[source]]
+    old, new = (
+        {
+            itemgetter(*COURIER_MONTH)(row): itemgetter(*AMOUNTS)(row)
+            for row in defined_rows("courier_ledger_per_order", state)
+        }
+        for state in (folder, exports.write(tmp_path))
+    )
+    assert old != new
+    expected = [key + old.get(key, (0, 0, 0)) + new.get(key, (0, 0, 0)) for key in old | new]
+    assert tuples(quarantine_release(spark, folder)) == sorted(expected)
+
+
 def test_settlement_refresh(spark, messy_dir, then_and_now):
     key = ("restaurant_id", "settlement_date")
     then, now = then_and_now("daily_settlements", key, datetime(2024, 3, 1))

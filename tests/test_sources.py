@@ -162,11 +162,12 @@ def test_resuming_from_any_batch_gives_each_later_version_once(spark, tmp_path):
     marks = queries.batch_high_water_mark(spark, folder, size=2)
     cursors = tuples(marks, "last_loaded_ts", "last_object_id", "last_loaded_id")
 
-    documents, in_order = SourceFolder(spark, folder).read(schemas.ORDER_DOCS), [1, 2, 3, 0, 5, 4, 6]
+    documents = SourceFolder(spark, folder).read(schemas.ORDER_DOCS)
     assert [seq for *_, seq in cursors] == [2, 0, 4, 6]
     for batches_done, cursor in enumerate(cursors, start=1):
         rest = time_batches(documents, 100, VersionCursor(*cursor))
-        assert [seq for _, seq in tuples(rest, "batch_position", "seq")] == in_order[2 * batches_done :]
+        remaining = [seq for _, seq in tuples(rest, "batch_position", "seq")]
+        assert remaining == [1, 2, 3, 0, 5, 4, 6][2 * batches_done :]
 
 
 def test_batch_plans_cover_everything_once_and_name_each_cursor(spark, tmp_path):

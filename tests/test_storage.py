@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame, tuples
 from tiffin.operators.rules import ConstraintViolation, not_negative
 from tiffin.storage.key_map import extend_key_map, key_map
-from tiffin.storage.partitioning import IdRanges, Months, Scope
+from tiffin.storage.partitioning import IdRanges, Loads, Months, Scope
 from tiffin.storage.scratch import scratch_path
 from tiffin.storage.snapshot import WAITING, ConcurrentLoad
 from tiffin.storage.table import Table
@@ -124,6 +124,16 @@ def test_without_a_version_the_batch_always_wins(warehouse):
     assert tuples(table.rows(), "product", "price") == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_a_log_is_appended_to_and_only_loads_that_a_batch_repeats_are_rewritten(warehouse):
+    log = replace(PRICES, key=("seq",), version=(), has_surrogate=False, partitioning=Loads("seq"))
+    first = warehouse.upsert(log, prices(("a", 1, 1), ("b", 1, 2)))
+    second = warehouse.upsert(log, prices(("c", 1, 3), ("d", 1, 4)))
+    third = warehouse.upsert(log, prices(("c", 2, 3), ("d", 1, 4), ("e", 1, 5)))
+    assert first.paths("stored") == second.paths("stored")[:1] == third.paths("stored")[:1]
+    assert tuples(third.rows(), "seq", "price") == [(1, 1), (2, 1), (3, 2), (4, 1), (5, 1)]
+    assert tuples(third.changed_since(2), "seq") == [(3,), (5,)]
+
+
 def test_a_broken_rule_leaves_rows_cursor_and_files_as_they_were(warehouse):
     with warehouse.load(PRICES) as load:
         load.upsert(prices(("a", 1, 1)))

@@ -89,7 +89,7 @@ def test_all_marts_and_the_waiting_lines_end_up_as_after_one_load(replay, wareho
         ("daily-settlements", DAILY_SETTLEMENTS, "restaurant_reward_sum", "8401.51"),
     ],
 )
-def test_each_narrower_stream_keeps_its_own_table(deliver, warehouse, name, table, amount, expected):
+def test_each_narrower_stream_keeps_its_table(deliver, warehouse, name, table, amount, expected):
     deliver(ten_orders(), STREAMS[name], warehouse)
     assert tuples(rows_of(warehouse, table), f"string(sum({amount}))") == [(expected,)]
 

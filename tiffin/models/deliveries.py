@@ -71,7 +71,8 @@ def fit_low_rating(orders: DataFrame, model_dir: str) -> None:
         ),
         count=F.count("*"),
     )
-    involved = AdditiveModel.fit(training, "label", ["courier_id", "restaurant_id"], 2, shrinkage=20)
+    factors = ["courier_id", "restaurant_id"]
+    involved = AdditiveModel.fit(training, "label", factors, passes=2, shrinkage=20)
     involved.save(f"{model_dir}/involved")
     # One plain order of each class keeps the fit defined while a class has not been seen.
     prior = orders.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")

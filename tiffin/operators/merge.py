@@ -36,8 +36,7 @@ def merge(
 ) -> DataFrame:
     """Merge a batch into stored rows. Both have one row per key, in which null is a value.
 
-    If the batch is small enough to broadcast, only the keys of the stored rows are shuffled. The
-    result has every key of either side, the columns of ``stored``, and an ``action``:
+    The result has every key of either side, the columns of ``stored``, and an ``action``:
 
     ``inserted``
         only the batch has the key.
@@ -60,8 +59,7 @@ def merge(
     old = stored.select(F.expr("struct(*) AS old"), replaced.alias("replaced"))
     new = batch.selectExpr("struct(*) AS new")
     same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
-    known = stored.selectExpr(f"struct({', '.join(key)}) AS old")
-    pairs = union_all([old.join(new, same_key, "left"), new.join(known, same_key, "left_anti")])
+    pairs = old.join(new, same_key, "full")
     action = f"""
         CASE WHEN old IS NULL THEN 'inserted'
              WHEN new IS NULL THEN if(replaced, 'deleted', 'kept')

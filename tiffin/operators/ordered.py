@@ -102,9 +102,9 @@ def with_position(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return sliced.selectExpr(*rows.columns, f"{dense_position('_serial', sizes)} AS {name}")
 
 
-def dense_position(serial: str, sizes: Mapping[int, int]) -> str:
-    """SQL that closes the gaps of a ``monotonically_increasing_id``, given how many each task drew."""
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+def dense_position(serial: str, sizes: Mapping[int, int], first: int = 0) -> str:
+    """SQL that closes the gaps of a ``monotonically_increasing_id``, given each task's count."""
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
     start = f"array({', '.join(f'{rows_before}L' for rows_before in starts)})"
     position = f"{start}[int(shiftright({serial}, 33))] + ({serial} & {(1 << 33) - 1}L)"
     return f"if({serial} IS NULL, NULL, {position})"

@@ -6,7 +6,7 @@ from tiffin.plans.detail import candidates
 from tiffin.plans.detail.inputs import Input
 from tiffin.plans.detail.tables import FCT_PRODUCT_SALES, LINE_MEASURES
 from tiffin.sources.schemas import BONUS_OUTBOX
-from tiffin.storage.partitioning import IdRanges
+from tiffin.storage.partitioning import Loads
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -25,7 +25,8 @@ PAYMENT_LINES = Table(
     key=("event_id", "line_no"),
     has_surrogate=False,
     checks=FCT_PRODUCT_SALES.checks,
-    partitioning=IdRanges("event_id"),
+    partitioning=Loads("event_id"),
+    arrival="event_id",
 )
 
 

@@ -109,7 +109,7 @@ class DetailLoad:
             return load.commit(cursor)
 
     def resolved(self, rows: DataFrame, parents: Parents) -> DataFrame:
-        """Add the parents' columns, and what a valid candidate is ``waiting_for`` if it lacks one."""
+        """Add the parents' columns, and what a valid candidate is still ``waiting_for``."""
         if not self.lookups:
             return rows
         added = [name for lookup in self.lookups for name in lookup.columns]

@@ -109,6 +109,6 @@ def _repaired(
     for repair in repairs:
         values = repair(values)
     raw = F.to_variant_object(values).cast(object_of(fields))
-    untyped = records.withColumn("raw", raw).drop("reason", "raw_json")
-    typed = read_fields(untyped.drop(*fields, *candidates.LINE_COLUMN_NAMES.values()), "raw", fields)
+    derived = ("reason", "raw_json", *fields, *candidates.LINE_COLUMN_NAMES.values())
+    typed = read_fields(records.withColumn("raw", raw).drop(*derived), "raw", fields)
     return typed.withColumnsRenamed(candidates.LINE_COLUMN_NAMES)

@@ -75,7 +75,7 @@ class Detail(Protocol):
     order_totals: DataFrame
 
     def totals_between(self, first: date, last: date) -> DataFrame:
-        """The ``order_totals`` of the orders placed from one day to another, at their cost alone."""
+        """The ``order_totals`` of the orders placed from one day to another, and no others."""
 
 
 def current_lines(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def write_payout_list(warehouse: Warehouse, detail: Detail, pay_day: date) -> Da
     with warehouse.load(COURIER_PAYOUTS) as load:
         stored, paid_months = load.stored, load.stored.cursor.get("paid_months", [])
         if str(month) not in paid_months:
-            payouts = ledger.ledger_rows(earnings_due(detail, pay_day), detail.couriers).withColumns(
+            due = ledger.ledger_rows(earnings_due(detail, pay_day), detail.couriers)
+            payouts = due.withColumns(
                 {
                     "month_start": F.lit(month),
                     "pay_day": F.lit(pay_day),

@@ -1,4 +1,4 @@
-"""The tables that analysts can read with plain SQL, and control totals taken through their names."""
+"""The tables that analysts can read with plain SQL, and control totals taken by name."""
 
 from __future__ import annotations
 

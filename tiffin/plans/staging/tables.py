@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tiffin.operators.rules import Rule
 from tiffin.sources import schemas
+from tiffin.storage.partitioning import Loads
 from tiffin.storage.table import Table
 
 
@@ -15,6 +16,8 @@ def _replica(name: str, sql_name: str, columns: dict[str, str], *checks: Rule) -
         key=("id",),
         has_surrogate=False,
         checks=checks,
+        partitioning=Loads("id"),
+        arrival="id",
         sql_name=sql_name,
     )
 

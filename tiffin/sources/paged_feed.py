@@ -14,7 +14,7 @@ from tiffin.operators.json_rows import read_fields
 from tiffin.operators.merge import union_all
 from tiffin.sources.feed_client import PAGE_SCHEMA, Fetch, fetch_ranges
 from tiffin.sources.records import with_items
-from tiffin.storage.partitioning import IdRanges
+from tiffin.storage.partitioning import Loads
 from tiffin.storage.scratch import materialize_and_measure
 from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
@@ -72,7 +72,7 @@ def feed_copy(name: str) -> Table:
         key=("page_offset",),
         has_surrogate=False,
         nullable=("request_date",),
-        partitioning=IdRanges("page_offset"),
+        partitioning=Loads("page_offset"),
     )
 
 

@@ -84,7 +84,8 @@ def with_items(pages: DataFrame, fields: Mapping[str, Reader]) -> DataFrame:
 
 def parsed_pages(pages: DataFrame, fields: Mapping[str, Reader] | None = None) -> DataFrame:
     """Pages with their ``fetched_at`` time and their ``items``; see :func:`with_items`."""
-    return with_items(spread(pages), fields or {}).withColumn("fetched_at", http_date("request_date"))
+    parsed = with_items(spread(pages), fields or {})
+    return parsed.withColumn("fetched_at", http_date("request_date"))
 
 
 def page_items(pages: DataFrame, fields: Mapping[str, Reader]) -> DataFrame:

@@ -14,8 +14,14 @@ from tiffin.operators.merge import latest, merge, union_all
 from tiffin.operators.ordered import dense_position, rows_per_task
 from tiffin.operators.rules import ConstraintViolation, first_broken, key_violations
 from tiffin.storage.files import OwnFolder
-from tiffin.storage.partitioning import Months, Scope
-from tiffin.storage.scratch import Measures, materialize, materialize_and_measure, observed
+from tiffin.storage.partitioning import Loads, Months, Scope
+from tiffin.storage.scratch import (
+    WITHOUT_SUCCESS_FILE,
+    Measures,
+    materialize,
+    materialize_and_measure,
+    observed,
+)
 from tiffin.storage.snapshot import REJECTED, STORED, WAITING, Cursor, Partition, Snapshot
 from tiffin.storage.table import Table
 
@@ -88,33 +94,17 @@ class Load:
         ``replacing`` is what the batch speaks for: stored and quarantined rows there that the batch
         lacks are deleted. ``metrics`` are aggregates to take over the batch.
         """
-        rows = self._offered(batch)
-        if not (self.table.has_surrogate or self._next.partitions):
-            is_scattered = isinstance(self.table.partitioning, Months)
-            return self._write(self._as_inserted(rows), is_scattered, metrics)
-
-        # The batch is computed once, into a file. That pass also tells what it touches.
-        rows, found = materialize_and_measure(
-            self._located(rows),
-            self.temporary_path(),
-            **metrics,
-            broken=self._broken_rule(),
-            entered=F.expr("collect_set(if(part IS NULL, NULL, struct(outcome, part)))"),
-            left=F.expr("collect_set(if(set_aside IS NULL, old_part, NULL))"),
-            new_rows=rows_per_task("serial"),
-        )
-        self._refuse(found["broken"])
-        touched = {outcome: set(replacing.partitions) for outcome in (STORED, REJECTED, WAITING)}
-        touched[STORED].update(found["left"])
-        for outcome, part in found["entered"]:
-            touched[outcome].add(part)
-        if self.table.has_surrogate:
-            rows = self._with_ids(rows, found["new_rows"])
-            if found["new_rows"] and self.table.is_partitioned_by_surrogate:
-                touched[STORED].update(sorted(self.stored.partitions())[-1:])
-
-        is_scattered = any(len(parts) > 1 for parts in touched.values())
-        self._write(self._merged(rows, touched, replacing), is_scattered, {})
+        rows, partitioning = self._offered(batch), self.table.partitioning
+        if isinstance(partitioning, Loads):
+            metrics |= {"least": F.min(partitioning.column), "greatest": F.max(partitioning.column)}
+        if self.table.has_surrogate or self._next.partitions:
+            found = self._merge(rows, replacing, metrics)
+        else:
+            # With nothing to merge with and no ids to count, the batch is written as it is.
+            found = self._write(self._as_inserted(rows), isinstance(partitioning, Months), metrics)
+        if isinstance(partitioning, Loads):
+            reached = max(self._next.last_id, found["greatest"] or 0)
+            self._next = replace(self._next, last_id=reached)
         return found
 
     def check_keys(self, parents: Mapping[Table, Snapshot]) -> None:
@@ -142,33 +132,71 @@ class Load:
         """One row per key, and each row that is not to be stored as a whole in ``set_aside``."""
         table = self.table
         part = "int(NULL)" if table.is_partitioned_by_surrogate else table.partitioning.number
+        if isinstance(table.partitioning, Loads):
+            part = str(self._number)
         set_aside = "CAST(NULL AS struct<reason: string>)"
         if marks := [name for name in ("reason", "waiting_for") if name in batch.columns]:
             is_accepted = f"coalesce({', '.join(marks)}) IS NULL"
             set_aside = f"if({is_accepted}, NULL, struct(*))"
-            part = f"if({is_accepted}, {part}, {table.set_aside_partitioning.number})"
+            part = f"if({is_accepted}, {part}, {self._set_aside_part()})"
         rows = table.conform(batch, f"{set_aside} AS set_aside", f"{part} AS part")
         if table.version:
             rows = latest(rows, [*table.key, "set_aside"], table.version)
         return rows.selectExpr("*", _OUTCOME)
 
+    def _set_aside_part(self) -> str:
+        return f"if(reason IS NULL, 0, {self.table.quarantine_partitioning.number})"
+
+    def _merge(self, rows: DataFrame, scope: Scope, metrics: Mapping[str, Column]) -> Measures:
+        # The batch is computed once, into a file. That pass also tells what it touches.
+        rows, found = materialize_and_measure(
+            self._located(rows),
+            self.temporary_path(),
+            **metrics,
+            broken=self._broken_rule(),
+            entered=F.expr("collect_set(if(part IS NULL, NULL, struct(outcome, part)))"),
+            left=F.expr("collect_set(if(set_aside IS NULL, old_part, NULL))"),
+            new_rows=rows_per_task("serial"),
+        )
+        self._refuse(found["broken"])
+        touched = {STORED: {*scope.partitions}, REJECTED: {*scope.partitions}, WAITING: set()}
+        for outcome, part in found["entered"]:
+            touched[outcome].add(part)
+        touched[STORED].update(found["left"], self._also_touched(rows, found))
+        if self.table.has_surrogate:
+            rows = self._with_ids(rows, found["new_rows"])
+        is_scattered = len(touched[STORED]) > 1
+        self._write(self._merged(rows, touched, scope), is_scattered, {})
+        return found
+
     def _located(self, rows: DataFrame) -> DataFrame:
         """Add where each key lies now, unless the key tells, and a ``serial`` if it may be new."""
-        table = self.table
-        if self.stored.is_empty or set(table.partitioning.columns) <= set(table.key):
+        key, partitioning = self.table.key, self.table.partitioning
+        if self.stored.is_empty or partitioning.column in key:
             rows = rows.selectExpr("*", "int(NULL) AS old_part")
         else:
-            old_part = f"{table.partitioning.number} AS old_part"
-            rows = lookup(rows, self.stored.rows().selectExpr(*table.key, old_part), table.key, "left")
+            places = self.stored.rows().selectExpr(*key, f"{partitioning.number} AS old_part")
+            rows = lookup(rows, places, key, "left")
         is_new = "set_aside IS NULL AND old_part IS NULL"
         return rows.selectExpr("*", f"if({is_new}, monotonically_increasing_id(), NULL) AS serial")
 
+    def _also_touched(self, rows: DataFrame, found: Measures) -> list[int]:
+        """The range that new ids continue, or the earlier loads of a log that the batch repeats."""
+        partitioning, least = self.table.partitioning, found.get("least")
+        if self.table.is_partitioned_by_surrogate and found["new_rows"]:
+            return sorted(self.stored.partitions())[-1:]
+        if least is None or least > self._next.last_id:
+            return []
+        overlap = self.stored.rows().where(F.col(partitioning.column) >= least)
+        repeated = overlap.join(rows, list(self.table.key), "left_semi")
+        return [part for (part,) in repeated.selectExpr(partitioning.number).distinct().collect()]
+
     def _with_ids(self, rows: DataFrame, new_rows: list | None) -> DataFrame:
         """Number the new rows on from the last id. They are on disk, so a retry draws the same."""
         per_task = {int(task): int(count) for task, count in new_rows or ()}
-        new_id = f"{self._next.last_id + 1}L + {dense_position('serial', per_task)} AS id"
+        new_id = dense_position("serial", per_task, first=self._next.last_id + 1)
         self._next = replace(self._next, last_id=self._next.last_id + sum(per_task.values()))
-        return rows.selectExpr("*", new_id)
+        return rows.selectExpr("*", f"{new_id} AS id")
 
     def _as_inserted(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -183,69 +211,63 @@ class Load:
 
     def _merged(self, rows: DataFrame, touched: Mapping[str, set[int]], scope: Scope) -> DataFrame:
         """All rows of the touched partitions as the batch leaves them, with the deleted ones."""
-        current = replace(self.stored, marker=self._next)
-        merged = {
-            outcome: self._merged_rows(rows, parts, scope)
-            if outcome == STORED
-            else self._merged_set_aside(rows, outcome, parts, scope)
+        table, current = self.table, replace(self.stored, marker=self._next)
+        old = [
+            self._old_rows(outcome, parts, scope)
             for outcome, parts in touched.items()
             if current.paths(outcome, parts)
-        }
-        others = rows.where(~F.col("outcome").isin(*merged)) if merged else rows
-        result = list(merged.values())
-        if STORED not in merged or any(touched[outcome] for outcome in touched.keys() - merged):
-            result.append(self._as_inserted(others))
+        ]
         if self._next.set_aside_type not in (None, _set_aside_type(rows)):
-            # No rows, but the columns that input set aside in other partitions has.
-            result.append(current.set_aside(REJECTED, ()))
-        return union_all(result)
-
-    def _merged_rows(self, rows: DataFrame, parts: set[int], scope: Scope) -> DataFrame:
-        table, part = self.table, self.table.partitioning.number
+            # Adds no rows, but the columns that input set aside earlier has.
+            rows = union_all([current.set_aside(REJECTED, ()).select("set_aside"), rows])
+        new = self._as_inserted(rows)
+        if not old:
+            return new
+        # With ``set_aside`` as their key, rejected and waiting rows meet only their own repeats.
+        keyed = ["set_aside", "outcome", "if(set_aside IS NULL, NULL, part) AS aside_part"] + [
+            f"if(set_aside IS NULL, {name}, NULL) AS {name}" for name in table.public_columns
+        ]
+        new = new.selectExpr(*keyed)
         merged = merge(
-            self.stored.rows(parts).selectExpr(
-                "* EXCEPT (action)", "action AS last_action", f"{part} AS old_part"
-            ),
-            rows.where(f"outcome = '{STORED}'").select(*table.public_columns),
-            table.key,
+            union_all([new.limit(0), *old]),
+            new,
+            [*table.key, "set_aside"],
             version=table.version,
             write_once=[*table.write_once, *table.public_columns.keys() - table.columns.keys()],
-            replacing=_is_in(scope, "old_part"),
+            replacing=F.col("in_scope"),
         )
         return merged.selectExpr(
             *table.public_columns,
             f"if(action = 'kept', load_no, {self._number}L) AS load_no",
             "if(action = 'kept', last_action, action) AS action",
-            f"'{STORED}' AS outcome",
-            f"{part} AS part",
+            "set_aside",
+            "outcome",
+            f"if(set_aside IS NULL, {self._stored_part()}, aside_part) AS part",
             "old_part",
         )
 
-    def _merged_set_aside(
-        self, rows: DataFrame, outcome: str, parts: set[int], scope: Scope
-    ) -> DataFrame:
-        old = (
-            self.stored.set_aside(outcome, parts)
-            .select("*", "set_aside.*")
-            .withColumn("part", F.expr(self.table.set_aside_partitioning.number))
-            .select("set_aside", "part", "load_no", _is_in(scope, "part").alias("replaced"))
-        )
-        new = rows.where(f"outcome = '{outcome}'").selectExpr(
-            "set_aside", "part", f"{self._number}L AS load_no", "false AS replaced"
-        )
-        return (
-            union_all([old, new])
-            .groupBy("set_aside", "part")
-            .agg(
-                F.expr(f"if(every(replaced), {self._number}L, min(load_no)) AS load_no"),
-                F.expr("if(every(replaced), 'deleted', 'inserted') AS action"),
-                F.lit(outcome).alias("outcome"),
-            )
-        )
+    def _stored_part(self) -> str:
+        if isinstance(self.table.partitioning, Loads):
+            return f"if(action = 'kept', old_part, {self._number})"
+        return self.table.partitioning.number
 
-    def _write(self, rows: DataFrame, is_scattered: bool, metrics: Mapping[str, Column]) -> Measures:
-        if "old_part" not in rows.columns:
-            rows = rows.selectExpr("*", "int(NULL) AS old_part")
+    def _old_rows(self, outcome: str, parts: set[int], scope: Scope) -> DataFrame:
+        if outcome == STORED:
+            rows, part = self.stored.rows(parts), self.table.partitioning.number
+            columns = [*self.table.public_columns, "action AS last_action"]
+        else:
+            rows = self.stored.set_aside(outcome, parts).select("*", "set_aside.*")
+            part = self._set_aside_part()
+            columns = ["set_aside", "'inserted' AS last_action", f"{part} AS aside_part"]
+        in_scope = F.expr(part).isin(*scope.partitions) if scope.partitions else F.lit(False)
+        if scope.condition is not None:
+            in_scope &= scope.condition
+        columns += ["load_no", f"'{outcome}' AS outcome", f"{part} AS old_part"]
+        return rows.select(*map(F.expr, columns), in_scope.alias("in_scope"))
+
+    def _write(
+        self, rows: DataFrame, is_scattered: bool, metrics: Mapping[str, Column]
+    ) -> Measures:
         if is_scattered:
             # Otherwise every task would write a file into every partition. Large ones are split.
             rows = rows.hint("rebalance", "outcome", "part")
@@ -254,11 +276,13 @@ class Load:
             **metrics,
             broken=self._broken_rule(),
             effects=F.expr(f"""collect_set(struct(
-                outcome, part, old_part, action != 'deleted' AS stays, load_no = {self._number} AS new
+                outcome, part, old_part,
+                action != 'deleted' AS stays, load_no = {self._number} AS new
             ))"""),
         )
         kept = rows.where("action != 'deleted'").drop("old_part")
-        kept.write.partitionBy("outcome", "part").parquet(f"{self._folder.path}/rows")
+        writer = kept.write.options(**WITHOUT_SUCCESS_FILE).partitionBy("outcome", "part")
+        writer.parquet(f"{self._folder.path}/rows")
         measured = observation.get
         self._refuse(measured["broken"])
         self._record(measured["effects"])
@@ -294,10 +318,5 @@ class Load:
             raise ConstraintViolation(f"{self.table.name}: {finding}")
 
 
-def _is_in(scope: Scope, part: str) -> Column:
-    in_partition = F.col(part).isin(*scope.partitions) if scope.partitions else F.lit(False)
-    return in_partition if scope.condition is None else in_partition & scope.condition
-
-
 def _set_aside_type(rows: DataFrame) -> str:
     return rows.schema["set_aside"].dataType.simpleString()

@@ -9,27 +9,36 @@ from datetime import date
 from pyspark.sql import Column
 
 # The first ranges hold about 180,000 ids. Later ones widen, to 0.3% of the ids before them, so no
-# table has more than 10,000.
+# table has more than 10,000. A wide range is as large as 64 of them.
 _RANGES_PER_DOUBLING = 256
 _IDS_IN_FIRST_DOUBLING = 1 << 26
+_RANGES_IN_A_WIDE_ONE = 64
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """By ranges of an id that rises over time, so that recent rows lie together."""
+    """By ranges of an id that rises over time, so that recent rows lie together.
 
-    column: str
+    Ranges should be ``wide`` where only few of the ids occur.
+    """
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """The columns that decide a row's partition."""
-        return (self.column,)
+    column: str
+    wide: bool = False
 
     @property
     def number(self) -> str:
         """SQL for the number of a row's partition."""
         doublings = f"log2(1 + greatest({self.column}, 0) / {_IDS_IN_FIRST_DOUBLING})"
-        return f"int({_RANGES_PER_DOUBLING} * {doublings})"
+        per_doubling = _RANGES_PER_DOUBLING / (_RANGES_IN_A_WIDE_ONE if self.wide else 1)
+        return f"int({per_doubling}D * {doublings})"
+
+
+@dataclass(frozen=True)
+class Loads:
+    """By the load that wrote a row, for logs: rows beyond the greatest ``column`` are appended."""
+
+    column: str
+    number = "int(load_no)"
 
 
 @dataclass(frozen=True)
@@ -39,11 +48,6 @@ class Months:
     column: str
     month: str | None = None
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """The columns that decide a row's partition."""
-        return (self.column, self.month) if self.month else (self.column,)
-
     @property
     def number(self) -> str:
         """SQL for the number of a row's partition, such as 202403."""

@@ -12,6 +12,9 @@ from tiffin.storage.files import OwnFolder
 
 Measures = dict[str, Any]
 
+# For folders that are only ever read once their write has returned.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _run_folders: dict[str, OwnFolder] = {}
 _run_folders_lock = threading.Lock()
 
@@ -41,7 +44,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

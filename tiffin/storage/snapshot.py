@@ -24,7 +24,7 @@ class ConcurrentLoad(Exception):
 
 
 class Partition(NamedTuple):
-    """A folder of Parquet files, and the load that last changed its rows. None if it was emptied."""
+    """The load that last changed a partition, and its folder, which is None if it was emptied."""
 
     outcome: str
     number: int
@@ -40,7 +40,7 @@ class Marker:
         number: counts the table's loads from 1. A table without loads is at 0.
         cursor: how far the load has read its input.
         columns: the table's declared columns.
-        last_id: the greatest surrogate id given so far.
+        last_id: the greatest surrogate id given so far or, in a log, the greatest position.
         set_aside_type: the columns of rejected and waiting input, as a struct type.
         received: the folder with this load's input, if it is kept for the next layer.
     """

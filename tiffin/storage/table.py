@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tiffin.operators.rules import Rule, required
-from tiffin.storage.partitioning import IdRanges, Months
+from tiffin.storage.partitioning import IdRanges, Loads, Months
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,8 +27,8 @@ class Table:
         checks: further rules on single rows.
         references: for each column that holds a surrogate id, the table it points into.
         partitioning: how the rows are shared among folders.
-        arrival: the column of the input that rises as it arrives. Rejected and waiting input is
-            partitioned by it or, without one, like the table.
+        arrival: the column of the input that rises as it arrives. The quarantine is partitioned
+            by it or, without one, like the table.
         sql_name: the ``layer.name`` under which plain SQL can read the table.
     """
 
@@ -42,7 +42,7 @@ class Table:
     nullable: tuple[str, ...] = ()
     checks: tuple[Rule, ...] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
-    partitioning: IdRanges | Months = IdRanges("id")
+    partitioning: IdRanges | Loads | Months = IdRanges("id")
     arrival: str | None = None
     sql_name: str | None = None
 
@@ -59,12 +59,12 @@ class Table:
     @property
     def is_partitioned_by_surrogate(self) -> bool:
         """Whether a row's partition is only known once it has its id."""
-        return self.has_surrogate and self.partitioning.columns == ("id",)
+        return self.has_surrogate and self.partitioning.column == "id"
 
     @property
-    def set_aside_partitioning(self) -> IdRanges | Months:
-        """How rejected and waiting input is shared among folders."""
-        return IdRanges(self.arrival) if self.arrival else self.partitioning
+    def quarantine_partitioning(self) -> IdRanges | Loads | Months:
+        """How rejected input is shared among folders."""
+        return IdRanges(self.arrival, wide=True) if self.arrival else self.partitioning
 
     @property
     def public_columns(self) -> dict[str, str]:

@@ -87,7 +87,7 @@ def watch_overdue_orders(
 
     The clock is the latest update time in the stream. As it moves on, it also flags orders for
     which nothing more arrives. A late version that shows an order finished in time takes the flag
-    back. So the stream's state never expires; it is kept in RocksDB unless the session says otherwise.
+    back. So the stream's state never expires. It is kept in RocksDB by default.
     """
     progress = (
         landing.stream(ORDER_DOCS)
