@@ -82,7 +82,7 @@ def test_every_id_lies_in_exactly_one_piece(vocabulary):
         offset = 0
         for doc_id, start, length, total, at in (piece.values() for piece in row["pieces"]):
             pieces[doc_id][start] = ids = row["ids"][4 * at : 4 * (at + length)]
-            listed.add((doc_id, start, length, crc32(ids), total, number, offset))
+            listed.add((doc_id, start, length, crc32(ids), total, number, offset, ids))
             offset += length
         padding = [] if offset.bit_count() == 1 else [7] * (128 - offset)
         assert row["n_tokens"] == offset

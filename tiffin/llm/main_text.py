@@ -23,7 +23,7 @@ from tiffin.llm.frames import or_empty
 from tiffin.llm.markup import LINK_WORD, WORD, Page, Token, read_page
 
 # The odds of being content, where no labelled page has a kind of token. Any other tag has 1.
-_PROSE_TAGS = "p br b i em strong code h2 h3 h4 blockquote".split()
+_PROSE_TAGS = "p br b i em strong code h1 h2 h3 h4 blockquote".split()
 _ODDS_UNSEEN = {
     WORD: 9.0,
     LINK_WORD: 0.25,
