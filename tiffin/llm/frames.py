@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiffin.session import with_defaults
 from tiffin.storage.scratch import scratch_path
 
 
@@ -45,11 +46,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     )
 
 
-def materialize_ids(rows: DataFrame) -> DataFrame:
-    """Compute rows of token ids once, into shared scratch space, and return a scan of them.
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Compute rows of token ids or texts once, into shared scratch space, and return a scan.
 
-    Ids have few long repeats, so only a codec with an entropy stage makes them much smaller.
+    These have few long repeats, so only a codec with an entropy stage makes them much smaller.
+    Small batches and row groups leave an executor's memory to the tokenizers.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    with with_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import small_batches
 from tiffin.llm.differencing import fit
-from tiffin.llm.frames import materialize_ids, or_empty
+from tiffin.llm.frames import materialize_compactly, or_empty
 from tiffin.llm.tokens import TEXT_BATCH_BYTES, DocumentEncoder
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import in_order
@@ -84,7 +84,7 @@ def pack_documents(
         "%s %020d %010d", F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()
     )
     texts = docs.select(split, F.col("doc_id").cast("long"), or_empty("text"))
-    sequences = materialize_ids(
+    sequences = materialize_compactly(
         texts.toDF("split", "doc_id", "text").mapInArrow(partial(_pack, encoder, packing), _PACKED)
     )
     splits = in_order(sequences.groupBy("split").count(), by=["split"])
@@ -139,7 +139,7 @@ def lay_out(lengths: Sequence[int], packing: Packing) -> list[list[Piece]]:
 
 
 def _ever_finer(rests: list[Piece]) -> Iterator[list[Piece]]:
-    """Differencing needs items of all sizes to even out the last gaps. A few documents give them."""
+    """Differencing needs items of all sizes to close the last gaps. A few documents give them."""
     yield rests
     for every in (16, 8, 4, 2, 1):
         pieces = [
@@ -174,7 +174,7 @@ def _pack(
         for group in _groups(documents, packing.group_ids):
             sequences = _sequences(group, packing, made.setdefault(split, 0))
             made[split] += len(sequences)
-            yield sequences
+            yield from small_batches([sequences], "ids", TEXT_BATCH_BYTES)
 
 
 def _encoded(encoder: DocumentEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:

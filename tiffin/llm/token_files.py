@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import bounds_of, from_binary, small_batches, to_binary
-from tiffin.llm.frames import materialize_ids, or_empty
+from tiffin.llm.frames import materialize_compactly, or_empty
 from tiffin.llm.huffman import CanonicalCode, Coded, blocks_in, code_lengths
 from tiffin.llm.tokens import TEXT_BATCH_BYTES, DocumentEncoder
 
@@ -48,7 +48,7 @@ def write_token_files(
     spark = docs.sparkSession
     encoder = DocumentEncoder.open(spark, vocabulary, end_id)
     dtype = "<u2" if encoder.id_count <= 1 << 16 else "<u4"
-    tokenized = materialize_ids(
+    tokenized = materialize_compactly(
         docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
         .mapInArrow(partial(_tokenize, encoder, dtype), "doc_id long, ids binary")
         .withColumns({"hash": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()})
