@@ -17,7 +17,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import or_empty, words
+from tiffin.llm.frames import materialize_compactly, or_empty, words
 from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize
 
@@ -93,14 +93,15 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     nothing. A null text is empty, and so too short. A repeated row is judged each time. An empty
     table gives no rows.
     """
-    return _judged(docs, rules).drop("text_hash")
+    return _judged(docs, F.col("doc_id"), rules).withColumnRenamed("subject", "doc_id")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all their columns."""
-    rejected = materialize(_judged(docs, rules).where("NOT kept").select("doc_id", "text_hash"))
-    is_same_text = F.xxhash64(or_empty(docs["text"])) == rejected["text_hash"]
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]) & is_same_text, "anti")
+    """The rows that :func:`assess_quality` keeps, with all their columns.
+
+    Each row is written down next to its counts, so that no text is shuffled to meet its verdict.
+    """
+    return _judged(docs, F.struct("*"), rules).where("kept").select("subject.*")
 
 
 def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
@@ -114,11 +115,11 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(F.zip_with(counts, shares, term), F.lit(0.0), _add)))
 
 
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = docs.select("doc_id", "lang", or_empty("text").alias("text"))
+def _judged(docs: DataFrame, subject: Column, rules: QualityRules) -> DataFrame:
+    texts = docs.select(subject.alias("subject"), "lang", or_empty("text").alias("text"))
     # Written down, the lists have a known size, and Spark broadcasts them only if that is small.
     common = materialize(_common_words(texts, rules.common_words))
-    profiles = materialize(_profiles(lookup(texts, common, "lang", "left"), rules))
+    profiles = materialize_compactly(_profiles(lookup(texts, common, "lang", "left"), rules))
     references, corpus_shares = _references(profiles, rules.min_reference_docs)
 
     char_shares = F.coalesce("char_shares", F.lit(corpus_shares).cast("array<double>"))
@@ -141,7 +142,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
         | is_far("word", rules.max_word_distance, rules.min_words_to_judge)
     )
     verdict = ("base_failed", (~rejected).alias("kept"), "char_distance", "word_distance")
-    return measured.select("doc_id", *_BASE_COLUMNS, *verdict, "text_hash")
+    return measured.select("subject", *_BASE_COLUMNS, *verdict)
 
 
 def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
@@ -173,9 +174,8 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
     rare = (_count_in("unusual", kind) for kind in (_SYMBOLS, *_RARER_CLASSES))
     counted = listed.selectExpr("*", f"{_SUSPECT_WINDOWS} AS windows").select(
-        "doc_id",
+        "subject",
         "lang",
-        F.xxhash64("text").alias("text_hash"),
         F.length("text").alias("n_chars"),
         F.length("unusual").alias("n_unusual"),
         F.array(*rare).alias("rare"),
