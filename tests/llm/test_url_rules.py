@@ -28,6 +28,22 @@ def made_up_urls(seed: int) -> list[tuple[str, bool]]:
     return urls
 
 
+def brute_force_rules(labels: list[tuple[str, bool]]) -> list[tuple]:
+    seen, support = Counter(), Counter()
+    for url, unwanted in labels:
+        parts = zip(("host", "path"), url.partition("://")[2].split("/", 1), strict=True)
+        tokens = {f"{part}:{run}" for part, text in parts for run in re.findall("[a-z]+", text)}
+        for combination in (frozenset(one) for n in (1, 2, 3) for one in combinations(tokens, n)):
+            seen[combination] += 1
+            support[combination] += unwanted
+    rules = {one: n / seen[one] for one, n in support.items() if n >= 10 and n / seen[one] >= 0.8}
+    return sorted(
+        (sorted(rule), support[rule], confidence)
+        for rule, confidence in rules.items()
+        if not any(part < rule and rules[part] >= confidence for part in rules)
+    )
+
+
 @pytest.fixture(scope="module")
 def noisy_labels() -> list[tuple[str, bool]]:
     random = Random(0)
@@ -60,20 +76,28 @@ def test_host_rules_match_their_definition(spark, tmp_path):
 
 
 def test_mining_equals_brute_force(noisy_labels, mined):
-    seen, support = Counter(), Counter()
-    for url, unwanted in noisy_labels:
-        _, host, domain, path = re.findall("[a-z]+", url)
-        tokens = (f"host:{host}", f"host:{domain}", f"path:{path}")
-        for combination in (frozenset(one) for n in (1, 2, 3) for one in combinations(tokens, n)):
-            seen[combination] += 1
-            support[combination] += unwanted
-    rules = {one: n / seen[one] for one, n in support.items() if n >= 10 and n / seen[one] >= 0.8}
-    expected = sorted(
-        (sorted(rule), support[rule], confidence)
-        for rule, confidence in rules.items()
-        if not any(part < rule and rules[part] >= confidence for part in rules)
-    )
-    assert tuples(mined, "tokens", "support", "confidence") == expected
+    assert tuples(mined, "tokens", "support", "confidence") == brute_force_rules(noisy_labels)
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 10, 16])
+def test_no_rule_is_lost_among_the_many_tokens_of_long_urls(tree_tokens):
+    random, labels = Random(3), []
+    for number in range(400):
+        letters = random.sample("abcdefghijklmn", random.randint(3, 12))
+        unwanted = {"a", "g", "n"} <= set(letters) or random.random() < 0.4
+        labels.append((f"http://example/{'/'.join(letters)}/{number}", unwanted))
+    rules = mine_rules(frame(LABELLED, labels), Mining(tree_tokens=tree_tokens))
+    found = tuples(rules, "tokens", "support", "confidence")
+    assert found == brute_force_rules(labels)
+    assert ["path:a", "path:g", "path:n"] in [tokens for tokens, _, _ in found]
+
+
+def test_short_and_long_urls_reach_the_least_support_together():
+    paths = [("a/b", True)] * 5 + [("a/b/c", True)] * 5 + [("c", True)] * 5
+    paths += [("a/c", False), ("b/c", False)] * 10
+    labels = [(f"http://1/{path}/{n}", unwanted) for n, (path, unwanted) in enumerate(paths)]
+    rules = mine_rules(frame(LABELLED, labels), Mining(tree_tokens=2))
+    assert tuples(rules, "tokens", "support") == [(["path:a", "path:b"], 10)]
 
 
 def test_held_out_urls_are_judged_right(mined):
@@ -95,8 +119,9 @@ def test_a_host_rule_overrides_mined_ones_and_every_row_gives_one_row(mined):
 def test_a_site_whose_urls_share_many_tokens_does_not_blow_up_the_mining():
     path = "/".join(one + other for one, other in combinations("abcdefghij", 2))
     rows = [(f"http://spam.example/{path}/{number}", True) for number in range(20)]
-    rules = mine_rules(frame(LABELLED, rows), Mining(tokens_per_url=4))
-    assert tuples(rules, "size(tokens)", "support") == [(1, 20)] * 4
+    rows += [(f"http://mixed.example/{number}?{path}", number < 20) for number in range(60)]
+    rules = mine_rules(frame(LABELLED, rows))
+    assert tuples(rules, "size(tokens)", "support") == [(1, 20)] * 46
 
 
 def test_empty_tables_give_no_rules_and_no_rows():

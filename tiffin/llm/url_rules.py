@@ -7,7 +7,7 @@ URL is only compared with the few rules that share that token with it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -18,15 +18,21 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.frames import ascii_lower, or_empty
 from tiffin.operators.joins import lookup
+from tiffin.operators.merge import union_all
 from tiffin.storage.scratch import materialize, materialize_and_measure
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
+_RUN_OF_BASKETS = 10_000
 _RULE_COLUMNS = {
     "tokens": "array<string>",
     "anchor": "string",
     "support": "long",
     "confidence": "double",
 }
+_SHORTER_COMBINATIONS = """
+    transform(sequence(0, shiftleft(1, size(tokens)) - 2),
+        chosen -> filter(tokens, (token, at) -> bit_get(chosen, at) = 1))
+"""
 
 
 class HostRule(NamedTuple):
@@ -44,15 +50,17 @@ class Mining:
     Attributes:
         min_support, min_urls: the least share and number of the unwanted URLs that must have it.
         min_confidence: the least share of the labelled URLs with it that must be unwanted.
-        tokens_per_url: combinations are grown from so many of a URL's most telling tokens. A site
-            whose URLs share n tokens would otherwise give 2^n of them. Support and confidence are
-            still counted on whole URLs, and rules are matched against whole URLs.
+        max_tokens: the most tokens in a rule. All combinations up to that length are considered.
+        tree_tokens: FP-growth has no limit on length, and makes 2^n combinations of n shared
+            tokens. URLs with more frequent tokens than this are mined one length at a time
+            instead. It changes no result.
     """
 
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.8
-    tokens_per_url: int = 8
+    max_tokens: int = 3
+    tree_tokens: int = 12
 
 
 def url_tokens(url: Column) -> Column:
@@ -75,44 +83,46 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     A URL counts once, as unwanted if any of its rows says so. Rows with a null are ignored, and
     too few unwanted URLs give no rules.
     """
-    urls, counted = materialize_and_measure(
+    # URLs with the same tokens, such as the numbered pages of a site, are then handled as one row.
+    alike, counted = materialize_and_measure(
         labelled.select("url", "is_unwanted")
         .dropna()
         .groupBy("url")
         .agg(F.bool_or("is_unwanted").alias("is_unwanted"))
-        .withColumn("held", url_tokens(F.col("url"))),
-        unwanted=F.count_if("is_unwanted"),
+        .groupBy(F.sort_array(url_tokens(F.col("url"))).alias("held"))
+        .agg(F.count("*").alias("urls"), F.count_if("is_unwanted").alias("support")),
+        unwanted=F.expr("coalesce(sum(support), 0)"),
     )
     least = max(mining.min_urls, ceil(mining.min_support * counted["unwanted"]), 1)
     if counted["unwanted"] < least:
         nothing = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _RULE_COLUMNS.items())
-        return urls.selectExpr(*nothing).limit(0)
+        return alike.selectExpr(*nothing).limit(0)
 
-    tokens = urls.select("url", "is_unwanted", F.explode("held").alias("token"))
-    frequent = materialize(_rated(tokens, ["token"]).where(F.col("support") >= least))
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = materialize(
-        lookup(tokens.where("is_unwanted"), frequent, "token")
-        .groupBy("url")
-        .agg(F.slice(most_telling, 1, mining.tokens_per_url).alias("items"))
+    tokens = alike.withColumn("basket", F.sha2(F.array_join("held", " "), 256)).select(
+        "basket", "urls", "support", F.explode("held").alias("token")
     )
-    growth = FPGrowth(
-        minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0),
-        numPartitions=labelled.sparkSession.sparkContext.defaultParallelism,
+    frequent = materialize(_rated(tokens, ["token"]).where(F.col("support") >= least))
+    # No longer rule can improve on a token that is never wrong.
+    fallible = frequent.where("confidence < 1")
+    baskets = (
+        lookup(tokens.where("support > 0"), fallible, "token", "left_semi")
+        .groupBy("basket", "support")
+        .agg(F.collect_list("token").alias("items"))
     )
-    itemsets = growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens"))
+    singles = frequent.select(F.array("token").alias("tokens"))
+    itemsets = union_all([singles, *_combinations(baskets, least, mining)])
     candidates = materialize(
         lookup(itemsets.withColumn("token", F.explode("tokens")), frequent, "token")
         .groupBy("tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
     )
 
-    rated = _rated(_matches(urls, candidates), ["tokens", "anchor"]).select(*_RULE_COLUMNS)
+    rated = _rated(_matches(alike, candidates), ["tokens", "anchor"]).select(*_RULE_COLUMNS)
     rules = materialize(rated.where(F.col("confidence") >= mining.min_confidence))
-    redundant = _matches(rules.selectExpr("tokens AS held", "confidence AS own"), rules).where(
-        "size(tokens) < size(held) AND confidence >= own"
-    )
-    return materialize(rules.join(redundant.selectExpr("held AS tokens"), "tokens", "anti"))
+    parts = rules.selectExpr("*", f"explode({_SHORTER_COMBINATIONS}) AS part")
+    shorter = rules.selectExpr("tokens AS part", "confidence AS part_confidence")
+    redundant = lookup(parts, shorter, "part").where("part_confidence >= confidence")
+    return materialize(rules.join(redundant.select("tokens"), "tokens", "anti"))
 
 
 def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], mined: DataFrame) -> DataFrame:
@@ -159,6 +169,55 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], mined: DataFram
     )
 
 
+def _combinations(baskets: DataFrame, least: int, mining: Mining) -> Iterator[DataFrame]:
+    """Sorted ``tokens``, among them every combination whose baskets have ``least`` support.
+
+    The support needed is shared between the short and the long baskets. A combination that misses
+    its share in both cannot have it in total.
+    """
+    is_long = F.size("items") > mining.tree_tokens
+    baskets, counted = materialize_and_measure(
+        baskets.select("items", "support"),
+        long=F.sum(F.when(is_long, F.col("support"))),
+        short=F.sum(F.when(~is_long, F.col("support"))),
+    )
+    long, short = counted["long"] or 0, counted["short"] or 0
+    from_long = min(long, least // 2)
+    if short >= least - from_long:
+        growth = FPGrowth(
+            minSupport=(least - from_long - 0.5) / short,
+            numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
+        )
+        itemsets = growth.fit(_one_per_url(baskets.where(~is_long))).freqItemsets
+        yield itemsets.where(F.size("items") <= mining.max_tokens).select(
+            F.sort_array("items").alias("tokens")
+        )
+    if long > from_long:
+        yield from _length_by_length(baskets.where(is_long), from_long + 1, mining.max_tokens)
+
+
+def _one_per_url(baskets: DataFrame) -> DataFrame:
+    """FP-growth takes no weights, so baskets are repeated: common ones in runs, by many tasks."""
+    runs = baskets.withColumn("left", F.expr(f"explode(sequence(support, 1, -{_RUN_OF_BASKETS}))"))
+    repeats = F.expr(f"explode(array_repeat(items, int(least(left, {_RUN_OF_BASKETS})))) AS items")
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    return runs.repartition(cores, "items", "left").select(repeats)
+
+
+def _length_by_length(baskets: DataFrame, least: int, longest: int) -> Iterator[DataFrame]:
+    """The frequent combinations of each length, each grown from a frequent shorter one."""
+    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    later = F.expr("filter(items, item -> forall(tokens, earlier -> earlier < item))")
+    for _ in range(longest):
+        grown = held.withColumn("added", F.explode(later)).select(
+            "items", "support", F.array_append("tokens", F.col("added")).alias("tokens")
+        )
+        supports = grown.groupBy("tokens").agg(F.sum("support").alias("support"))
+        frequent = materialize(supports.where(F.col("support") >= least).select("tokens"))
+        yield frequent
+        held = lookup(grown, frequent, "tokens", "left_semi")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules whose ``tokens`` are all among those it has ``held``."""
     postings = rows.withColumn("anchor", F.explode_outer("held"))
@@ -166,9 +225,7 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _rated(rows: DataFrame, key: list[str]) -> DataFrame:
-    unwanted = F.count_if("is_unwanted")
+    urls, support = F.sum("urls"), F.sum("support")
     return rows.groupBy(*key).agg(
-        F.count("*").alias("urls"),
-        unwanted.alias("support"),
-        (unwanted / F.count("*")).alias("confidence"),
+        urls.alias("urls"), support.alias("support"), (support / urls).alias("confidence")
     )
