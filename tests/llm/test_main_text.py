@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections import Counter
 from html import unescape
 from itertools import combinations
 from random import Random
@@ -45,6 +46,21 @@ LAYOUTS = {
 }
 
 
+def article_of(html: str) -> str:
+    article = html[html.index("<article>") : html.index("</article>")]
+    return " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def with_plain_divs(html: str, names: str) -> str:
+    return re.sub(rf"<(/?)(?:{names})\b[^>]*>", r"<\1div>", html)
+
+
+@pytest.fixture(scope="module")
+def unseen_pages(spark) -> list[str]:
+    seen, pages = (read_table(spark, sample_dir(size), "pages") for size in ("sf0.001", "sf0.01"))
+    return [html for (html,) in tuples(pages.join(seen, "html", "anti"), "html")]
+
+
 @pytest.fixture(scope="module")
 def weights(spark) -> TokenWeights:
     return fit_weights(read_table(spark, sample_dir("sf0.001"), "pages"), sample_pages=30)
@@ -54,12 +70,29 @@ def test_the_query_gives_the_article_of_every_sample_page(spark):
     folder = sample_dir("sf0.01")
     expected = []
     for page_id, url, html in tuples(read_table(spark, folder, "pages")):
-        article = html[html.index("<article>") : html.index("</article>")]
-        text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_of(html)
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_texts(spark, folder)) == expected
 
 
+def test_the_scan_finds_articles_that_are_not_marked(weights, unseen_pages):
+    found = [main_text(with_plain_divs(html, "article"), weights) for html in unseen_pages]
+    assert len(found) > 100
+    assert found == [article_of(html) for html in unseen_pages]
+
+
+def test_weights_alone_find_the_article_where_no_element_is_named(weights, unseen_pages):
+    shared = found_words = true_words = 0
+    for html in unseen_pages:
+        found = Counter(main_text(with_plain_divs(html, "article|nav|footer|div"), weights).split())
+        true = Counter(article_of(html).split())
+        shared += (found & true).total()
+        found_words += found.total()
+        true_words += true.total()
+    assert shared / true_words > 0.99
+    assert shared / found_words > 0.94
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_other_layouts(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == EXPECTED
