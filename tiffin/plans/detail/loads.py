@@ -8,8 +8,8 @@ a key, so the final tables do not depend on how the input was cut into batches o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future
+from collections.abc import Callable, Collection, Iterable, Mapping
+from concurrent.futures import Future, as_completed
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -78,19 +78,23 @@ class DetailLoad:
         warehouse: Warehouse,
         source_rows: Input,
         check_keys: bool = False,
-        after: Iterable[Future[Snapshot]] = (),
+        after: Collection[Future[Snapshot]] = (),
     ) -> Snapshot:
         """Bring the table up to date. Nothing is done unless its input or a parent has moved.
 
-        ``after`` are loads of the parents that are still running. The input is found meanwhile.
+        ``after`` are loads of the parents that are still running. The input is parsed while the
+        last of them runs, so that only the lookups and the write have to wait for it.
         """
         with warehouse.load(self.table) as load:
             saved = load.stored.cursor
             new = source_rows.after(self.source, saved.get(source_rows.name))
             offered = [self.candidates(new.rows) if new else None]
 
-            for parent_load in after:
-                parent_load.result()
+            finished = as_completed(after)
+            for still_running in range(len(after), 0, -1):
+                if new and still_running == 1:
+                    offered = [load.materialize(offered[0])]
+                next(finished).result()
             parents = warehouse.read_together(self.parents)
             cursor = {**saved, **self._positions(parents)}
             if new:

@@ -16,6 +16,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Plans are kept for the web page even when it is off, and those of loads are large.
     "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs several hundred distinct generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
