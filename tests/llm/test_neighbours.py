@@ -10,7 +10,7 @@ import pytest
 from tests.llm.support import assert_agrees_with_sql, sample_with, with_clashing_columns
 from tests.support.frames import frame, tuples
 from tiffin.llm import queries
-from tiffin.llm.neighbours import estimate, nearest_neighbours, quantise
+from tiffin.llm.neighbours import estimate, nearest_neighbours, quantise, query_blocks
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -50,6 +50,32 @@ def test_the_error_bound_holds_and_is_tight_enough_to_prune(dimensions):
     assert bound.max() < 0.03
 
 
+def test_blocks_hold_every_query_once_and_keep_their_bound():
+    rows = frame(VECTORS, [(64 * number, [1.0] * (1 + number % 40)) for number in range(100)])
+    blocks = [tuples(block) for block in query_blocks(rows, k=1, block_values=1000)]
+    assert len(blocks) > 2
+    assert [row for block in blocks for row in block] == tuples(rows)
+    assert all(sum(len(vector) for _, vector in block[:-1]) <= 1000 for block in blocks)
+
+
+def test_heaps_carry_over_from_tile_to_tile(spark):
+    # Tasks get several tiles each, and a third of the vectors are copies of one.
+    component = "if(id % 3 = 0, at, pmod(xxhash64(id, at), 2001) - 1000)"
+    rows = spark.range(90_000).selectExpr(
+        "id AS vec_id", f"transform(sequence(1, 4), at -> double({component})) AS embedding"
+    )
+    vectors = np.array(rows.toArrow()["embedding"].to_pylist())
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = []
+    for query in range(0, 90_000, 10_000):
+        cosines = (directions * directions[query]).sum(axis=1)
+        cosines[query] = -inf
+        nearest = np.argsort(-cosines, kind="stable")[:5]
+        expected += [(query, rank, near) for rank, near in enumerate(nearest, start=1)]
+    found = nearest_neighbours(rows.where("vec_id % 10000 = 0"), rows)
+    assert tuples(found.drop("score")) == expected
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id():
     rows = frame(VECTORS, [(number, [0.1, 0.7, -0.3]) for number in range(200)])
     found = nearest_neighbours(rows.where("vec_id IN (1, 199)"), rows, k=2)

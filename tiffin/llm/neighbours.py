@@ -1,32 +1,46 @@
 """Nearest neighbours by cosine, as a block matrix join with 8-bit screening.
 
-Queries and candidates are hashed by id into blocks of a few megabytes, and each pair of blocks
-meets in one call. There, products of int8 codes give every cosine to within a known error. Only the
-pairs that could still be among the nearest are recomputed from the original vectors. The bound is
-strict, so no neighbour is missed.
+The queries are cut into blocks of bounded size. Each block is broadcast to one scan of all
+candidates, which stream past it in tiles, so no vector is copied once per block of the other side.
+Products of int8 codes give every cosine to within a known error. Only the pairs that could still be
+among the nearest are recomputed from the original vectors. The bound is strict, so no neighbour is
+missed. Each block's result is written down, and a lost executor costs only part of one scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from heapq import heappushpop, nlargest
 from itertools import groupby, islice
-from math import ceil, inf
+from math import inf
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.frames import one_row_per_id
+from tiffin.operators.ordered import in_order
+from tiffin.storage.scratch import materialize, materialize_and_measure, scratch_path
+
+Batches = Iterator[pa.RecordBatch]
 
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 4096
 _LARGEST_CODE = 127
-_ROUNDING = 1e-9
+# More than single precision can lose in scaling a product of codes to a cosine.
+_ROUNDING = 1e-5
+# An entry of a query's heap takes about as much memory as this many components.
+_VALUES_PER_NEIGHBOUR = 16
+_TASKS_PER_CORE = 2
 _RESULT_BATCH_ROWS = 10_000
+_FOUND = "query_id long, vec_id long, score double"
+_RANKED = "query_id long, rank long, vec_id long, score double"
 
 _IS_USABLE = """
     vec_id IS NOT NULL
@@ -47,7 +61,7 @@ class Tile(NamedTuple):
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, block_values: int = 1 << 21
+    queries: DataFrame, candidates: DataFrame, k: int = 5, block_values: int = 1 << 23
 ) -> DataFrame:
     """The ``k`` candidates with the largest cosine to each query, but for the one with its own id.
 
@@ -56,43 +70,44 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
     non-finite component. An id that repeats counts once. Vectors are compared only with those of
-    their own length. A query without candidates has no row. ``block_values`` is about how many
-    components a block holds, and changes no result.
+    their own length. A query without candidates has no row, and an empty table gives none at all.
+
+    ``block_values`` bounds a broadcast, as in :func:`query_blocks`, and changes no result.
     """
-    asked, offered = (
-        rows.select(F.col("vec_id").cast("long"), "embedding").where(_IS_USABLE)
-        for rows in (queries, candidates)
-    )
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    grid = {
-        "query_block": _blocks_needed(asked, block_values),
-        "candidate_block": max(_blocks_needed(offered, block_values), cores),
-    }
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return one_row_per_id(rows, "vec_id", "embedding").select(
-            "*",
-            F.size("embedding").alias("dimensions"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(grid[own])).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1))).alias(other),
+    spark = candidates.sparkSession
+    # Every task answers for every query, so their number must not grow with the candidates.
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    offered = materialize(_usable(candidates)).coalesce(tasks)
+    paths = []
+    for block in query_blocks(_usable(queries), k, block_values):
+        shared = spark.sparkContext.broadcast(block.toArrow())
+        paths.append(scratch_path(spark))
+        (
+            offered.mapInArrow(partial(_search, shared, k), _FOUND)
+            .repartition("query_id")
+            .sortWithinPartitions("query_id")
+            .mapInArrow(partial(_merge, k), _RANKED)
+            .write.parquet(paths[-1])
         )
+        shared.destroy()
+    ranked = spark.read.schema(_RANKED).parquet(*paths)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _search(query_block, candidate_block, k)
-
-    meeting = (*grid, "dimensions")
-    return (
-        in_blocks(asked, "query_block", "candidate_block")
-        .groupBy(*meeting)
-        .cogroup(in_blocks(offered, "candidate_block", "query_block").groupBy(*meeting))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(
-            lambda found: _merge(found, k), "query_id long, rank long, vec_id long, score double"
-        )
-        .withColumn("rank", F.col("rank").cast("int"))
+
+def query_blocks(queries: DataFrame, k: int, block_values: int) -> Iterator[DataFrame]:
+    """Runs of queries that, with their heaps, exceed ``block_values`` by at most their last one.
+
+    The runs are cut by a running total and not by hash, so the bound holds whatever the ids are.
+    """
+    values = F.size("embedding").cast("long") + k * _VALUES_PER_NEIGHBOUR
+    numbered, found = materialize_and_measure(
+        in_order(queries, by=["vec_id"])
+        .sum_before(earlier=values)
+        .rows()
+        .selectExpr("vec_id", "embedding", f"earlier DIV {block_values} AS block"),
+        blocks=F.expr("coalesce(max(block) + 1, 0)"),
     )
+    return (numbered.where(F.col("block") == n).drop("block") for n in range(found["blocks"]))
 
 
 def quantise(ids: np.ndarray, vectors: np.ndarray) -> Tile:
@@ -112,69 +127,81 @@ def estimate(queries: Tile, candidates: Tile) -> tuple[np.ndarray, np.ndarray]:
     """All cosines between two tiles, from their codes, and per query the most that one is off."""
     # numpy has no fast integer product. A float wide enough for the sums gives the same integers.
     exact = np.float32 if queries.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
-    products = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
+    cosines = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
+    cosines *= candidates.steps.astype(exact)
+    cosines *= queries.steps.astype(exact)[:, None]
     # By Cauchy-Schwarz, as a direction has length 1 and its coded form at most 1 + error.
-    bound = queries.errors + (1 + queries.errors) * candidates.errors.max() + _ROUNDING
-    return products * candidates.steps * queries.steps[:, None], bound
-
-
-def _blocks_needed(rows: DataFrame, block_values: int) -> int:
-    return ceil((rows.agg(F.sum(F.size("embedding"))).first()[0] or 1) / block_values)
-
-
-def _tiles(block: pa.Table, rows: int) -> Iterator[Tile]:
-    for start in range(0, len(block), rows):
-        part = block.slice(start, rows)
-        values = part["embedding"].combine_chunks().flatten().to_numpy()
-        yield quantise(part["vec_id"].to_numpy(), values.reshape(len(part), -1))
-
-
-def _search(query_block: pa.Table, candidate_block: pa.Table, k: int) -> pa.Table:
-    candidate_tiles = list(_tiles(candidate_block, _TILE_CANDIDATES))
-    found = []
-    for queries in _tiles(query_block, _TILE_QUERIES):
-        # Each query's best so far as (score, -id), with the worst of them on top.
-        heaps = [[(-inf, 0)] * k for _ in queries.ids]
-        for candidates in candidate_tiles:
-            _improve(heaps, queries, candidates, k)
-        found += [
-            {"query_id": query_id, "vec_id": -negated_id, "score": score}
-            for query_id, heap in zip(queries.ids.tolist(), heaps, strict=True)
-            for score, negated_id in heap
-            if score > -inf
-        ]
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_pylist(found, schema)
+    return cosines, queries.errors + (1 + queries.errors) * candidates.errors.max() + _ROUNDING
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    vectors = rows.select(F.col("vec_id").cast("long"), "embedding").where(_IS_USABLE)
+    return one_row_per_id(vectors, "vec_id", "embedding")
+
+
+def _tiles(vectors: pa.Table, rows: int) -> Iterator[Tile]:
+    """Tiles of up to so many vectors, all of one length."""
+    lengths = pc.list_value_length(vectors["embedding"])
+    for length in lengths.unique():
+        alike = vectors.filter(pc.equal(lengths, length))
+        for start in range(0, len(alike), rows):
+            part = alike.slice(start, rows)
+            values = part["embedding"].combine_chunks().flatten().to_numpy()
+            yield quantise(part["vec_id"].to_numpy(), values.reshape(len(part), -1))
+
+
+def _search(block: Broadcast, k: int, batches: Batches) -> Batches:
+    """The nearest of one task's candidates to each query of a block."""
+    # Each query's best so far as (score, -id), with the worst of them on top.
+    asking = [
+        (queries, [[(-inf, 0)] * k for _ in queries.ids])
+        for queries in _tiles(block.value, _TILE_QUERIES)
+    ]
+    for batch in batches:
+        for candidates in _tiles(pa.table(batch), _TILE_CANDIDATES):
+            for queries, heaps in asking:
+                if queries.codes.shape[1] == candidates.codes.shape[1]:
+                    _improve(heaps, queries, candidates, k)
+    return _in_batches(
+        {"query_id": query_id, "vec_id": -negated_id, "score": score}
+        for queries, heaps in asking
+        for query_id, heap in zip(queries.ids.tolist(), heaps, strict=True)
+        for score, negated_id in heap
+        if score > -inf
+    )
 
 
 def _improve(heaps: list[list[tuple]], queries: Tile, candidates: Tile, k: int) -> None:
     cosines, bound = estimate(queries, candidates)
-    cosines[queries.ids[:, None] == candidates.ids] = -inf
-    # A score that k candidates are sure to reach, in earlier tiles or in this one.
-    reached = np.array([heap[0][0] for heap in heaps])
-    if len(candidates.ids) > k:
-        reached = np.maximum(reached, np.partition(cosines, -k, axis=1)[:, -k] - bound)
-    survives = cosines > (reached - bound)[:, None]
-
-    for query in np.flatnonzero(survives.any(axis=1)):
-        near = np.flatnonzero(survives[query])
+    needed = np.array([heap[0][0] for heap in heaps]) - bound
+    for query in np.flatnonzero(cosines.max(axis=1) >= needed):
+        rough = cosines[query]
+        near = np.flatnonzero(rough >= needed[query])
+        near = near[candidates.ids[near] != queries.ids[query]]
+        if len(near) > k:
+            # Both a candidate's estimate and those of the k that beat it may be off by the bound.
+            near = near[rough[near] >= np.partition(rough[near], -k)[-k] - 2 * bound[query]]
         dots = (candidates.vectors[near] * queries.vectors[query]).sum(axis=1)
         scores, ids = dots / (candidates.norms[near] * queries.norms[query]), candidates.ids[near]
         for best in np.lexsort((ids, -scores))[:k]:
             heappushpop(heaps[query], (float(scores[best]), -int(ids[best])))
 
 
-def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Stream what all blocks found for a query through one heap of ``k`` entries."""
+def _merge(k: int, batches: Batches) -> Batches:
+    """Stream what all tasks found for a query through one heap of ``k`` entries."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    ranked = (
+    return _in_batches(
         {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": score}
         for query_id, found in groupby(rows, itemgetter(0))
         for rank, (_, vec_id, score) in enumerate(nlargest(k, found, _nearness), start=1)
     )
-    while some := list(islice(ranked, _RESULT_BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(some)
 
 
 def _nearness(row: tuple[int, int, float]) -> tuple[float, int]:
     return row[2], -row[1]
+
+
+def _in_batches(rows: Iterable[dict]) -> Batches:
+    remaining = iter(rows)
+    while some := list(islice(remaining, _RESULT_BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some)
