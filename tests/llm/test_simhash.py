@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -66,7 +66,15 @@ def test_the_query_equals_brute_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "grid", [Grid(), Grid(tile_points=3), Grid(segment_bits=8, tile_points=16), Grid(5), Grid(1)]
+    "grid",
+    [
+        Grid(),
+        Grid(tile_points=3),
+        Grid(segment_bits=8, tile_points=16),
+        Grid(5),
+        Grid(1),
+        Grid(tile_points=3).suited_to(10**11),
+    ],
 )
 def test_the_grid_links_exactly_what_is_in_range(spark, grid):
     random, values = Random(1), set()
@@ -82,6 +90,30 @@ def test_the_grid_links_exactly_what_is_in_range(spark, grid):
     assert least_reachable(prints, links) == groups_of(prints, grid.max_distance)
 
 
+@pytest.mark.parametrize("distance", range(6))
+@pytest.mark.parametrize("groups", [None, 5, 6, 7, 8])
+def test_some_grid_sees_at_most_one_of_any_steps_in_range(distance, groups):
+    grid = Grid(distance, segment_bits=8, axis_groups=groups)
+    layout = grid.axes_by_grid()
+    for steps in combinations_with_replacement(range(grid.axes), distance):
+        assert min(sum(axis in axes for axis in steps) for axes in layout) <= 1
+
+
+def test_chance_meetings_are_as_frequent_as_estimated(spark):
+    grid, count = Grid(segment_bits=4, axis_groups=6), 5000
+    homes = spark.range(count).selectExpr("id", "xxhash64(id) AS fingerprint")
+    homes = homes.select("id", grid.homes())
+    visits = homes.select("id", "grid", grid.visits()).toDF("visitor", "grid", "home")
+    meetings = visits.join(homes, ["grid", "home"]).where("visitor != id").count()
+    assert meetings == pytest.approx(count**2 * grid.chance_meetings(), rel=0.15)
+
+
+def test_a_larger_corpus_gets_a_layout_with_fewer_chance_meetings():
+    assert Grid().suited_to(0) == Grid().suited_to(10**7) == Grid()
+    assert 10**11 * Grid().suited_to(10**11).chance_meetings() < 3000
+    assert Grid(axis_groups=5).suited_to(10**11) == Grid(axis_groups=5)
+
+
 def test_a_dense_cloud_gives_few_links_for_each_point():
     prints = {number: number for number in range(2048)}
     links = tuples(spanning_links(points(prints), Grid(tile_points=64)))

@@ -8,13 +8,18 @@ The axes are shared among a few grids of unit cells, so many that two points in
 one step apart in one of them. Each point is at home in one cell of every grid, and visits that cell
 and those one step below it. Visitors are compared with the points at home, first by Manhattan
 distance over all axes and then bit by bit. No pair in range is missed.
+
+Unrelated points share a cell by chance, the more often the more there are. So a larger corpus gets
+more grids, which overlap and have more axes each. Every layout finds the same links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,9 @@ from tiffin.operators.joins import lookup
 from tiffin.storage.scratch import materialize
 
 _PAIRS_AT_ONCE = 1 << 19
+# Shuffling and sorting a row is taken to cost as much as comparing this many pairs.
+_PAIRS_PER_ROW = 30
+_MOST_GRIDS = 64
 
 
 @dataclass(frozen=True)
@@ -37,15 +45,21 @@ class Grid:
         segment_bits: the width of a segment. Counts of wide ones bunch around their mean and crowd
             a few cells; those of two bits tell points apart best.
         tile_points: a cell with more points at home or visiting is cut into tiles of about so many.
+        axis_groups: the axes are dealt into so many groups, and each grid leaves out a few of them.
+            More groups mean more rows to shuffle and fewer pairs to compare. Without a number, each
+            axis lies in one grid only, unless :meth:`suited_to` finds a cheaper layout.
     """
 
     max_distance: int = 3
     segment_bits: int = 2
     tile_points: int = 1024
+    axis_groups: int | None = None
 
     def __post_init__(self) -> None:
-        if 64 % self.segment_bits or self.count > self.axes:
+        if 64 % self.segment_bits or self._fewest_grids > self.axes:
             raise ValueError(f"segments of {self.segment_bits} bits do not suit this distance")
+        if self.axis_groups is not None and not self._left_out < self.axis_groups <= self.axes:
+            raise ValueError(f"{self.axis_groups} groups do not suit these axes and this distance")
 
     @property
     def axes(self) -> int:
@@ -53,10 +67,47 @@ class Grid:
         return 64 // self.segment_bits
 
     @property
-    def count(self) -> int:
-        """The number of grids: two steps in each of them would add up to more than the range."""
+    def _fewest_grids(self) -> int:
+        """If grids share no axis, two steps in each of so many add up to more than the range."""
         return max(self.max_distance // 2 + 1, 2)
 
+    @property
+    def _left_out(self) -> int:
+        return max(self.max_distance - 1, 1)
+
+    def axes_by_grid(self) -> list[list[int]]:
+        """The axes of each grid. Two points in range are at most one step apart in one of them."""
+        if self.axis_groups is None:
+            grids = self._fewest_grids
+            return [list(range(first, self.axes, grids)) for first in range(grids)]
+        # A grid must leave out the groups of all steps but one. That one can always be chosen so
+        # that the odd groups among the others are even in number, or are all of them.
+        return [
+            [axis for axis in range(self.axes) if axis % self.axis_groups not in left_out]
+            for left_out in combinations(range(self.axis_groups), self._left_out)
+            if (odd := sum(group % 2 for group in left_out)) % 2 == 0 or odd == len(left_out)
+        ]
+
+    def chance_meetings(self) -> float:
+        """In how many grids, on average, one random fingerprint visits the home of another."""
+        bits = self.segment_bits
+        same, step = (comb(2 * bits, bits + apart) / 4**bits for apart in (0, 1))
+        return sum(same**n * (1 + n * step / same) for n in map(len, self.axes_by_grid()))
+
+    def suited_to(self, points: int) -> Grid:
+        """The layout with the least work for so many points, unless ``axis_groups`` fixes one."""
+
+        def work_per_point(grid: Grid) -> float:
+            visits = sum(1 + len(axes) for axes in grid.axes_by_grid())
+            return _PAIRS_PER_ROW * visits + points * grid.chance_meetings()
+
+        overlapping = (
+            replace(self, axis_groups=groups)
+            for groups in range(self._left_out + 2, self.axes + 1)
+            if comb(groups, self._left_out) <= _MOST_GRIDS
+        )
+        return self if self.axis_groups else min([self, *overlapping], key=work_per_point)
+
     def homes(self) -> Column:
         """The cell of a ``fingerprint`` in each grid, as its coordinates packed into one number."""
         width, mask = self.segment_bits, (1 << self.segment_bits) - 1
@@ -64,16 +115,16 @@ class Grid:
             " | ".join(
                 f"shiftleft(bigint(bit_count(shiftright(fingerprint, {axis * width}) & {mask})),"
                 f" {place * width})"
-                for place, axis in enumerate(range(grid, self.axes, self.count))
+                for place, axis in enumerate(axes)
             )
-            for grid in range(self.count)
+            for axes in self.axes_by_grid()
         )
         return F.posexplode(F.array(*map(F.expr, cells))).alias("grid", "home")
 
     def visits(self) -> Column:
         """A row for the ``home`` cell, and for each cell that is one step lower along one axis."""
         mask = (1 << self.segment_bits) - 1
-        shifts = range(0, -(-self.axes // self.count) * self.segment_bits, self.segment_bits)
+        shifts = (place * self.segment_bits for place in range(max(map(len, self.axes_by_grid()))))
         lower = (f"if(home & {mask << at}L = 0, NULL, home - {1 << at}L)" for at in shifts)
         return F.explode(F.array("home", *map(F.expr, lower))).alias("cell")
 
@@ -121,7 +172,7 @@ def _crowded_cells(homes: DataFrame, grid: Grid) -> DataFrame:
 
     Sparse neighbours are not counted, as all of them together send less than a tile of visitors.
     """
-    sparse = grid.tile_points * grid.count // (grid.axes + 2 * grid.count)
+    sparse = grid.tile_points // (max(map(len, grid.axes_by_grid())) + 2)
     busy = homes.groupBy("grid", "home").count().where(F.col("count") > sparse)
     return (
         busy.select("*", grid.visits())

@@ -9,7 +9,7 @@ from tiffin.llm.frames import ascii_lower, one_row_per_id, words
 from tiffin.llm.popcount_grid import Grid, spanning_links
 from tiffin.operators.components import connected_components
 from tiffin.operators.joins import lookup
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import materialize, materialize_and_measure
 
 # Picks one bit from each half of a hash, so that one 64-bit sum counts the votes for both.
 _TWO_COUNTERS = (1 << 32) + 1
@@ -60,8 +60,11 @@ def near_duplicate_groups(
     ``text`` are ignored, and an empty table gives no rows.
     """
     printed = materialize(fingerprints(docs, shingle_words))
-    points = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(materialize(spanning_links(points, grid)))
+    points, found = materialize_and_measure(
+        printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), points=F.count("*")
+    )
+    links = spanning_links(points, grid.suited_to(found["points"]))
+    roots = connected_components(materialize(links))
     named = points.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
