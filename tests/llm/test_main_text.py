@@ -120,6 +120,24 @@ def test_weights_follow_the_labelled_pages(weights):
     assert main_text(steps, fit_weights(recipes)) == f"{FIRST} Stir well. Serve hot."
 
 
+def test_true_texts_teach_weights_where_no_page_marks_its_content(unseen_pages):
+    pairs = [(with_plain_divs(html, "article"), article_of(html)) for html in unseen_pages]
+    labelled, held_out = pairs[:40], pairs[40:]
+    rows = [(number, None, *pair) for number, pair in enumerate(labelled)]
+    taught = fit_weights(frame(f"{PAGES}, article string", rows), true_text="article")
+    assert taught.odds["p"] > 1 > taught.odds["li"]
+    assert [main_text(html, taught) for html, _ in held_out] == [text for _, text in held_out]
+
+
+def test_markup_that_true_texts_contradict_is_not_trusted(weights):
+    html = f"<article>Read this too</article><ul>{LINKS}</ul><div>{BODY}</div>"
+    labels = [f"{FIRST} {SECOND} End."] * 20 + [None, "", OTHER]
+    rows = [(number, None, html, label) for number, label in enumerate(labels)]
+    taught = fit_weights(frame(f"{PAGES}, article string", rows), true_text="article")
+    assert main_text(html, weights) == "Read this too"
+    assert (taught.markup_trust, main_text(html, taught)) == (1, labels[0])
+
+
 def test_references_are_decoded_once_and_inline_tags_join_their_text(weights):
     html = """<ARTICLE><p title="a > b">un<i>br</i>oken &amp;lt; 1 < 2&#x21;&#00000000233;</p>
               <!-- <p>hidden</p> --><p>one<br>two\t\n three</ARTICLE>"""

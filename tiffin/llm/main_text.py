@@ -2,8 +2,8 @@
 
 Words score above zero and tags below, so the contiguous run with the highest total is rich in text
 and poor in markup (Pasternack and Roth, 2009). How much a word earns and a tag costs is learnt from
-labelled pages: those whose markup says where the content is, as a lone ``<article>`` does. To label
-a page by hand, put that element around its content.
+labelled pages: those that come with their true text, or else those whose markup says where the
+content is, as a lone ``<article>`` does. True texts also show how far such markup can be trusted.
 
 Each page is handled where it lies, in time and memory proportional to its size. Only the counts
 for the weights are shuffled.
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ _ODDS_UNSEEN = {
     **{slash + name: 9.0 for name in _PROSE_TAGS for slash in ("", "/")},
 }
 _STRONGEST_ODDS = 50.0
+_FULL_TRUST = 10_000.0
+# Counted like a kind of token: the words on which a page's mark agrees with its true text, or not.
+_MARK_AGREES = "#mark"
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class TokenWeights:
 
     odds: Mapping[str, float] = field(default_factory=dict)
     tag_cost: float = 3.25
-    markup_trust: float = 10_000.0
+    markup_trust: float = _FULL_TRUST
 
     def scores(self, page: Page) -> list[float]:
         """The score of each token. A stretch of furniture costs one tag, whatever it holds."""
@@ -63,9 +67,15 @@ class TokenWeights:
         return scores
 
 
-def fit_weights(pages: DataFrame, sample_pages: int = 5000, max_kinds: int = 1000) -> TokenWeights:
+def fit_weights(
+    pages: DataFrame, sample_pages: int = 5000, max_kinds: int = 1000, true_text: str | None = None
+) -> TokenWeights:
     """Learn weights from the labelled pages among a sample, drawn by the hash of ``page_id``.
 
+    ``true_text`` names a column with the main text of some pages. A page on which it is null, or
+    on which less than half of it is found, teaches nothing. Markup is trusted by the odds that it
+    agrees with those texts. Without such a column, markup gives the labels and is fully trusted.
+
     ``sample_pages`` bounds the ids in the sample, and ``max_kinds`` the size of the model: rarer
     tags keep a default weight, as all do if no page is labelled.
     """
@@ -73,17 +83,21 @@ def fit_weights(pages: DataFrame, sample_pages: int = 5000, max_kinds: int = 100
     last_lot = pages.select(lot).orderBy("lot").limit(sample_pages).agg(F.max("lot")).first()[0]
     counts = (
         pages.where(lot <= F.lit(last_lot))
-        .select(or_empty("html"))
+        .select(or_empty("html"), or_empty(true_text) if true_text else F.expr("string(NULL)"))
+        .toDF("html", "true_text")
         .mapInArrow(_count_kinds, "kind string, content long, other long")
         .groupBy("kind")
         .agg(F.sum("content").alias("content"), F.sum("other").alias("other"))
     )
-    commonest = counts.orderBy((F.col("content") + F.col("other")).desc(), "kind").take(max_kinds)
+    commonest = (F.col("kind") != _MARK_AGREES, F.expr("content + other").desc(), "kind")
+    seen = {kind: both for kind, *both in counts.orderBy(*commonest).take(max_kinds)}
+    agreed, disagreed = seen.pop(_MARK_AGREES, (0, 0))
     return TokenWeights(
         {
             kind: min(max((content + 1) / (other + 1), 1 / _STRONGEST_ODDS), _STRONGEST_ODDS)
-            for kind, content, other in commonest
-        }
+            for kind, (content, other) in seen.items()
+        },
+        markup_trust=min(max(agreed / disagreed, 1.0), _FULL_TRUST) if disagreed else _FULL_TRUST,
     )
 
 
@@ -110,10 +124,7 @@ def main_text(html: str, weights: TokenWeights) -> str:
     start, end = best_run(weights.scores(page))
     if start == end:
         return ""
-    while start > 0 and not _ends_block(tokens[start - 1]):
-        start -= 1
-    while end < len(tokens) and not _ends_block(tokens[end]):
-        end += 1
+    start, end = _whole_blocks(tokens, start, end)
     shown = (at for at in range(start, end) if not is_furniture[at] or _ends_block(tokens[at]))
     return " ".join("".join(tokens[at].text for at in shown).split())
 
@@ -130,16 +141,48 @@ def best_run(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
+def _whole_blocks(tokens: Sequence[Token], start: int, end: int) -> tuple[int, int]:
+    while start > 0 and not _ends_block(tokens[start - 1]):
+        start -= 1
+    while end < len(tokens) and not _ends_block(tokens[end]):
+        end += 1
+    return start, end
+
+
 def _ends_block(token: Token) -> bool:
     return token.text == " " and token.kind not in (WORD, LINK_WORD)
 
 
+def _locate(true_text: str, tokens: Sequence[Token]) -> range | None:
+    """The run of tokens that shows a text, by the word pairs they share. None if under half do."""
+    if not (words := true_text.split()):
+        return None
+    known = {*words, *pairwise(words)}
+
+    def agreement(token: Token) -> int:
+        shown = token.text.split()
+        return len(shown) if known.issuperset([*shown, *pairwise(shown)]) else -len(shown)
+
+    agreements = [agreement(token) for token in tokens]
+    start, end = best_run(agreements)
+    if 2 * sum(agreements[start:end]) < len(words):
+        return None
+    # The tags that open the first block and close the last are content too.
+    start, end = _whole_blocks(tokens, start, end)
+    return range(start - 1, end + 1)
+
+
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         content, other = Counter(), Counter()
-        for tokens, is_furniture, marked in (read_page(html.as_py()) for html in batch[0]):
-            for at, (kind, count, _) in enumerate(tokens if marked else ()):
-                (content if at in marked and not is_furniture[at] else other)[kind] += count
+        for html, true_text in zip(*batch.columns, strict=True):
+            tokens, is_furniture, marked = read_page(html.as_py())
+            located = _locate(true_text.as_py() or "", tokens)
+            region = located if true_text.is_valid else marked
+            for at, (kind, count, _) in enumerate(tokens if region else ()):
+                (content if at in region and not is_furniture[at] else other)[kind] += count
+                if located and marked and kind == WORD and not is_furniture[at]:
+                    (content if (at in marked) == (at in located) else other)[_MARK_AGREES] += count
         if kinds := list(content + other):
             counts = ([seen[kind] for kind in kinds] for seen in (content, other))
             yield pa.record_batch([kinds, *counts], ["kind", "content", "other"])
