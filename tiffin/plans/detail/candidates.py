@@ -123,7 +123,12 @@ def links(delivery_pages: DataFrame) -> DataFrame:
 
 def lines(outbox: DataFrame) -> DataFrame:
     """One candidate per line of each payment, and a rejected one for a payment without lines."""
-    elements = records.payment_elements(outbox).withColumnsRenamed(
+    return lines_of(records.payments(outbox))
+
+
+def lines_of(payments: DataFrame) -> DataFrame:
+    """The :func:`lines` of some payments that are already parsed."""
+    elements = records.elements_of(payments).withColumnsRenamed(
         {"order_id": "order_key", **LINE_COLUMN_NAMES}
     )
     is_object = Rule("is_object", "payload is not a JSON object")

@@ -17,7 +17,7 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest, union_all
 from tiffin.operators.rules import valid
 from tiffin.plans.detail import candidates, tables
-from tiffin.sources import schemas
+from tiffin.sources import records, schemas
 from tiffin.sources.folder import SourceFolder
 from tiffin.storage.partitioning import months_between
 from tiffin.storage.table import Table
@@ -156,8 +156,9 @@ class DerivedDetail:
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        lines = valid(candidates.lines(self.sources.read(schemas.BONUS_OUTBOX)))
-        return current_lines(self._wanted(lines)).select(*LINE_COLUMNS)
+        # Spark moves no join below an explode, so other orders' lines would be typed and checked.
+        paid = self._wanted(records.payments(self.sources.read(schemas.BONUS_OUTBOX)), "order_id")
+        return current_lines(valid(candidates.lines_of(paid))).select(*LINE_COLUMNS)
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -130,7 +130,12 @@ def payment_elements(outbox: DataFrame, *keys: str) -> DataFrame:
 
     A payment without lines has one row, whose ``line_no`` is null.
     """
-    lines = payments(outbox, *keys).selectExpr("*", "posexplode_outer(lines) AS (line_no, raw)")
+    return elements_of(payments(outbox, *keys), *keys)
+
+
+def elements_of(parsed_payments: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`payment_elements` of some rows of :func:`payments`."""
+    lines = parsed_payments.selectExpr("*", "posexplode_outer(lines) AS (line_no, raw)")
     fields = {key: PAYMENT_LINE_FIELDS[key] for key in keys or PAYMENT_LINE_FIELDS}
     return read_fields(lines.drop("lines"), "raw", fields)
 
