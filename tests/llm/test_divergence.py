@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import log2, sqrt
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tests.llm.support import (
 )
 from tests.support.environment import sample_dir
 from tests.support.frames import frame, tuples
-from tiffin.llm import queries
+from tiffin.llm import divergence, queries
 from tiffin.llm.divergence import (
     QualityRules,
     assess_quality,
@@ -59,6 +60,33 @@ def test_junk_goes_even_when_its_copies_are_most_of_the_corpus():
     assert verdicts == [(False, True)] * 40 + [(False, False)] * 62
 
 
+@pytest.mark.parametrize("flood", ["copies", "too short", "repetitive"])
+def test_a_flood_of_other_words_does_not_take_the_bins(flood):
+    # Made up for the test: thirty words that no other text has, in an order that does not repeat.
+    other = [f"zz{one}{two}" for one in "abcdef" for two in "abcde"]
+    foreign = " ".join(Random(0).choices(other, k=1500))
+    added = {
+        "copies": [foreign] * 22,
+        "too short": [" ".join([*other, str(n)]) for n in range(60)],
+        "repetitive": [" ".join([*other * 20, str(n)]) for n in range(60)],
+    }
+    texts = [*CLEAN, KEYWORDS, foreign]
+    calm, flooded = (
+        tuples(assess_quality(documents(corpus)), "doc_id", "kept", "word_distance")[: len(texts)]
+        for corpus in (texts, texts + added[flood])
+    )
+    assert flooded == calm
+    assert [kept for _, kept, _ in flooded] == [True] * 40 + [False] * 2
+
+
+def test_the_shortlist_changes_no_result(spark, monkeypatch):
+    docs = read_table(spark, sample_dir("sf0.01"), "documents")
+    shortlisted = tuples(assess_quality(docs))
+    # With no word to spare, every language is in doubt and is ranked from all its texts.
+    monkeypatch.setattr(divergence, "_SHORTLIST_FACTOR", 1)
+    assert tuples(assess_quality(docs)) == shortlisted
+
+
 def test_histograms_of_short_texts_decide_nothing():
     rules = QualityRules(min_chars_to_judge=10_000, min_words_to_judge=1000)
     judged = assess_quality(documents([*CLEAN, SHOUTED, KEYWORDS]), rules)

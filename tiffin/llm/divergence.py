@@ -6,7 +6,8 @@ Jensen-Shannon distance, which runs from 0 to 1. Menus, shouting and symbol soup
 of them or both, whatever their subject.
 
 Everything is a built-in expression on one row or a partial aggregate. The text is scanned twice,
-for the common words and for the histograms, and only counts are shuffled.
+for a shortlist of common words and for the histograms, and only counts and digests are shuffled.
+A language whose shortlist may lack a common word is ranked again, from all its distinct texts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _PLAIN = r"[\p{Ll}\s\p{Lo}\p{Lm}\p{M}]+"
 # Capitals, digits and the punctuation of sentences.
 _RARER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，।]""")
 
+# Shortlisted words for each bin. It decides how often a language is ranked again, and no result.
+_SHORTLIST_FACTOR = 2
+
 _BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Repeated 3-word windows are found in two sorts. The first is of plain numbers, each a window's
@@ -87,11 +91,11 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     Returns ``doc_id``; the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words``; ``base_failed``; ``kept``; and ``char_distance`` and ``word_distance``.
 
-    References come from all distinct documents that pass the base rules, so a flood of copies does
-    not become the norm. Where the language is null or too rare, characters are compared with the
-    whole corpus and words with nothing. A distance without text or reference is null, and rejects
-    nothing. A null text is empty, and so too short. A repeated row is judged each time. An empty
-    table gives no rows.
+    Common words and references come from all distinct documents that pass the base rules, so a
+    flood of copies does not become the norm. Where the language is null or too rare, characters are
+    compared with the whole corpus and words with nothing. A distance without text or reference is
+    null, and rejects nothing. A null text is empty, and so too short. A repeated row is judged each
+    time. An empty table gives no rows.
     """
     return _judged(docs, F.col("doc_id"), rules).withColumnRenamed("subject", "doc_id")
 
@@ -117,9 +121,7 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
 
 def _judged(docs: DataFrame, subject: Column, rules: QualityRules) -> DataFrame:
     texts = docs.select(subject.alias("subject"), "lang", or_empty("text").alias("text"))
-    # Written down, the lists have a known size, and Spark broadcasts them only if that is small.
-    common = materialize(_common_words(texts, rules.common_words))
-    profiles = materialize_compactly(_profiles(lookup(texts, common, "lang", "left"), rules))
+    profiles = _profiles_by_common_words(texts, rules)
     references, corpus_shares = _references(profiles, rules.min_reference_docs)
 
     char_shares = F.coalesce("char_shares", F.lit(corpus_shares).cast("array<double>"))
@@ -145,57 +147,117 @@ def _judged(docs: DataFrame, subject: Column, rules: QualityRules) -> DataFrame:
     return measured.select("subject", *_BASE_COLUMNS, *verdict)
 
 
-def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
-    """Each language's most frequent words. Spark cuts the ranking before it gathers a language."""
-    counts = texts.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word")
+def _profiles_by_common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Profiles whose bins are the words held by the most distinct texts that pass the base rules.
+
+    No word is in more such texts than rows. So the best words of a shortlist, drawn up by rows, are
+    the best of all if each is in more such texts than the shortlist's last word is in rows.
+    """
+    shortlists = _common_words(texts, words("text"), _SHORTLIST_FACTOR * rules.common_words)
+    profiles = _profiles(texts, shortlists, rules)
+    voters = profiles.where("NOT base_failed").select("lang", "digest", "word_counts").distinct()
+    held = F.expr("filter(split(common, ','), (word, at) -> word_counts[at] > 0)")
+    best = _common_words(lookup(voters, shortlists, "lang"), held, rules.common_words)
+    choices = materialize(
+        shortlists.toDF("lang", "shortlist", "bound")
+        .join(best, "lang", "left")
+        .selectExpr(
+            "lang",
+            "transform(split(common, ','), word -> find_in_set(word, shortlist) - 1) AS chosen",
+            "bound > 0 AND coalesce(last_weight, 0) <= bound AS in_doubt",
+        )
+    )
+    own = F.expr("transform(chosen, at -> word_counts[at])")
+    others = F.col("n_words").cast("int") - F.aggregate(own, F.lit(0), _add)
+    settled = (
+        lookup(profiles, choices, "lang", "left")
+        .where("in_doubt IS NOT TRUE")
+        .withColumn("word_counts", F.array_append(own, others))
+        .drop("chosen", "in_doubt")
+    )
+    if (doubts := choices.where("in_doubt")).isEmpty():
+        return settled
+
+    rest = lookup(texts, doubts, "lang", "left_semi")
+    distinct = _with_base_verdict(rest.select("lang", "text").distinct(), rules)
+    # As a filter, the base rules would be pushed down and split the text again for every window.
+    passing = F.when(~F.col("base_failed"), F.col("words"))
+    common = _common_words(distinct, passing, rules.common_words)
+    return settled.unionByName(_profiles(rest, common, rules))
+
+
+def _common_words(rows: DataFrame, held: Column, how_many: int) -> DataFrame:
+    """The words that most rows of each language hold, and how many hold the one in the last place.
+
+    That is 0 if the place is empty. Spark cuts the ranking before it gathers a language.
+    """
+    holders = rows.select("lang", F.explode(F.array_distinct(held)).alias("word"))
     ranking = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
     # Only words of letters count. Ruling others out here tests each once, and not at every use.
     weight = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]++\z"), F.count("*"))
-    return (
-        counts.agg(weight.alias("weight"))
-        .where("weight IS NOT NULL")
+    # Written down, the lists have a known size, and Spark broadcasts them only if that is small.
+    return materialize(
+        holders.groupBy("lang", "word")
+        .agg(weight.alias("weight"))
+        .where("lang IS NOT NULL AND weight IS NOT NULL")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= how_many)
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("word")), ",").alias("common"),
+            F.expr(f"max(if(place = {how_many}, weight, 0)) AS last_weight"),
+        )
     )
 
 
-def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The base counts and both histograms of each text."""
-    split = texts.withColumns(
-        {"words": words("text"), "unusual": F.regexp_replace("text", _PLAIN, "")}
+def _with_base_verdict(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add each text's ``words``, ``n_words``, ``n_repeat_words`` and ``base_failed``."""
+    failed = f"""n_words < {rules.min_words}
+        OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"""
+    return (
+        texts.withColumn("words", words("text"))
+        .selectExpr("*", "bigint(size(words)) AS n_words", f"{_HASHED_WINDOWS} AS hashed")
+        .selectExpr("*", f"{_SUSPECT_WINDOWS} AS windows")
+        .selectExpr("*", f"bigint(size({_REPEATED_PLACES})) AS n_repeat_words")
+        .selectExpr("* EXCEPT (hashed, windows)", f"{failed} AS base_failed")
     )
+
+
+def _profiles(texts: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
+    """The digest, the base counts and both histograms of each text, written down."""
+    texts = lookup(texts, common.select("lang", "common"), "lang", "left")
+    unusual = F.regexp_replace("text", _PLAIN, "")
+    split = _with_base_verdict(texts, rules).withColumn("unusual", unusual)
     listed = split.selectExpr(
         "*",
         r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines",
         "array_remove(transform(words, word -> find_in_set(word, common)), 0) AS bins",
-        f"{_HASHED_WINDOWS} AS hashed",
     )
     rare = (_count_in("unusual", kind) for kind in (_SYMBOLS, *_RARER_CLASSES))
-    counted = listed.selectExpr("*", f"{_SUSPECT_WINDOWS} AS windows").select(
+    counted = listed.select(
         "subject",
         "lang",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
         F.length("text").alias("n_chars"),
         F.length("unusual").alias("n_unusual"),
         F.array(*rare).alias("rare"),
-        F.expr("bigint(size(words)) AS n_words"),
+        "n_words",
         F.expr("bigint(length(concat_ws('', words))) AS word_chars"),
         F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
-        F.expr(f"bigint(size({_REPEATED_PLACES})) AS n_repeat_words"),
+        "n_repeat_words",
+        "base_failed",
         F.expr(f"{_WORD_HISTOGRAM} AS word_counts"),
     )
     char_counts = """
         concat(rare, array(n_unusual - aggregate(rare, 0, (a, b) -> a + b),
                            int(word_chars) - n_unusual, n_chars - int(word_chars)))
     """
-    return counted.selectExpr(
+    profiles = counted.selectExpr(
         "* EXCEPT (rare, n_unusual)",
         "bigint(rare[0]) AS n_symbols",
         f"{char_counts} AS char_counts",
-        f"""n_words < {rules.min_words}
-            OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed""",
     )
+    return materialize_compactly(profiles)
 
 
 def _references(profiles: DataFrame, least_docs: int) -> tuple[DataFrame, list[float] | None]:
