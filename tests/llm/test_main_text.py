@@ -134,10 +134,26 @@ def test_markup_that_true_texts_contradict_is_not_trusted(weights):
     labels = [f"{FIRST} {SECOND} End."] * 20 + [None, "", OTHER]
     rows = [(number, None, html, label) for number, label in enumerate(labels)]
     taught = fit_weights(frame(f"{PAGES}, article string", rows), true_text="article")
-    assert main_text(html, weights) == "Read this too"
+    assert main_text(html, weights) == labels[0]
     assert (taught.markup_trust, main_text(html, taught)) == (1, labels[0])
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<div class=story-body><p>{FIRST}</p></div><div class="story-body"><p>{SECOND}</p></div>',
+        f"<article><p>{FIRST}</p></article><div><p>{SECOND}</p></div>",
+        f"<article>Read this too</article><ul>{LINKS}</ul><p>{FIRST}</p><p>{SECOND}</p>",
+        f"<article><h1>Read this too</h1></article><ul>{LINKS}</ul><p>{FIRST}</p><p>{SECOND}</p>",
+    ],
+    ids=["split", "continued", "teaser", "titled teaser"],
+)
+def test_the_scan_extends_past_a_mark_or_overrules_it(weights, html):
+    self_taught = fit_weights(frame(PAGES, [(n, None, html) for n in range(20)]))
+    for used in (weights, TokenWeights(), self_taught):
+        assert main_text(html, used) == f"{FIRST} {SECOND}"
+
+
 def test_references_are_decoded_once_and_inline_tags_join_their_text(weights):
     html = """<ARTICLE><p title="a > b">un<i>br</i>oken &amp;lt; 1 < 2&#x21;&#00000000233;</p>
               <!-- <p>hidden</p> --><p>one<br>two\t\n three</ARTICLE>"""

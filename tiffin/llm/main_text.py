@@ -4,6 +4,7 @@ Words score above zero and tags below, so the contiguous run with the highest to
 and poor in markup (Pasternack and Roth, 2009). How much a word earns and a tag costs is learnt from
 labelled pages: those that come with their true text, or else those whose markup says where the
 content is, as a lone ``<article>`` does. True texts also show how far such markup can be trusted.
+Without them it is a small prior: the best run may extend past a marked element, or overrule it.
 
 Each page is handled where it lies, in time and memory proportional to its size. Only the counts
 for the weights are shuffled.
@@ -31,6 +32,7 @@ _ODDS_UNSEEN = {
     **{slash + name: 9.0 for name in _PROSE_TAGS for slash in ("", "/")},
 }
 _STRONGEST_ODDS = 50.0
+_PRIOR_TRUST = 3.0
 _FULL_TRUST = 10_000.0
 # Counted like a kind of token: the words on which a page's mark agrees with its true text, or not.
 _MARK_AGREES = "#mark"
@@ -45,12 +47,13 @@ class TokenWeights:
     Attributes:
         odds: for each kind of token, how much more often it is content than not.
         markup_trust: on a page that marks its content, the odds are multiplied by this inside the
-            mark, and divided by it outside.
+            mark, and divided by it outside. To overrule a titled ``<article>``, a run must score
+            this many times as much as the best one inside it. At 1 the mark counts for nothing.
     """
 
     odds: Mapping[str, float] = field(default_factory=dict)
     tag_cost: float = 3.25
-    markup_trust: float = _FULL_TRUST
+    markup_trust: float = _PRIOR_TRUST
 
     def scores(self, page: Page) -> list[float]:
         """The score of each token. A stretch of furniture costs one tag, whatever it holds."""
@@ -74,7 +77,8 @@ def fit_weights(
 
     ``true_text`` names a column with the main text of some pages. A page on which it is null, or
     on which less than half of it is found, teaches nothing. Markup is trusted by the odds that it
-    agrees with those texts. Without such a column, markup gives the labels and is fully trusted.
+    agrees with those texts. Without such a column, the labels are the marks that hold most of their
+    page's words, and markup keeps its small default trust.
 
     ``sample_pages`` bounds the ids in the sample, and ``max_kinds`` the size of the model: rarer
     tags keep a default weight, as all do if no page is labelled.
@@ -92,12 +96,13 @@ def fit_weights(
     commonest = (F.col("kind") != _MARK_AGREES, F.expr("content + other").desc(), "kind")
     seen = {kind: both for kind, *both in counts.orderBy(*commonest).take(max_kinds)}
     agreed, disagreed = seen.pop(_MARK_AGREES, (0, 0))
+    trust = agreed / max(disagreed, 1) if agreed or disagreed else _PRIOR_TRUST
     return TokenWeights(
         {
             kind: min(max((content + 1) / (other + 1), 1 / _STRONGEST_ODDS), _STRONGEST_ODDS)
             for kind, (content, other) in seen.items()
         },
-        markup_trust=min(max(agreed / disagreed, 1.0), _FULL_TRUST) if disagreed else _FULL_TRUST,
+        markup_trust=min(max(trust, 1.0), _FULL_TRUST),
     )
 
 
@@ -120,8 +125,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 def main_text(html: str, weights: TokenWeights) -> str:
     """The text of a page's best run, widened to whole blocks, without the furniture inside it."""
-    tokens, is_furniture, _ = page = read_page(html)
-    start, end = best_run(weights.scores(page))
+    tokens, is_furniture, *_ = page = read_page(html)
+    start, end = _region(page, weights)
     if start == end:
         return ""
     start, end = _whole_blocks(tokens, start, end)
@@ -141,6 +146,24 @@ def best_run(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
+def _region(page: Page, weights: TokenWeights) -> tuple[int, int]:
+    """The best run, weighed against the page's mark. A run that enters the mark takes all of it."""
+    scores, marked = weights.scores(page), page.marked
+    start, end = best_run(scores)
+    if marked is None or weights.markup_trust <= 1:
+        return start, end
+    # Taking the mark's own tags too would let the text beside them pass for part of its blocks.
+    shown = [at for at in marked if page.tokens[at].text.strip()]
+    first, last = shown[0], shown[-1] + 1
+    if page.is_titled_article:
+        inside = scores[marked.start : marked.stop]
+        if sum(scores[start:end]) < weights.markup_trust * sum(inside[slice(*best_run(inside))]):
+            return first, last
+    if start < last and first < end:
+        return min(start, first), max(end, last)
+    return start, end
+
+
 def _whole_blocks(tokens: Sequence[Token], start: int, end: int) -> tuple[int, int]:
     while start > 0 and not _ends_block(tokens[start - 1]):
         start -= 1
@@ -172,17 +195,30 @@ def _locate(true_text: str, tokens: Sequence[Token]) -> range | None:
     return range(start - 1, end + 1)
 
 
+def _label(page: Page, true_text: str | None) -> range | None:
+    """The tokens known to be content. A mark on a lesser part of the words may be a teaser's."""
+    if true_text is not None:
+        return _locate(true_text, page.tokens)
+    if page.marked is None:
+        return None
+    lead = sum(
+        count if at in page.marked else -count
+        for at, (kind, count, _) in enumerate(page.tokens)
+        if kind == WORD and not page.is_furniture[at]
+    )
+    return page.marked if lead > 0 else None
+
+
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         content, other = Counter(), Counter()
         for html, true_text in zip(*batch.columns, strict=True):
-            tokens, is_furniture, marked = read_page(html.as_py())
-            located = _locate(true_text.as_py() or "", tokens)
-            region = located if true_text.is_valid else marked
+            tokens, is_furniture, marked, _ = page = read_page(html.as_py())
+            region = _label(page, true_text.as_py())
             for at, (kind, count, _) in enumerate(tokens if region else ()):
                 (content if at in region and not is_furniture[at] else other)[kind] += count
-                if located and marked and kind == WORD and not is_furniture[at]:
-                    (content if (at in marked) == (at in located) else other)[_MARK_AGREES] += count
+                if true_text.is_valid and marked and kind == WORD and not is_furniture[at]:
+                    (content if (at in marked) == (at in region) else other)[_MARK_AGREES] += count
         if kinds := list(content + other):
             counts = ([seen[kind] for kind in kinds] for seen in (content, other))
             yield pa.record_batch([kinds, *counts], ["kind", "content", "other"])

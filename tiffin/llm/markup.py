@@ -60,11 +60,16 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, which of them are furniture, and those it marks as content, if any."""
+    """A page's tokens, which of them are furniture, and those it marks as content, if any.
+
+    ``is_titled_article`` says that the mark is an ``<article>`` with a title, and so claims to be
+    complete in itself.
+    """
 
     tokens: list[Token]
     is_furniture: list[bool]
     marked: range | None
+    is_titled_article: bool = False
 
 
 @dataclass
@@ -99,7 +104,8 @@ def read_page(html: str) -> Page:
     in_title = _covered(having("title"), len(tokens))
     for at in (marked := range(content.start, content.end)):
         is_furniture[at] = always[at] or (in_header[at] and not in_title[at])
-    return Page(tokens, is_furniture, marked)
+    has_title = any(in_title[at] and not is_furniture[at] for at in marked)
+    return Page(tokens, is_furniture, marked, content.name == "article" and has_title)
 
 
 class _Outline:
