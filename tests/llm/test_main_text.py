@@ -129,6 +129,21 @@ def test_true_texts_teach_weights_where_no_page_marks_its_content(unseen_pages):
     assert [main_text(html, taught) for html, _ in held_out] == [text for _, text in held_out]
 
 
+@pytest.mark.parametrize("true_text", [None, "article"])
+def test_unlabelled_pages_take_no_place_in_the_sample(true_text):
+    texts = [prose(n, 10 + n) for n in range(8)]
+    labelled = [
+        (n, None, f"<article><p>{text}</p></article>By me", text) for n, text in enumerate(texts)
+    ]
+    others = [(n, None, BODY, OTHER if n % 2 else None) for n in range(8, 1000)]
+    alone, among_others = (
+        fit_weights(frame(f"{PAGES}, article string", rows), sample_pages=5, true_text=true_text)
+        for rows in (labelled, labelled + others)
+    )
+    assert among_others == alone
+    assert alone.odds["p"] == 5 + 1
+
+
 def test_markup_that_true_texts_contradict_is_not_trusted(weights):
     html = f"<article>Read this too</article><ul>{LINKS}</ul><div>{BODY}</div>"
     labels = [f"{FIRST} {SECOND} End."] * 20 + [None, "", OTHER]

@@ -73,22 +73,24 @@ class TokenWeights:
 def fit_weights(
     pages: DataFrame, sample_pages: int = 5000, max_kinds: int = 1000, true_text: str | None = None
 ) -> TokenWeights:
-    """Learn weights from the labelled pages among a sample, drawn by the hash of ``page_id``.
+    """Learn weights from a sample of the labelled pages, drawn by the hash of ``page_id``.
 
     ``true_text`` names a column with the main text of some pages. A page on which it is null, or
     on which less than half of it is found, teaches nothing. Markup is trusted by the odds that it
     agrees with those texts. Without such a column, the labels are the marks that hold most of their
     page's words, and markup keeps its small default trust.
 
-    ``sample_pages`` bounds the ids in the sample, and ``max_kinds`` the size of the model: rarer
-    tags keep a default weight, as all do if no page is labelled.
+    ``sample_pages`` bounds the labelled ids in the sample, and ``max_kinds`` the size of the model:
+    rarer tags keep a default weight, as all do if no page is labelled.
     """
-    lot = F.xxhash64("page_id").alias("lot")
-    last_lot = pages.select(lot).orderBy("lot").limit(sample_pages).agg(F.max("lot")).first()[0]
+    label = F.col(true_text) if true_text else F.expr("string(NULL)")
+    candidates = pages.where(label != "") if true_text else pages
+    rows = candidates.select(F.xxhash64("page_id"), or_empty("html"), label).toDF(
+        "lot", "html", "true_text"
+    )
     counts = (
-        pages.where(lot <= F.lit(last_lot))
-        .select(or_empty("html"), or_empty(true_text) if true_text else F.expr("string(NULL)"))
-        .toDF("html", "true_text")
+        rows.where(F.col("lot") <= F.lit(_last_lot(rows, sample_pages)))
+        .drop("lot")
         .mapInArrow(_count_kinds, "kind string, content long, other long")
         .groupBy("kind")
         .agg(F.sum("content").alias("content"), F.sum("other").alias("other"))
@@ -209,6 +211,32 @@ def _label(page: Page, true_text: str | None) -> range | None:
     return page.marked if lead > 0 else None
 
 
+def _last_lot(rows: DataFrame, sample_pages: int) -> int | None:
+    """The greatest lot among the labelled pages with the least lots. None if no page is labelled.
+
+    Only parsing shows whether a page is labelled, so the range of lots searched starts small, and
+    grows until it holds enough labelled pages or is the whole table.
+    """
+    share = 2 * sample_pages / max(rows.count(), 1)
+    while True:
+        drawn = rows if share >= 1 else rows.where(F.col("lot") < int(share * 2**64) - 2**63)
+        least = drawn.mapInArrow(_labelled_lots, "lot long").orderBy("lot").limit(sample_pages)
+        found, last = least.agg(F.count("*"), F.max("lot")).first()
+        if found == sample_pages or share >= 1:
+            return last
+        share *= 8
+
+
+def _labelled_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lots = [
+            lot.as_py()
+            for lot, html, true_text in zip(*batch.columns, strict=True)
+            if _label(read_page(html.as_py()), true_text.as_py())
+        ]
+        yield pa.record_batch([pa.array(lots, pa.int64())], ["lot"])
+
+
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         content, other = Counter(), Counter()
