@@ -33,7 +33,8 @@ def brute_force_rules(labels: list[tuple[str, bool]]) -> list[tuple]:
     for url, unwanted in labels:
         parts = zip(("host", "path"), url.partition("://")[2].split("/", 1), strict=True)
         tokens = {f"{part}:{run}" for part, text in parts for run in re.findall("[a-z]+", text)}
-        for combination in (frozenset(one) for n in (1, 2, 3) for one in combinations(tokens, n)):
+        lengths = range(1, len(tokens) + 1)
+        for combination in (frozenset(one) for n in lengths for one in combinations(tokens, n)):
             seen[combination] += 1
             support[combination] += unwanted
     rules = {one: n / seen[one] for one, n in support.items() if n >= 10 and n / seen[one] >= 0.8}
@@ -92,6 +93,14 @@ def test_no_rule_is_lost_among_the_many_tokens_of_long_urls(tree_tokens):
     assert ["path:a", "path:g", "path:n"] in [tokens for tokens, _, _ in found]
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 12])
+def test_a_rule_may_need_many_tokens(tree_tokens):
+    paths = [("abcde", True), *((four, False) for four in combinations("abcde", 4))] * 10
+    labels = [(f"http://1/{'/'.join(path)}/{n}", bad) for n, (path, bad) in enumerate(paths)]
+    rules = mine_rules(frame(LABELLED, labels), Mining(tree_tokens=tree_tokens))
+    assert tuples(rules, "tokens", "support") == [([f"path:{one}" for one in "abcde"], 10)]
+
+
 def test_short_and_long_urls_reach_the_least_support_together():
     paths = [("a/b", True)] * 5 + [("a/b/c", True)] * 5 + [("c", True)] * 5
     paths += [("a/c", False), ("b/c", False)] * 10

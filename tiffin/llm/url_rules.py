@@ -7,8 +7,9 @@ URL is only compared with the few rules that share that token with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -29,8 +30,9 @@ _RULE_COLUMNS = {
     "support": "long",
     "confidence": "double",
 }
+_ONE_SHORTER = "transform(tokens, token -> array_remove(tokens, token))"
 _SHORTER_COMBINATIONS = """
-    transform(sequence(0, shiftleft(1, size(tokens)) - 2),
+    transform(sequence(0, shiftleft(1L, size(tokens)) - 2),
         chosen -> filter(tokens, (token, at) -> bit_get(chosen, at) = 1))
 """
 
@@ -45,12 +47,11 @@ class HostRule(NamedTuple):
 
 @dataclass(frozen=True)
 class Mining:
-    """What makes a combination of tokens a rule.
+    """What makes a combination of tokens, of any length, a rule.
 
     Attributes:
         min_support, min_urls: the least share and number of the unwanted URLs that must have it.
         min_confidence: the least share of the labelled URLs with it that must be unwanted.
-        max_tokens: the most tokens in a rule. All combinations up to that length are considered.
         tree_tokens: FP-growth has no limit on length, and makes 2^n combinations of n shared
             tokens. URLs with more frequent tokens than this are mined one length at a time
             instead. It changes no result.
@@ -59,7 +60,6 @@ class Mining:
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.8
-    max_tokens: int = 3
     tree_tokens: int = 12
 
 
@@ -110,19 +110,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .agg(F.collect_list("token").alias("items"))
     )
     singles = frequent.select(F.array("token").alias("tokens"))
-    itemsets = union_all([singles, *_combinations(baskets, least, mining)])
-    candidates = materialize(
-        lookup(itemsets.withColumn("token", F.explode("tokens")), frequent, "token")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
-    )
-
-    rated = _rated(_matches(alike, candidates), ["tokens", "anchor"]).select(*_RULE_COLUMNS)
-    rules = materialize(rated.where(F.col("confidence") >= mining.min_confidence))
-    parts = rules.selectExpr("*", f"explode({_SHORTER_COMBINATIONS}) AS part")
-    shorter = rules.selectExpr("tokens AS part", "confidence AS part_confidence")
-    redundant = lookup(parts, shorter, "part").where("part_confidence >= confidence")
-    return materialize(rules.join(redundant.select("tokens"), "tokens", "anti"))
+    rate = partial(_supported, alike, frequent, least)
+    rated = rate(union_all([singles, *_combinations(baskets, least, mining, rate)]))
+    confident = rated.where(F.col("confidence") >= mining.min_confidence)
+    rules = materialize(confident.select(*_RULE_COLUMNS))
+    # Most long rules lose to a part with one token less, and then need not list all their parts.
+    return _unbeaten(_unbeaten(rules, _ONE_SHORTER), _SHORTER_COMBINATIONS)
 
 
 def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], mined: DataFrame) -> DataFrame:
@@ -169,8 +162,10 @@ def judge_urls(pages: DataFrame, host_rules: Sequence[HostRule], mined: DataFram
     )
 
 
-def _combinations(baskets: DataFrame, least: int, mining: Mining) -> Iterator[DataFrame]:
-    """Sorted ``tokens``, among them every combination whose baskets have ``least`` support.
+def _combinations(
+    baskets: DataFrame, least: int, mining: Mining, rate: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Sorted ``tokens``, among them all with ``least`` support that beat each of their parts.
 
     The support needed is shared between the short and the long baskets. A combination that misses
     its share in both cannot have it in total.
@@ -189,11 +184,9 @@ def _combinations(baskets: DataFrame, least: int, mining: Mining) -> Iterator[Da
             numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
         )
         itemsets = growth.fit(_one_per_url(baskets.where(~is_long))).freqItemsets
-        yield itemsets.where(F.size("items") <= mining.max_tokens).select(
-            F.sort_array("items").alias("tokens")
-        )
+        yield itemsets.select(F.sort_array("items").alias("tokens"))
     if long > from_long:
-        yield from _length_by_length(baskets.where(is_long), from_long + 1, mining.max_tokens)
+        yield from _length_by_length(baskets.where(is_long), from_long + 1, rate)
 
 
 def _one_per_url(baskets: DataFrame) -> DataFrame:
@@ -204,18 +197,56 @@ def _one_per_url(baskets: DataFrame) -> DataFrame:
     return runs.repartition(cores, "items", "left").select(repeats)
 
 
-def _length_by_length(baskets: DataFrame, least: int, longest: int) -> Iterator[DataFrame]:
-    """The frequent combinations of each length, each grown from a frequent shorter one."""
-    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
-    later = F.expr("filter(items, item -> forall(tokens, earlier -> earlier < item))")
-    for _ in range(longest):
-        grown = held.withColumn("added", F.explode(later)).select(
-            "items", "support", F.array_append("tokens", F.col("added")).alias("tokens")
+def _length_by_length(
+    baskets: DataFrame, least: int, rate: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The frequent combinations of each length, grown from shorter ones until none is left.
+
+    Each token must rule out a wanted URL that the others let in. If one does not, the combination
+    and all that grow from it are at least as confident without that token, so none is a rule.
+    """
+    baskets = baskets.withColumnRenamed("items", "held")
+    later = F.expr("filter(held, item -> forall(tokens, earlier -> earlier < item))")
+    holders, shorter = baskets.withColumn("tokens", F.array().cast("array<string>")), None
+    while True:
+        grown = holders.withColumn("added", F.explode(later)).select(
+            "support", F.array_append("tokens", F.col("added")).alias("tokens")
         )
         supports = grown.groupBy("tokens").agg(F.sum("support").alias("support"))
-        frequent = materialize(supports.where(F.col("support") >= least).select("tokens"))
-        yield frequent
-        held = lookup(grown, frequent, "tokens", "left_semi")
+        frequent = supports.where(F.col("support") >= least).select("tokens")
+        useful = rate(frequent).selectExpr("tokens", "anchor", "urls - support AS wanted")
+        if shorter is not None:
+            useful = (
+                lookup(useful.selectExpr("*", f"explode({_ONE_SHORTER}) AS part"), shorter, "part")
+                .groupBy("tokens", "anchor", "wanted")
+                .agg(F.expr("count_if(wanted < part_wanted) AS needed"))
+                .where("needed = size(tokens)")
+            )
+        useful = materialize(useful)
+        yield useful.select("tokens")
+        if (fallible := useful.where("wanted > 0")).isEmpty():
+            return
+        holders = _matches(baskets, fallible.select("tokens", "anchor"))
+        shorter = fallible.selectExpr("tokens AS part", "wanted AS part_wanted")
+
+
+def _supported(alike: DataFrame, frequent: DataFrame, least: int, itemsets: DataFrame) -> DataFrame:
+    """The itemsets with ``least`` support among all URLs, rated and given their ``anchor``."""
+    candidates = materialize(
+        lookup(itemsets.withColumn("token", F.explode("tokens")), frequent, "token")
+        .groupBy("tokens")
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+    )
+    rated = _rated(_matches(alike, candidates), ["tokens", "anchor"])
+    return rated.where(F.col("support") >= least)
+
+
+def _unbeaten(rules: DataFrame, parts_of_tokens: str) -> DataFrame:
+    """The rules that are more confident than every rule among the given parts of them."""
+    parts = rules.selectExpr("*", f"explode({parts_of_tokens}) AS part")
+    shorter = rules.selectExpr("tokens AS part", "confidence AS part_confidence")
+    redundant = lookup(parts, shorter, "part").where("part_confidence >= confidence")
+    return materialize(rules.join(redundant.select("tokens"), "tokens", "anti"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
