@@ -10,6 +10,7 @@ import pytest
 from tests.llm.support import DOCUMENTS, documents, with_clashing_columns
 from tests.support.frames import dicts, frame, tuples
 from tiffin.llm.curriculum import Mix, in_training_order, plan_mix, schedules_in_turn
+from tiffin.llm.queries import source_mix
 from tiffin.llm.settings import SOURCE_SCHEDULES
 
 SCHEDULES = "source string, schedule array<double>"
@@ -80,3 +81,24 @@ def test_an_empty_table_gives_no_rows():
     docs = documents([])
     plan = plan_mix(docs, schedules_in_turn(docs, SOURCE_SCHEDULES))
     assert tuples(plan) == tuples(in_training_order(docs, plan)) == []
+
+
+def test_the_report_is_read_from_the_documents_in_training_order(spark, as_on_a_cluster, tmp_path):
+    sizes = [("a", 3)] * 5 + [("b", 2)] * 60 + [(None, 4)] * 10 + [("b", 0)]
+    corpus(sizes).write.parquet(str(tmp_path / "documents.parquet"))
+    report = dicts(source_mix(spark, str(tmp_path)))
+
+    uses = sorted(
+        (at, row["doc_id"], step)
+        for row in report
+        for at, step in zip(row["positions"], row["steps"], strict=True)
+    )
+    assert [step for *_, step in uses] == list(range(len(uses)))
+    assert len(report) == len(sizes)
+    assert {0, 1, 3} <= {len(row["steps"]) for row in report}
+    assert all(row["taken"] == row["size"] * len(row["steps"]) for row in report)
+
+
+def test_the_report_on_an_empty_table_has_no_rows(spark, tmp_path):
+    documents([]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(source_mix(spark, str(tmp_path))) == []

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.frames import one_row_per_id, words
 from tiffin.operators.joins import lookup
-from tiffin.operators.ordered import in_order, with_position
-from tiffin.storage.scratch import materialize
+from tiffin.operators.ordered import dense_position, in_order, rows_per_task, with_position
+from tiffin.storage.scratch import materialize, materialize_and_measure
 
 # Sources by code point, with null last. Unlike the bare name, it also joins null to null.
 _SOURCE_KEY = "struct(source IS NULL AS is_missing, string(source) AS name) AS source_key"
@@ -108,6 +108,27 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return uses.where("at IS NOT NULL").orderBy("at", "doc_id").select("document.*")
 
 
+def tally_uses(ordered: DataFrame) -> DataFrame:
+    """Go through documents in the order they are in, as :func:`in_training_order` gives them.
+
+    Returns each ``doc_id`` that occurs, with the words ``taken`` from it, repeats counted, and the
+    ``steps`` at which it comes up, counted in documents from 0.
+    """
+    uses, found = materialize_and_measure(
+        ordered.select(
+            "doc_id",
+            F.size(words("text")).alias("size"),
+            F.monotonically_increasing_id().alias("serial"),
+        ),
+        counts=rows_per_task("serial"),
+    )
+    per_task = {int(task): int(count) for task, count in found["counts"] or ()}
+    steps = F.collect_list(F.expr(dense_position("serial", per_task)))
+    return uses.groupBy("doc_id").agg(
+        F.sum("size").alias("taken"), F.sort_array(steps).alias("steps")
+    )
+
+
 def _source_demand(sizes: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:
     """Each source's size and target, its schedule, and the integral up to each of its moments."""
     integral = """
