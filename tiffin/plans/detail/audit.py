@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.money import money_total, or_zero
+from tiffin.operators.joins import lookup
 from tiffin.operators.merge import union_all
+from tiffin.operators.rules import as_bit, dangling_ids
 from tiffin.plans.detail import tables
+from tiffin.storage.scratch import materialize_and_measure
+from tiffin.storage.snapshot import Snapshot
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -28,26 +32,20 @@ def control_totals(
     parents = [parent for table in audited for parent in table.references.values()]
     stored = warehouse.read_together([*audited, *parents])
 
-    measured = []
-    for table in audited:
-        rows, dangling = stored[table].rows(), ["false"]
-        for reference, parent in table.references.items():
-            found = f"{reference}_found"
-            rows = stored[parent].attach(rows, (reference, "id"), [f"true AS {found}"])
-            dangling.append(f"({reference} IS NOT NULL AND {found} IS NULL)")
-        measured.append(
-            rows.selectExpr(
-                f"'{table.name}' AS table_name",
-                "id",
-                f"{' OR '.join(dangling)} AS is_dangling",
-                f"{_CONTROL_AMOUNTS.get(table, 0)} AS amount",
-            )
+    measured = (
+        _with_dangling(stored, table).selectExpr(
+            f"'{table.name}' AS table_name",
+            *as_bit("id"),
+            "is_dangling",
+            f"{_CONTROL_AMOUNTS.get(table, 0)} AS amount",
         )
-
-    per_id = (
+        for table in audited
+    )
+    per_block = (
         union_all(measured)
-        .groupBy("table_name", "id")
+        .groupBy("table_name", "block")
         .agg(
+            F.bit_count(F.bit_or("bit")).alias("ids"),
             F.count("*").alias("rows"),
             F.count_if("is_dangling").alias("dangling"),
             F.sum("amount").alias("amount"),
@@ -56,12 +54,26 @@ def control_totals(
     # A row of nulls per table, so that an empty table is reported too.
     names = F.explode(F.lit([table.name for table in audited])).alias("table_name")
     return (
-        union_all([per_id, warehouse.spark.range(1).select(names)])
+        union_all([per_block, warehouse.spark.range(1).select(names)])
         .groupBy("table_name")
         .agg(
             or_zero(F.sum("rows")).alias("row_count"),
-            F.count("id").alias("distinct_ids"),
+            or_zero(F.sum("ids")).alias("distinct_ids"),
             or_zero(F.sum("dangling")).alias("dangling_rows"),
             money_total(or_zero(F.sum("amount"))).alias("control_sum"),
         )
     )
+
+
+def _with_dangling(stored: Mapping[Table, Snapshot], table: Table) -> DataFrame:
+    """A table's rows with ``is_dangling``. They are only joined to ids that do lead nowhere."""
+    rows, flags = stored[table].rows(), ["false"]
+    if parent_ids := {name: stored[parent].rows() for name, parent in table.references.items()}:
+        lost, found = materialize_and_measure(
+            dangling_ids(rows, parent_ids), references=F.collect_set("reference")
+        )
+        for name in found["references"]:
+            ids = lost.where(f"reference = '{name}'").selectExpr(f"id AS {name}", f"1 AS no_{name}")
+            rows = lookup(rows, ids, name, "left")
+            flags.append(f"no_{name} IS NOT NULL")
+    return rows.selectExpr("*", f"{' OR '.join(flags)} AS is_dangling")
