@@ -8,9 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tests.support.environment import configured
+from tests.support.example import ten_orders
 from tests.support.frames import frame, tuples
 from tiffin.operators.joins import lookup
 from tiffin.operators.merge import latest
+from tiffin.plans.detail.queries import fct_product_sales
 from tiffin.plans.detail.views import DerivedDetail
 from tiffin.plans.marts.ledger import earnings_by_line
 from tiffin.storage.table import Table
@@ -63,3 +65,9 @@ def test_tasks_that_fail_halfway_leave_no_trace_in_rows_ids_or_counts(spark, war
     table = warehouse.upsert(NUMBERS, rows.mapInArrow(fail_on_first_attempt, rows.schema))
     assert table.marker.last_id == 60_000
     assert tuples(table.rows(), "count(*)", "count(DISTINCT id)") == [(60_000, 60_000)]
+
+
+def test_sales_are_not_shuffled_to_meet_dimensions_of_few_rows(spark, tmp_path, capsys):
+    sales = fct_product_sales(spark, ten_orders().write(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "Exchange hashpartitioning" not in executed_plan(sales, capsys)
