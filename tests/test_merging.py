@@ -51,3 +51,15 @@ def test_rows_and_kept_input_are_stored_with_zstd(warehouse):
         running.commit()
     files = [pq.read_metadata(file) for file in Path(warehouse.root).rglob("*.parquet")]
     assert [one.row_group(0).column(0).compression for one in files if one.num_rows] == ["ZSTD"] * 2
+
+
+def test_waiting_rows_are_moved_with_each_value_once(warehouse):
+    offered = [(1, 1, None, None), *[(2, 1, None, "order")] * 2, (2, 2, None, "order")]
+    with warehouse.load(replace(BY_ID, arrival="seq")) as running:
+        running.upsert(frame(f"{STOCK}, reason string, waiting_for string", offered))
+        files = Path(warehouse.root).rglob("*.parquet")
+        written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        stored = running.commit()
+    assert {(row["item"], row["seq"]) for row in written if row["set_aside"]} == {(None, None)}
+    assert tuples(stored.waiting(), "item", "seq") == [(2, 1), (2, 2)]
+    assert tuples(stored.rows(), "item", "seq") == [(1, 1)]
