@@ -63,3 +63,24 @@ def test_waiting_rows_are_moved_with_each_value_once(warehouse):
     assert {(row["item"], row["seq"]) for row in written if row["set_aside"]} == {(None, None)}
     assert tuples(stored.waiting(), "item", "seq") == [(2, 1), (2, 2)]
     assert tuples(stored.rows(), "item", "seq") == [(1, 1)]
+
+
+@pytest.mark.parametrize(("broadcast_rows", "shuffled_keys"), [(16, 2), (2, 50)])
+def test_few_keys_are_found_without_shuffling_the_other_stored_ones(
+    warehouse, monkeypatch, broadcast_rows, shuffled_keys
+):
+    def count_and_compare(rows, stored, *arguments, compare=load.latest_beside):
+        shuffled.append(stored.count())
+        return compare(rows, stored, *arguments)
+
+    shuffled, first = [], dict.fromkeys(range(50), 5)
+    monkeypatch.setattr(load, "latest_beside", count_and_compare)
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", broadcast_rows)
+    before = warehouse.upsert(BY_ID, frame(STOCK, first.items()))
+    with warehouse.load(BY_ID) as running:
+        running.upsert(frame(STOCK, [(1, 7), (3, 4), (50, 1)]), key_count=3)
+        after = running.commit()
+
+    assert shuffled == [shuffled_keys]
+    assert tuples(after.rows(), "item", "seq") == sorted((first | {1: 7, 50: 1}).items())
+    assert tuples(after.rows(), "item", "id") == [*tuples(before.rows(), "item", "id"), (50, 51)]

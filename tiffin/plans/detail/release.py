@@ -97,7 +97,8 @@ def _release(
             return
         parents = warehouse.read_together(detail_load.parents)
         released = detail_load.resolved(retried.where("reason IS NULL").drop("original"), parents)
-        load.upsert(union_all([retried.where("reason IS NOT NULL").select("original.*"), released]))
+        invalid = retried.where("reason IS NOT NULL").select("original.*")
+        load.upsert(union_all([invalid, released]), key_count=found["valid"])
         load.check_keys(parents)
         load.commit()
 
