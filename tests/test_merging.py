@@ -84,3 +84,21 @@ def test_few_keys_are_found_without_shuffling_the_other_stored_ones(
     assert shuffled == [shuffled_keys]
     assert tuples(after.rows(), "item", "seq") == sorted((first | {1: 7, 50: 1}).items())
     assert tuples(after.rows(), "item", "id") == [*tuples(before.rows(), "item", "id"), (50, 51)]
+
+
+def test_one_shuffle_finds_the_newest_rows_and_gathers_their_ranges(
+    spark, warehouse, monkeypatch, narrow_ranges, as_on_a_cluster
+):
+    def count_and_gather(rows, gather=load._gathered):
+        shuffled_again.append(rows.count())
+        return gather(rows)
+
+    shuffled_again = []
+    monkeypatch.setattr(load, "_gathered", count_and_gather)
+    versions = spark.range(0, 150, 1, 4).selectExpr("id % 50 AS item", "int(id DIV 50) AS seq")
+    stored = warehouse.upsert(BY_KEY, versions)
+
+    assert sum(shuffled_again) == 0
+    assert len(stored.rows().inputFiles()) == len(stored.partitions()) > 1
+    assert tuples(stored.rows(), "item", "seq") == [(item, 2) for item in range(50)]
+    assert tuples(stored.rows(), "id") == [(number,) for number in range(1, 51)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tiffin.concurrency import run_together
 from tiffin.functions.canonical_json import canonical_json, is_unusual
 from tiffin.functions.times import http_date, timestamp
+from tiffin.operators.joins import broadcast_rows, split_by_keys
 from tiffin.operators.json_rows import parse_json
 from tiffin.operators.merge import union_all
 from tiffin.operators.rules import Rule, with_reason
@@ -41,6 +42,7 @@ _PAGE_RULES = (
     Rule("body IS NOT NULL", "response is malformed"),
     Rule("item_count IS NOT NULL", "response is not an array"),
 )
+_PAGE = ("request_id", "request_date", "item_count", "response")
 
 
 class Extractor(Protocol):
@@ -114,20 +116,42 @@ def replicate(load: Load, rows: DataFrame) -> int | None:
 
 def distinct_pages(pages: DataFrame, any_unusual: bool = True) -> DataFrame:
     """One row per distinct body, compared as a JSON value, with the headers of its last request."""
-    parsed = parse_json(spread(pages), "response", "variant", into="body")
+    return _one_per_body(_canonical(spread(pages), any_unusual))
+
+
+def _distinct_kept_pages(load: Load, pages: DataFrame, any_unusual: bool) -> DataFrame:
+    """:func:`distinct_pages` that shuffles only the bodies that repeat, found first by a hash."""
+    shared = spread(pages)
+    copies = "count(*) OVER (PARTITION BY body_hash) AS copies"
+    hashes = _canonical(shared, any_unusual).selectExpr("id", "xxhash64(response) AS body_hash")
+    repeated = hashes.selectExpr("id", copies).where("copies > 1")
+    repeated, found = load.measure(repeated, count=F.count("*"))
+    if found["count"] >= broadcast_rows(pages.sparkSession):
+        return distinct_pages(pages, any_unusual)
+    alike, single = split_by_keys(shared, repeated, ["id"])
+    alike, single = _canonical(alike, any_unusual), _canonical(single, any_unusual)
+    own_ids = ("id AS first_page_id", "id AS last_page_id")
+    return union_all([_one_per_body(alike), single.selectExpr("body_digest", *own_ids, *_PAGE)])
+
+
+def _canonical(pages: DataFrame, any_unusual: bool) -> DataFrame:
+    parsed = parse_json(pages, "response", "variant", into="body")
     canonical = parsed.withColumns(
         {
             "response": canonical_json("response", "body", any_unusual),
             "request_date": http_date("request_date"),
         }
     )
-    page = F.struct("request_id", "request_date", "item_count", "response")
+    return canonical.withColumn("body_digest", F.sha2("response", 256))
+
+
+def _one_per_body(canonical: DataFrame) -> DataFrame:
     return (
-        canonical.groupBy(F.sha2("response", 256).alias("body_digest"))
+        canonical.groupBy("body_digest")
         .agg(
             F.min("id").alias("first_page_id"),
             F.max("id").alias("last_page_id"),
-            F.max_by(page, "id").alias("last"),
+            F.max_by(F.struct(*_PAGE), "id").alias("last"),
         )
         .select("body_digest", "first_page_id", "last_page_id", "last.*")
     )
@@ -151,15 +175,17 @@ def _stage_rows(load: Load, rows: DataFrame, cursor: Cursor) -> Cursor:
 
 def _stage_documents(load: Load, documents: DataFrame, cursor: Cursor) -> Cursor:
     saved_ts = timestamp(cursor["last_loaded_ts"])
+    envelopes = with_reason(to_envelopes(spread(documents, "seq")), load.table.rules)
     versions, reached = load.keep_input(
-        with_reason(to_envelopes(spread(documents, "seq")), load.table.rules),
+        envelopes.withColumn("serial", F.monotonically_increasing_id()),
+        count=F.count("*"),
         last_ts=F.greatest(F.max("update_ts"), saved_ts).cast("string"),
         last_seq=F.max("seq"),
         all_tie=F.every(F.col("update_ts") == saved_ts),
     )
     if reached["last_seq"] is None or (reached["all_tie"] and _are_staged(versions, load.stored)):
         return cursor
-    load.upsert(versions)
+    load.upsert_kept(versions, reached["count"])
     return {**_advanced(cursor, last_seq=reached["last_seq"]), "last_loaded_ts": reached["last_ts"]}
 
 
@@ -185,7 +211,7 @@ def _stage_pages(load: Load, pages: DataFrame, cursor: Cursor) -> Cursor:
     rejected = responses.where("reason IS NOT NULL").selectExpr(
         "id AS last_page_id", "request_id", "response", "reason"
     )
-    accepted = distinct_pages(responses.where("item_count > 0"), reached["unusual"] > 0)
+    accepted = _distinct_kept_pages(load, responses.where("item_count > 0"), reached["unusual"] > 0)
     load.upsert(union_all([accepted, rejected]))
     offset = cursor["last_loaded_offset"] + reached["items"]
     return _advanced(cursor, last_page_id=reached["last_id"], last_loaded_offset=offset)
