@@ -102,3 +102,26 @@ def test_one_shuffle_finds_the_newest_rows_and_gathers_their_ranges(
     assert len(stored.rows().inputFiles()) == len(stored.partitions()) > 1
     assert tuples(stored.rows(), "item", "seq") == [(item, 2) for item in range(50)]
     assert tuples(stored.rows(), "id") == [(number,) for number in range(1, 51)]
+
+
+def test_columns_are_filled_without_a_merge_and_only_changed_rows_are_stamped(
+    warehouse, monkeypatch, narrow_ranges
+):
+    columns = {**BY_KEY.columns, "shelf": "int"}
+    table = replace(BY_KEY, columns=columns, key=("item", "seq"), version=(), nullable=("shelf",))
+    old = [(1, 1, None), (1, 2, None), (5, 1, 50), (9, 1, None), (30, 1, 7)]
+    before = warehouse.upsert(table, frame(f"{STOCK}, shelf int", old))
+    monkeypatch.delattr(load, "merge")
+    with warehouse.load(table) as running:
+        running.fill(frame("item bigint, shelf int", [(1, 10), (5, 50), (99, 1)]))
+        after = running.commit()
+
+    assert tuples(after.rows(), "item", "seq", "shelf", "load_no", "action") == [
+        (1, 1, 10, 2, "updated"),
+        (1, 2, 10, 2, "updated"),
+        (5, 1, 50, 1, "inserted"),
+        (9, 1, None, 1, "inserted"),
+        (30, 1, None, 2, "updated"),
+    ]
+    assert tuples(after.rows(), "id", *table.key) == tuples(before.rows(), "id", *table.key)
+    assert tuples(after.rows(after.partitions(changed_since=1)), "item") == [(1,), (1,), (30,)]

@@ -21,7 +21,6 @@ def add_delivery_keys(warehouse: Warehouse) -> Snapshot:
         cursor = {**load.stored.cursor, links.table.name: links.number}
         if load.stored.is_empty or cursor == load.stored.cursor:
             return load.stored
-        sales = load.stored.rows().drop(*tables.LINK_REFERENCES)
-        load.upsert(links.attach(sales, ("order_ref", "order_ref"), tables.LINK_REFERENCES))
+        load.fill(links.rows().select("order_ref", *tables.LINK_REFERENCES))
         load.check_keys(parents)
         return load.commit(cursor)
