@@ -12,6 +12,7 @@ from tiffin.plans.detail.loads import load_tables
 from tiffin.plans.detail.queries import fct_product_sales
 from tiffin.sources.folder import SourceFolder
 from tiffin.storage import snapshot
+from tiffin.storage.load import Load
 
 
 def test_a_small_batch_shuffles_only_the_parent_rows_it_needs(
@@ -39,3 +40,15 @@ def test_a_small_batch_shuffles_only_the_parent_rows_it_needs(
     (timestamps,) = shuffled
     assert 1 <= timestamps <= needed < warehouse.read(tables.DM_TIMESTAMPS).rows().count()
     assert_as_defined(fct_product_sales(spark, folder, warehouse.root), "fct_product_sales", folder)
+
+
+def test_a_first_load_makes_one_temporary_copy_of_each_table(spark, tmp_path, monkeypatch):
+    def note_and_materialize(load, rows, materialize=Load.materialize):
+        copied.append(load.table.name)
+        return materialize(load, rows)
+
+    copied, folder = [], ten_orders().write(tmp_path)
+    monkeypatch.setattr(Load, "materialize", note_and_materialize)
+    assert_as_defined(fct_product_sales(spark, folder), "fct_product_sales", folder)
+    loaded = (*tables.STAR_TABLES, tables.DELIVERY_LINKS)
+    assert sorted(copied) == sorted(table.name for table in loaded)
